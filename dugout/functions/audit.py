@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from dugout.config import ModelConfig
 
 
-def build_time(cfg: ModelConfig) -> Column:
+def build_time(cfg: ModelConfig) -> str:
     """The build timestamp of ``cfg`` as TIMESTAMP_NTZ (the current time when unset)."""
     if cfg.built_at is None:
-        return F.localtimestamp()
-    return F.lit(cfg.built_at.isoformat(sep=" ")).cast("timestamp_ntz")
+        return "localtimestamp()"
+    return f"CAST('{cfg.built_at.isoformat(sep=' ')}' AS TIMESTAMP_NTZ)"
 
 
-def audit_columns(cfg: ModelConfig, updated: bool = True) -> list[Column]:
+def audit_columns(cfg: ModelConfig, updated: bool = True) -> list[str]:
     """``dbt_created_at`` and, unless ``updated`` is False, ``dbt_updated_at``."""
-    cols = [build_time(cfg).alias("dbt_created_at")]
+    cols = [f"{build_time(cfg)} AS dbt_created_at"]
     if updated:
-        cols.append(build_time(cfg).alias("dbt_updated_at"))
+        cols.append(f"{build_time(cfg)} AS dbt_updated_at")
     return cols

@@ -7,27 +7,20 @@ them are read leniently: anything unparsable becomes NULL, never an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def to_double(c: Column | str) -> Column:
+def to_double(c: str) -> str:
     """Text to DOUBLE; unparsable text (``.---``, ``-.--``, empty) gives NULL."""
-    return _col(c).try_cast("double")
+    return f"try_cast({c} AS DOUBLE)"
 
 
-def to_int(c: Column | str) -> Column:
+def to_int(c: str) -> str:
     """Text to INT through a rounded double, so ``12.0`` reads 12 and ``12.5`` 13.
 
     Values outside the INT range, or unparsable, give NULL.
     """
-    return F.round(_col(c).try_cast("double")).try_cast("int")
+    return f"try_cast(round(try_cast({c} AS DOUBLE)) AS INT)"
 
 
-def div(a: Column, b: Column) -> Column:
+def div(a: str, b: str) -> str:
     """DOUBLE division that is NULL when ``b`` is 0 or either side is NULL."""
-    return F.try_divide(a.cast("double"), b.cast("double"))
+    return f"try_divide(CAST(({a}) AS DOUBLE), CAST(({b}) AS DOUBLE))"

@@ -1,4 +1,4 @@
-"""Sabermetric formulas as native Column expressions.
+"""Sabermetric formulas as SQL expressions over stat columns.
 
 Every ratio uses :func:`div`, so a zero or NULL denominator gives NULL and
 NULL inputs propagate.  The written order of arithmetic is kept because it
@@ -10,124 +10,123 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from dugout.functions.casts import div
 
 # Linear weights of the simplified wOBA: walk, hit by pitch, single, double,
-# triple, home run.  Kept as decimals so the weighted sum is exact.
+# triple, home run.  Decimal literals keep the weighted sum exact.
 WOBA_WEIGHTS = (Decimal("0.72"), Decimal("0.75"), Decimal("0.90"), Decimal("1.25"), Decimal("1.60"), Decimal("2.05"))
 
+FIP_CONSTANT = Decimal("3.10")
+
 
-def iso(slg: Column, avg: Column) -> Column:
+def iso(slg: str, avg: str) -> str:
     """Isolated power: SLG - AVG."""
-    return slg - avg
+    return f"(({slg}) - ({avg}))"
 
 
-def babip(h: Column, hr: Column, ab: Column, so: Column) -> Column:
+def babip(h: str, hr: str, ab: str, so: str) -> str:
     """(H - HR) / (AB - SO - HR); NULL when the denominator is <= 0."""
-    den = ab - so - hr
-    return F.when(den > 0, (h - hr).cast("double") / den.cast("double"))
+    den = f"(({ab}) - ({so}) - ({hr}))"
+    return f"CASE WHEN {den} > 0 THEN CAST((({h}) - ({hr})) AS DOUBLE) / CAST({den} AS DOUBLE) END"
 
 
-def bb_k_ratio(bb: Column, so: Column) -> Column:
+def bb_k_ratio(bb: str, so: str) -> str:
     return div(bb, so)
 
 
-def contact_rate(ab: Column, so: Column) -> Column:
-    return div(ab - so, ab)
+def contact_rate(ab: str, so: str) -> str:
+    return div(f"({ab}) - ({so})", ab)
 
 
-def power_speed_number(hr: Column, sb: Column) -> Column:
-    return div(F.lit(2) * hr * sb, hr + sb)
+def power_speed_number(hr: str, sb: str) -> str:
+    return div(f"2 * ({hr}) * ({sb})", f"({hr}) + ({sb})")
 
 
-def sb_success_rate(sb: Column, cs: Column) -> Column:
-    return div(sb, sb + cs)
+def sb_success_rate(sb: str, cs: str) -> str:
+    return div(sb, f"({sb}) + ({cs})")
 
 
-def woba(bb: Column, hbp: Column, singles: Column, doubles: Column, triples: Column, hr: Column, pa: Column) -> Column:
+def woba(bb: str, hbp: str, singles: str, doubles: str, triples: str, hr: str, pa: str) -> str:
     """Weighted on-base average with fixed weights and no sacrifices."""
-    w = [F.lit(v) for v in WOBA_WEIGHTS]
-    weighted = w[0] * bb + w[1] * hbp + w[2] * singles + w[3] * doubles + w[4] * triples + w[5] * hr
-    return div(weighted.cast("double"), pa)
+    w = [f"{v}BD" for v in WOBA_WEIGHTS]
+    terms = [f"{w[0]} * ({bb})", f"{w[1]} * ({hbp})", f"{w[2]} * ({singles})", f"{w[3]} * ({doubles})",
+             f"{w[4]} * ({triples})", f"{w[5]} * ({hr})"]
+    return div(" + ".join(terms), pa)
 
 
-def ops_plus(ops: Column, league_ops: Column) -> Column:
+def ops_plus(ops: str, league_ops: str) -> str:
     """OPS relative to the league mean, times 100 (no park factor)."""
-    return div(ops, league_ops) * F.lit(100)
+    return f"({div(ops, league_ops)} * 100)"
 
 
-def xbh_percentage(doubles: Column, triples: Column, hr: Column, h: Column) -> Column:
-    return div(doubles + triples + hr, h)
+def xbh_percentage(doubles: str, triples: str, hr: str, h: str) -> str:
+    return div(f"({doubles}) + ({triples}) + ({hr})", h)
 
 
-def fip(hr: Column, bb: Column, so: Column, ip: Column, constant: Decimal = Decimal("3.10")) -> Column:
+def fip(hr: str, bb: str, so: str, ip: str, constant: Decimal = FIP_CONSTANT) -> str:
     """Fielding-independent pitching without an HBP term; may be negative."""
-    return div(F.lit(13) * hr + F.lit(3) * bb - F.lit(2) * so, ip) + F.lit(float(constant))
+    return f"({div(f'13 * ({hr}) + 3 * ({bb}) - 2 * ({so})', ip)} + {float(constant)!r}D)"
 
 
-def k_bb_ratio(so: Column, bb: Column) -> Column:
+def k_bb_ratio(so: str, bb: str) -> str:
     return div(so, bb)
 
 
-def rate_per_9(stat: Column, ip: Column) -> Column:
+def rate_per_9(stat: str, ip: str) -> str:
     """stat / IP * 9 (divide first)."""
-    return div(stat, ip) * F.lit(9)
+    return f"({div(stat, ip)} * 9)"
 
 
-def relative_plus(league: Column, value: Column) -> Column:
+def relative_plus(league: str, value: str) -> str:
     """league / value * 100, NULL when either side is 0 (ERA+, WHIP+)."""
-    return F.when(league != 0, div(league, value) * F.lit(100))
+    return f"CASE WHEN ({league}) != 0 THEN {div(league, value)} * 100 END"
 
 
-def win_pct(w: Column, losses: Column) -> Column:
-    return div(w, w + losses)
+def win_pct(w: str, losses: str) -> str:
+    return div(w, f"({w}) + ({losses})")
 
 
-def babip_against(h: Column, hr: Column, so: Column) -> Column:
+def babip_against(h: str, hr: str, so: str) -> str:
     """x = H - HR; NULL when x <= 0, else x / greatest(1, x + SO)."""
-    x = h - hr
-    return F.when(x > 0, x.cast("double") / F.greatest(F.lit(1), x + so).cast("double"))
+    x = f"(({h}) - ({hr}))"
+    return f"CASE WHEN {x} > 0 THEN CAST({x} AS DOUBLE) / CAST(greatest(1, {x} + ({so})) AS DOUBLE) END"
 
 
-def range_factor_per_game(po: Column, a: Column, g: Column) -> Column:
-    return div(po + a, g)
+def range_factor_per_game(po: str, a: str, g: str) -> str:
+    return div(f"({po}) + ({a})", g)
 
 
-def range_factor_per_9(po: Column, a: Column, innings: Column) -> Column:
-    return div(po + a, innings) * F.lit(9)
+def range_factor_per_9(po: str, a: str, innings: str) -> str:
+    return f"({div(f'({po}) + ({a})', innings)} * 9)"
 
 
-def zone_rating(po: Column, a: Column, chances: Column) -> Column:
-    return div(po + a, chances)
+def zone_rating(po: str, a: str, chances: str) -> str:
+    return div(f"({po}) + ({a})", chances)
 
 
-def computed_fielding_pct(po: Column, a: Column, e: Column) -> Column:
-    return div(po + a, po + a + e)
+def computed_fielding_pct(po: str, a: str, e: str) -> str:
+    return div(f"({po}) + ({a})", f"({po}) + ({a}) + ({e})")
 
 
-def run_differential(rs: Column, ra: Column) -> Column:
-    return (rs - ra).cast("bigint")
+def run_differential(rs: str, ra: str) -> str:
+    return f"CAST(({rs}) - ({ra}) AS BIGINT)"
 
 
-def _pyth_parts(rs: Column, ra: Column) -> tuple[Column, Column]:
-    rs2 = F.pow(rs.cast("double"), F.lit(2.0))
-    ra2 = F.pow(ra.cast("double"), F.lit(2.0))
-    return rs2, rs2 + ra2
+def _squares(rs: str, ra: str) -> tuple[str, str]:
+    rs2 = f"power(CAST(({rs}) AS DOUBLE), 2)"
+    return rs2, f"({rs2} + power(CAST(({ra}) AS DOUBLE), 2))"
 
 
-def pythagorean_win_pct(rs: Column, ra: Column) -> Column:
-    rs2, d = _pyth_parts(rs, ra)
+def pythagorean_win_pct(rs: str, ra: str) -> str:
+    rs2, d = _squares(rs, ra)
     return div(rs2, d)
 
 
-def expected_wins(rs: Column, ra: Column, games: int = 162) -> Column:
-    """Pythagorean wins over a ``games``-game season, half away from zero."""
-    rs2, d = _pyth_parts(rs, ra)
-    return F.round(div(F.lit(float(games)) * rs2, d))
+def expected_wins(rs: str, ra: str, games: int = 162) -> str:
+    """Pythagorean wins over a ``games``-game season, rounded half away from zero."""
+    rs2, d = _squares(rs, ra)
+    return f"round({div(f'{float(games)!r}D * {rs2}', d)}, 0)"
 
 
-def win_luck(w: Column, rs: Column, ra: Column, games: int = 162) -> Column:
-    return w - expected_wins(rs, ra, games)
+def win_luck(w: str, rs: str, ra: str, games: int = 162) -> str:
+    return f"(({w}) - {expected_wins(rs, ra, games)})"

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 INFIELD = ("1B", "2B", "3B", "SS")
 OUTFIELD = ("LF", "CF", "RF")
 
@@ -12,29 +9,26 @@ OUTFIELD = ("LF", "CF", "RF")
 SORT_ORDER = {"C": 1, "1B": 2, "2B": 3, "3B": 4, "SS": 5, "LF": 6, "CF": 7, "RF": 8, "DH": 9, "P": 10}
 
 
-def _classify(code: Column, fallback: str) -> Column:
-    return (
-        F.when(code == "P", "Pitcher")
-        .when(code == "C", "Catcher")
-        .when(code.isin(*INFIELD), "Infield")
-        .when(code.isin(*OUTFIELD), "Outfield")
-        .when(code == "DH", "Designated Hitter")
-        .otherwise(fallback)
-    )
+def _in(values: tuple[str, ...]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _classify(code: str, fallback: str) -> str:
+    return (f"CASE WHEN {code} = 'P' THEN 'Pitcher' WHEN {code} = 'C' THEN 'Catcher' "
+            f"WHEN {code} IN ({_in(INFIELD)}) THEN 'Infield' WHEN {code} IN ({_in(OUTFIELD)}) THEN 'Outfield' "
+            f"WHEN {code} = 'DH' THEN 'Designated Hitter' ELSE '{fallback}' END")
 
 
-def position_type(code: Column) -> Column:
+def position_type(code: str) -> str:
     """Fielding-season classification; unknown codes (digits too) are ``Unknown``."""
     return _classify(code, "Unknown")
 
 
-def position_group(code: Column) -> Column:
+def position_group(code: str) -> str:
     """Position-dimension classification; unknown codes are ``Other``."""
     return _classify(code, "Other")
 
 
-def position_sort_order(code: Column) -> Column:
-    expr = None
-    for k, v in SORT_ORDER.items():
-        expr = F.when(code == k, F.lit(v)) if expr is None else expr.when(code == k, F.lit(v))
-    return expr.otherwise(F.lit(99)).cast("int")
+def position_sort_order(code: str) -> str:
+    whens = " ".join(f"WHEN {code} = '{k}' THEN {v}" for k, v in SORT_ORDER.items())
+    return f"CAST(CASE {whens} ELSE 99 END AS INT)"

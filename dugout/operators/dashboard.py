@@ -12,38 +12,47 @@ from dugout.functions.rounding import round_half_away
 APPROX_RSD = 0.005
 
 
+def _agg(df: DataFrame, keys: list[str], exprs: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in exprs])
+
+
 def league_overview(team_report: DataFrame) -> DataFrame:
-    """Per season: distinct teams, mean runs (1 decimal), mean ERA (2 decimals), best record."""
-    agg = team_report.groupBy("season").agg(
-        F.countDistinct("team_id").alias("total_teams"),
-        F.avg("team_runs_scored").alias("_runs"),
-        F.avg("team_era").alias("_era"),
-        F.max("team_wins").alias("best_record"),
-    )
-    return agg.select(
+    """Per season: distinct teams, mean runs (1 decimal), mean ERA (2 decimals), best record.
+
+    Means are rounded half away from zero on their exact binary value.
+    """
+    agg = _agg(team_report, ["season"], [
+        "count(DISTINCT team_id) AS total_teams", "avg(team_runs_scored) AS _runs", "avg(team_era) AS _era",
+        "max(team_wins) AS best_record"])
+    return agg.selectExpr(
         "season", "total_teams",
-        round_half_away(F.col("_runs"), 1).alias("avg_runs_per_team"),
-        round_half_away(F.col("_era"), 2).alias("avg_team_era"),
+        f"{round_half_away('_runs', 1)} AS avg_runs_per_team",
+        f"{round_half_away('_era', 2)} AS avg_team_era",
         "best_record",
     ).orderBy(F.desc_nulls_last("season"))
 
 
+def _overview(player_report: DataFrame, players: str) -> DataFrame:
+    return _agg(player_report, ["season"], [
+        players,
+        "count_if(is_qualified_hitter) AS qualified_hitters",
+        "count_if(is_qualified_pitcher) AS qualified_pitchers",
+    ]).orderBy(F.desc_nulls_last("season"))
+
+
 def player_overview(player_report: DataFrame) -> DataFrame:
     """Per season: distinct players and qualified hitter / pitcher rows (NULL counts as not)."""
-    return (player_report.groupBy("season")
-            .agg(F.countDistinct("player_id").alias("total_players"),
-                 F.count_if(F.col("is_qualified_hitter")).alias("qualified_hitters"),
-                 F.count_if(F.col("is_qualified_pitcher")).alias("qualified_pitchers"))
-            .orderBy(F.desc_nulls_last("season")))
+    return _overview(player_report, "count(DISTINCT player_id) AS total_players")
 
 
 def approx_player_overview(player_report: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """As :func:`player_overview` with a HyperLogLog++ estimate of distinct players."""
-    return (player_report.groupBy("season")
-            .agg(F.approx_count_distinct("player_id", rsd).cast("double").alias("total_players_estimate"),
-                 F.count_if(F.col("is_qualified_hitter")).alias("qualified_hitters"),
-                 F.count_if(F.col("is_qualified_pitcher")).alias("qualified_pitchers"))
-            .orderBy(F.desc_nulls_last("season")))
+    """As :func:`player_overview` with a HyperLogLog++ estimate of distinct players.
+
+    The sketch is merged map-side, so the distinct count needs no shuffle of
+    player ids and its memory is fixed per season.
+    """
+    return _overview(player_report,
+                     f"CAST(approx_count_distinct(player_id, {rsd}) AS DOUBLE) AS total_players_estimate")
 
 
 def season_standings(team_report: DataFrame, season: int = 2022) -> DataFrame:
@@ -54,22 +63,24 @@ def season_standings(team_report: DataFrame, season: int = 2022) -> DataFrame:
             .orderBy(F.desc_nulls_last("team_wins")))
 
 
+def _top1(team_report: DataFrame, season: int, value: str) -> DataFrame:
+    return (team_report.where((F.col("season") == season) & F.col(value).isNotNull())
+            .orderBy(F.desc(value), F.asc("team_name"))
+            .select("team_name", value).limit(1))
+
+
 def top_team_by_wins(team_report: DataFrame, season: int = 2022) -> DataFrame:
     """The team with the most wins in the season (a top-1 report)."""
-    return (team_report.where((F.col("season") == season) & F.col("team_wins").isNotNull())
-            .orderBy(F.desc("team_wins"), F.asc("team_name"))
-            .select("team_name", "team_wins").limit(1))
+    return _top1(team_report, season, "team_wins")
 
 
 def highest_scoring_team(team_report: DataFrame, season: int = 2022) -> DataFrame:
     """The team with the most runs scored in the season (a top-1 report)."""
-    return (team_report.where((F.col("season") == season) & F.col("team_runs_scored").isNotNull())
-            .orderBy(F.desc("team_runs_scored"), F.asc("team_name"))
-            .select("team_name", "team_runs_scored").limit(1))
+    return _top1(team_report, season, "team_runs_scored")
 
 
 def top_hitters_by_ops(player_report: DataFrame, season: int = 2022, k: int = 10) -> DataFrame:
-    """The season's k best qualified hitters by OPS (a top-k report)."""
+    """The season's k best qualified hitters by OPS (a top-k report, planned as a per-task top-k)."""
     return (player_report.where((F.col("season") == season) & F.col("is_qualified_hitter"))
             .orderBy(F.desc_nulls_last("hitting_ops"), F.asc("player_id"), F.asc("team_name"))
             .select("player_name", "team_name", "primary_position_name", "hitting_games", "hitting_avg",
@@ -88,6 +99,6 @@ def top_pitchers_by_era_plus(player_report: DataFrame, season: int = 2022, k: in
 
 def standings_extent(team_report: DataFrame, season: int = 2022) -> DataFrame:
     """Range of wins and losses in one season's standings (one row, NULLs when empty)."""
-    s = team_report.where(F.col("season") == season)
-    return s.agg(F.min("team_wins").alias("min_wins"), F.max("team_wins").alias("max_wins"),
-                 F.min("team_losses").alias("min_losses"), F.max("team_losses").alias("max_losses"))
+    return team_report.where(F.col("season") == season).agg(
+        *[F.expr(e) for e in ("min(team_wins) AS min_wins", "max(team_wins) AS max_wins",
+                              "min(team_losses) AS min_losses", "max(team_losses) AS max_losses")])

@@ -19,39 +19,35 @@ from dugout.functions.positions import position_group, position_sort_order
 _BIO = ["first_name", "last_name", "full_name", "birth_date", "birth_city", "birth_state", "birth_country",
         "height", "weight", "bats", "throws", "debut_date", "primary_position_code", "primary_position_name"]
 
+_CAREER = [
+    "min(season) AS career_first_season",
+    "max(season) AS career_last_season",
+    "count(DISTINCT season) AS seasons_played",
+    "count(DISTINCT team_id) AS teams_played_for",
+]
 
-def _latest(*payload: str):
-    """Ordering struct: latest season, then latest load time, then the payload (a fixed tie-break)."""
-    return F.max(F.struct(F.col("season"), F.col("loaded_timestamp"), *[F.col(c) for c in payload]))
+
+def latest(*payload: str) -> str:
+    """Aggregate picking the latest row: latest season, then load time, then the payload as tie-break."""
+    return f"max(struct(season, loaded_timestamp, {', '.join(payload)}))"
+
+
+def _agg(df: DataFrame, keys: list[str], exprs: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in exprs])
 
 
 def latest_player_record(stg: DataFrame) -> DataFrame:
     """Each player's most recent roster row: latest season, then latest load time."""
-    latest = (stg.where(F.col("player_id").isNotNull())
-              .groupBy("player_id")
-              .agg(_latest("team_id", "full_name", "primary_position_code").alias("r")))
-    return latest.select(
-        "player_id",
-        F.col("r.season").alias("latest_season"),
-        F.col("r.team_id").alias("team_id"),
-        F.col("r.loaded_timestamp").alias("loaded_timestamp"),
-        F.col("r.full_name").alias("full_name"),
-        F.col("r.primary_position_code").alias("primary_position_code"),
-    )
-
-
-def _career_aggs():
-    return [
-        F.min("season").alias("career_first_season"),
-        F.max("season").alias("career_last_season"),
-        F.countDistinct("season").alias("seasons_played"),
-        F.countDistinct("team_id").alias("teams_played_for"),
-    ]
+    agg = _agg(stg.where("player_id IS NOT NULL"), ["player_id"],
+               [f"{latest('team_id', 'full_name', 'primary_position_code')} AS r"])
+    return agg.selectExpr("player_id", "r.season AS latest_season", "r.team_id AS team_id",
+                          "r.loaded_timestamp AS loaded_timestamp", "r.full_name AS full_name",
+                          "r.primary_position_code AS primary_position_code")
 
 
 def career_summary(stg: DataFrame) -> DataFrame:
     """Per player: first and last season, distinct seasons and distinct teams."""
-    return stg.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(*_career_aggs())
+    return _agg(stg.where("player_id IS NOT NULL"), ["player_id"], _CAREER)
 
 
 def player_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
@@ -59,25 +55,20 @@ def player_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFr
 
     Biography and career come out of one aggregate (one shuffle on player_id).
     """
-    agg = (stg.where(F.col("player_id").isNotNull())
-           .groupBy("player_id")
-           .agg(_latest(*_BIO).alias("r"), *_career_aggs()))
-    bio = [F.col(f"r.{c}").alias(c) for c in _BIO]
-    bio[_BIO.index("weight")] = to_int(F.col("r.weight")).alias("weight")
-    status = F.when(F.lit(cfg.as_of_year) - F.col("career_last_season") <= 1, "Active").otherwise("Retired")
-    return agg.select(
+    agg = _agg(stg.where("player_id IS NOT NULL"), ["player_id"], [f"{latest(*_BIO)} AS r", *_CAREER])
+    bio = [f"{to_int('r.weight')} AS weight" if c == "weight" else f"r.{c} AS {c}" for c in _BIO]
+    status = f"CASE WHEN {cfg.as_of_year} - career_last_season <= 1 THEN 'Active' ELSE 'Retired' END"
+    return agg.selectExpr(
         "player_id", *bio,
         "career_first_season", "career_last_season", "seasons_played", "teams_played_for",
-        status.alias("player_status"),
-        *audit_columns(cfg),
-    )
+        f"{status} AS player_status",
+        *audit_columns(cfg))
 
 
 def team_history(stg: DataFrame) -> DataFrame:
     """Per team id: first and last season in the data; names play no part."""
-    return (stg.where(F.col("team_id").isNotNull())
-            .groupBy("team_id")
-            .agg(F.min("season").alias("first_season_in_data"), F.max("season").alias("last_season_in_data")))
+    return _agg(stg.where("team_id IS NOT NULL"), ["team_id"],
+                ["min(season) AS first_season_in_data", "max(season) AS last_season_in_data"])
 
 
 def team_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
@@ -86,61 +77,51 @@ def team_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFram
     The season span covers all rows of the team id whatever the name; it is
     taken over the small per-name aggregate with a window on team_id.
     """
-    per_name = (stg.where(F.col("team_id").isNotNull())
-                .groupBy("team_id", "team_name")
-                .agg(F.min("season").alias("lo"), F.max("season").alias("hi")))
+    per_name = _agg(stg.where("team_id IS NOT NULL"), ["team_id", "team_name"],
+                    ["min(season) AS lo", "max(season) AS hi"])
     w = Window.partitionBy("team_id")
     return per_name.select(
         "team_id", "team_name",
         F.min("lo").over(w).alias("first_season_in_data"),
         F.max("hi").over(w).alias("last_season_in_data"),
-        *audit_columns(cfg),
-    )
+        *[F.expr(e) for e in audit_columns(cfg)])
 
 
 def team_dimension_latest_name(stg: DataFrame) -> DataFrame:
     """One row per team id, keeping the name of its latest row (latest season, then load time)."""
-    agg = (stg.where(F.col("team_id").isNotNull())
-           .groupBy("team_id")
-           .agg(_latest("team_name").alias("r"),
-                F.min("season").alias("first_season_in_data"),
-                F.max("season").alias("last_season_in_data")))
-    return agg.select("team_id", F.col("r.team_name").alias("team_name"),
-                      "first_season_in_data", "last_season_in_data")
+    agg = _agg(stg.where("team_id IS NOT NULL"), ["team_id"],
+               [f"{latest('team_name')} AS r", "min(season) AS first_season_in_data",
+                "max(season) AS last_season_in_data"])
+    return agg.selectExpr("team_id", "r.team_name AS team_name", "first_season_in_data", "last_season_in_data")
 
 
 def season_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Distinct seasons with name, Completed/Current/Future status and decade."""
-    year = F.lit(cfg.as_of_year)
-    s = F.col("season")
-    return (stg.where(s.isNotNull()).select("season").distinct()
-            .select(
-                "season",
-                s.alias("season_year"),
-                F.concat(F.lit("MLB "), s.cast("string"), F.lit(" Season")).alias("season_name"),
-                F.when(s < year, "Completed").when(s == year, "Current").otherwise("Future").alias("season_status"),
-                (s - s % 10).cast("int").alias("decade"),
-                *audit_columns(cfg),
-            ))
+    y = cfg.as_of_year
+    return (stg.where("season IS NOT NULL").select("season").distinct()
+            .selectExpr(
+                "season", "season AS season_year",
+                "concat('MLB ', CAST(season AS STRING), ' Season') AS season_name",
+                f"CASE WHEN season < {y} THEN 'Completed' WHEN season = {y} THEN 'Current' "
+                "ELSE 'Future' END AS season_status",
+                "CAST(season - season % 10 AS INT) AS decade",
+                *audit_columns(cfg)))
 
 
 def fielding_only_positions(stg: DataFrame) -> DataFrame:
     """Fielding position codes that never appear as a roster position code (exact compare)."""
-    fielded = (stg.where(F.col("fielding_position").isNotNull())
-               .select(F.col("fielding_position").alias("position_code")).distinct())
-    rostered = stg.where(F.col("position_code").isNotNull()).select("position_code").distinct()
+    fielded = stg.where("fielding_position IS NOT NULL").selectExpr("fielding_position AS position_code").distinct()
+    rostered = stg.where("position_code IS NOT NULL").select("position_code").distinct()
     return fielded.join(rostered, "position_code", "left_anti")
 
 
 def position_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Roster (code, name) pairs plus fielding-only codes; a NULL name falls back to the code."""
-    rostered = stg.where(F.col("position_code").isNotNull()).select("position_code", "position_name").distinct()
-    extra = fielding_only_positions(stg).select("position_code", F.lit(None).cast("string").alias("position_name"))
-    code = F.col("position_code")
-    return rostered.unionByName(extra).select(
+    rostered = stg.where("position_code IS NOT NULL").select("position_code", "position_name").distinct()
+    extra = fielding_only_positions(stg).selectExpr("position_code", "CAST(NULL AS STRING) AS position_name")
+    return rostered.unionByName(extra).selectExpr(
         "position_code",
-        F.coalesce("position_name", "position_code").alias("position_name"),
-        position_group(code).alias("position_group"),
-        position_sort_order(code).alias("position_sort_order"),
-        *audit_columns(cfg),
-    )
+        "coalesce(position_name, position_code) AS position_name",
+        f"{position_group('position_code')} AS position_group",
+        f"{position_sort_order('position_code')} AS position_sort_order",
+        *audit_columns(cfg))

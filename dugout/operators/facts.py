@@ -23,67 +23,62 @@ from dugout.functions.audit import audit_columns
 from dugout.functions.casts import div
 
 
+def _agg(df: DataFrame, keys: list[str], exprs: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in exprs])
+
+
 def league_hitting_baselines(hitting: DataFrame) -> DataFrame:
     """Per season, plain means of OPS, AVG, OBP and SLG over qualified hitter rows."""
-    return (hitting.where(F.col("is_qualified_hitter"))
-            .groupBy("season")
-            .agg(F.avg("hitting_ops").alias("league_avg_ops"),
-                 F.avg("hitting_avg").alias("league_avg_avg"),
-                 F.avg("hitting_obp").alias("league_avg_obp"),
-                 F.avg("hitting_slg").alias("league_avg_slg")))
+    return _agg(hitting.where("is_qualified_hitter"), ["season"],
+                ["avg(hitting_ops) AS league_avg_ops", "avg(hitting_avg) AS league_avg_avg",
+                 "avg(hitting_obp) AS league_avg_obp", "avg(hitting_slg) AS league_avg_slg"])
 
 
 def league_pitching_baselines(pitching: DataFrame) -> DataFrame:
     """Per season, plain means of ERA and WHIP over qualified pitcher rows."""
-    return (pitching.where(F.col("is_qualified_pitcher"))
-            .groupBy("season")
-            .agg(F.avg("pitching_era").alias("league_avg_era"),
-                 F.avg("pitching_whip").alias("league_avg_whip")))
+    return _agg(pitching.where("is_qualified_pitcher"), ["season"],
+                ["avg(pitching_era) AS league_avg_era", "avg(pitching_whip) AS league_avg_whip"])
 
 
 def position_fielding_baselines(fielding: DataFrame) -> DataFrame:
     """Per season and position, mean fielding percentage and mean (PO + A) / G of qualified rows."""
-    rf = M.range_factor_per_game(F.col("fielding_putouts"), F.col("fielding_assists"), F.col("fielding_games"))
-    return (fielding.where(F.col("is_qualified_fielder"))
-            .groupBy("season", "position_code")
-            .agg(F.avg("fielding_percentage").alias("avg_fielding_pct"),
-                 F.avg(rf).alias("avg_range_factor")))
+    rf = M.range_factor_per_game("fielding_putouts", "fielding_assists", "fielding_games")
+    return _agg(fielding.where("is_qualified_fielder"), ["season", "position_code"],
+                ["avg(fielding_percentage) AS avg_fielding_pct", f"avg({rf}) AS avg_range_factor"])
 
 
 def _star(rows: DataFrame, players: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFrame:
-    p = players.select("player_id", F.col("full_name").alias("player_name"),
-                       "primary_position_code", "primary_position_name")
+    p = players.selectExpr("player_id", "full_name AS player_name", "primary_position_code",
+                           "primary_position_name")
     t = teams.select("team_id", "team_name")
     s = seasons.select("season", "season_status")
     return rows.join(p, "player_id").join(t, "team_id").join(s, "season")
 
 
+_IDENTITY = ["player_id", "team_id", "season", "player_name", "primary_position_code", "primary_position_name",
+             "team_name", "season_status"]
+
+
 def hitting_fact(hitting: DataFrame, players: DataFrame, teams: DataFrame, seasons: DataFrame,
                  cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Player-season hitting with ISO, BABIP, BB/K, contact, power-speed, SB%, wOBA, OPS+ and XBH%."""
     base = league_hitting_baselines(hitting).select("season", "league_avg_ops")
     j = _star(hitting, players, teams, seasons).join(base, "season", "left")
-
-    def h(n: str):
-        return F.col(f"hitting_{n}")
-
-    return j.select(
-        "player_team_season_key", "player_id", "team_id", "season", "player_name",
-        "primary_position_code", "primary_position_name", "team_name", "season_status",
-        *[h(n) for n in ("games", "ab", "pa", "runs", "hits", "singles", "doubles", "triples", "hr", "rbi",
-                         "bb", "ibb", "so", "sb", "cs", "hbp", "tb", "avg", "obp", "slg", "ops")],
-        M.iso(h("slg"), h("avg")).alias("iso"),
-        M.babip(h("hits"), h("hr"), h("ab"), h("so")).alias("babip"),
-        M.bb_k_ratio(h("bb"), h("so")).alias("bb_k_ratio"),
-        M.contact_rate(h("ab"), h("so")).alias("contact_rate"),
-        M.power_speed_number(h("hr"), h("sb")).alias("power_speed_number"),
-        M.sb_success_rate(h("sb"), h("cs")).alias("sb_success_rate"),
-        M.woba(h("bb"), h("hbp"), h("singles"), h("doubles"), h("triples"), h("hr"), h("pa")).alias("woba"),
-        M.ops_plus(h("ops"), F.col("league_avg_ops")).alias("ops_plus"),
-        M.xbh_percentage(h("doubles"), h("triples"), h("hr"), h("hits")).alias("xbh_percentage"),
+    stats = ["games", "ab", "pa", "runs", "hits", "singles", "doubles", "triples", "hr", "rbi", "bb", "ibb", "so",
+             "sb", "cs", "hbp", "tb", "avg", "obp", "slg", "ops"]
+    return j.selectExpr(
+        "player_team_season_key", *_IDENTITY, *[f"hitting_{n}" for n in stats],
+        f"{M.iso('hitting_slg', 'hitting_avg')} AS iso",
+        f"{M.babip('hitting_hits', 'hitting_hr', 'hitting_ab', 'hitting_so')} AS babip",
+        f"{M.bb_k_ratio('hitting_bb', 'hitting_so')} AS bb_k_ratio",
+        f"{M.contact_rate('hitting_ab', 'hitting_so')} AS contact_rate",
+        f"{M.power_speed_number('hitting_hr', 'hitting_sb')} AS power_speed_number",
+        f"{M.sb_success_rate('hitting_sb', 'hitting_cs')} AS sb_success_rate",
+        f"{M.woba('hitting_bb', 'hitting_hbp', 'hitting_singles', 'hitting_doubles', 'hitting_triples', 'hitting_hr', 'hitting_pa')} AS woba",
+        f"{M.ops_plus('hitting_ops', 'league_avg_ops')} AS ops_plus",
+        f"{M.xbh_percentage('hitting_doubles', 'hitting_triples', 'hitting_hr', 'hitting_hits')} AS xbh_percentage",
         "is_qualified_hitter",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))
 
 
 def pitching_fact(pitching: DataFrame, players: DataFrame, teams: DataFrame, seasons: DataFrame,
@@ -91,29 +86,23 @@ def pitching_fact(pitching: DataFrame, players: DataFrame, teams: DataFrame, sea
     """Player-season pitching with FIP, K/BB, per-nine rates, ERA+, WHIP+, win%, BABIP against and workload."""
     base = league_pitching_baselines(pitching)
     j = _star(pitching, players, teams, seasons).join(base, "season", "left")
-
-    def p(n: str):
-        return F.col(f"pitching_{n}")
-
-    return j.select(
-        "player_team_season_key", "player_id", "team_id", "season", "player_name",
-        "primary_position_code", "primary_position_name", "team_name", "season_status",
-        *[p(n) for n in ("games", "gs", "ip", "wins", "losses", "sv", "holds", "hits", "runs", "er", "hr",
-                         "bb", "so", "era", "whip", "avg", "k9")],
-        M.fip(p("hr"), p("bb"), p("so"), p("ip"), cfg.fip_constant).alias("fip"),
-        M.k_bb_ratio(p("so"), p("bb")).alias("k_bb_ratio"),
-        M.rate_per_9(p("bb"), p("ip")).alias("bb_per_9"),
-        M.rate_per_9(p("hr"), p("ip")).alias("hr_per_9"),
-        M.rate_per_9(p("hits"), p("ip")).alias("h_per_9"),
-        M.relative_plus(F.col("league_avg_era"), p("era")).alias("era_plus"),
-        M.relative_plus(F.col("league_avg_whip"), p("whip")).alias("whip_plus"),
-        M.win_pct(p("wins"), p("losses")).alias("win_pct"),
-        M.babip_against(p("hits"), p("hr"), p("so")).alias("babip_against"),
-        div(p("ip"), p("games")).alias("ip_per_game"),
-        div(p("ip"), p("gs")).alias("ip_per_start"),
+    stats = ["games", "gs", "ip", "wins", "losses", "sv", "holds", "hits", "runs", "er", "hr", "bb", "so", "era",
+             "whip", "avg", "k9"]
+    return j.selectExpr(
+        "player_team_season_key", *_IDENTITY, *[f"pitching_{n}" for n in stats],
+        f"{M.fip('pitching_hr', 'pitching_bb', 'pitching_so', 'pitching_ip', cfg.fip_constant)} AS fip",
+        f"{M.k_bb_ratio('pitching_so', 'pitching_bb')} AS k_bb_ratio",
+        f"{M.rate_per_9('pitching_bb', 'pitching_ip')} AS bb_per_9",
+        f"{M.rate_per_9('pitching_hr', 'pitching_ip')} AS hr_per_9",
+        f"{M.rate_per_9('pitching_hits', 'pitching_ip')} AS h_per_9",
+        f"{M.relative_plus('league_avg_era', 'pitching_era')} AS era_plus",
+        f"{M.relative_plus('league_avg_whip', 'pitching_whip')} AS whip_plus",
+        f"{M.win_pct('pitching_wins', 'pitching_losses')} AS win_pct",
+        f"{M.babip_against('pitching_hits', 'pitching_hr', 'pitching_so')} AS babip_against",
+        f"{div('pitching_ip', 'pitching_games')} AS ip_per_game",
+        f"{div('pitching_ip', 'pitching_gs')} AS ip_per_start",
         "pitcher_role", "is_qualified_pitcher",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))
 
 
 def fielding_fact(fielding: DataFrame, players: DataFrame, teams: DataFrame, seasons: DataFrame,
@@ -124,24 +113,19 @@ def fielding_fact(fielding: DataFrame, players: DataFrame, teams: DataFrame, sea
     j = (_star(fielding, players, teams, seasons)
          .join(pos, "position_code")
          .join(base, ["season", "position_code"], "left"))
-
-    def f(n: str):
-        return F.col(f"fielding_{n}")
-
-    rf_game = M.range_factor_per_game(f("putouts"), f("assists"), f("games"))
-    return j.select(
+    stats = ["games", "gs", "innings", "putouts", "assists", "errors", "doubleplays", "percentage", "chances"]
+    rf_game = M.range_factor_per_game("fielding_putouts", "fielding_assists", "fielding_games")
+    return j.selectExpr(
         "player_team_season_position_key", "player_id", "team_id", "season", "position_code",
         "player_name", "team_name", "season_status", "position_name", "position_group",
-        *[f(n) for n in ("games", "gs", "innings", "putouts", "assists", "errors", "doubleplays",
-                         "percentage", "chances")],
-        rf_game.alias("range_factor_per_game"),
-        M.range_factor_per_9(f("putouts"), f("assists"), f("innings")).alias("range_factor_per_9"),
-        M.zone_rating(f("putouts"), f("assists"), f("chances")).alias("zone_rating"),
-        (div(f("percentage"), F.col("avg_fielding_pct")) * F.lit(100)).alias("normalized_fielding_pct"),
-        (div(rf_game, F.col("avg_range_factor")) * F.lit(100)).alias("normalized_range_factor"),
-        div(f("errors"), f("games")).alias("errors_per_game"),
-        div(f("doubleplays"), f("games")).alias("double_plays_per_game"),
-        div(f("assists"), f("chances")).alias("assist_rate"),
+        *[f"fielding_{n}" for n in stats],
+        f"{rf_game} AS range_factor_per_game",
+        f"{M.range_factor_per_9('fielding_putouts', 'fielding_assists', 'fielding_innings')} AS range_factor_per_9",
+        f"{M.zone_rating('fielding_putouts', 'fielding_assists', 'fielding_chances')} AS zone_rating",
+        f"({div('fielding_percentage', 'avg_fielding_pct')} * 100) AS normalized_fielding_pct",
+        f"({div(rf_game, 'avg_range_factor')} * 100) AS normalized_range_factor",
+        f"{div('fielding_errors', 'fielding_games')} AS errors_per_game",
+        f"{div('fielding_doubleplays', 'fielding_games')} AS double_plays_per_game",
+        f"{div('fielding_assists', 'fielding_chances')} AS assist_rate",
         "position_type", "is_qualified_fielder",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dugout.functions import sql_str
 from dugout.functions.casts import to_int
 from dugout.sources import feeds as FD
 from dugout.sources.raw import RAW_COLUMNS
@@ -27,32 +29,29 @@ SOURCE_TEXT = '{"source": "MLB Stats API"}'
 # listing is joined with a regular shuffle join.
 MAX_BROADCAST_TEAMS = 100_000
 
-_JSON_OPTS = {"columnNameOfCorruptRecord": FD.CORRUPT}
 
+def parsed(schema: T.StructType, body: str = "body") -> str:
+    """``from_json`` of the body with a declared schema; unreadable text lands in the corrupt column."""
+    return (f"from_json({body}, {sql_str(schema.simpleString())}, "
+            f"map('columnNameOfCorruptRecord', '{FD.CORRUPT}'))")
 
-def _parse(body: str, schema) -> Column:
-    return F.from_json(F.col(body), schema, _JSON_OPTS)
 
+def readable(j: str, body: str = "body") -> str:
+    """True when the body is well-formed JSON (a top-level JSON array counts as readable)."""
+    return f"({j} IS NOT NULL AND ({j}.{FD.CORRUPT} IS NULL OR json_array_length({body}) IS NOT NULL))"
 
-def _readable(j: Column, body: str = "body") -> Column:
-    """True when the body is well-formed JSON (a JSON array counts as readable)."""
-    return j.isNotNull() & (j[FD.CORRUPT].isNull() | F.json_array_length(F.col(body)).isNotNull())
 
-
-def _latest(keys: list[str], payload: list[Column]) -> list[Column]:
+def latest(*payload: str) -> str:
     """Latest response per key: newest fetched_at, then the larger response_id."""
-    return [F.max(F.struct(F.col("fetched_at"), F.col("response_id"), *payload)).alias("r")]
+    return f"max(struct(fetched_at, response_id, {', '.join(payload)})) AS r"
 
 
 def parse_team_feed(team_feed: DataFrame) -> DataFrame:
     """Active top-level teams per season: one row per distinct (season, team_id, team_name)."""
-    j = _parse("body", FD.TEAMS_BODY)
-    t = team_feed.select("season", F.explode(j["teams"]).alias("t"))
-    keep = ((F.col("t.sport.id").try_cast("double") == 1)
-            & (F.col("t.active").try_cast("boolean") == F.lit(True))
-            & F.col("t.id").try_cast("bigint").isNotNull())
-    return (t.where(keep)
-            .select("season", F.col("t.id").try_cast("bigint").alias("team_id"), F.col("t.name").alias("team_name"))
+    t = team_feed.selectExpr("season", f"explode({parsed(FD.TEAMS_BODY)}.teams) AS t")
+    return (t.where("try_cast(t.sport.id AS DOUBLE) = 1 AND try_cast(t.active AS BOOLEAN) = true "
+                    "AND try_cast(t.id AS BIGINT) IS NOT NULL")
+            .selectExpr("season", "try_cast(t.id AS BIGINT) AS team_id", "t.name AS team_name")
             .distinct())
 
 
@@ -68,46 +67,34 @@ def parse_roster_feed(roster_feed: DataFrame) -> DataFrame:
     The latest response listing the player wins (ties: larger response_id);
     within one body the first element wins.
     """
-    j = _parse("body", FD.ROSTER_BODY)
-    e = (roster_feed.select("season", "team_id", "fetched_at", "response_id",
-                            F.posexplode(j["roster"]).alias("pos", "e"))
-         .withColumn("player_id", F.col("e.person.id").try_cast("bigint"))
-         .where(F.col("player_id").isNotNull()))
-    payload = [(-F.col("pos")).alias("first")] + [F.col(f"e.{src}").alias(dst) for src, dst in _ROSTER_OUT]
-    agg = e.groupBy("season", "team_id", "player_id").agg(*_latest([], payload))
-    return agg.select("season", "team_id", "player_id", *[F.col(f"r.{dst}").alias(dst) for _, dst in _ROSTER_OUT])
-
-
-def _person_fields(p: Column) -> list[Column]:
-    def s(name: str) -> Column:
-        return p[name]
-
-    def flag(name: str) -> Column:
-        return F.coalesce(s(name).try_cast("boolean"), F.lit(False))
-
-    return [
-        s("firstName").alias("first_name"), s("lastName").alias("last_name"), s("fullName").alias("full_name"),
-        s("primaryNumber").alias("primary_number"),
-        F.try_to_date(s("birthDate"), "yyyy-MM-dd").alias("birth_date"),
-        to_int(s("currentAge")).alias("current_age"),
-        s("birthCity").alias("birth_city"), s("birthStateProvince").alias("birth_state_province"),
-        s("birthCountry").alias("birth_country"), s("height").alias("height"), s("weight").alias("weight"),
-        flag("active").alias("active"),
-        p["primaryPosition"]["code"].alias("primary_position_code"),
-        p["primaryPosition"]["name"].alias("primary_position_name"),
-        p["primaryPosition"]["type"].alias("primary_position_type"),
-        p["primaryPosition"]["abbreviation"].alias("primary_position_abbreviation"),
-        p["batSide"]["code"].alias("bats"), p["pitchHand"]["code"].alias("throws"),
-        F.try_to_date(s("mlbDebutDate"), "yyyy-MM-dd").alias("debut_date"),
-        s("serviceTime").alias("service_time"),
-        flag("rookieStatus").alias("rookie_status"),
-    ]
-
-
-PERSON_COLUMNS = ["first_name", "last_name", "full_name", "primary_number", "birth_date", "current_age",
-                  "birth_city", "birth_state_province", "birth_country", "height", "weight", "active",
-                  "primary_position_code", "primary_position_name", "primary_position_type",
-                  "primary_position_abbreviation", "bats", "throws", "debut_date", "service_time", "rookie_status"]
+    e = (roster_feed.selectExpr("season", "team_id", "fetched_at", "response_id",
+                                f"posexplode({parsed(FD.ROSTER_BODY)}.roster) AS (pos, e)")
+         .selectExpr("*", "try_cast(e.person.id AS BIGINT) AS player_id")
+         .where("player_id IS NOT NULL"))
+    payload = ["-pos AS first"] + [f"e.{src} AS {dst}" for src, dst in _ROSTER_OUT]
+    agg = e.groupBy("season", "team_id", "player_id").agg(F.expr(latest(*payload)))
+    return agg.selectExpr("season", "team_id", "player_id", *[f"r.{dst} AS {dst}" for _, dst in _ROSTER_OUT])
+
+
+def _flag(x: str) -> str:
+    return f"coalesce(try_cast({x} AS BOOLEAN), false)"
+
+
+# person output column -> expression over the first person ``p``
+PERSON_FIELDS = [
+    ("first_name", "p.firstName"), ("last_name", "p.lastName"), ("full_name", "p.fullName"),
+    ("primary_number", "p.primaryNumber"), ("birth_date", "try_to_date(p.birthDate, 'yyyy-MM-dd')"),
+    ("current_age", to_int("p.currentAge")), ("birth_city", "p.birthCity"),
+    ("birth_state_province", "p.birthStateProvince"), ("birth_country", "p.birthCountry"),
+    ("height", "p.height"), ("weight", "p.weight"), ("active", _flag("p.active")),
+    ("primary_position_code", "p.primaryPosition.code"), ("primary_position_name", "p.primaryPosition.name"),
+    ("primary_position_type", "p.primaryPosition.type"),
+    ("primary_position_abbreviation", "p.primaryPosition.abbreviation"),
+    ("bats", "p.batSide.code"), ("throws", "p.pitchHand.code"),
+    ("debut_date", "try_to_date(p.mlbDebutDate, 'yyyy-MM-dd')"), ("service_time", "p.serviceTime"),
+    ("rookie_status", _flag("p.rookieStatus")),
+]
+PERSON_COLUMNS = [n for n, _ in PERSON_FIELDS]
 
 
 def parse_person_feed(person_feed: DataFrame) -> DataFrame:
@@ -115,22 +102,20 @@ def parse_person_feed(person_feed: DataFrame) -> DataFrame:
 
     ``people_state`` is ``malformed`` (body does not parse), ``absent`` (no
     people key or null), ``empty`` (empty list) or ``found``; fields come
-    from the first person only when found.
+    from the first person only when found.  Bodies are parsed before the
+    shuffle, so only the extracted fields travel.
     """
-    j = _parse("body", FD.PEOPLE_BODY)
-    people = j["people"]
-    state = (F.when(~_readable(j), "malformed")
-             .when(people.isNull(), "absent")
-             .when(F.size(people) == 0, "empty")
-             .otherwise("found"))
-    first = F.get(people, 0)
-    found = state == "found"
-    fields = [F.when(found, c).alias(n) for c, n in zip(_person_fields(first), PERSON_COLUMNS)]
-    parsed = person_feed.select("season", "player_id", "fetched_at", "response_id",
-                                state.alias("people_state"), *fields)
-    agg = parsed.groupBy("season", "player_id").agg(
-        *_latest([], [F.col("people_state")] + [F.col(n) for n in PERSON_COLUMNS]))
-    return agg.select("season", "player_id", "r.people_state", *[F.col(f"r.{n}").alias(n) for n in PERSON_COLUMNS])
+    j = (person_feed.selectExpr("season", "player_id", "fetched_at", "response_id", "body",
+                                f"{parsed(FD.PEOPLE_BODY)} AS j")
+         .selectExpr("season", "player_id", "fetched_at", "response_id",
+                     f"CASE WHEN NOT {readable('j')} THEN 'malformed' WHEN j.people IS NULL THEN 'absent' "
+                     "WHEN size(j.people) = 0 THEN 'empty' ELSE 'found' END AS people_state",
+                     "get(j.people, 0) AS p"))
+    fields = j.selectExpr("season", "player_id", "fetched_at", "response_id", "people_state",
+                          *[f"CASE WHEN people_state = 'found' THEN {e} END AS {n}" for n, e in PERSON_FIELDS])
+    agg = fields.groupBy("season", "player_id").agg(F.expr(latest("people_state", *PERSON_COLUMNS)))
+    return agg.selectExpr("season", "player_id", "r.people_state AS people_state",
+                          *[f"r.{n} AS {n}" for n in PERSON_COLUMNS])
 
 
 HITTING_COLUMNS = [("avg", "hitting_avg"), ("obp", "hitting_obp"), ("slg", "hitting_slg"), ("ops", "hitting_ops"),
@@ -153,58 +138,45 @@ FIELDING_COLUMNS = [("position.code", "fielding_position"), ("games", "fielding_
                     ("doublePlays", "fielding_doubleplays"), ("fielding", "fielding_fieldingpercentage")]
 
 
-def _leaf(stat: Column, path: str) -> Column:
-    out = stat
-    for part in path.split("."):
-        out = out[part]
-    return out
-
-
-def _latest_line(feed: DataFrame, stat: Column, columns: list[tuple[str, str]]) -> DataFrame:
-    parsed = feed.select("season", "player_id", "fetched_at", "response_id",
-                         *[_leaf(stat, src).alias(dst) for src, dst in columns])
-    agg = parsed.groupBy("season", "player_id").agg(*_latest([], [F.col(dst) for _, dst in columns]))
-    return agg.select("season", "player_id", *[F.col(f"r.{dst}").alias(dst) for _, dst in columns])
+def _latest_line(feed: DataFrame, line: str, columns: list[tuple[str, str]]) -> DataFrame:
+    lines = (feed.selectExpr("season", "player_id", "fetched_at", "response_id", f"{line} AS s")
+             .selectExpr("season", "player_id", "fetched_at", "response_id",
+                         *[f"s.{src} AS {dst}" for src, dst in columns]))
+    agg = lines.groupBy("season", "player_id").agg(F.expr(latest(*[dst for _, dst in columns])))
+    return agg.selectExpr("season", "player_id", *[f"r.{dst} AS {dst}" for _, dst in columns])
 
 
-def _first_line(j: Column) -> Column:
+def first_line(j: str) -> str:
     """stats[0].splits[0].stat, NULL when any step is missing."""
-    return F.get(F.get(j["stats"], 0)["splits"], 0)["stat"]
+    return f"get(get({j}.stats, 0).splits, 0).stat"
 
 
 def parse_hitting_feed(hitting_feed: DataFrame) -> DataFrame:
     """Regular-season hitting line per (season, player_id), leaves as text."""
-    return _latest_line(hitting_feed, _first_line(_parse("body", FD.HITTING_BODY)), HITTING_COLUMNS)
+    return _latest_line(hitting_feed, first_line(parsed(FD.HITTING_BODY)), HITTING_COLUMNS)
 
 
 def parse_pitching_feed(pitching_feed: DataFrame) -> DataFrame:
     """Regular-season pitching line per (season, player_id), leaves as text."""
-    return _latest_line(pitching_feed, _first_line(_parse("body", FD.PITCHING_BODY)), PITCHING_COLUMNS)
+    return _latest_line(pitching_feed, first_line(parsed(FD.PITCHING_BODY)), PITCHING_COLUMNS)
 
 
-def main_fielding_split(splits: Column) -> Column:
+def main_fielding_split(splits: str) -> str:
     """The split with most games among those with a non-empty position code.
 
     Absent games count 0 and the earliest split wins ties; when no split has
     a code the first split is taken.  Runs as array functions inside the row,
     without exploding or shuffling.
     """
-    def code(s: Column) -> Column:
-        return s["stat"]["position"]["code"]
-
-    ranked = F.transform(splits, lambda s, i: F.struct(
-        F.coalesce(s["stat"]["games"].try_cast("double"), F.lit(0.0)).alias("g"),
-        (-i).alias("first"),
-        (code(s).isNotNull() & (code(s) != F.lit(""))).alias("coded"),
-        s["stat"].alias("stat")))
-    coded = F.filter(ranked, lambda r: r["coded"])
-    return F.coalesce(F.array_max(coded)["stat"], F.get(splits, 0)["stat"])
+    ranked = (f"transform({splits}, (s, i) -> struct(coalesce(try_cast(s.stat.games AS DOUBLE), 0D) AS g, "
+              f"-i AS first, (s.stat.position.code IS NOT NULL AND s.stat.position.code != '') AS coded, "
+              f"s.stat AS stat))")
+    return f"coalesce(array_max(filter({ranked}, r -> r.coded)).stat, get({splits}, 0).stat)"
 
 
 def parse_fielding_feed(fielding_feed: DataFrame) -> DataFrame:
     """Main fielding position line per (season, player_id), leaves as text."""
-    j = _parse("body", FD.FIELDING_BODY)
-    splits = F.get(j["stats"], 0)["splits"]
+    splits = f"get({parsed(FD.FIELDING_BODY)}.stats, 0).splits"
     return _latest_line(fielding_feed, main_fielding_split(splits), FIELDING_COLUMNS)
 
 
@@ -217,6 +189,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def _ts(t: _dt.datetime) -> str:
+    return f"CAST('{t.isoformat(sep=' ')}' AS TIMESTAMP_NTZ)"
+
+
 def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame, hitting: DataFrame,
                          pitching: DataFrame, fielding: DataFrame, load_time: _dt.datetime,
                          source_text: str = SOURCE_TEXT) -> DataFrame:
@@ -225,9 +201,10 @@ def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame
     A roster entry needs an active team listing and a person response whose
     people list is found (biography) or absent (NULL biography); an empty or
     unreadable person response drops the entry, like a failed lookup.
-    Missing stat lines leave the stat columns NULL.
+    Missing stat lines leave the stat columns NULL.  All joins on
+    (season, player_id) share one partitioning; the team listing joins last.
     """
-    pp = people.where(F.col("people_state").isin("found", "absent"))
+    pp = people.where("people_state IN ('found', 'absent')")
     keys = ["season", "player_id"]
     rows = (rosters.drop("full_name")
             .join(pp, keys)
@@ -236,15 +213,11 @@ def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame
             .join(fielding, keys, "left")
             .join(broadcast_if_small(teams, MAX_BROADCAST_TEAMS), ["season", "team_id"]))
     named = {
-        "PLAYER_ID": F.col("player_id"), "TEAM_ID": F.col("team_id"), "TEAM_NAME": F.col("team_name"),
-        "SEASON": F.col("season"), "STATUS": F.col("status_code"),
-        "BIRTH_STATE_PROVINCE": F.col("birth_state_province"),
-        "ACTIVE": F.coalesce(F.col("active"), F.lit(False)),
-        "ROOKIE_STATUS": F.coalesce(F.col("rookie_status"), F.lit(False)),
-        "LOADED_TIMESTAMP": F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz"),
-        "ADDITIONAL_DATA": F.lit(source_text),
+        "STATUS": "status_code", "ACTIVE": "coalesce(active, false)",
+        "ROOKIE_STATUS": "coalesce(rookie_status, false)",
+        "LOADED_TIMESTAMP": _ts(load_time), "ADDITIONAL_DATA": sql_str(source_text),
     }
-    return rows.select(*[(named[c] if c in named else F.col(c.lower())).alias(c) for c in RAW_COLUMNS])
+    return rows.selectExpr(*[f"{named.get(c, c.lower())} AS {c}" for c in RAW_COLUMNS])
 
 
 def assemble_from_feeds(feeds: dict[str, DataFrame], load_time: _dt.datetime) -> DataFrame:
@@ -257,24 +230,25 @@ def assemble_from_feeds(feeds: dict[str, DataFrame], load_time: _dt.datetime) ->
 
 def loaded_batch_counts(raw: DataFrame, load_time: _dt.datetime) -> DataFrame:
     """Stored rows per (season, team_id) of the load stamped ``load_time``."""
-    ts = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
-    return (raw.where(F.col("LOADED_TIMESTAMP") == ts)
-            .groupBy(F.col("SEASON").alias("season"), F.col("TEAM_ID").alias("team_id"))
-            .agg(F.count(F.lit(1)).alias("rows_loaded")))
+    return (raw.where(f"LOADED_TIMESTAMP = {_ts(load_time)}")
+            .groupBy("SEASON", "TEAM_ID").agg(F.expr("count(1) AS rows_loaded"))
+            .selectExpr("SEASON AS season", "TEAM_ID AS team_id", "rows_loaded"))
 
 
 def pending_batches(teams: DataFrame, roster_feed: DataFrame, raw: DataFrame) -> DataFrame:
     """Team-season batches listed as active, with a roster response, and not yet stored."""
     listed = teams.select("season", "team_id").distinct()
     fetched = roster_feed.select("season", "team_id").distinct()
-    stored = raw.select(F.col("SEASON").alias("season"), F.col("TEAM_ID").alias("team_id")).distinct()
+    stored = raw.selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
     return (listed.join(fetched, ["season", "team_id"], "left_semi")
             .join(stored, ["season", "team_id"], "left_anti"))
 
 
 def unreadable_responses(feed_name: str, feed: DataFrame) -> DataFrame:
     """Responses of one feed that fail: ``malformed`` JSON or ``missing_payload``."""
-    j = _parse("body", FD.payload_probe_schema(feed_name))
-    reason = (F.when(~_readable(j), "malformed")
-              .when(j[FD.PAYLOAD_KEY[feed_name]].isNull(), "missing_payload"))
-    return feed.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    key = FD.PAYLOAD_KEY[feed_name]
+    j = feed.selectExpr("*", f"{parsed(FD.payload_probe_schema(feed_name))} AS j")
+    return (j.selectExpr(*feed.columns,
+                         f"CASE WHEN NOT {readable('j')} THEN 'malformed' "
+                         f"WHEN j.{key} IS NULL THEN 'missing_payload' END AS reason")
+            .where("reason IS NOT NULL"))

@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.functions import sql_str
+
 
 @dataclass(frozen=True)
 class Check:
@@ -143,28 +145,28 @@ ALL_CHECKS = (SOURCE_AND_STAGING_CHECKS + INTERMEDIATE_CHECKS + DIMENSION_CHECKS
 _ROW_LEVEL = {"not_null", "between", "accepted_values"}
 
 
-def _row_level_failures(c: Check) -> Column:
-    v = F.col(c.column)
+def _row_level_failures(c: Check) -> str:
+    v = c.column
     if c.check_name == "not_null":
-        return F.count_if(v.isNull())
+        return f"count_if({v} IS NULL)"
     if c.check_name == "between":
-        return F.count_if(v.isNotNull() & ~v.between(F.lit(c.lo), F.lit(c.hi)))
-    return F.countDistinct(F.when(v.isNotNull() & ~v.isin(*c.values), v))
+        return f"count_if({v} IS NOT NULL AND NOT ({v} BETWEEN {c.lo!r} AND {c.hi!r}))"
+    listed = ", ".join(sql_str(x) for x in c.values)
+    return f"count(DISTINCT CASE WHEN {v} IS NOT NULL AND {v} NOT IN ({listed}) THEN {v} END)"
 
 
 def _grouped_failures(c: Check, df: DataFrame, model: Callable[[str], DataFrame]) -> DataFrame:
     if c.check_name == "unique":
-        v = F.col(c.column)
-        repeated = df.where(v.isNotNull()).groupBy(v).count().where("count > 1")
+        repeated = df.where(f"{c.column} IS NOT NULL").groupBy(c.column).count().where("count > 1")
     elif c.check_name == "unique_combination":
         repeated = df.groupBy(*c.columns).count().where("count > 1")
     elif c.check_name == "relationships":
         pm, pc = c.parent
-        keys = model(pm).select(F.col(pc).alias(c.column)).distinct()
-        repeated = df.where(F.col(c.column).isNotNull()).join(keys, c.column, "left_anti")
+        keys = model(pm).selectExpr(f"{pc} AS {c.column}").distinct()
+        repeated = df.where(f"{c.column} IS NOT NULL").join(keys, c.column, "left_anti")
     else:
         raise ValueError(f"unknown check {c.check_name}")
-    return repeated.agg(F.count(F.lit(1)).alias("failures"))
+    return repeated.agg(F.expr("count(1) AS failures"))
 
 
 def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> DataFrame:
@@ -178,17 +180,17 @@ def run_checks(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> Da
         df = model(name)
         row_level = [c for c in cs if c.check_name in _ROW_LEVEL]
         if row_level:
-            agg = df.agg(*[_row_level_failures(c).alias(f"f{i}") for i, c in enumerate(row_level)])
-            rows = F.array(*[
-                F.struct(F.lit(order[c]).alias("i"), F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                         F.lit(c.check_name).alias("check_name"), F.col(f"f{i}").cast("bigint").alias("failures"))
-                for i, c in enumerate(row_level)])
-            parts.append(agg.select(F.inline(rows)))
+            agg = df.agg(*[F.expr(f"{_row_level_failures(c)} AS f{i}") for i, c in enumerate(row_level)])
+            rows = ", ".join(
+                f"struct({order[c]} AS i, {sql_str(c.model)} AS model, {sql_str(c.column)} AS column_name, "
+                f"{sql_str(c.check_name)} AS check_name, CAST(f{i} AS BIGINT) AS failures)"
+                for i, c in enumerate(row_level))
+            parts.append(agg.selectExpr(f"inline(array({rows}))"))
         for c in cs:
             if c.check_name not in _ROW_LEVEL:
-                parts.append(_grouped_failures(c, df, model).select(
-                    F.lit(order[c]).alias("i"), F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                    F.lit(c.check_name).alias("check_name"), F.col("failures").cast("bigint")))
+                parts.append(_grouped_failures(c, df, model).selectExpr(
+                    f"{order[c]} AS i", f"{sql_str(c.model)} AS model", f"{sql_str(c.column)} AS column_name",
+                    f"{sql_str(c.check_name)} AS check_name", "CAST(failures AS BIGINT) AS failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.config import ModelConfig
@@ -12,33 +12,32 @@ _KEYS = ["player_id", "team_id", "season"]
 _IDENTITY = ["player_name", "team_name", "primary_position_code", "primary_position_name"]
 
 
-def _primary_skill(hq: Column, pq: Column) -> Column:
-    return (F.when(hq & ~pq, "Hitter")
-            .when(pq & ~hq, "Pitcher")
-            .when(hq & pq, "Two-Way")
-            .otherwise("Bench/Utility"))
+def primary_skill(hq: str, pq: str) -> str:
+    """Hitter / Pitcher / Two-Way from the two flags with SQL three-valued logic, else Bench/Utility."""
+    return (f"CASE WHEN {hq} AND NOT {pq} THEN 'Hitter' WHEN {pq} AND NOT {hq} THEN 'Pitcher' "
+            f"WHEN {hq} AND {pq} THEN 'Two-Way' ELSE 'Bench/Utility' END")
 
 
-def _player_type(has_h: Column, has_p: Column) -> Column:
-    return (F.when(has_h & has_p, "Two-Way Player")
-            .when(has_h, "Position Player")
-            .when(has_p, "Pitcher")
-            .otherwise("Unknown"))
+_PLAYER_TYPE = ("CASE WHEN has_h AND has_p THEN 'Two-Way Player' WHEN has_h THEN 'Position Player' "
+                "WHEN has_p THEN 'Pitcher' ELSE 'Unknown' END")
+
+_HITTING_SIDE = ["hitting_games", "hitting_ab", "hitting_pa", "hitting_avg", "hitting_obp", "hitting_slg",
+                 "hitting_ops", "ops_plus", "hitting_hr", "hitting_rbi", "hitting_sb", "iso",
+                 "babip AS hitting_babip", "bb_k_ratio AS hitting_bb_k_ratio", "woba", "is_qualified_hitter"]
+_PITCHING_SIDE = ["pitching_games", "pitching_gs", "pitching_ip", "pitching_era", "pitching_whip", "era_plus",
+                  "pitching_wins", "pitching_losses", "pitching_sv", "fip", "k_bb_ratio AS pitching_k_bb_ratio",
+                  "pitcher_role", "is_qualified_pitcher"]
+
+
+def _out_name(expr: str) -> str:
+    return expr.split(" AS ")[-1]
 
 
 def _combined(hitting_fact: DataFrame, pitching_fact: DataFrame) -> DataFrame:
-    h = hitting_fact.select(
-        *_KEYS, *[F.col(c).alias(f"h_{c}") for c in _IDENTITY],
-        "hitting_games", "hitting_ab", "hitting_pa", "hitting_avg", "hitting_obp", "hitting_slg", "hitting_ops",
-        "ops_plus", "hitting_hr", "hitting_rbi", "hitting_sb", "iso", F.col("babip").alias("hitting_babip"),
-        F.col("bb_k_ratio").alias("hitting_bb_k_ratio"), "woba", "is_qualified_hitter",
-        F.lit(True).alias("has_h"))
-    p = pitching_fact.select(
-        *_KEYS, *[F.col(c).alias(f"p_{c}") for c in _IDENTITY],
-        "pitching_games", "pitching_gs", "pitching_ip", "pitching_era", "pitching_whip", "era_plus",
-        "pitching_wins", "pitching_losses", "pitching_sv", "fip", F.col("k_bb_ratio").alias("pitching_k_bb_ratio"),
-        "pitcher_role", "is_qualified_pitcher", F.lit(True).alias("has_p"))
-    # USING-style full outer join coalesces the three keys; every matching pair is a row
+    h = hitting_fact.selectExpr(*_KEYS, *[f"{c} AS h_{c}" for c in _IDENTITY], *_HITTING_SIDE, "true AS has_h")
+    p = pitching_fact.selectExpr(*_KEYS, *[f"{c} AS p_{c}" for c in _IDENTITY], *_PITCHING_SIDE, "true AS has_p")
+    # a full outer join on the three key names coalesces them; every matching pair is a row,
+    # and the side flag of a missing side is NULL, which CASE reads as not present
     return h.join(p, _KEYS, "full_outer")
 
 
@@ -47,52 +46,40 @@ def player_season_report(hitting_fact: DataFrame, pitching_fact: DataFrame,
     """Hitting and pitching side by side per (player, team, season) with player type and primary skill.
 
     A missing side leaves its qualification flag NULL, and NULL propagates:
-    a qualified hitter with no pitching row is ``Bench/Utility``.
+    a qualified hitter with no pitching row is ``Bench/Utility``.  The join is
+    sort-merge on the three keys; none of them is heavily repeated.
     """
     j = _combined(hitting_fact, pitching_fact)
-    has_h = F.coalesce(F.col("has_h"), F.lit(False))
-    has_p = F.coalesce(F.col("has_p"), F.lit(False))
-    return j.select(
+    return j.selectExpr(
         *_KEYS,
-        *[F.coalesce(F.col(f"h_{c}"), F.col(f"p_{c}")).alias(c) for c in _IDENTITY],
-        "hitting_games", "hitting_ab", "hitting_pa", "hitting_avg", "hitting_obp", "hitting_slg", "hitting_ops",
-        "ops_plus", "hitting_hr", "hitting_rbi", "hitting_sb", "iso", "hitting_babip", "hitting_bb_k_ratio",
-        "woba", "is_qualified_hitter",
-        "pitching_games", "pitching_gs", "pitching_ip", "pitching_era", "pitching_whip", "era_plus",
-        "pitching_wins", "pitching_losses", "pitching_sv", "fip", "pitching_k_bb_ratio", "pitcher_role",
-        "is_qualified_pitcher",
-        _player_type(has_h, has_p).alias("player_type"),
-        _primary_skill(F.col("is_qualified_hitter"), F.col("is_qualified_pitcher")).alias("primary_skill"),
-        *audit_columns(cfg, updated=False),
-    )
+        *[f"coalesce(h_{c}, p_{c}) AS {c}" for c in _IDENTITY],
+        *[_out_name(c) for c in _HITTING_SIDE],
+        *[_out_name(c) for c in _PITCHING_SIDE],
+        f"{_PLAYER_TYPE} AS player_type",
+        f"{primary_skill('is_qualified_hitter', 'is_qualified_pitcher')} AS primary_skill",
+        *audit_columns(cfg, updated=False))
 
 
 def player_season_report_null_as_false(hitting_fact: DataFrame, pitching_fact: DataFrame) -> DataFrame:
     """Variant classification that reads a missing side's qualification as false."""
     j = _combined(hitting_fact, pitching_fact)
-    has_h = F.coalesce(F.col("has_h"), F.lit(False))
-    has_p = F.coalesce(F.col("has_p"), F.lit(False))
-    hq = F.coalesce(F.col("is_qualified_hitter"), F.lit(False))
-    pq = F.coalesce(F.col("is_qualified_pitcher"), F.lit(False))
-    return j.select(*_KEYS, _player_type(has_h, has_p).alias("player_type"),
-                    _primary_skill(hq, pq).alias("primary_skill"))
+    hq, pq = "coalesce(is_qualified_hitter, false)", "coalesce(is_qualified_pitcher, false)"
+    return j.selectExpr(*_KEYS, f"{_PLAYER_TYPE} AS player_type", f"{primary_skill(hq, pq)} AS primary_skill")
 
 
-def _leader(name: str, value: str, eligible: Column | None, highest: bool) -> list[Column]:
-    """Aggregates giving the leader's name and value; NULL values never compete.
+def _leader(cat: str, value: str, qualified: str | None, highest: bool) -> str:
+    """The season's best (value, name) for one category; NULL values never compete.
 
-    ``max``/``min`` of a (value, name) struct is one partial aggregate per
-    season, so no season's rows are gathered in one place.
+    ``max``/``min`` of a struct is a partial aggregate, so no season's rows
+    are gathered in one place.
     """
-    v = F.col(value)
-    ok = v.isNotNull() if eligible is None else (eligible & v.isNotNull())
-    pick = F.when(ok, F.struct(v.alias("v"), F.col("player_name").alias("n")))
-    best = F.max(pick) if highest else F.min(pick)
-    return [best.alias(f"_{name}")]
+    cond = f"{value} IS NOT NULL" + (f" AND {qualified}" if qualified else "")
+    pick = f"CASE WHEN {cond} THEN struct({value} AS v, player_name AS n) END"
+    return f"{'max' if highest else 'min'}({pick}) AS _{cat}"
 
 
-def _leader_cols(name: str) -> list[Column]:
-    return [F.col(f"_{name}.n").alias(f"{name}_leader"), F.col(f"_{name}.v").alias(f"{name}_value")]
+def _leader_cols(cat: str) -> list[str]:
+    return [f"_{cat}.n AS {cat}_leader", f"_{cat}.v AS {cat}_value"]
 
 
 _HITTING_CATS = [  # (category, column, qualified only)
@@ -108,18 +95,16 @@ _PITCHING_CATS = [  # (category, column, qualified only, highest wins)
 
 def hitting_leaders(hitting_fact: DataFrame) -> DataFrame:
     """Per season, the highest AVG, OPS, wOBA (qualified) and HR, RBI, SB (everyone)."""
-    q = F.col("is_qualified_hitter")
-    aggs = [a for cat, col, qual in _HITTING_CATS for a in _leader(cat, col, q if qual else None, True)]
-    out = hitting_fact.groupBy("season").agg(*aggs)
-    return out.select("season", *[c for cat, _, _ in _HITTING_CATS for c in _leader_cols(cat)])
+    aggs = [_leader(cat, col, "is_qualified_hitter" if q else None, True) for cat, col, q in _HITTING_CATS]
+    out = hitting_fact.groupBy("season").agg(*[F.expr(a) for a in aggs])
+    return out.selectExpr("season", *[c for cat, _, _ in _HITTING_CATS for c in _leader_cols(cat)])
 
 
 def pitching_leaders(pitching_fact: DataFrame) -> DataFrame:
     """Per season, the lowest ERA, WHIP, FIP (qualified) and most wins, saves, strikeouts (everyone)."""
-    q = F.col("is_qualified_pitcher")
-    aggs = [a for cat, col, qual, hi in _PITCHING_CATS for a in _leader(cat, col, q if qual else None, hi)]
-    out = pitching_fact.groupBy("season").agg(*aggs)
-    return out.select("season", *[c for cat, _, _, _ in _PITCHING_CATS for c in _leader_cols(cat)])
+    aggs = [_leader(cat, col, "is_qualified_pitcher" if q else None, hi) for cat, col, q, hi in _PITCHING_CATS]
+    out = pitching_fact.groupBy("season").agg(*[F.expr(a) for a in aggs])
+    return out.selectExpr("season", *[c for cat, _, _, _ in _PITCHING_CATS for c in _leader_cols(cat)])
 
 
 _LEAGUE_ORDER = ["batting_avg", "home_run", "rbi", "stolen_base", "ops", "woba",
@@ -130,5 +115,5 @@ def league_leaders(hitting_fact: DataFrame, pitching_fact: DataFrame,
                    cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """One leaderboard row per season having both hitting and pitching rows, by season ascending."""
     j = hitting_leaders(hitting_fact).join(pitching_leaders(pitching_fact), "season")
-    cols = [F.col(f"{cat}_{part}") for cat in _LEAGUE_ORDER for part in ("leader", "value")]
-    return j.select("season", *cols, *audit_columns(cfg)).orderBy(F.asc_nulls_last("season"))
+    cols = [f"{cat}_{part}" for cat in _LEAGUE_ORDER for part in ("leader", "value")]
+    return j.selectExpr("season", *cols, *audit_columns(cfg)).orderBy(F.asc_nulls_last("season"))

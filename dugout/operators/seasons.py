@@ -2,13 +2,12 @@
 
 Each keeps the staged rows that carry a line of its kind (repeats stay),
 adds counting totals and a qualification flag against a threshold that
-ignores season length.
+ignores season length.  All are narrow: a filter and one projection.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dugout.config import ModelConfig
 from dugout.functions.metrics import computed_fielding_pct as _cfp
@@ -21,70 +20,51 @@ _P = ["games", "gs", "wins", "losses", "sv", "holds", "ip", "hits", "runs", "er"
 
 def hitting_seasons(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Rows with a hitting line; adds singles, PA (no sacrifices), total bases and qualification."""
-    def c(n: str):
-        return F.col(f"hitting_{n}")
-
-    rows = stg.where(((c("ab") > 0) | (c("games") > 0)) & c("ab").isNotNull())
-    singles = c("hits") - c("doubles") - c("triples") - c("hr")
-    pa = c("ab") + c("bb") + c("hbp")
-    tb = singles + F.lit(2) * c("doubles") + F.lit(3) * c("triples") + F.lit(4) * c("hr")
-    return rows.select(
-        "player_id", "team_id", "season", "player_team_season_key",
-        *[c(n) for n in _H],
-        singles.alias("hitting_singles"),
-        pa.alias("hitting_pa"),
-        tb.alias("hitting_tb"),
-        c("avg"), c("obp"), c("slg"), c("ops"),
-        F.coalesce(pa >= F.lit(cfg.min_hitting_pa), F.lit(False)).alias("is_qualified_hitter"),
-    )
-
-
-def pitcher_role(games: str = "pitching_games", gs: str = "pitching_gs", sv: str = "pitching_sv"):
-    """First match: Starter if GS/G >= 0.5 (G > 0), Closer if SV >= 3, else Reliever."""
-    share = F.try_divide(F.col(gs).cast("double"), F.col(games).cast("double"))
-    return (
-        F.when((F.col(games) > 0) & (share >= 0.5), "Starter")
-        .when(F.col(sv) >= 3, "Closer")
-        .otherwise("Reliever")
-    )
+    singles = "hitting_hits - hitting_doubles - hitting_triples - hitting_hr"
+    pa = "hitting_ab + hitting_bb + hitting_hbp"
+    tb = f"({singles}) + 2 * hitting_doubles + 3 * hitting_triples + 4 * hitting_hr"
+    return (stg.where("(hitting_ab > 0 OR hitting_games > 0) AND hitting_ab IS NOT NULL")
+            .selectExpr(
+                "player_id", "team_id", "season", "player_team_season_key",
+                *[f"hitting_{n}" for n in _H],
+                f"{singles} AS hitting_singles", f"{pa} AS hitting_pa", f"{tb} AS hitting_tb",
+                "hitting_avg", "hitting_obp", "hitting_slg", "hitting_ops",
+                f"coalesce(({pa}) >= {cfg.min_hitting_pa}, false) AS is_qualified_hitter"))
+
+
+PITCHER_ROLE = ("CASE WHEN pitching_games > 0 AND try_divide(CAST(pitching_gs AS DOUBLE), "
+                "CAST(pitching_games AS DOUBLE)) >= 0.5 THEN 'Starter' "
+                "WHEN pitching_sv >= 3 THEN 'Closer' ELSE 'Reliever' END")
 
 
 def pitching_seasons(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
-    """Rows with a pitching line; innings stay the decimal read (161.2 < 162)."""
-    def c(n: str):
-        return F.col(f"pitching_{n}")
+    """Rows with a pitching line; innings stay the decimal read (161.2 < 162).
 
-    rows = stg.where(((c("ip") > 0) | (c("games") > 0)) & c("ip").isNotNull())
-    return rows.select(
-        "player_id", "team_id", "season", "player_team_season_key",
-        *[c(n) for n in _P],
-        F.coalesce(c("ip") >= F.lit(cfg.min_pitching_ip), F.lit(False)).alias("is_qualified_pitcher"),
-        pitcher_role().alias("pitcher_role"),
-    )
+    Role, first match: Starter if GS/G >= 0.5 (G > 0), Closer if SV >= 3, else Reliever.
+    """
+    return (stg.where("(pitching_ip > 0 OR pitching_games > 0) AND pitching_ip IS NOT NULL")
+            .selectExpr(
+                "player_id", "team_id", "season", "player_team_season_key",
+                *[f"pitching_{n}" for n in _P],
+                f"coalesce(pitching_ip >= {float(cfg.min_pitching_ip)!r}D, false) AS is_qualified_pitcher",
+                f"{PITCHER_ROLE} AS pitcher_role"))
 
 
 def fielding_seasons(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Rows with a fielding position and games; chances recomputed as PO + A + E."""
-    def c(n: str):
-        return F.col(f"fielding_{n}")
-
-    rows = stg.where((c("games") > 0) & c("position").isNotNull())
-    return rows.select(
-        "player_id", "team_id", "season",
-        c("position").alias("position_code"),
-        "player_team_season_position_key",
-        c("games"), c("gs"), c("innings"), c("putouts"), c("assists"), c("errors"), c("doubleplays"),
-        c("percentage"),
-        (c("putouts") + c("assists") + c("errors")).alias("fielding_chances"),
-        F.coalesce(c("games") >= F.lit(cfg.min_fielding_games), F.lit(False)).alias("is_qualified_fielder"),
-        position_type(c("position")).alias("position_type"),
-    )
+    f = ["games", "gs", "innings", "putouts", "assists", "errors", "doubleplays", "percentage"]
+    return (stg.where("fielding_games > 0 AND fielding_position IS NOT NULL")
+            .selectExpr(
+                "player_id", "team_id", "season", "fielding_position AS position_code",
+                "player_team_season_position_key",
+                *[f"fielding_{n}" for n in f],
+                "fielding_putouts + fielding_assists + fielding_errors AS fielding_chances",
+                f"coalesce(fielding_games >= {cfg.min_fielding_games}, false) AS is_qualified_fielder",
+                f"{position_type('fielding_position')} AS position_type"))
 
 
 def computed_fielding_pct(fielding: DataFrame) -> DataFrame:
     """Fielding percentage recomputed from PO, A and E for every fielding row."""
-    return fielding.select(
+    return fielding.selectExpr(
         "player_team_season_position_key", "player_id", "team_id", "season", "position_code",
-        _cfp(F.col("fielding_putouts"), F.col("fielding_assists"), F.col("fielding_errors"))
-        .alias("computed_fielding_pct"),
-    )
+        f"{_cfp('fielding_putouts', 'fielding_assists', 'fielding_errors')} AS computed_fielding_pct")

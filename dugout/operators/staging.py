@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dugout.functions.casts import to_double, to_int
 from dugout.functions.keys import surrogate_key
@@ -20,12 +19,39 @@ _COPIED = [
     ("JERSEY_NUMBER", "jersey_number"), ("STATUS", "player_status"),
 ]
 
-HITTING_INT = ["games", "ab", "runs", "hits", "doubles", "triples", "hr", "rbi", "bb", "so", "sb", "cs", "hbp", "ibb"]
-HITTING_RATE = ["avg", "obp", "slg", "ops"]
-PITCHING_INT_1 = ["games", "gs", "wins", "losses", "sv", "holds"]
-PITCHING_INT_2 = ["hits", "runs", "er", "hr", "bb", "so"]
-PITCHING_RATE = ["era", "whip", "avg", "k9"]
-FIELDING_INT = ["putouts", "assists", "errors", "doubleplays"]
+# staged stat columns in order, with how each is read from its raw text column
+_INT, _DOUBLE = "int", "double"
+_STATS = (
+    [(f"hitting_{c}", _INT) for c in ("games", "ab", "runs", "hits", "doubles", "triples", "hr", "rbi", "bb",
+                                       "so", "sb", "cs", "hbp", "ibb")]
+    + [(f"hitting_{c}", _DOUBLE) for c in ("avg", "obp", "slg", "ops")]
+    + [(f"pitching_{c}", _INT) for c in ("games", "gs", "wins", "losses", "sv", "holds")]
+    + [("pitching_ip", _DOUBLE)]
+    + [(f"pitching_{c}", _INT) for c in ("hits", "runs", "er", "hr", "bb", "so")]
+    + [(f"pitching_{c}", _DOUBLE) for c in ("era", "whip", "avg", "k9")]
+    + [("fielding_position", None), ("fielding_games", _INT), ("fielding_gs", _INT),
+       ("fielding_innings", _DOUBLE)]
+    + [(f"fielding_{c}", _INT) for c in ("putouts", "assists", "errors", "doubleplays")]
+    + [("fielding_percentage", _DOUBLE)]
+)
+
+
+def _raw_name(staged: str) -> str:
+    return "FIELDING_FIELDINGPERCENTAGE" if staged == "fielding_percentage" else staged.upper()
+
+
+def staging_expressions() -> list[str]:
+    """The 69 staged columns as SQL over the raw columns."""
+    exprs = [f"{src} AS {dst}" for src, dst in _COPIED]
+    for name, kind in _STATS:
+        src = _raw_name(name)
+        read = src if kind is None else (to_int(src) if kind == _INT else to_double(src))
+        exprs.append(f"{read} AS {name}")
+    exprs.append("LOADED_TIMESTAMP AS loaded_timestamp")
+    exprs.append(f"{surrogate_key('PLAYER_ID', 'TEAM_ID', 'SEASON')} AS player_team_season_key")
+    exprs.append(f"{surrogate_key('PLAYER_ID', 'TEAM_ID', 'SEASON', 'FIELDING_POSITION')} "
+                 "AS player_team_season_position_key")
+    return exprs
 
 
 def stage_rosters(raw: DataFrame) -> DataFrame:
@@ -34,29 +60,6 @@ def stage_rosters(raw: DataFrame) -> DataFrame:
     Integer stats read through a rounded double (``12.0`` -> 12), rates and
     innings as DOUBLE (``180.1`` stays 180.1); unparsable text is NULL.
     Adds MD5 surrogate keys over (player, team, season) and over the same
-    plus the fielding position.
+    plus the fielding position.  One projection, no shuffle.
     """
-    cols = [F.col(src).alias(dst) for src, dst in _COPIED]
-    cols += [to_int(f"HITTING_{c.upper()}").alias(f"hitting_{c}") for c in HITTING_INT]
-    cols += [to_double(f"HITTING_{c.upper()}").alias(f"hitting_{c}") for c in HITTING_RATE]
-    cols += [to_int(f"PITCHING_{c.upper()}").alias(f"pitching_{c}") for c in PITCHING_INT_1]
-    cols += [to_double("PITCHING_IP").alias("pitching_ip")]
-    cols += [to_int(f"PITCHING_{c.upper()}").alias(f"pitching_{c}") for c in PITCHING_INT_2]
-    cols += [to_double(f"PITCHING_{c.upper()}").alias(f"pitching_{c}") for c in PITCHING_RATE]
-    cols += [
-        F.col("FIELDING_POSITION").alias("fielding_position"),
-        to_int("FIELDING_GAMES").alias("fielding_games"),
-        to_int("FIELDING_GS").alias("fielding_gs"),
-        to_double("FIELDING_INNINGS").alias("fielding_innings"),
-    ]
-    cols += [to_int(f"FIELDING_{c.upper()}").alias(f"fielding_{c}") for c in FIELDING_INT]
-    cols += [
-        to_double("FIELDING_FIELDINGPERCENTAGE").alias("fielding_percentage"),
-        F.col("LOADED_TIMESTAMP").alias("loaded_timestamp"),
-    ]
-    staged = raw.select(*cols)
-    return staged.select(
-        "*",
-        surrogate_key("player_id", "team_id", "season").alias("player_team_season_key"),
-        surrogate_key("player_id", "team_id", "season", "fielding_position").alias("player_team_season_position_key"),
-    )
+    return raw.selectExpr(*staging_expressions())

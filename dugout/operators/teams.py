@@ -39,64 +39,52 @@ _PITCHING_SUMS = [
 ]
 
 
+def _agg(df: DataFrame, keys: list[str], exprs: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.expr(e) for e in exprs])
+
+
 def team_hitting_summary(hitting_fact: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Team-season hitting totals, batting rates and hitter counts (fan-out rows count)."""
-    sums = [F.sum(src).cast("bigint").alias(dst) for src, dst in _HITTING_SUMS]
-    agg = hitting_fact.groupBy(*_TEAM_KEYS).agg(
-        *sums,
-        F.countDistinct("player_id").alias("total_hitters_used"),
-        F.count_if(F.col("is_qualified_hitter")).alias("qualified_hitters"),
-    )
-
-    def c(n: str):
-        return F.col(n)
-
-    obp = div(c("team_hits") + c("team_walks") + c("team_hit_by_pitch"), c("team_plate_appearances"))
-    slg = div(c("team_total_bases"), c("team_at_bats"))
-    return agg.select(
+    agg = _agg(hitting_fact, _TEAM_KEYS,
+               [f"CAST(sum({src}) AS BIGINT) AS {dst}" for src, dst in _HITTING_SUMS]
+               + ["count(DISTINCT player_id) AS total_hitters_used",
+                  "count_if(is_qualified_hitter) AS qualified_hitters"])
+    obp = div("team_hits + team_walks + team_hit_by_pitch", "team_plate_appearances")
+    slg = div("team_total_bases", "team_at_bats")
+    return agg.selectExpr(
         *_TEAM_KEYS, *[dst for _, dst in _HITTING_SUMS],
-        div(c("team_hits"), c("team_at_bats")).alias("team_batting_avg"),
-        obp.alias("team_obp"),
-        slg.alias("team_slg"),
-        (obp + slg).alias("team_ops"),
-        div(c("team_strikeouts"), c("team_plate_appearances")).alias("team_strikeout_rate"),
-        div(c("team_walks"), c("team_plate_appearances")).alias("team_walk_rate"),
-        div(c("team_doubles") + c("team_triples") + c("team_home_runs"), c("team_hits")).alias("team_xbh_rate"),
+        f"{div('team_hits', 'team_at_bats')} AS team_batting_avg",
+        f"{obp} AS team_obp",
+        f"{slg} AS team_slg",
+        f"({obp} + {slg}) AS team_ops",
+        f"{div('team_strikeouts', 'team_plate_appearances')} AS team_strikeout_rate",
+        f"{div('team_walks', 'team_plate_appearances')} AS team_walk_rate",
+        f"{div('team_doubles + team_triples + team_home_runs', 'team_hits')} AS team_xbh_rate",
         "total_hitters_used", "qualified_hitters",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))
 
 
 def team_pitching_summary(pitching_fact: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Team-season pitching totals, ERA, WHIP, per-nine rates, record and staff counts."""
-    sums = [(F.sum(src) if src == "pitching_ip" else F.sum(src).cast("bigint")).alias(dst)
+    sums = [f"sum({src}) AS {dst}" if src == "pitching_ip" else f"CAST(sum({src}) AS BIGINT) AS {dst}"
             for src, dst in _PITCHING_SUMS]
-    role = F.col("pitcher_role")
-    agg = pitching_fact.groupBy(*_TEAM_KEYS).agg(
-        *sums,
-        F.countDistinct("player_id").alias("total_pitchers_used"),
-        F.count_if(F.col("is_qualified_pitcher")).alias("qualified_pitchers"),
-        F.count_if(role == "Starter").alias("starters_used"),
-        F.count_if(role == "Closer").alias("closers_used"),
-        F.count_if(role == "Reliever").alias("relievers_used"),
-    )
-
-    def c(n: str):
-        return F.col(n)
-
-    ip = c("team_innings_pitched")
-    nine = F.lit(9)
-    return agg.select(
+    agg = _agg(pitching_fact, _TEAM_KEYS, sums + [
+        "count(DISTINCT player_id) AS total_pitchers_used",
+        "count_if(is_qualified_pitcher) AS qualified_pitchers",
+        "count_if(pitcher_role = 'Starter') AS starters_used",
+        "count_if(pitcher_role = 'Closer') AS closers_used",
+        "count_if(pitcher_role = 'Reliever') AS relievers_used"])
+    ip = "team_innings_pitched"
+    return agg.selectExpr(
         *_TEAM_KEYS, *[dst for _, dst in _PITCHING_SUMS],
-        div(c("team_earned_runs_allowed") * nine, ip).alias("team_era"),
-        div(c("team_hits_allowed") + c("team_walks_allowed"), ip).alias("team_whip"),
-        div(c("team_strikeouts_recorded") * nine, ip).alias("team_k_per_9"),
-        div(c("team_walks_allowed") * nine, ip).alias("team_bb_per_9"),
-        div(c("team_hr_allowed") * nine, ip).alias("team_hr_per_9"),
-        div(c("team_wins"), c("team_wins") + c("team_losses")).alias("team_win_pct"),
+        f"{div('team_earned_runs_allowed * 9', ip)} AS team_era",
+        f"{div('team_hits_allowed + team_walks_allowed', ip)} AS team_whip",
+        f"{div('team_strikeouts_recorded * 9', ip)} AS team_k_per_9",
+        f"{div('team_walks_allowed * 9', ip)} AS team_bb_per_9",
+        f"{div('team_hr_allowed * 9', ip)} AS team_hr_per_9",
+        f"{div('team_wins', 'team_wins + team_losses')} AS team_win_pct",
         "total_pitchers_used", "qualified_pitchers", "starters_used", "closers_used", "relievers_used",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))
 
 
 def team_season_report(teams: DataFrame, hitting_summary: DataFrame, pitching_summary: DataFrame,
@@ -117,18 +105,17 @@ def team_season_report(teams: DataFrame, hitting_summary: DataFrame, pitching_su
         "team_whip", "team_k_per_9", "team_bb_per_9", "team_hr_per_9", "team_saves", "total_pitchers_used",
         "qualified_pitchers", "starters_used", "closers_used", "relievers_used")
     j = t.join(h, "team_id").join(p, ["team_id", "season"])
-    rs, ra = F.col("team_runs_scored"), F.col("team_runs_allowed")
-    return j.select(
+    rs, ra, g = "team_runs_scored", "team_runs_allowed", cfg.season_games
+    return j.selectExpr(
         "team_id", "team_name", "season", "season_status",
         "team_wins", "team_losses", "team_win_pct", "team_runs_scored", "team_hits", "team_home_runs",
         "team_stolen_bases", "team_batting_avg", "team_obp", "team_slg", "team_ops", "team_strikeout_rate",
         "team_walk_rate", "team_runs_allowed", "team_era", "team_whip", "team_k_per_9", "team_bb_per_9",
         "team_hr_per_9", "team_saves",
-        M.run_differential(rs, ra).alias("run_differential"),
-        M.pythagorean_win_pct(rs, ra).alias("pythagorean_win_pct"),
-        M.expected_wins(rs, ra, cfg.season_games).alias("expected_wins"),
-        M.win_luck(F.col("team_wins"), rs, ra, cfg.season_games).alias("win_luck"),
+        f"{M.run_differential(rs, ra)} AS run_differential",
+        f"{M.pythagorean_win_pct(rs, ra)} AS pythagorean_win_pct",
+        f"{M.expected_wins(rs, ra, g)} AS expected_wins",
+        f"{M.win_luck('team_wins', rs, ra, g)} AS win_luck",
         "total_hitters_used", "qualified_hitters", "total_pitchers_used", "qualified_pitchers",
         "starters_used", "closers_used", "relievers_used",
-        *audit_columns(cfg),
-    )
+        *audit_columns(cfg))
