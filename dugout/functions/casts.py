@@ -16,9 +16,11 @@ def to_double(c: str) -> str:
 def to_int(c: str) -> str:
     """Text to INT through a rounded double, so ``12.0`` reads 12 and ``12.5`` 13.
 
-    Values outside the INT range, or unparsable, give NULL.
+    Values outside the INT range, or unparsable, give NULL.  Plain integer
+    text (nearly all values) takes the direct cast; only other text pays for
+    rounding a double, which is far slower per value.
     """
-    return f"try_cast(round(try_cast({c} AS DOUBLE)) AS INT)"
+    return f"coalesce(try_cast({c} AS INT), try_cast(round(try_cast({c} AS DOUBLE)) AS INT))"
 
 
 def div(a: str, b: str) -> str:

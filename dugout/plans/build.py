@@ -14,6 +14,8 @@ temp views named ``<layer>_<model>``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ _WRITE_GROUPS = [
 ]
 
 
-def _register_table(spark: SparkSession, layer: str, model: str, path: str) -> None:
+def _register_table(spark: SparkSession, root: str, layer: str, model: str, path: str) -> None:
     db = f"{TABLE_NAMESPACE_PREFIX}{layer}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}'")
     # dropping an external table removes only the catalog entry, never files
     spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
     spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{path}'")
@@ -49,13 +51,18 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     run = new_run_folder(root, "models")
     layer_of = dict(MODEL_LAYERS)
     for group in _WRITE_GROUPS:
-        written = {}
-        for model in group:
-            path = f"{run}/{layer_of[model]}/{model}"
-            write_table(graph.model(model), path, partition_by="season")
-            written[model] = spark.read.parquet(path).select(*graph.model(model).columns)
+        paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
+        frames = {m: graph.model(m) for m in group}
+        def write(m: str) -> None:
+            write_table(frames[m], paths[m], "season")
             if register:
-                _register_table(spark, layer_of[model], model, path)
+                _register_table(spark, root, layer_of[m], m, paths[m])
+
+        # the tables of one group are independent: submit their jobs together
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            for done in [pool.submit(write, m) for m in group]:
+                done.result()
+        written = {m: spark.read.parquet(paths[m]).select(*frames[m].columns) for m in group}
         graph = graph.with_overrides(**written)
     if register:
         for model, layer in MODEL_LAYERS:
