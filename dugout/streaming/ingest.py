@@ -10,9 +10,12 @@ responses.  Each micro-batch
    season whose team listing arrived, the batch of a roster response, and the
    batches whose landed rosters list a player whose person or stat response
    arrived;
-3. assembles those batches in full from everything landed so far (reading
-   only the touched seasons) and writes them into the raw table, replacing
-   earlier versions of exactly those (SEASON, TEAM_ID) partitions.
+3. assembles those batches in full from everything landed so far and writes
+   them into the raw table, replacing earlier versions of exactly those
+   (SEASON, TEAM_ID) partitions.  Only the touched seasons are read, and only
+   the roster responses of touched batches and the person and stat
+   responses of players on those rosters are parsed, so a micro-batch costs
+   in proportion to what it changes, not to all landed data.
 
 Responses may arrive in any order and late: a batch is re-assembled whenever
 one of its inputs arrives, so once all input is processed the stored rows
@@ -78,6 +81,17 @@ def _touched_batches(batch: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame
     return by_listing.unionByName(by_roster).unionByName(by_player).distinct()
 
 
+def _restricted(feeds: dict[str, DataFrame], touched: DataFrame) -> dict[str, DataFrame]:
+    """Landed responses needed to assemble the touched batches, and no others."""
+    batch_keys = ["season", "team_id"]
+    rosters = feeds["roster_feed"].join(touched, batch_keys, "left_semi")
+    players = IN.parse_roster_feed(rosters).select("season", "player_id").distinct()
+    out = {"team_feed": feeds["team_feed"], "roster_feed": rosters}
+    for name in ("person_feed", "hitting_feed", "pitching_feed", "fielding_feed"):
+        out[name] = feeds[name].join(players, ["season", "player_id"], "left_semi")
+    return out
+
+
 def _process(landing: str, raw_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,9 +104,7 @@ def _process(landing: str, raw_path: str):
          .parquet(landing))
         feeds = _landed_feeds(spark, landing, seasons)
         touched = _touched_batches(batch, feeds)
-        rows = IN.assemble_from_feeds(feeds, _dt.datetime.now())
-        rows = rows.join(touched.selectExpr("season AS SEASON", "team_id AS TEAM_ID"), ["SEASON", "TEAM_ID"],
-                         "left_semi")
+        rows = IN.assemble_from_feeds(_restricted(feeds, touched), _dt.datetime.now())
         (rows.select(*RAW_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("SEASON", "TEAM_ID").parquet(raw_path))

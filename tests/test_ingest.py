@@ -113,3 +113,86 @@ def test_assembly_joins_and_drops(spark):
     assert list(rows[1].asDict()) == RAW_COLUMNS
     assert (rows[1].FULL_NAME, rows[1].ACTIVE, rows[1].PITCHING_IP, rows[1].TEAM_NAME) == ("One", True, "10.1", "Alpha")
     assert (rows[2].FULL_NAME, rows[2].ACTIVE, rows[2].ROOKIE_STATUS) == (None, False, False)
+
+
+def _feeds_from_rows(spark, raw):
+    """Made-up landed responses, as a stats feed would send them for the given raw rows."""
+    from pyspark.sql import functions as F
+
+    r = raw.alias("r")
+    t0 = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    rid = F.monotonically_increasing_id()
+    teams = (r.groupBy("SEASON").agg(F.collect_list(F.struct(
+        F.col("TEAM_ID").alias("id"), F.col("TEAM_NAME").alias("name"), F.lit(True).alias("active"),
+        F.struct(F.lit(1).alias("id")).alias("sport"))).alias("teams"))
+        .select(rid.alias("response_id"), F.col("SEASON").alias("season"), t0.alias("fetched_at"),
+                F.to_json(F.struct("teams")).alias("body")))
+    roster = (r.groupBy("SEASON", "TEAM_ID").agg(F.collect_list(F.struct(
+        F.struct(F.col("PLAYER_ID").alias("id"), F.col("FULL_NAME").alias("fullName")).alias("person"),
+        F.col("JERSEY_NUMBER").alias("jerseyNumber"),
+        F.struct(F.col("POSITION_CODE").alias("code"), F.col("POSITION_NAME").alias("name"),
+                 F.col("POSITION_TYPE").alias("type"), F.col("POSITION_ABBREVIATION").alias("abbreviation")).alias("position"),
+        F.struct(F.col("STATUS").alias("code")).alias("status"))).alias("roster"))
+        .select(rid.alias("response_id"), F.col("SEASON").alias("season"), F.col("TEAM_ID").alias("team_id"),
+                t0.alias("fetched_at"), F.to_json(F.struct("roster")).alias("body")))
+    one = r.dropDuplicates(["SEASON", "PLAYER_ID"])
+    person = F.struct(
+        F.col("PLAYER_ID").alias("id"), F.col("FULL_NAME").alias("fullName"), F.col("FIRST_NAME").alias("firstName"),
+        F.col("LAST_NAME").alias("lastName"), F.col("PRIMARY_NUMBER").alias("primaryNumber"),
+        F.col("BIRTH_DATE").cast("string").alias("birthDate"), F.col("CURRENT_AGE").alias("currentAge"),
+        F.col("BIRTH_CITY").alias("birthCity"), F.col("BIRTH_STATE_PROVINCE").alias("birthStateProvince"),
+        F.col("BIRTH_COUNTRY").alias("birthCountry"), F.col("HEIGHT").alias("height"),
+        F.col("WEIGHT").cast("int").alias("weight"), F.col("ACTIVE").alias("active"),
+        F.struct(F.col("PRIMARY_POSITION_CODE").alias("code"), F.col("PRIMARY_POSITION_NAME").alias("name"),
+                 F.col("PRIMARY_POSITION_TYPE").alias("type"),
+                 F.col("PRIMARY_POSITION_ABBREVIATION").alias("abbreviation")).alias("primaryPosition"),
+        F.struct(F.col("BATS").alias("code")).alias("batSide"), F.struct(F.col("THROWS").alias("code")).alias("pitchHand"),
+        F.col("DEBUT_DATE").cast("string").alias("mlbDebutDate"), F.col("SERVICE_TIME").alias("serviceTime"),
+        F.col("ROOKIE_STATUS").alias("rookieStatus"))
+    keys = [rid.alias("response_id"), F.col("SEASON").alias("season"), F.col("PLAYER_ID").alias("player_id"),
+            t0.alias("fetched_at")]
+    people = one.select(*keys, F.to_json(F.struct(F.array(person).alias("people"))).alias("body"))
+
+    def stats(columns, present):
+        stat = F.struct(*[F.col(src).alias(dst) for dst, src in columns])
+        line = F.struct(F.array(F.struct(F.array(F.struct(stat.alias("stat"))).alias("splits"))).alias("stats"))
+        return one.select(*keys, F.when(F.col(present).isNotNull(), F.to_json(line))
+                          .otherwise(F.lit('{"stats": []}')).alias("body"))
+
+    hitting = stats([(src, dst.upper()) for src, dst in IN.HITTING_COLUMNS], "HITTING_AB")
+    pitching = stats([(src, dst.upper()) for src, dst in IN.PITCHING_COLUMNS], "PITCHING_IP")
+    fielding_cols = [(src, dst.upper()) for src, dst in IN.FIELDING_COLUMNS if src != "position.code"]
+    fstat = F.struct(F.struct(F.col("FIELDING_POSITION").alias("code")).alias("position"),
+                     *[F.col(src).alias(dst) for dst, src in fielding_cols])
+    fline = F.struct(F.array(F.struct(F.array(F.struct(fstat.alias("stat"))).alias("splits"))).alias("stats"))
+    fielding = one.select(*keys, F.when(F.col("FIELDING_GAMES").isNotNull(), F.to_json(fline))
+                          .otherwise(F.lit('{"stats": []}')).alias("body"))
+    return {"team_feed": teams, "roster_feed": roster, "person_feed": people, "hitting_feed": hitting,
+            "pitching_feed": pitching, "fielding_feed": fielding}
+
+
+def test_rows_round_trip_through_feed_bodies(spark):
+    from tests.rows import hitter, pitcher, raw_df, raw_row
+
+    bio = dict(FIRST_NAME="José", LAST_NAME="O'Neil-Smith", PRIMARY_NUMBER="7", BIRTH_DATE=dt.date(1990, 5, 6),
+               CURRENT_AGE=34, BIRTH_CITY="Port Alder", BIRTH_STATE_PROVINCE=None, BIRTH_COUNTRY="USA",
+               HEIGHT="6' 2\"", WEIGHT="201", ACTIVE=True, PRIMARY_POSITION_CODE="9", PRIMARY_POSITION_NAME="Outfielder",
+               PRIMARY_POSITION_TYPE="Outfielder", PRIMARY_POSITION_ABBREVIATION="RF", BATS="L", THROWS="R",
+               DEBUT_DATE=dt.date(2012, 4, 1), SERVICE_TIME="5.100", ROOKIE_STATUS=False, JERSEY_NUMBER="7",
+               POSITION_TYPE="Outfielder", POSITION_ABBREVIATION="RF", STATUS="A")
+    traded = dict(bio, FULL_NAME="Traded Player")
+    rows = [
+        hitter(1, team_id=10, **bio, FIELDING_POSITION="RF", FIELDING_GAMES="120", FIELDING_INNINGS="1000.1",
+               FIELDING_FIELDINGPERCENTAGE=".990"),
+        hitter(2, team_id=10, **traded), hitter(2, team_id=11, **traded),      # same line on two rosters
+        pitcher(3, team_id=11, **dict(bio, ACTIVE=False, FULL_NAME="Arm")),
+        raw_row(4, team_id=11, **dict(bio, FULL_NAME="Bench Only")),          # no stat line at all
+    ]
+    raw = raw_df(spark, rows)
+    feeds = _feeds_from_rows(spark, raw)
+    back = IN.assemble_from_feeds(feeds, dt.datetime(2025, 1, 1))
+    ignore = {"LOADED_TIMESTAMP", "ADDITIONAL_DATA"}
+    cols = [c for c in RAW_COLUMNS if c not in ignore]
+    want = sorted(map(tuple, raw.select(*cols).collect()), key=repr)
+    got = sorted(map(tuple, back.select(*cols).collect()), key=repr)
+    assert got == want
