@@ -24,6 +24,12 @@ def audit_table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def namespace_row_counts(spark, namespace: str) -> DataFrame:
+    """Row count of every table registered in a catalog namespace (for example one build layer)."""
+    names = [t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+    return audit_table_row_counts({n: spark.table(f"{namespace}.{n}") for n in sorted(names)})
+
+
 def audit_season_counts(raw: DataFrame) -> DataFrame:
     """Raw rows per season, ascending with a NULL season last."""
     return (raw.groupBy(F.col("SEASON").alias("season"))

@@ -193,6 +193,11 @@ def _ts(t: _dt.datetime) -> str:
     return f"CAST('{t.isoformat(sep=' ')}' AS TIMESTAMP_NTZ)"
 
 
+def load_metadata(load_time: _dt.datetime, source_text: str = SOURCE_TEXT) -> dict[str, str]:
+    """The load time and provenance text stamped on every row of one load."""
+    return {"LOADED_TIMESTAMP": _ts(load_time), "ADDITIONAL_DATA": sql_str(source_text)}
+
+
 def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame, hitting: DataFrame,
                          pitching: DataFrame, fielding: DataFrame, load_time: _dt.datetime,
                          source_text: str = SOURCE_TEXT) -> DataFrame:
@@ -215,7 +220,7 @@ def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame
     named = {
         "STATUS": "status_code", "ACTIVE": "coalesce(active, false)",
         "ROOKIE_STATUS": "coalesce(rookie_status, false)",
-        "LOADED_TIMESTAMP": _ts(load_time), "ADDITIONAL_DATA": sql_str(source_text),
+        **load_metadata(load_time, source_text),
     }
     return rows.selectExpr(*[f"{named.get(c, c.lower())} AS {c}" for c in RAW_COLUMNS])
 

@@ -74,3 +74,14 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tables):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(SEASON), EqualTo(SEASON,2024)]" in plan
     assert "ReadSchema: struct<TEAM_NAME:string,SEASON:int>" in plan
+
+
+def test_namespace_row_counts(spark, tables, scratch_dir):
+    from dugout.operators.audits import namespace_row_counts
+
+    raw = jobs.raw_table(spark, tables)
+    B.build_models(raw, scratch_dir, CFG)
+    got = {r.table_name: r.row_count for r in namespace_row_counts(spark, "dugout_core").collect()}
+    lazy = ModelGraph(raw, CFG)
+    assert got == {m: lazy.model(m).count() for m in
+                   ("player_dimension", "position_dimension", "season_dimension", "team_dimension")}
