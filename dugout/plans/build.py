@@ -35,12 +35,15 @@ _WRITE_GROUPS = [
 ]
 
 
-def _register_table(spark: SparkSession, root: str, layer: str, model: str, path: str) -> None:
+def _register_table(spark: SparkSession, root: str, layer: str, model: str, path: str,
+                    partitioned: bool) -> None:
     db = f"{TABLE_NAMESPACE_PREFIX}{layer}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}'")
     # dropping an external table removes only the catalog entry, never files
     spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
     spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.catalog.recoverPartitions(f"{db}.{model}")
 
 
 def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
@@ -56,7 +59,7 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
         def write(m: str) -> None:
             write_table(frames[m], paths[m], "season")
             if register:
-                _register_table(spark, root, layer_of[m], m, paths[m])
+                _register_table(spark, root, layer_of[m], m, paths[m], "season" in frames[m].columns)
 
         # the tables of one group are independent: submit their jobs together
         with ThreadPoolExecutor(max_workers=len(group)) as pool:
