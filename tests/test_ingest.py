@@ -196,3 +196,31 @@ def test_rows_round_trip_through_feed_bodies(spark):
     want = sorted(map(tuple, raw.select(*cols).collect()), key=repr)
     got = sorted(map(tuple, back.select(*cols).collect()), key=repr)
     assert got == want
+
+
+def _python_reason(body, key):
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "malformed"
+    if not isinstance(doc, dict) or doc.get(key) is None:
+        return "missing_payload"
+    return None
+
+
+def test_cut_off_bodies_are_classified_like_a_strict_parser(spark, data_root):
+    import os
+    import random
+
+    rng = random.Random(7)
+    for name in ("person_feed", "fielding_feed", "roster_feed"):
+        src = FD.read_feed(spark, os.path.join(data_root, "sf0.001", f"{name}.parquet"), name)
+        bodies = [r.body for r in src.select("body").limit(20).collect()]
+        cases = []
+        for b in bodies:
+            cases.append(b)
+            cases += [b[:rng.randrange(0, len(b))] for _ in range(3)]   # deliberately cut-off copies
+        df = spark.createDataFrame([(i, 2022, 1, T0, b) for i, b in enumerate(cases)], FD.feed_schema(name))
+        got = {r.response_id: r.reason for r in IN.unreadable_responses(name, df).collect()}
+        want = {i: _python_reason(b, FD.PAYLOAD_KEY[name]) for i, b in enumerate(cases)}
+        assert {i: got.get(i) for i in want} == want, name
