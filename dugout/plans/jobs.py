@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.config import ModelConfig
 from dugout.operators import audits as AU
+from dugout.operators import careers as CA
 from dugout.operators import dashboard as DB
 from dugout.operators import dimensions as D
 from dugout.operators import facts as FT
@@ -162,6 +163,17 @@ def league_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph(spark, tables_dir).league_leaders
 
 
+# ---- career views ------------------------------------------------------------------------
+
+def player_career_hitting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = graph(spark, tables_dir)
+    return CA.player_career_hitting(g.stage_rosters, g.player_dimension)
+
+
+def player_ops_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CA.player_ops_trend(graph(spark, tables_dir).stage_rosters)
+
+
 # ---- dashboard -----------------------------------------------------------------------------
 
 def league_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
