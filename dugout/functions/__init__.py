@@ -10,8 +10,3 @@ sees exactly the same expression tree as with the Column API.
 def sql_str(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def p(expr: str) -> str:
-    """Parenthesize an operand."""
-    return f"({expr})"

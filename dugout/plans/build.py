@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dugout.config import ModelConfig
 from dugout.plans.graph import MODEL_LAYERS, ModelGraph
-from dugout.sources.sinks import mark_complete, new_run_folder, write_table
+from dugout.sources.sinks import latest_complete_run, mark_complete, new_run_folder, write_table
 
 VIEW_LAYERS = {"staging", "intermediate"}
 TABLE_NAMESPACE_PREFIX = "dugout_"
@@ -75,6 +75,27 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     return graph, run
 
 
+def built_graph(raw: DataFrame, run: str, cfg: ModelConfig | None = None) -> ModelGraph:
+    """The model graph of a completed build run: its tables read back, the views over ``raw``.
+
+    Dashboard and report queries served from here read the written tables
+    (season-partitioned, so a season filter prunes files) instead of
+    recomputing the graph from the raw table.
+    """
+    spark = raw.sparkSession
+    lazy = ModelGraph(raw, cfg)
+    layer_of = dict(MODEL_LAYERS)
+    tables = {m: spark.read.parquet(f"{run}/{layer_of[m]}/{m}").select(*lazy.model(m).columns)
+              for group in _WRITE_GROUPS for m in group}
+    return lazy.with_overrides(**tables)
+
+
+def latest_built_graph(raw: DataFrame, root: str, cfg: ModelConfig | None = None) -> ModelGraph | None:
+    """:func:`built_graph` of the newest completed build under ``root``, or None when there is none."""
+    run = latest_complete_run(raw.sparkSession, root, "models")
+    return None if run is None else built_graph(raw, run, cfg)
+
+
 def model_row_counts(graph: ModelGraph) -> DataFrame:
     """Rows of each of the sixteen models, as (model, row_count)."""
     parts = [graph.model(m).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("model"), "row_count")

@@ -214,33 +214,33 @@ def standings_extent(spark: SparkSession, tables_dir: str, season: int = 2022) -
 
 # ---- data checks ---------------------------------------------------------------------------
 
-def _checks(spark: SparkSession, tables_dir: str, checks: list[Q.Check]) -> DataFrame:
+def _declared_checks(spark: SparkSession, tables_dir: str, checks: list[Q.Check]) -> DataFrame:
     g = graph(spark, tables_dir)
     return Q.run_checks(checks, lambda name: g.raw if name == "roster_loads" else g.model(name))
 
 
 def check_source_and_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.SOURCE_AND_STAGING_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.SOURCE_AND_STAGING_CHECKS)
 
 
 def check_intermediate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.INTERMEDIATE_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.INTERMEDIATE_CHECKS)
 
 
 def check_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.DIMENSION_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.DIMENSION_CHECKS)
 
 
 def check_hitting_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.HITTING_FACT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.HITTING_FACT_CHECKS)
 
 
 def check_pitching_fielding_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.PITCHING_FIELDING_FACT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.PITCHING_FIELDING_FACT_CHECKS)
 
 
 def check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checks(spark, tables_dir, Q.REPORT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.REPORT_CHECKS)
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:

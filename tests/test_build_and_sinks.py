@@ -86,3 +86,22 @@ def test_namespace_row_counts(spark, tables, scratch_dir):
     lazy = ModelGraph(raw, CFG)
     assert got == {m: lazy.model(m).count() for m in
                    ("player_dimension", "position_dimension", "season_dimension", "team_dimension")}
+
+
+def test_dashboard_reads_the_latest_build(spark, tables, scratch_dir):
+    from dugout.operators import dashboard as DB
+
+    raw = jobs.raw_table(spark, tables)
+    B.build_models(raw, scratch_dir, CFG, register=False)
+    built = B.latest_built_graph(raw, scratch_dir, CFG)
+    lazy = ModelGraph(raw, CFG)
+    assert built.team_season_report.columns == lazy.team_season_report.columns
+    plan = _plan(DB.season_standings(built.team_season_report, 2022))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(season" in scan and "(season" in scan and "= 2022)" in scan
+    def rows(df):
+        # sums of doubles depend on summation order in their last bits
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+    assert rows(DB.season_standings(built.team_season_report, 2022)) == \
+        rows(DB.season_standings(lazy.team_season_report, 2022))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dugout.operators import audits as AU
 from dugout.operators import ingest as IN
 from dugout.plans import jobs
-from dugout.sources import feeds as FD
 from dugout.streaming import ingest as SI
 from dugout.streaming import load_audit as LA
 
