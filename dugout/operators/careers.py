@@ -63,3 +63,65 @@ def player_ops_trend(stg: DataFrame) -> DataFrame:
         "player_id", "season", "hitting_ab", F.col("hitting_ops").alias("ops"),
         prev_season.alias("previous_season"), prev_ops.alias("previous_ops"),
         (F.col("hitting_ops") - prev_ops).alias("ops_change"))
+
+
+_PITCH_LINE = ["pitching_games", "pitching_gs", "pitching_wins", "pitching_losses", "pitching_sv", "pitching_ip",
+               "pitching_hits", "pitching_runs", "pitching_er", "pitching_hr", "pitching_bb", "pitching_so"]
+
+# Innings in baseball notation (180.1 = 180 and one third) as outs recorded.
+OUTS = "CAST(floor(pitching_ip) * 3 + round((pitching_ip - floor(pitching_ip)) * 10) AS BIGINT)"
+
+
+def season_pitching_lines(stg: DataFrame) -> DataFrame:
+    """One pitching line per (player, season): the latest loaded line with innings or games."""
+    rows = stg.where("player_id IS NOT NULL AND season IS NOT NULL "
+                     "AND (pitching_ip > 0 OR pitching_games > 0) AND pitching_ip IS NOT NULL")
+    agg = rows.groupBy("player_id", "season").agg(
+        F.expr(f"max(struct(loaded_timestamp, team_id, {', '.join(_PITCH_LINE)})) AS r"))
+    return agg.selectExpr("player_id", "season", *[f"r.{c} AS {c}" for c in _PITCH_LINE])
+
+
+def player_career_pitching(stg: DataFrame, players: DataFrame) -> DataFrame:
+    """Career pitching totals and rates per player, each season counted once.
+
+    Innings are summed as outs (so 0.1 + 0.2 innings make 1.0, not 0.3) and
+    rates are taken per out: ERA = ER * 27 / outs, and so on.
+    """
+    lines = season_pitching_lines(stg)
+    totals = lines.groupBy("player_id").agg(*[F.expr(e) for e in [
+        "min(season) AS first_season", "max(season) AS last_season", "count(1) AS seasons",
+        "sum(pitching_games) AS games", "sum(pitching_gs) AS games_started", "sum(pitching_wins) AS wins",
+        "sum(pitching_losses) AS losses", "sum(pitching_sv) AS saves", f"sum({OUTS}) AS outs",
+        "sum(pitching_hits) AS hits_allowed", "sum(pitching_er) AS earned_runs", "sum(pitching_hr) AS home_runs_allowed",
+        "sum(pitching_bb) AS walks", "sum(pitching_so) AS strikeouts"]])
+    names = players.selectExpr("player_id", "full_name AS player_name")
+    return totals.join(names, "player_id", "left").selectExpr(
+        "player_id", "player_name", "first_season", "last_season", "seasons", "games", "games_started", "wins",
+        "losses", "saves", "outs", "CAST(outs AS DOUBLE) / 3 AS innings_pitched", "hits_allowed", "earned_runs",
+        "home_runs_allowed", "walks", "strikeouts",
+        f"{div('earned_runs * 27', 'outs')} AS career_era",
+        f"{div('(hits_allowed + walks) * 3', 'outs')} AS career_whip",
+        f"{div('strikeouts * 27', 'outs')} AS career_k_per_9",
+        f"({div('(13 * home_runs_allowed + 3 * walks - 2 * strikeouts) * 3', 'outs')} + 3.1D) AS career_fip")
+
+
+def team_roster_turnover(stg: DataFrame) -> DataFrame:
+    """Per team and season: roster size, and players added, lost and kept against the previous season.
+
+    Rosters are distinct (team, season, player) keys; the previous season's
+    roster is the same set shifted one season on, and one full outer join on
+    (team, season, player) classifies every player.  The join key includes
+    the player, so a team holding a large share of the rows is spread over
+    many tasks; the final counts are partial aggregates.
+    """
+    keys = ["team_id", "season", "player_id"]
+    roster = (stg.where("team_id IS NOT NULL AND season IS NOT NULL AND player_id IS NOT NULL")
+              .select(*keys).distinct())
+    now = roster.selectExpr(*keys, "true AS cur")
+    before = roster.selectExpr("team_id", "season + 1 AS season", "player_id", "true AS prev")
+    j = now.join(before, keys, "full_outer")
+    counts = j.groupBy("team_id", "season").agg(*[F.expr(e) for e in [
+        "count_if(cur) AS roster_size", "count_if(prev) AS previous_roster_size",
+        "count_if(cur AND prev IS NULL) AS players_added", "count_if(prev AND cur IS NULL) AS players_lost",
+        "count_if(cur AND prev) AS players_kept"]])
+    return counts.where("roster_size > 0")

@@ -174,6 +174,15 @@ def player_ops_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CA.player_ops_trend(graph(spark, tables_dir).stage_rosters)
 
 
+def player_career_pitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = graph(spark, tables_dir)
+    return CA.player_career_pitching(g.stage_rosters, g.player_dimension)
+
+
+def team_roster_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CA.team_roster_turnover(graph(spark, tables_dir).stage_rosters)
+
+
 # ---- dashboard -----------------------------------------------------------------------------
 
 def league_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,3 +36,24 @@ def test_ops_trend(spark):
     got = [(r.season, r.previous_season, round(r.ops_change, 3) if r.ops_change is not None else None)
            for r in CA.player_ops_trend(g.stage_rosters).orderBy("season").collect()]
     assert got == [(2020, None, None), (2022, 2020, 0.1), (2023, 2022, -0.05)]
+
+
+def test_career_pitching_sums_innings_as_outs(spark):
+    rows = [pitcher(1, season=2021, ip="100.1", h=90, bb=30, so=80, hr=10),
+            pitcher(1, season=2022, ip="50.2", h=40, bb=10, so=50, hr=5),
+            pitcher(1, team_id=11, season=2022, ip="50.2", h=40, bb=10, so=50, hr=5)]   # traded: same line
+    g = ModelGraph(raw_df(spark, rows), CFG)
+    r = CA.player_career_pitching(g.stage_rosters, g.player_dimension).first()
+    assert (r.seasons, r.outs, r.innings_pitched) == (2, 301 + 152, (301 + 152) / 3)
+    assert r.career_era == 120 * 27 / 453     # ER 60 per season from the row builder
+    assert r.career_whip == (130 + 40) * 3 / 453
+
+
+def test_roster_turnover(spark):
+    from tests.rows import raw_row
+    rows = [raw_row(p, team_id=10, season=2021) for p in (1, 2, 3)] + \
+           [raw_row(p, team_id=10, season=2022) for p in (2, 3, 4, 4)] + [raw_row(9, team_id=11, season=2022)]
+    g = ModelGraph(raw_df(spark, rows), CFG)
+    got = {(r.team_id, r.season): (r.roster_size, r.previous_roster_size, r.players_added, r.players_lost, r.players_kept)
+           for r in CA.team_roster_turnover(g.stage_rosters).collect()}
+    assert got == {(10, 2021): (3, 0, 3, 0, 0), (10, 2022): (3, 3, 1, 1, 2), (11, 2022): (1, 0, 1, 0, 0)}
