@@ -23,7 +23,7 @@ from dugout.sources import feeds as FD
 from dugout.sources.raw import RAW_COLUMNS
 
 # Provenance text written into every loaded row.
-SOURCE_TEXT = '{"source": "MLB Stats API"}'
+SOURCE_TEXT = '{"source": "stats feed"}'
 
 # Largest team listing that is broadcast to the roster rows; beyond it the
 # listing is joined with a regular shuffle join.
