@@ -157,7 +157,7 @@ th AS (
 ),
 tp AS (
     SELECT team_id, season, team_name, sum(pitching_wins) AS team_wins, sum(pitching_losses) AS team_losses,
-        sum(pitching_ip) AS team_innings_pitched, sum(pitching_er) AS team_earned_runs_allowed,
+        CAST(sum(CAST(pitching_ip AS DECIMAL(20, 6))) AS DOUBLE) AS team_innings_pitched, sum(pitching_er) AS team_earned_runs_allowed,
         sum(pitching_runs) AS team_runs_allowed
     FROM pf GROUP BY team_id, season, team_name
 ),

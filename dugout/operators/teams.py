@@ -66,8 +66,10 @@ def team_hitting_summary(hitting_fact: DataFrame, cfg: ModelConfig = ModelConfig
 
 def team_pitching_summary(pitching_fact: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Team-season pitching totals, ERA, WHIP, per-nine rates, record and staff counts."""
-    sums = [f"sum({src}) AS {dst}" if src == "pitching_ip" else f"CAST(sum({src}) AS BIGINT) AS {dst}"
-            for src, dst in _PITCHING_SUMS]
+    # innings are fixed-precision text read as DOUBLE; summing them as DECIMAL keeps the total exact, so
+    # team ERA and WHIP do not depend on the order rows meet in partitions
+    sums = [f"CAST(sum(CAST({src} AS DECIMAL(20, 6))) AS DOUBLE) AS {dst}" if src == "pitching_ip"
+            else f"CAST(sum({src}) AS BIGINT) AS {dst}" for src, dst in _PITCHING_SUMS]
     agg = _agg(pitching_fact, _TEAM_KEYS, sums + [
         "count(DISTINCT player_id) AS total_pitchers_used",
         "count_if(is_qualified_pitcher) AS qualified_pitchers",

@@ -7,11 +7,12 @@ import duckdb
 import pytest
 
 from dugout.plans import jobs
-from dugout.plans.reference import reference_sql
+from dugout.plans.reference import AUDIT_COLUMNS, measures_sql, reference_sql
 from dugout.sources.feeds import FEEDS
 
 TABLES = ["roster_loads", *FEEDS]
 REFERENCE = reference_sql()
+MEASURES = measures_sql()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -54,3 +55,19 @@ def test_job_matches_reference_sql(spark, duck, tables, name):
     got = _rows(df.collect())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_measures_cover_queries_without_full_reference():
+    assert MEASURES and all(hasattr(jobs, name) and name not in REFERENCE for name in MEASURES)
+
+
+@pytest.mark.parametrize("name", sorted(MEASURES))
+def test_job_matches_reference_sql_without_audit_columns(spark, duck, tables, name):
+    df = getattr(jobs, name)(spark, tables)
+    df = df.drop(*[c for c in AUDIT_COLUMNS if c in df.columns])
+    rel = duck.execute(MEASURES[name])
+    assert [d[0] for d in rel.description] == df.columns
+    want = _rows(rel.fetchall())
+    got = _rows(df.collect())
+    assert len(got) == len(want)
+    assert got == want
