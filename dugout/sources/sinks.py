@@ -22,12 +22,15 @@ COMPLETE_MARKER = "_complete"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide scratch folder: ``spark.checkpoint.dir`` of the session.
 
-    When the session names none (a local test session), a private folder is
-    created and set as the checkpoint folder so later calls agree.
+    A session on one machine (``local`` master) that names none gets a
+    private folder, set as its checkpoint folder so later calls agree.  A
+    cluster session must name a folder every executor reaches.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="dugout-")
     spark.sparkContext.setCheckpointDir(local)
     return local
