@@ -56,6 +56,7 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     for group in _WRITE_GROUPS:
         paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
         frames = {m: graph.model(m) for m in group}
+
         def write(m: str) -> None:
             write_table(frames[m], paths[m], "season")
             if register:
