@@ -125,3 +125,38 @@ def team_roster_turnover(stg: DataFrame) -> DataFrame:
         "count_if(cur AND prev IS NULL) AS players_added", "count_if(prev AND cur IS NULL) AS players_lost",
         "count_if(cur AND prev) AS players_kept"]])
     return counts.where("roster_size > 0")
+
+
+_FIELD_LINE = ["fielding_games", "fielding_gs", "fielding_innings", "fielding_putouts", "fielding_assists",
+               "fielding_errors", "fielding_doubleplays"]
+
+FIELDING_OUTS = ("CAST(floor(fielding_innings) * 3 + round((fielding_innings - floor(fielding_innings)) * 10) "
+                 "AS BIGINT)")
+
+
+def player_career_fielding(stg: DataFrame, players: DataFrame) -> DataFrame:
+    """Career fielding per player and main position, each season line counted once.
+
+    A season's line is the latest loaded line of the player at that position;
+    innings are summed as outs, and rates come from the career totals.
+    """
+    rows = stg.where("player_id IS NOT NULL AND season IS NOT NULL AND fielding_position IS NOT NULL "
+                     "AND fielding_games > 0")
+    lines = (rows.groupBy("player_id", "season", "fielding_position")
+             .agg(F.expr(f"max(struct(loaded_timestamp, team_id, {', '.join(_FIELD_LINE)})) AS r"))
+             .selectExpr("player_id", "season", "fielding_position AS position_code",
+                         *[f"r.{c} AS {c}" for c in _FIELD_LINE]))
+    totals = lines.groupBy("player_id", "position_code").agg(*[F.expr(e) for e in [
+        "min(season) AS first_season", "max(season) AS last_season", "count(1) AS seasons",
+        "sum(fielding_games) AS games", "sum(fielding_gs) AS games_started",
+        f"sum({FIELDING_OUTS}) AS outs",
+        "sum(fielding_putouts) AS putouts", "sum(fielding_assists) AS assists", "sum(fielding_errors) AS errors",
+        "sum(fielding_doubleplays) AS double_plays"]])
+    names = players.selectExpr("player_id", "full_name AS player_name")
+    return totals.join(names, "player_id", "left").selectExpr(
+        "player_id", "player_name", "position_code", "first_season", "last_season", "seasons", "games",
+        "games_started", "outs", "CAST(outs AS DOUBLE) / 3 AS innings", "putouts", "assists", "errors",
+        "double_plays",
+        f"{div('putouts + assists', 'putouts + assists + errors')} AS career_fielding_pct",
+        f"{div('putouts + assists', 'games')} AS career_range_factor_per_game",
+        f"{div('(putouts + assists) * 27', 'outs')} AS career_range_factor_per_9")

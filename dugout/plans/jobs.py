@@ -179,6 +179,11 @@ def player_career_pitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CA.player_career_pitching(g.stage_rosters, g.player_dimension)
 
 
+def player_career_fielding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = graph(spark, tables_dir)
+    return CA.player_career_fielding(g.stage_rosters, g.player_dimension)
+
+
 def team_roster_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CA.team_roster_turnover(graph(spark, tables_dir).stage_rosters)
 

@@ -57,3 +57,19 @@ def test_roster_turnover(spark):
     got = {(r.team_id, r.season): (r.roster_size, r.previous_roster_size, r.players_added, r.players_lost, r.players_kept)
            for r in CA.team_roster_turnover(g.stage_rosters).collect()}
     assert got == {(10, 2021): (3, 0, 3, 0, 0), (10, 2022): (3, 3, 1, 1, 2), (11, 2022): (1, 0, 1, 0, 0)}
+
+
+def test_career_fielding(spark):
+    from tests.rows import raw_row
+    f = dict(POSITION_CODE="SS", POSITION_NAME="Shortstop")
+    rows = [raw_row(1, season=2021, FIELDING_POSITION="SS", FIELDING_GAMES="100", FIELDING_INNINGS="800.1",
+                    FIELDING_PUTOUTS="150", FIELDING_ASSISTS="300", FIELDING_ERRORS="10", FIELDING_DOUBLEPLAYS="60", **f),
+            raw_row(1, season=2022, FIELDING_POSITION="SS", FIELDING_GAMES="50", FIELDING_INNINGS="400.2",
+                    FIELDING_PUTOUTS="75", FIELDING_ASSISTS="150", FIELDING_ERRORS="5", FIELDING_DOUBLEPLAYS="30", **f),
+            raw_row(1, team_id=11, season=2022, FIELDING_POSITION="SS", FIELDING_GAMES="50", FIELDING_INNINGS="400.2",
+                    FIELDING_PUTOUTS="75", FIELDING_ASSISTS="150", FIELDING_ERRORS="5", FIELDING_DOUBLEPLAYS="30", **f)]
+    g = ModelGraph(raw_df(spark, rows), CFG)
+    r = CA.player_career_fielding(g.stage_rosters, g.player_dimension).first()
+    assert (r.position_code, r.seasons, r.games, r.outs) == ("SS", 2, 150, 2401 + 1202)
+    assert r.career_fielding_pct == 675 / 690
+    assert r.career_range_factor_per_9 == 675 * 27 / 3603
