@@ -25,6 +25,8 @@ CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "8192",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.showConsoleProgress": "false",
+    # no web server from batch jobs; event logs are the record of stage and task times
+    "spark.ui.enabled": "false",
 }
 
 
