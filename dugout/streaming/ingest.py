@@ -18,8 +18,9 @@ responses.  Each micro-batch
    in proportion to what it changes, not to all landed data.
 
 Responses may arrive in any order and late: a batch is re-assembled whenever
-one of its inputs arrives, so once all input is processed the stored rows
-equal a batch load of the whole input (apart from the load time).  The
+one of its inputs arrives (and emptied if it no longer assembles to any
+row), so once all input is processed the stored rows equal a batch load of
+the whole input (apart from the load time).  The
 raw table written here is owned by the stream; progress lives in the
 checkpoint, so a restart neither loses nor repeats rows.
 """
@@ -29,12 +30,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.operators import ingest as IN
 from dugout.sources import feeds as FD
-from dugout.sources.raw import RAW_COLUMNS
+from dugout.sources.raw import RAW_COLUMNS, RAW_SCHEMA
 
 _LANDED = ["feed", "response_id", "season", "team_id", "player_id", "fetched_at", "body"]
 
@@ -104,14 +107,38 @@ def _process(landing: str, raw_path: str):
          .parquet(landing))
         feeds = _landed_feeds(spark, landing, seasons)
         touched = _touched_batches(batch, feeds)
-        rows = IN.assemble_from_feeds(_restricted(feeds, touched), _dt.datetime.now())
+        rows = IN.assemble_from_feeds(_restricted(feeds, touched), _dt.datetime.now()).persist()
         (rows.select(*RAW_COLUMNS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("SEASON", "TEAM_ID").parquet(raw_path))
+        _empty_vanished_batches(spark, raw_path, touched, rows)
+        rows.unpersist()
         batch.unpersist()
     return run
 
 
+_DATA_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name not in ("SEASON", "TEAM_ID")])
+
+
+def _empty_vanished_batches(spark: SparkSession, raw_path: str, touched: DataFrame, rows: DataFrame) -> None:
+    """Empty the stored partitions of touched batches that now assemble to no rows.
+
+    A dynamic overwrite only replaces partitions that receive rows; a batch
+    whose only players' person responses later turned unreadable must lose
+    its earlier rows too.  Such batches are few per micro-batch.
+    """
+    try:
+        stored = spark.read.parquet(raw_path).selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
+    except AnalysisException:
+        return
+    kept = rows.selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
+    vanished = (touched.join(stored, ["season", "team_id"], "left_semi")
+                .join(kept, ["season", "team_id"], "left_anti").collect())
+    for b in vanished:
+        spark.createDataFrame([], _DATA_SCHEMA).write.mode("overwrite") \
+            .parquet(f"{raw_path}/SEASON={b['season']}/TEAM_ID={b['team_id']}")
+
+
 def start_stream_ingest(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                         globs: dict[str, str] | None = None, available_now: bool = True):
     """Start the ingest stream; landing and raw table live under ``root``."""

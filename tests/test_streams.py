@@ -52,3 +52,29 @@ def test_load_audit_counts_and_restart(spark, data_root, scratch_dir):
     got = {(r.season, r.team_id): r.row_count for r in LA.latest_counts(spark, out).collect()}
     want = {(r.season, r.team_id): r.row_count for r in AU.stream_batch_counts(raw).collect()}
     assert got == want
+
+
+def test_stream_empties_a_batch_whose_rows_vanish(spark, scratch_dir):
+    """A later, empty person response removes the only player of a batch (all responses made up)."""
+    import json
+
+    from dugout.sources import feeds as FD
+
+    t0 = dt.datetime(2024, 3, 1)
+
+    def write(name, rows, part):
+        spark.createDataFrame(rows, FD.feed_schema(name)).write.parquet(f"{src}/{name}/part={part}")
+
+    src, root = scratch_dir + "/src", scratch_dir + "/out"
+    write("team_feed", [(1, 2022, t0, json.dumps({"teams": [{"id": 10, "name": "A", "active": True,
+                                                              "sport": {"id": 1}}]}))], 1)
+    write("roster_feed", [(2, 2022, 10, t0, json.dumps({"roster": [{"person": {"id": 7}}]}))], 1)
+    write("person_feed", [(3, 2022, 7, t0, json.dumps({"people": [{"id": 7, "fullName": "Sam"}]}))], 1)
+    for name in ("hitting_feed", "pitching_feed", "fielding_feed"):
+        write(name, [(4, 2022, 7, t0, '{"stats": []}')], 1)
+    cp = root + "/_checkpoint"
+    SI.start_stream_ingest(spark, src, root, cp).awaitTermination()
+    assert spark.read.parquet(root + "/roster_loads").count() == 1
+    write("person_feed", [(5, 2022, 7, t0 + dt.timedelta(days=1), '{"people": []}')], 2)
+    SI.start_stream_ingest(spark, src, root, cp).awaitTermination()
+    assert spark.read.parquet(root + "/roster_loads").count() == 0
