@@ -45,184 +45,226 @@ def graph(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -
 # ---- staging and season models -------------------------------------------------------------
 
 def stage_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw roster table typed and renamed, with surrogate keys; no rows dropped."""
     return graph(spark, tables_dir).stage_rosters
 
 
 def hitting_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with a hitting line, plus singles, plate appearances, total bases and qualification."""
     return graph(spark, tables_dir).hitting_seasons
 
 
 def pitching_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with a pitching line, plus qualification and pitcher role."""
     return graph(spark, tables_dir).pitching_seasons
 
 
 def fielding_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with a fielding line, recomputed chances, qualification and position type."""
     return graph(spark, tables_dir).fielding_seasons
 
 
 def computed_fielding_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fielding percentage recomputed from putouts, assists and errors for every fielding row."""
     return S.computed_fielding_pct(graph(spark, tables_dir).fielding_seasons)
 
 
 # ---- dimensions ----------------------------------------------------------------------------
 
 def latest_player_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's most recent roster row (latest season, then latest load)."""
     return D.latest_player_record(graph(spark, tables_dir).stage_rosters)
 
 
 def career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's first and last season and counts of distinct seasons and teams."""
     return D.career_summary(graph(spark, tables_dir).stage_rosters)
 
 
 def team_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team id's first and last season in the data."""
     return D.team_history(graph(spark, tables_dir).stage_rosters)
 
 
 def player_dimension(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Player dimension: latest biography, career span and Active/Retired status."""
     return graph(spark, tables_dir, as_of).player_dimension
 
 
 def team_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team dimension: one row per team id and name, with the team's span of seasons."""
     return graph(spark, tables_dir).team_dimension
 
 
 def team_dimension_latest_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team dimension variant with one row per team id and its latest name."""
     return D.team_dimension_latest_name(graph(spark, tables_dir).stage_rosters)
 
 
 def season_dimension(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Season dimension: name, Completed/Current/Future status and decade."""
     return graph(spark, tables_dir, as_of).season_dimension
 
 
 def position_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position dimension from roster positions and fielding-only codes."""
     return graph(spark, tables_dir).position_dimension
 
 
 def fielding_only_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fielding position codes that never appear as a roster position code."""
     return D.fielding_only_positions(graph(spark, tables_dir).stage_rosters)
 
 
 # ---- baselines and facts -------------------------------------------------------------------
 
 def league_hitting_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-season means of qualified hitters' OPS, AVG, OBP and SLG."""
     return FT.league_hitting_baselines(graph(spark, tables_dir).hitting_seasons)
 
 
 def league_pitching_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-season means of qualified pitchers' ERA and WHIP."""
     return FT.league_pitching_baselines(graph(spark, tables_dir).pitching_seasons)
 
 
 def position_fielding_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-season, per-position means of qualified fielders' fielding percentage and range."""
     return FT.position_fielding_baselines(graph(spark, tables_dir).fielding_seasons)
 
 
 def hitting_fact(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Player-season hitting fact with rate metrics and OPS+."""
     return graph(spark, tables_dir, as_of).hitting_fact
 
 
 def pitching_fact(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Player-season pitching fact with FIP, per-nine rates, ERA+ and WHIP+."""
     return graph(spark, tables_dir, as_of).pitching_fact
 
 
 def fielding_fact(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Player-season-position fielding fact with range metrics and position-relative ratings."""
     return graph(spark, tables_dir, as_of).fielding_fact
 
 
 # ---- team summaries and reports ------------------------------------------------------------
 
 def team_hitting_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team-season hitting totals and team batting rates."""
     return graph(spark, tables_dir).team_hitting_summary
 
 
 def team_pitching_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team-season pitching totals, ERA, WHIP, per-nine rates, record and staff counts."""
     return graph(spark, tables_dir).team_pitching_summary
 
 
 def team_season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team-season standings with run differential and Pythagorean expectation."""
     return graph(spark, tables_dir).team_season_report
 
 
 def player_season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hitting and pitching side by side per player, team and season, with type and primary skill."""
     return graph(spark, tables_dir).player_season_report
 
 
 def player_season_report_null_as_false(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player type and primary skill reading a missing side as not qualified."""
     g = graph(spark, tables_dir)
     return R.player_season_report_null_as_false(g.hitting_fact, g.pitching_fact)
 
 
 def hitting_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's hitting leaders in six categories."""
     return R.hitting_leaders(graph(spark, tables_dir).hitting_fact)
 
 
 def pitching_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's pitching leaders in six categories."""
     return R.pitching_leaders(graph(spark, tables_dir).pitching_fact)
 
 
 def league_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One leaderboard row per season with both hitting and pitching leaders."""
     return graph(spark, tables_dir).league_leaders
 
 
 # ---- career views ------------------------------------------------------------------------
 
 def player_career_hitting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career hitting totals and rates per player, each season line counted once."""
     g = graph(spark, tables_dir)
     return CA.player_career_hitting(g.stage_rosters, g.player_dimension)
 
 
 def player_ops_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's OPS by season with the change from the previous season."""
     return CA.player_ops_trend(graph(spark, tables_dir).stage_rosters)
 
 
 def player_career_pitching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career pitching totals and rates per player, innings summed as outs."""
     g = graph(spark, tables_dir)
     return CA.player_career_pitching(g.stage_rosters, g.player_dimension)
 
 
 def player_career_fielding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career fielding totals and rates per player and position, innings summed as outs."""
     g = graph(spark, tables_dir)
     return CA.player_career_fielding(g.stage_rosters, g.player_dimension)
 
 
 def team_roster_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and season, roster size and players added, lost and kept."""
     return CA.team_roster_turnover(graph(spark, tables_dir).stage_rosters)
 
 
 # ---- dashboard -----------------------------------------------------------------------------
 
 def league_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: team count, mean runs and ERA (rounded) and best record, newest first."""
     return DB.league_overview(graph(spark, tables_dir).team_season_report)
 
 
 def player_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: distinct players and qualified hitter and pitcher rows, newest first."""
     return DB.player_overview(graph(spark, tables_dir).player_season_report)
 
 
 def approx_player_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As player_overview with an approximate distinct player count for very large data."""
     return DB.approx_player_overview(graph(spark, tables_dir).player_season_report)
 
 
 def season_standings(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+    """One season's standings by wins."""
     return DB.season_standings(graph(spark, tables_dir).team_season_report, season)
 
 
 def top_team_by_wins(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+    """The team with the most wins in one season."""
     return DB.top_team_by_wins(graph(spark, tables_dir).team_season_report, season)
 
 
 def highest_scoring_team(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+    """The team that scored the most runs in one season."""
     return DB.highest_scoring_team(graph(spark, tables_dir).team_season_report, season)
 
 
 def top_hitters_by_ops(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
+    """One season's k best qualified hitters by OPS."""
     return DB.top_hitters_by_ops(graph(spark, tables_dir).player_season_report, season, k)
 
 
 def top_pitchers_by_era_plus(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
+    """One season's k best qualified pitchers by ERA+."""
     return DB.top_pitchers_by_era_plus(graph(spark, tables_dir).player_season_report, season, k)
 
 
 def standings_extent(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+    """Range of wins and losses in one season's standings."""
     return DB.standings_extent(graph(spark, tables_dir).team_season_report, season)
 
 
@@ -234,26 +276,32 @@ def _declared_checks(spark: SparkSession, tables_dir: str, checks: list[Q.Check]
 
 
 def check_source_and_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the raw table and staging, one row each with its failure count."""
     return _declared_checks(spark, tables_dir, Q.SOURCE_AND_STAGING_CHECKS)
 
 
 def check_intermediate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the three season models."""
     return _declared_checks(spark, tables_dir, Q.INTERMEDIATE_CHECKS)
 
 
 def check_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the four dimensions."""
     return _declared_checks(spark, tables_dir, Q.DIMENSION_CHECKS)
 
 
 def check_hitting_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the hitting fact."""
     return _declared_checks(spark, tables_dir, Q.HITTING_FACT_CHECKS)
 
 
 def check_pitching_fielding_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the pitching and fielding facts."""
     return _declared_checks(spark, tables_dir, Q.PITCHING_FIELDING_FACT_CHECKS)
 
 
 def check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared checks of the player report, team report and league leaders."""
     return _declared_checks(spark, tables_dir, Q.REPORT_CHECKS)
 
 
@@ -271,10 +319,12 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of: _dt.date | None
 # ---- builds, extracts and audits -----------------------------------------------------------
 
 def full_model_build(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Write all sixteen models by layer and report each model's row count."""
     return B.full_model_build(raw_table(spark, tables_dir), SK.shared_folder(spark), ModelConfig(as_of=as_of))
 
 
 def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write full extracts of the player and team season reports and count the rows read back."""
     g = graph(spark, tables_dir)
     folder = SK.new_run_folder(SK.shared_folder(spark), "exports")
     return SK.export_reports({"player_season_report": g.player_season_report,
@@ -282,49 +332,60 @@ def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_batch_count(spark: SparkSession, tables_dir: str, team_id: int = 500, season: int = 2024) -> DataFrame:
+    """Stored raw rows of one team-season batch."""
     return AU.audit_batch_count(raw_table(spark, tables_dir), team_id, season)
 
 
 def audit_table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the raw table and each landed feed."""
     tables = {"roster_loads": raw_table(spark, tables_dir), **feed_tables(spark, tables_dir)}
     return AU.audit_table_row_counts(tables)
 
 
 def audit_season_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per season."""
     return AU.audit_season_counts(raw_table(spark, tables_dir))
 
 
 def audit_latest_season_team_counts(spark: SparkSession, tables_dir: str, season: int = 2024) -> DataFrame:
+    """Raw rows per team name in one season, largest first."""
     return AU.audit_latest_season_team_counts(raw_table(spark, tables_dir), season)
 
 
 def preview_rosters(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """A small ordered sample of the raw table."""
     return AU.preview_rosters(raw_table(spark, tables_dir), n)
 
 
 # ---- landed feeds and ingest ---------------------------------------------------------------
 
 def parse_team_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active top-level teams per season from landed team listings."""
     return IN.parse_team_feed(feed_tables(spark, tables_dir)["team_feed"])
 
 
 def parse_roster_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per rostered player per team and season from landed rosters."""
     return IN.parse_roster_feed(feed_tables(spark, tables_dir)["roster_feed"])
 
 
 def parse_person_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One biography per player and season from the latest person response."""
     return IN.parse_person_feed(feed_tables(spark, tables_dir)["person_feed"])
 
 
 def parse_hitting_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest regular-season hitting line per player and season, leaves as text."""
     return IN.parse_hitting_feed(feed_tables(spark, tables_dir)["hitting_feed"])
 
 
 def parse_pitching_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest regular-season pitching line per player and season, leaves as text."""
     return IN.parse_pitching_feed(feed_tables(spark, tables_dir)["pitching_feed"])
 
 
 def parse_fielding_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main fielding position line per player and season, leaves as text."""
     return IN.parse_fielding_feed(feed_tables(spark, tables_dir)["fielding_feed"])
 
 
