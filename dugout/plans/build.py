@@ -2,8 +2,8 @@
 
 Dimensions, facts, team summaries and reports are written as Parquet tables,
 partitioned by season where they have one; staging and intermediate models
-stay views.  The raw text is typed once per build into a work table of the
-run, so the later layers scan compact typed columns.  Each layer is re-read from its written
+stay views, so each layer scans only the raw columns it needs, and the
+tables of one layer are written as concurrent jobs.  Each layer is re-read from its written
 tables before the next layer is planned, which cuts lineage (an executor
 lost later recomputes from those files, not from the raw scan) and lets the
 planner broadcast the small dimensions from their real file sizes.
@@ -54,12 +54,6 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     graph = ModelGraph(raw, cfg)
     run = new_run_folder(root, "models")
     layer_of = dict(MODEL_LAYERS)
-    # Staging is typed once into a work table of this run: every later model reads compact typed
-    # columns instead of re-parsing the raw text.  The published staging model stays a view.
-    work = f"{run}/work/stage_rosters"
-    staged = graph.stage_rosters
-    write_table(staged, work, "season")
-    graph = graph.with_overrides(stage_rosters=spark.read.parquet(work).select(*staged.columns))
     for group in _WRITE_GROUPS:
         paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
         frames = {m: graph.model(m) for m in group}
