@@ -27,12 +27,13 @@ from dugout.sources.sinks import latest_complete_run, mark_complete, new_run_fol
 VIEW_LAYERS = {"staging", "intermediate"}
 TABLE_NAMESPACE_PREFIX = "dugout_"
 
-# Written in this order; each group is re-read before the next is planned.
+# Written in this order; each group needs only tables of earlier groups, is written as concurrent
+# jobs, and is re-read before the next is planned.
 _WRITE_GROUPS = [
     ["player_dimension", "team_dimension", "season_dimension", "position_dimension"],
     ["hitting_fact", "pitching_fact", "fielding_fact"],
-    ["team_hitting_summary", "team_pitching_summary"],
-    ["player_season_report", "team_season_report", "league_leaders"],
+    ["team_hitting_summary", "team_pitching_summary", "player_season_report", "league_leaders"],
+    ["team_season_report"],
 ]
 
 
