@@ -433,11 +433,9 @@ def validate_landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame
     """Unreadable responses of all feeds; each feed's failures are written to a quarantine folder."""
     feeds = feed_tables(spark, tables_dir)
     folder = SK.new_run_folder(SK.shared_folder(spark), "quarantine")
-    parts = []
-    for name, df in feeds.items():
-        bad = IN.unreadable_responses(name, df)
-        SK.write_table(bad, f"{folder}/{name}")
-        parts.append(spark.read.parquet(f"{folder}/{name}").selectExpr(f"'{name}' AS feed", "response_id", "reason"))
+    SK.write_tables({f"{folder}/{name}": IN.unreadable_responses(name, df) for name, df in feeds.items()})
+    parts = [spark.read.parquet(f"{folder}/{name}").selectExpr(f"'{name}' AS feed", "response_id", "reason")
+             for name in feeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

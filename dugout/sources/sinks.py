@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
+    """Write independent DataFrames (path -> frame) as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for done in [pool.submit(write_table, df, path, partition_by) for path, df in tables.items()]:
+            done.result()
+
+
 def mark_complete(spark: SparkSession, run: str, info: dict[str, str]) -> None:
     """Mark a run folder complete by writing a one-row manifest into it."""
     spark.createDataFrame([tuple(info.values())], list(info.keys())).coalesce(1) \
@@ -68,12 +76,9 @@ def latest_complete_run(spark: SparkSession, root: str, name: str) -> str | None
 def export_reports(reports: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write full Parquet extracts of the reports and count the rows read back from them."""
     spark = next(iter(reports.values())).sparkSession
-    parts = []
-    for name, df in reports.items():
-        path = f"{folder}/{name}"
-        write_table(df, path)
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("report"), "row_count"))
+    write_tables({f"{folder}/{name}": df for name, df in reports.items()})
+    parts = [spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("report"), "row_count") for name in reports]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
