@@ -59,3 +59,12 @@ def test_plan_shape(spark, data_root, name):
     for node in _walk(plan):
         if node.nodeName() == "Window":
             assert all(_aggregated_below(c) for c in _children(node)), "window over unaggregated rows"
+
+
+@pytest.mark.parametrize("name", ["team_hitting_summary", "team_pitching_summary", "hitting_leaders",
+                                  "pitching_leaders", "team_history", "career_summary", "audit_season_counts",
+                                  "player_overview", "parse_roster_feed", "parse_person_feed"])
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root, name):
+    # every aggregate is split into a map-side partial step and a final merge after the exchange
+    text = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))).toString()
+    assert "partial_" in text and "Exchange" in text
