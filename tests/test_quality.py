@@ -57,3 +57,17 @@ def test_accepted_values_and_relationships(spark):
               Q.unique("p", "pitcher_role"), Q.not_null("p", "pitcher_role"), Q.between("p", "player_id", 1, 4)]
     out = {r.check_name: r.failures for r in Q.run_checks(checks, models.__getitem__).collect()}
     assert out == {"accepted_values": 1, "relationships": 1, "unique": 1, "not_null": 1, "between": 1}
+
+
+def test_audits_count_exact_batches_and_names(spark):
+    from dugout.operators import audits as AU
+
+    rows = [raw_row(1, team_id=10, season=2024, TEAM_NAME="Alpha"), raw_row(2, team_id=10, season=2024, TEAM_NAME="ALPHA"),
+            raw_row(3, team_id=10, season=2024, TEAM_NAME=" Alpha"), raw_row(3, team_id=10, season=2024, TEAM_NAME=" Alpha"),
+            raw_row(4, team_id=11, season=2024, TEAM_NAME=None), raw_row(5, team_id=11, season=2023)]
+    raw = raw_df(spark, rows)
+    assert AU.audit_batch_count(raw, 10, 2024).first().row_count == 4
+    assert AU.audit_batch_count(raw, 99, 2024).first().row_count == 0
+    got = {r.team_name: r.player_count for r in AU.audit_latest_season_team_counts(raw, 2024).collect()}
+    assert got == {"Alpha": 1, "ALPHA": 1, " Alpha": 2, None: 1}
+    assert [(r.season, r.row_count) for r in AU.audit_season_counts(raw).collect()] == [(2023, 1), (2024, 5)]
