@@ -105,3 +105,24 @@ def test_dashboard_reads_the_latest_build(spark, tables, scratch_dir):
 
     assert rows(DB.season_standings(built.team_season_report, 2022)) == \
         rows(DB.season_standings(lazy.team_season_report, 2022))
+
+
+def test_cluster_sessions_need_a_shared_folder():
+    # a stand-in session object: a cluster master and no checkpoint folder configured
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "spark://cluster:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf, sparkContext = Conf(), Context()
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        SK.shared_folder(Session())
+    Session.conf = type("C", (), {"get": lambda self, k, d=None: "hdfs://shared/ckpt/" if k == "spark.checkpoint.dir" else d})()
+    assert SK.shared_folder(Session()) == "hdfs://shared/ckpt"
