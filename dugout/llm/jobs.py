@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import chat, licenses
+from dugout.llm import chat, jaccard_join, licenses
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,8 @@ def chat_formatting(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("</s>[INST] ok [/INST]").alias("text"))
     turns = table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(probe)
     return chat.summarize_examples(chat.expand_replies(turns))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_duplicates(table(spark, tables_dir, "documents"))
