@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import chat, jaccard_join, licenses
+from dugout.llm import chat, decontamination, jaccard_join, licenses
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def chat_formatting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def decontamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document shares with the benchmark."""
+    return decontamination.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
