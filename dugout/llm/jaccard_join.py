@@ -86,7 +86,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(kind: str, key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"kind": pa.array([kind] * len(key)), "key": pa.array(key, pa.int64()),
+    return pa.record_batch({"kind": pa.array([kind] * len(key), pa.string()), "key": pa.array(key, pa.int64()),
                             "value": pa.array(value, pa.int64())})
 
 
