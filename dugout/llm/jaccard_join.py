@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +26,62 @@ from pyspark.sql import functions as F
 
 from dugout.llm import words as W
 from dugout.llm.components import connected_components
+from dugout.llm.presence import presence_filter, present
 from dugout.llm.stored import stored
 
 SHINGLE = 5
 SIMILAR = 75  # percent
-#: Shingles seen so often within one block of text count as frequent.
-FREQUENT = 4
+#: Shingles that occur so often among a few thousand texts count as frequent.
+FREQUENT = 3
+#: So many shingles are gathered to tell which are frequent.
+GATHERED = 2 << 20
 #: Cells of the frequency table; a fixed size, whatever the corpus.
 CELLS = 1 << 20
 #: Largest number of shingles for which pairs are considered.
 LARGEST_SMALL = 40
-#: Cells of the filter that names classes with a possible partner, in 64-bit words.
-FILTER_CELLS = 1 << 17
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """The distinct shingles of each text, sorted, as 64-bit hashes.
+class Sets(NamedTuple):
+    """Distinct shingles of consecutive texts, each text's sorted: those of text i are values[first[i]:first[i + 1]]."""
+
+    values: np.ndarray
+    first: np.ndarray
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.first)
+
+    def classes(self) -> np.ndarray:
+        """One 64-bit id for equal sets; that of the empty set means nothing."""
+        if not len(self.values):
+            return np.zeros(len(self.first) - 1, np.int64)
+        mixed, some = W.mix(self.values), self.sizes() > 0
+        total = np.zeros(len(some), np.uint64)
+        total[some] = (np.add.reduceat(mixed, self.first[:-1][some]) * np.uint64(3)
+                       + np.bitwise_xor.reduceat(mixed, self.first[:-1][some]))
+        return W.mix(total + self.sizes().astype(np.uint64)).astype(np.int64)
+
+
+def shingle_sets(texts: pa.Array) -> Sets:
+    """The distinct shingles of each text as 64-bit hashes.
 
     A text of fewer words than a shingle has one of all its words, a text
     without words none.
     """
     words = W.split_words(W.text_bytes(texts, lower=True), W.WHITE_SPACE)
-    grams = W.grams(words.hashes, SHINGLE)
-    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+    grams = np.append(W.grams(words.hashes, SHINGLE), np.zeros(SHINGLE - 1, np.uint64))[:len(words.hashes)]
+    kept = np.zeros(len(grams), bool)
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
         if b - a >= SHINGLE:
-            yield i, np.unique(grams[a:b - SHINGLE + 1])
-        else:
-            yield i, W.grams(words.hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
-
-
-def class_of(shingles: np.ndarray) -> int:
-    """One 64-bit id for equal sets."""
-    mixed = W.mix(shingles)
-    total = np.bitwise_xor.reduce(mixed, keepdims=True) + mixed.sum(keepdims=True, dtype=np.uint64) * np.uint64(3)
-    return int(W.mix(total + np.uint64(len(shingles)))[0].astype(np.int64))
+            grams[a:b - SHINGLE + 1].sort()
+            kept[a:b - SHINGLE + 1] = True
+        elif b > a:
+            grams[a], kept[a] = W.grams(words.hashes[a:b], b - a)[0], True
+    starts = words.first[:-1][np.diff(words.first) > 0]
+    repeated = np.zeros(len(grams), bool)
+    repeated[1:] = grams[1:] == grams[:-1]
+    repeated[starts] = False
+    kept &= ~repeated
+    return Sets(grams[kept], np.concatenate([[0], np.cumsum(kept)])[words.first])
 
 
 def prefix_length(size: int) -> int:
@@ -66,28 +89,49 @@ def prefix_length(size: int) -> int:
     return size - -(-size * SIMILAR // 100) + 1
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of frequent shingles by cell, and what scanning the lists of sets of each size would cost."""
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text with its class, and between them rows of what :func:`_frequencies` counts."""
+    held: list[Sets] = []
     for batch in W.blocks(batches):
-        sets = [s for _, s in shingle_sets(batch.column("text")) if len(s)]
-        if not sets:
-            continue
-        distinct, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        frequent = counts >= FREQUENT
-        yield _rows("frequent", (distinct[frequent] % CELLS).astype(np.int64), counts[frequent])
-        cost, ends = np.zeros(LARGEST_SMALL + 1, np.int64), np.cumsum([len(s) for s in sets])
-        number = np.zeros(LARGEST_SMALL + 1, np.int64)
-        for end, size in zip(ends, map(len, sets), strict=True):
-            if size <= LARGEST_SMALL:
-                number[size] += 1
-                cost[size] += np.sort(counts[at[end - size:end]])[:prefix_length(size)].sum()
-        for kind, values in (("sets", number), ("scanned", cost)):
-            yield _rows(kind, np.arange(LARGEST_SMALL + 1), values)
-
-
-def _rows(kind: str, key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"kind": pa.array([kind] * len(key), pa.string()), "key": pa.array(key, pa.int64()),
-                            "value": pa.array(value, pa.int64())})
+        sets = shingle_sets(batch.column("text"))
+        held.append(sets)
+        empty = sets.sizes() == 0
+        yield _class_rows(batch.num_rows, doc_id=batch.column("doc_id"),
+                          n_shingles=pa.array(sets.sizes(), pa.int64()),
+                          **{"class": pa.array(sets.classes(), pa.int64(), mask=empty)})
+        if sum(len(s.values) for s in held) >= GATHERED:
+            yield _frequencies(held)
+            held = []
+    if held:
+        yield _frequencies(held)
+
+
+def _class_rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch of CLASS_ROWS; columns that are not given are null."""
+    types = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(),
+             "kind": pa.string(), "key": pa.int64(), "value": pa.int64()}
+    return pa.record_batch({name: columns.get(name, pa.nulls(n, kind)) for name, kind in types.items()})
+
+
+CLASS_ROWS = "doc_id long, n_shingles long, class long, kind string, key long, value long"
+
+
+def _frequencies(held: list[Sets]) -> pa.RecordBatch:
+    """Counts of frequent shingles by cell, and what scanning the lists of sets of each small size would cost."""
+    distinct, counts = np.unique(np.concatenate([s.values for s in held]), return_counts=True)
+    number, cost = np.zeros(LARGEST_SMALL + 1, np.int64), np.zeros(LARGEST_SMALL + 1, np.int64)
+    for sets in held:
+        sizes = sets.sizes()
+        for i in np.flatnonzero((sizes > 0) & (sizes <= LARGEST_SMALL)):
+            lists = counts[np.searchsorted(distinct, sets.values[sets.first[i]:sets.first[i + 1]])]
+            number[sizes[i]] += 1
+            cost[sizes[i]] += np.sort(lists)[:prefix_length(sizes[i])].sum()
+    often = counts >= FREQUENT
+    size = np.arange(LARGEST_SMALL + 1)
+    kinds = ["frequent"] * int(often.sum()) + ["sets"] * len(size) + ["scanned"] * len(size)
+    return _class_rows(len(kinds), kind=pa.array(kinds, pa.string()),
+                       key=pa.array(np.concatenate([(distinct[often] % CELLS).astype(np.int64), size, size]), pa.int64()),
+                       value=pa.array(np.concatenate([counts[often], number, cost]), pa.int64()))
 
 
 def cheapest_boundary(sets: np.ndarray, scanned: np.ndarray) -> int:
@@ -107,102 +151,90 @@ def cheapest_boundary(sets: np.ndarray, scanned: np.ndarray) -> int:
 def _keys(batches: Iterator[pa.RecordBatch], frequency: np.ndarray, boundary: int) -> Iterator[pa.RecordBatch]:
     """Where each class of equal sets can meet others: key, class, size and rank of the key in the prefix."""
     for batch in W.blocks(batches):
-        seen, out = set(), []
-        for _, shingles in shingle_sets(batch.column("text")):
-            size, group = len(shingles), class_of(shingles)
-            if not size or group in seen:
+        sets, out = shingle_sets(batch.column("text")), []
+        often, classes, sizes = frequency[sets.values % CELLS], sets.classes(), sets.sizes()
+        for i in np.unique(classes, return_index=True)[1].tolist():  # copies have the same keys
+            size = int(sizes[i])
+            if not size:
                 continue
-            seen.add(group)
             # rare shingles first; any fixed order finds all pairs, this one makes short lists
-            order = np.argsort(frequency[shingles % CELLS], kind="stable")
-            rare = shingles[order[:prefix_length(size) + 1]]
+            shingles, n = sets.values[sets.first[i]:sets.first[i + 1]], prefix_length(size)
+            rare = shingles[np.argsort(often[sets.first[i]:sets.first[i + 1]], kind="stable")[:n + 1]]
             keys, ranks = [], []
             if size <= boundary:
-                i, j = np.triu_indices(len(rare), 1)
-                keys.append(W.mix(rare[i] + W.mix(rare[j])))
-                ranks.append(j - 1)
+                one, other = np.triu_indices(len(rare), 1)
+                keys.append(W.mix(rare[one] + W.mix(rare[other])))
+                ranks.append(other - 1)
             if 100 * size > SIMILAR * boundary:
-                n = prefix_length(size)
                 keys.append(rare[:n])
                 ranks.append(np.arange(n))
             keys = np.concatenate(keys)
-            out.append((keys, np.full(len(keys), group), np.full(len(keys), size), np.concatenate(ranks)))
+            out.append((keys, np.full(len(keys), classes[i]), np.full(len(keys), size), np.concatenate(ranks)))
         if out:
             key, group, size, rank = map(np.concatenate, zip(*out, strict=True))
             yield pa.record_batch({"key": pa.array(key.astype(np.int64)), "class": pa.array(group, pa.int64()),
                                    "size": pa.array(size, pa.int32()), "rank": pa.array(rank, pa.int32())})
 
 
-def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in W.blocks(batches):
-        sets = [s for _, s in shingle_sets(batch.column("text"))]
-        yield pa.record_batch({"row": batch.column("row"), "doc_id": batch.column("doc_id"),
-                               "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                               "class": pa.array([class_of(s) if len(s) else None for s in sets], pa.int64())})
-
-
 def _wanted_sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The shingles of classes that the filter ``wanted`` lets through."""
     for batch in W.blocks(batches):
-        sets = {class_of(s): s for _, s in shingle_sets(batch.column("text")) if len(s)}
-        sets = {c: s for c, s in sets.items() if wanted[(c >> 6) % FILTER_CELLS] >> np.uint64(c & 63) & np.uint64(1)}
-        if sets:
-            yield pa.record_batch({"class": pa.array(sets.keys(), pa.int64()),
-                                   "shingles": pa.array([s.astype(np.int64) for s in sets.values()], pa.list_(pa.int64()))})
-
-
-def similar_classes(documents: DataFrame) -> DataFrame:
-    """All groups of two or more different shingle sets that links connect: node and component (class ids)."""
-    texts = documents.select("text")
-    counted = stored(texts.mapInArrow(_frequencies, "kind string, key long, value long")
-                     .groupBy("kind", "key").agg(F.sum("value").alias("value")), "shingle-frequencies")
-    frequency = np.zeros(CELLS, np.int64)
-    cells = counted.where("kind = 'frequent'").toPandas()  # at most CELLS rows
-    frequency[cells["key"]] = cells["value"]
+        sets = shingle_sets(batch.column("text"))
+        classes = sets.classes()
+        found = np.flatnonzero(present(wanted, classes) & (sets.sizes() > 0))
+        yield pa.record_batch({"class": pa.array(classes[found], pa.int64()), "shingles": pa.array(
+            [sets.values[sets.first[i]:sets.first[i + 1]].astype(np.int64) for i in found], pa.list_(pa.int64()))})
+
+
+#: From the sizes of two sets and the ranks of a shared key, whether they can still be similar enough.
+POSSIBLE = (f"100 * least(l.size, r.size) >= {SIMILAR} * greatest(l.size, r.size)"
+            f" and {100 + SIMILAR} * least(l.size - l.rank, r.size - r.rank) >= {SIMILAR} * (l.size + r.size)")
+
+
+def similar_classes(texts: DataFrame, counted: DataFrame) -> DataFrame:
+    """All groups of two or more different shingle sets that links connect: node and component (class ids).
+
+    ``texts`` holds the texts, ``counted`` the frequency rows of them.
+    """
+    frequency = np.zeros(CELLS, np.uint32)
     by_size = {kind: np.zeros(LARGEST_SMALL + 1, np.int64) for kind in ("sets", "scanned")}
-    for row in counted.where("kind <> 'frequent'").collect():  # two rows for each small size
-        by_size[row["kind"]][row["key"]] = row["value"]
+    counts = counted.groupBy("kind", "key").agg(F.sum("value").alias("value")).toPandas()  # CELLS rows and a few at most
+    for kind, rows in counts.groupby("kind"):
+        by_size.get(kind, frequency)[rows["key"].to_numpy(np.int64)] = rows["value"].to_numpy(np.int64)
     boundary = cheapest_boundary(by_size["sets"], by_size["scanned"])
 
-    keys = texts.mapInArrow(partial(_keys, frequency=frequency.astype(np.uint32), boundary=boundary),
-                            "key long, class long, size int, rank int")
+    keys = texts.mapInArrow(partial(_keys, frequency=frequency, boundary=boundary), "key long, class long, size int, rank int")
     # most keys belong to a single class; the others are short lists of possible partners
     lists = keys.selectExpr("*", "min(class) over (partition by key) as low", "max(class) over (partition by key) as high")
     members = stored(lists.where("low < high").drop("low", "high").distinct(), "shingle-lists")
 
-    bits = members.selectExpr(f"pmod(shiftright(class, 6), {FILTER_CELLS}) as cell", "shiftleft(1L, cast(class & 63 as int)) as bit") \
-        .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most FILTER_CELLS rows
-    wanted = np.zeros(FILTER_CELLS, np.uint64)
-    wanted[bits["cell"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).astype(np.uint64)
-    sets = stored(texts.mapInArrow(partial(_wanted_sets, wanted=wanted), "class long, shingles array<long>")
-                  .dropDuplicates(["class"]), "shingle-sets")
-
     # two members of each list are hubs: the same one wherever it appears, and one chosen for the list
-    hubs = members.groupBy("key").agg(F.min_by("class", F.xxhash64("class")).alias("first"),
-                                      F.min_by("class", F.xxhash64("class", "key")).alias("second"))
-    with_hubs = members.join(hubs, "key").select("class", F.explode(F.array("first", "second")).alias("hub")).where("class <> hub")
-    near = stored(_similar(with_hubs.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")), sets),
-                  "shingle-links")
+    member = F.struct("class", "size", "rank")
+    hubs = members.groupBy("key").agg(F.min_by(member, F.xxhash64("class")).alias("first"),
+                                      F.min_by(member, F.xxhash64("class", "key")).alias("second"))
+    hubs = hubs.select("key", F.inline(F.array("first", "second"))).distinct()
+    near = _similar(members.alias("l").join(hubs.alias("r"), F.expr(f"l.key = r.key and l.class <> r.class and {POSSIBLE}")), texts)
     groups = connected_components(near)
 
     grouped = stored(members.join(groups, F.col("class") == F.col("node"), "left")
                      .select("key", "class", "size", "rank", F.coalesce("component", "class").alias("part")), "shingle-lists")
-    left, right = grouped.alias("l"), grouped.alias("r")
-    # from their ranks and sizes, how much two sets can share from this key on
-    apart = left.join(right, F.expr(
-        f"l.key = r.key and l.class < r.class and l.part <> r.part"
-        f" and 100 * least(l.size, r.size) >= {SIMILAR} * greatest(l.size, r.size)"
-        f" and {100 + SIMILAR} * least(l.size - l.rank, r.size - r.rank) >= {SIMILAR} * (l.size + r.size)"))
-    rest = _similar(apart.selectExpr("l.class as a", "r.class as b"), sets)
+    apart = F.expr(f"l.key = r.key and l.class < r.class and l.part <> r.part and {POSSIBLE}")
+    rest = _similar(grouped.alias("l").join(grouped.alias("r"), apart), texts)
     return connected_components(near.unionByName(rest))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those distinct pairs (a, b) of classes whose sets are similar enough."""
+def _similar(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those distinct pairs (a, b) among ``candidates`` (l.class, r.class) whose sets are similar enough."""
+    pairs = stored(candidates.select(F.expr("least(l.class, r.class) as a"), F.expr("greatest(l.class, r.class) as b")).distinct(),
+                   "shingle-candidates")
+    wanted = presence_filter(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
+    sets = stored(texts.mapInArrow(partial(_wanted_sets, wanted=wanted), "class long, shingles array<long>")
+                  .dropDuplicates(["class"]), "shingle-sets")
     a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
-    both = pairs.distinct().join(a, "a").join(b, "b").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-    return both.where(100 * F.col("shared") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
+    both = pairs.join(a, "a").join(b, "b").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+    return stored(both.where(100 * F.col("shared") >= SIMILAR * (F.size("of_a") + F.size("of_b") - F.col("shared")))
+                  .select("a", "b"), "shingle-links")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -214,9 +246,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     doc_id that links lead to.  A text without words, or null, is linked with
     nothing.  Repeated rows are equal texts; other columns are ignored.
     """
-    documents = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = stored(documents.mapInArrow(_classes, "row long, doc_id long, n_shingles long, class long"), "shingle-classes")
-    groups = similar_classes(documents)
+    documents = documents.select("doc_id", "text")
+    classes = stored(documents.mapInArrow(_classes, CLASS_ROWS), "shingle-classes")
+    rows = classes.where("kind is null").select("doc_id", "n_shingles", "class")
+    groups = similar_classes(documents.select("text"), classes.where("kind is not null").select("kind", "key", "value"))
     first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
     named = first.join(groups, F.col("class") == F.col("node"), "left") \
         .select("class", "first", F.coalesce("component", "class").alias("component"))
