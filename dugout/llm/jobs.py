@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import chat, decontamination, jaccard_join, licenses
+from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, token_counts, tokenizers, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: The vocabulary that token jobs use, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_50k.json"
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses named in every document."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
@@ -40,3 +44,19 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decontamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document shares with the benchmark."""
     return decontamination.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def token_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizers.vocabulary(VOCABULARY))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests of both."""
+    path = tokenizers.vocabulary(VOCABULARY)
+    return bpe.summarize_round_trip(bpe.encode_texts(table(spark, tables_dir, "documents"), path), path)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives, as read back from them."""
+    return warc.archive_pages(table(spark, tables_dir, "pages"))
