@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, token_counts, tokenizers, warc
+from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, quality, token_counts, tokenizers, toxicity, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives, as read back from them."""
     return warc.archive_pages(table(spark, tables_dir, "pages"))
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it is good enough to keep."""
+    return quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
