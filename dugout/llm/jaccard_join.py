@@ -8,9 +8,9 @@ shingles are more selective but grow with the square of the prefix, so the
 size that parts small from large is the one with the least estimated cost.
 
 Sets that are equal meet in one class from the start.  Within a list, all
-members are first compared with two of them; only members that this leaves in
-different groups are compared with each other, so a large group of near
-copies costs a few comparisons a member.
+members are first compared with the most typical of them; only members that
+this leaves in different groups are compared with each other, so a large group
+of near copies costs a few comparisons a member.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ FREQUENT = 3
 #: So many shingles are gathered to tell which are frequent.
 GATHERED = 2 << 20
 #: Cells of the frequency table; a fixed size, whatever the corpus.
-CELLS = 1 << 20
+CELLS = 1 << 21
 #: Largest number of shingles for which pairs are considered.
 LARGEST_SMALL = 40
 
@@ -196,11 +196,14 @@ def similar_classes(texts: DataFrame, counted: DataFrame) -> DataFrame:
 
     ``texts`` holds the texts, ``counted`` the frequency rows of them.
     """
-    frequency = np.zeros(CELLS, np.uint32)
+    totals = stored(counted.groupBy("kind", "key").agg(F.sum("value").alias("value")), "shingle-frequencies")
+    frequency = np.zeros(CELLS, np.uint8)
+    cells = totals.where("kind = 'frequent'").selectExpr(
+        "cast(key as int) as key", "cast(least(127, 4 * log2(value)) as tinyint) as weight").toArrow()  # at most CELLS rows
+    frequency[cells["key"].to_numpy()] = cells["weight"].to_numpy()
     by_size = {kind: np.zeros(LARGEST_SMALL + 1, np.int64) for kind in ("sets", "scanned")}
-    counts = counted.groupBy("kind", "key").agg(F.sum("value").alias("value")).toPandas()  # CELLS rows and a few at most
-    for kind, rows in counts.groupby("kind"):
-        by_size.get(kind, frequency)[rows["key"].to_numpy(np.int64)] = rows["value"].to_numpy(np.int64)
+    for row in totals.where("kind <> 'frequent'").collect():  # two rows for each small size
+        by_size[row["kind"]][row["key"]] = row["value"]
     boundary = cheapest_boundary(by_size["sets"], by_size["scanned"])
 
     keys = texts.mapInArrow(partial(_keys, frequency=frequency, boundary=boundary), "key long, class long, size int, rank int")
@@ -208,11 +211,9 @@ def similar_classes(texts: DataFrame, counted: DataFrame) -> DataFrame:
     lists = keys.selectExpr("*", "min(class) over (partition by key) as low", "max(class) over (partition by key) as high")
     members = stored(lists.where("low < high").drop("low", "high").distinct(), "shingle-lists")
 
-    # two members of each list are hubs: the same one wherever it appears, and one chosen for the list
-    member = F.struct("class", "size", "rank")
-    hubs = members.groupBy("key").agg(F.min_by(member, F.xxhash64("class")).alias("first"),
-                                      F.min_by(member, F.xxhash64("class", "key")).alias("second"))
-    hubs = hubs.select("key", F.inline(F.array("first", "second"))).distinct()
+    # the hub of a list has the fewest rare shingles of its own before the shared one, so it is closest to the others
+    hubs = members.groupBy("key").agg(F.min_by(F.struct("class", "size", "rank"), F.struct("rank", F.xxhash64("class"))).alias("hub"))
+    hubs = hubs.select("key", "hub.*")
     near = _similar(members.alias("l").join(hubs.alias("r"), F.expr(f"l.key = r.key and l.class <> r.class and {POSSIBLE}")), texts)
     groups = connected_components(near)
 
@@ -228,8 +229,7 @@ def _similar(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = stored(candidates.select(F.expr("least(l.class, r.class) as a"), F.expr("greatest(l.class, r.class) as b")).distinct(),
                    "shingle-candidates")
     wanted = presence_filter(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
-    sets = stored(texts.mapInArrow(partial(_wanted_sets, wanted=wanted), "class long, shingles array<long>")
-                  .dropDuplicates(["class"]), "shingle-sets")
+    sets = texts.mapInArrow(partial(_wanted_sets, wanted=wanted), "class long, shingles array<long>").dropDuplicates(["class"])
     a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("class").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(a, "a").join(b, "b").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
