@@ -25,7 +25,7 @@ from dugout.llm import words as W
 from dugout.llm.stored import stored
 
 #: At most so many frequent words travel to every task.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 19
 #: Distinct words that a task gathers before it hands them on.
 GATHERED = 1 << 20
 _SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -169,12 +169,12 @@ def frequent_words(words: DataFrame) -> Frequent:
         if total > FREQUENT:
             break
         least = row["b"]
-    rows = words.where((F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))).select("hash", "ids").toPandas()
-    hashes = rows["hash"].to_numpy(np.int64).astype(np.uint64)
-    length = np.array([len(i) // 4 for i in rows["ids"]], np.int32)
+    rows = words.where((F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))).select("hash", "ids").toArrow()
+    hashes, ids = rows["hash"].to_numpy().astype(np.uint64), W.text_bytes(rows["ids"])
+    length = (np.diff(ids.offsets) // 4).astype(np.int32)
     size = 2 * len(hashes) + 1
     table = Frequent(np.zeros(size, np.uint64), np.zeros(size, np.int32), np.zeros(size, np.int32),
-                     np.frombuffer(b"".join(rows["ids"]), np.uint32))
+                     np.frombuffer(ids.data.tobytes(), np.uint32))
     slot = table.slots(hashes)
     table.word[slot], table.first[slot], table.length[slot] = hashes, np.cumsum(length) - length, length
     return table
