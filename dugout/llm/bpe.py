@@ -181,15 +181,17 @@ def frequent_words(words: DataFrame) -> Frequent:
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """Words that are not in the frequent table, with their positions."""
+    """Words that are not in the frequent table, with their positions; once for copies of a text."""
     for batch in W.blocks(batches):
+        batch = batch.take(pa.array(np.unique(batch.column("key").to_numpy(), return_index=True)[1]))
         texts = W.text_bytes(batch.column("text"))
         words = split(texts)
         at = np.flatnonzero(~frequent.known(words.hashes))
         text = np.searchsorted(words.first, at, "right") - 1
         data = texts.data.tobytes()
         yield pa.record_batch({
-            "row": batch.column("row").take(pa.array(text)), "position": pa.array(at - words.first[text], pa.int64()),
+            "key": batch.column("key").take(pa.array(text)), "check": batch.column("check").take(pa.array(text)),
+            "position": pa.array(at - words.first[text], pa.int64()),
             "word": pa.array([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)],
                              pa.string())})
 
@@ -216,27 +218,29 @@ def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Freq
         ids = _gather(np.concatenate(flat), first, length)
         ends = np.concatenate([[0], np.cumsum(length)])[words.first] * 4
         data = ids.astype("<u4").tobytes()
-        yield pa.record_batch({"row": batch.column("row"), "doc_id": batch.column("doc_id"),
-                               "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
 
 
 def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     """The token ids of every row of ``documents`` (doc_id, text), as the vocabulary file ``path`` has them.
 
-    Returns row, doc_id and ids (little-endian, 32 bits each).  Special
+    Returns doc_id and ids (little-endian, 32 bits each).  Special
     strings in a text become their own id; nothing is added, cut or padded.
     A null or empty text has no ids; repeated rows are encoded alike; other
     columns are ignored.
     """
     split = Splitter(path, T.character_classes(path), tuple(T.load(path).special))
-    documents = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # equal texts share a key; two hashes, so that no others do
+    text = F.coalesce("text", F.lit(""))
+    documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("check"))
     words = encode_words(documents, split)
     frequent = frequent_words(words)
-    rare = documents.select("row", "text").mapInArrow(
-        partial(_rare_words, split=split, frequent=frequent), "row long, position long, word string")
-    ids = rare.join(words.select("word", "ids"), "word").groupBy("row").agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
-    return documents.join(ids.hint("shuffle_hash"), "row", "left").mapInArrow(
-        partial(_assemble, split=split, frequent=frequent), "row long, doc_id long, ids binary")
+    rare = documents.select("key", "check", "text").mapInArrow(
+        partial(_rare_words, split=split, frequent=frequent), "key long, check long, position long, word string")
+    # copies in other tasks bring the same positions, which a set takes once
+    ids = rare.join(words.select("word", "ids"), "word").groupBy("key", "check").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
+    return documents.join(ids.hint("shuffle_hash"), ["key", "check"], "left").mapInArrow(
+        partial(_assemble, split=split, frequent=frequent), "doc_id long, ids binary")
 
 
 class Pieces(NamedTuple):

@@ -56,15 +56,15 @@ def count_tokens(documents: DataFrame, path: str, cache: str | None = None, limi
     cache = cache or new_run_folder(shared_folder(spark), "token-counts")
     with open(path, "rb") as file:
         version = hashlib.sha256(file.read()).hexdigest()
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digests = stored(texts.select("row", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                                  F.unhex(F.sha2("text", 256)).alias("digest")), "text-digests")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digests = stored(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
     known = read_cache(spark, cache).where(F.col("tokenizer") == version)
     # one row stands for all equal texts that have no count yet
-    misses = digests.groupBy("digest").agg(F.min("row").alias("row")).join(known, "digest", "left_anti")
-    (texts.join(misses.hint("shuffle_hash"), "row").select("digest", "text")
+    misses = digests.groupBy("digest").agg(F.min("doc_id").alias("first")).join(known, "digest", "left_anti")
+    (texts.join(misses.hint("shuffle_hash"), (texts["digest"] == misses["digest"]) & texts["doc_id"].eqNullSafe(misses["first"]))
+     .select(texts["digest"], "text")
      .mapInArrow(partial(_encode, path=path), "digest binary, n_tokens long")
      .select("digest", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache))
-    # two runs at once may store a text twice, with the same count
+    # two runs at once, or repeated rows, may store a text twice, with the same count
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -30,6 +30,7 @@ MEMBER = b"\x1f\x8b\x08"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 #: Records of one archive file, so that a task can hold a file.
 FILE_RECORDS = 5_000
+_STEP = 1 << 14
 _LENGTH = re.compile(rb"(?i)^content-length:[ \t]*(\d+)[ \t]*\r?$", re.M)
 
 
@@ -77,12 +78,16 @@ def _parse(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | None:
 
 def _member(data: bytes, at: int) -> tuple[int, bytes] | None:
     """The gzip member that starts at ``at``: its end and content; None if its checksum or structure fails."""
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    return (len(data) - len(unpack.unused_data), content) if unpack.eof else None
+    unpack, content = zlib.decompressobj(31), []
+    # in short steps, as what follows the member is copied each time
+    for start in range(at, len(data), _STEP):
+        try:
+            content.append(unpack.decompress(data[start:start + _STEP]))
+        except zlib.error:
+            return None
+        if unpack.eof:
+            return min(start + _STEP, len(data)) - len(unpack.unused_data), b"".join(content)
+    return None
 
 
 def read_archive(data: bytes) -> Iterator[Piece]:
