@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, quality, token_counts, tokenizers, toxicity, warc
+from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, quality, token_counts, tokenizers, toxicity, url_filters, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document."""
     return toxicity.score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+#: Hosts and paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is blocked."""
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return url_filters.judge_urls(table(spark, tables_dir, "pages"), rules)
