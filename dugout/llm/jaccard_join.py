@@ -61,6 +61,14 @@ class Sets(NamedTuple):
         return W.mix(total + self.sizes().astype(np.uint64)).astype(np.int64)
 
 
+    def outline(self, i: int) -> bytes:
+        """About a bit for each shingle of text i, in a table of its hash modulo a power of two."""
+        shingles = self.values[self.first[i]:self.first[i + 1]]
+        bits = np.zeros(max(64, 1 << int(np.ceil(np.log2(max(len(shingles), 1) / 1.3)))), bool)
+        bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = True
+        return np.packbits(bits).tobytes()
+
+
 def shingle_sets(texts: pa.Array) -> Sets:
     """The distinct shingles of each text as 64-bit hashes.
 
@@ -98,6 +106,7 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = sets.sizes() == 0
         yield _class_rows(batch.num_rows, doc_id=batch.column("doc_id"),
                           n_shingles=pa.array(sets.sizes(), pa.int64()),
+                          outline=pa.array([sets.outline(i) for i in range(batch.num_rows)], pa.binary()),
                           **{"class": pa.array(sets.classes(), pa.int64(), mask=empty)})
         if sum(len(s.values) for s in held) >= GATHERED:
             yield _frequencies(held)
@@ -109,11 +118,11 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _class_rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
     """A batch of CLASS_ROWS; columns that are not given are null."""
     types = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(),
-             "kind": pa.string(), "key": pa.int64(), "value": pa.int64()}
+             "outline": pa.binary(), "kind": pa.string(), "key": pa.int64(), "value": pa.int64()}
     return pa.record_batch({name: columns.get(name, pa.nulls(n, kind)) for name, kind in types.items()})
 
 
-CLASS_ROWS = "doc_id long, n_shingles long, class long, kind string, key long, value long"
+CLASS_ROWS = "doc_id long, n_shingles long, class long, outline binary, kind string, key long, value long"
 
 
 def _frequencies(held: list[Sets]) -> pa.RecordBatch:
@@ -191,10 +200,29 @@ POSSIBLE = (f"100 * least(l.size, r.size) >= {SIMILAR} * greatest(l.size, r.size
             f" and {100 + SIMILAR} * least(l.size - l.rank, r.size - r.rank) >= {SIMILAR} * (l.size + r.size)")
 
 
-def similar_classes(texts: DataFrame, counted: DataFrame) -> DataFrame:
+def most_shared(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """At most so many shingles can two sets share, judging by their outlines."""
+    bits = [np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)]
+    for i in (0, 1):
+        while len(bits[i]) > len(bits[1 - i]):
+            bits[i] = bits[i][:len(bits[i]) // 2] | bits[i][len(bits[i]) // 2:]
+    only = [int(np.bitwise_count(bits[i] & ~bits[1 - i]).sum()) for i in (0, 1)]
+    return min(size_a - only[0], size_b - only[1])
+
+
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose outlines don't rule them out."""
+    for batch in batches:
+        pairs = zip(*[batch.column(c).to_pylist() for c in ("of_a", "of_b", "size_a", "size_b")], strict=True)
+        kept = [(100 + SIMILAR) * most_shared(a, b, m, n) >= SIMILAR * (m + n) for a, b, m, n in pairs]
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
+def similar_classes(texts: DataFrame, counted: DataFrame, outlines: DataFrame) -> DataFrame:
     """All groups of two or more different shingle sets that links connect: node and component (class ids).
 
-    ``texts`` holds the texts, ``counted`` the frequency rows of them.
+    ``texts`` holds the texts, ``counted`` their frequency rows and
+    ``outlines`` the outline and size of each class.
     """
     totals = stored(counted.groupBy("kind", "key").agg(F.sum("value").alias("value")), "shingle-frequencies")
     frequency = np.zeros(CELLS, np.uint8)
@@ -214,20 +242,23 @@ def similar_classes(texts: DataFrame, counted: DataFrame) -> DataFrame:
     # the hub of a list has the fewest rare shingles of its own before the shared one, so it is closest to the others
     hubs = members.groupBy("key").agg(F.min_by(F.struct("class", "size", "rank"), F.struct("rank", F.xxhash64("class"))).alias("hub"))
     hubs = hubs.select("key", "hub.*")
-    near = _similar(members.alias("l").join(hubs.alias("r"), F.expr(f"l.key = r.key and l.class <> r.class and {POSSIBLE}")), texts)
+    near = _similar(members.alias("l").join(hubs.alias("r"), F.expr(f"l.key = r.key and l.class <> r.class and {POSSIBLE}")), texts, outlines)
     groups = connected_components(near)
 
     grouped = stored(members.join(groups, F.col("class") == F.col("node"), "left")
                      .select("key", "class", "size", "rank", F.coalesce("component", "class").alias("part")), "shingle-lists")
     apart = F.expr(f"l.key = r.key and l.class < r.class and l.part <> r.part and {POSSIBLE}")
-    rest = _similar(grouped.alias("l").join(grouped.alias("r"), apart), texts)
+    rest = _similar(grouped.alias("l").join(grouped.alias("r"), apart), texts, outlines)
     return connected_components(near.unionByName(rest))
 
 
-def _similar(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(candidates: DataFrame, texts: DataFrame, outlines: DataFrame) -> DataFrame:
     """Those distinct pairs (a, b) among ``candidates`` (l.class, r.class) whose sets are similar enough."""
-    pairs = stored(candidates.select(F.expr("least(l.class, r.class) as a"), F.expr("greatest(l.class, r.class) as b")).distinct(),
-                   "shingle-candidates")
+    pairs = candidates.select(F.expr("least(l.class, r.class) as a"), F.expr("greatest(l.class, r.class) as b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(outlines.select(F.col("class").alias(side), F.col("outline").alias(f"of_{side}"),
+                                           F.col("n_shingles").alias(f"size_{side}")), side)
+    pairs = stored(pairs.mapInArrow(_likely, "a long, b long"), "shingle-candidates")
     wanted = presence_filter(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
     sets = texts.mapInArrow(partial(_wanted_sets, wanted=wanted), "class long, shingles array<long>").dropDuplicates(["class"])
     a = sets.select(F.col("class").alias("a"), F.col("shingles").alias("of_a"))
@@ -249,7 +280,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     classes = stored(documents.mapInArrow(_classes, CLASS_ROWS), "shingle-classes")
     rows = classes.where("kind is null").select("doc_id", "n_shingles", "class")
-    groups = similar_classes(documents.select("text"), classes.where("kind is not null").select("kind", "key", "value"))
+    outlines = classes.where("class is not null").select("class", "outline", "n_shingles").dropDuplicates(["class"])
+    groups = similar_classes(documents.select("text"), classes.where("kind is not null").select("kind", "key", "value"), outlines)
     first = rows.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first"))
     named = first.join(groups, F.col("class") == F.col("node"), "left") \
         .select("class", "first", F.coalesce("component", "class").alias("component"))
