@@ -2,10 +2,11 @@
 
 The tokenizer's splitter cuts a text into words that are encoded one by one,
 so a corpus needs each distinct word encoded only once.  Spark gathers the
-distinct words of all texts with their counts and encodes that table.  The
-ids of frequent words, a table of bounded size, travel to every task; the
-other words are joined back to their texts by position.  Decoding looks up
-the piece of every id.
+distinct words of all texts with their counts and encodes those that repeat.
+The ids of frequent words, a table of bounded size, travel to every task; the
+other repeated words are joined back to their texts by position, and a word
+that no other text has is encoded where it stands.  Decoding looks up the
+piece of every id.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm import tokenizers as T
 from dugout.llm import words as W
+from dugout.llm.presence import presence_filter, present
 from dugout.llm.stored import stored
 
 #: At most so many frequent words travel to every task.
@@ -98,23 +102,43 @@ class Splitter(NamedTuple):
 
 
 class Frequent(NamedTuple):
-    """Ids of frequent words: those of the word in slot s are ids[first[s]:first[s] + length[s]].
+    """Ids of frequent words: those of word i are ids[first[i]:first[i] + length[i]].
 
-    A word's slot is its hash modulo the number of slots; of words that share
-    one, all but one count as rare.
+    ``slots`` finds a word by its hash, in one of two places.  The few words
+    that find both taken are left out, rarest first.
     """
 
+    slots: np.ndarray
     word: np.ndarray
     first: np.ndarray
     length: np.ndarray
     ids: np.ndarray
 
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(len(self.word))).astype(np.int64)
-
-    def known(self, hashes: np.ndarray) -> np.ndarray:
-        slot = self.slots(hashes)
-        return (self.word[slot] == hashes) & (self.length[slot] > 0)
+    @classmethod
+    def build(cls, hashes: np.ndarray, length: np.ndarray, ids: np.ndarray) -> Frequent:
+        """A table of words given from the rarest to the most frequent."""
+        table = cls(np.full(2 * len(hashes) + 1, -1, np.int32), np.append(hashes, np.uint64(0)),
+                    np.append(np.cumsum(length) - length, 0), np.append(length, 0), ids)
+        one, other = table._places(hashes)
+        table.slots[other] = np.arange(len(hashes))
+        table.slots[one] = np.arange(len(hashes))
+        lost = np.flatnonzero(table.find(hashes) < 0)
+        free = table.slots[other[lost]] < 0
+        table.slots[other[lost][free]] = lost[free]
+        return table
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = np.uint64(len(self.slots))
+        return (hashes % size).astype(np.int64), ((hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % size).astype(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 if it isn't here."""
+        one, other = self._places(hashes)
+        found = self.slots[one]
+        missed = np.flatnonzero(self.word[found] != hashes)
+        found[missed] = self.slots[other[missed]]
+        found[self.word[found] != hashes] = -1
+        return found
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[pa.RecordBatch]:
@@ -153,9 +177,9 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
 
 
 def encode_words(documents: DataFrame, split: Splitter) -> DataFrame:
-    """Each distinct word of all texts (word, count, hash), encoded once (ids: little-endian, 32 bits each)."""
+    """Each word that all texts together repeat (word, count, hash), encoded once (ids: little-endian, 32 bits each)."""
     words = documents.select("text").mapInArrow(partial(_distinct_words, split=split), "word string, count long")
-    return stored(words.groupBy("word").agg(F.sum("count").alias("count"))
+    return stored(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
                   .mapInArrow(partial(_encode, path=split.path), "word string, count long, hash long, ids binary"), "bpe-words")
 
 
@@ -169,24 +193,19 @@ def frequent_words(words: DataFrame) -> Frequent:
         if total > FREQUENT:
             break
         least = row["b"]
-    rows = words.where((F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))).select("hash", "ids").toArrow()
-    hashes, ids = rows["hash"].to_numpy().astype(np.uint64), W.text_bytes(rows["ids"])
-    length = (np.diff(ids.offsets) // 4).astype(np.int32)
-    size = 2 * len(hashes) + 1
-    table = Frequent(np.zeros(size, np.uint64), np.zeros(size, np.int32), np.zeros(size, np.int32),
-                     np.frombuffer(ids.data.tobytes(), np.uint32))
-    slot = table.slots(hashes)
-    table.word[slot], table.first[slot], table.length[slot] = hashes, np.cumsum(length) - length, length
-    return table
-
-
-def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """Words that are not in the frequent table, with their positions; once for copies of a text."""
+    rows = words.where((F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))).select("hash", "ids", "count").toArrow()
+    rows = rows.sort_by("count")
+    ids = W.text_bytes(rows["ids"])
+    return Frequent.build(rows["hash"].to_numpy().astype(np.uint64), np.diff(ids.offsets) // 4, np.frombuffer(ids.data.tobytes(), np.uint32))
+
+
+def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Repeated words that are not in the frequent table, with their positions; once for copies of a text."""
     for batch in W.blocks(batches):
         batch = batch.take(pa.array(np.unique(batch.column("key").to_numpy(), return_index=True)[1]))
         texts = W.text_bytes(batch.column("text"))
         words = split(texts)
-        at = np.flatnonzero(~frequent.known(words.hashes))
+        at = np.flatnonzero((frequent.find(words.hashes) < 0) & present(repeated, words.hashes.astype(np.int64)))
         text = np.searchsorted(words.first, at, "right") - 1
         data = texts.data.tobytes()
         yield pa.record_batch({
@@ -202,23 +221,47 @@ def _gather(flat: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - length), length)]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the way to another task."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        packed = pa.array([pack(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "key", "check")), packed], ["doc_id", "key", "check", "text"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with their texts as they were, a few at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in W.blocks(batches, size=W.BLOCK_BYTES // 4):
+        texts = pa.array([unpack(t) for t in batch.column("text").to_pylist()], pa.binary())
+        yield pa.record_batch([batch.column("doc_id"), batch.column("rare"), texts], ["doc_id", "rare", "text"])
+
+
 def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent) -> Iterator[pa.RecordBatch]:
-    """The ids of every text: frequent words from the table, rare ones by their position."""
-    for batch in W.blocks(batches):
-        words = split(W.text_bytes(batch.column("text")))
-        slot = frequent.slots(words.hashes)
-        first, length, flat = frequent.first[slot].astype(np.int64), frequent.length[slot].astype(np.int64), [frequent.ids]
-        rare = batch.column("rare")
+    """The ids of every text: frequent words from the table, repeated ones by their position, the others encoded here."""
+    encode = T.load(split.path).encode
+    for batch in W.blocks(_unpacked(batches)):
+        texts = W.text_bytes(batch.column("text"))
+        words, data = split(texts), texts.data.tobytes()
+        number = frequent.find(words.hashes)
+        first, length, flat = frequent.first[number], frequent.length[number], [frequent.ids]
+        unknown, rare = number < 0, batch.column("rare")
         if len(found := rare.flatten()):
-            per_text = np.array([len(r) if r is not None else 0 for r in rare.to_numpy(zero_copy_only=False)])
+            per_text = pc.fill_null(pc.list_value_length(rare), 0).to_numpy(zero_copy_only=False)
             at = np.repeat(words.first[:-1], per_text) + found.field("position").to_numpy()
             ids = W.text_bytes(found.field("ids"))
             flat.append(np.frombuffer(ids.data.tobytes(), np.uint32))
-            first[at], length[at] = len(frequent.ids) + ids.offsets[:-1] // 4, np.diff(ids.offsets) // 4
+            first[at], length[at], unknown[at] = len(frequent.ids) + ids.offsets[:-1] // 4, np.diff(ids.offsets) // 4, False
+        at = np.flatnonzero(unknown)
+        own = [encode(data[a:b].decode()) for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]
+        length[at] = [len(i) for i in own]
+        first[at] = sum(map(len, flat)) + np.cumsum(length[at]) - length[at]
+        flat.append(np.array([i for ids in own for i in ids], np.uint32))
         ids = _gather(np.concatenate(flat), first, length)
         ends = np.concatenate([[0], np.cumsum(length)])[words.first] * 4
         data = ids.astype("<u4").tobytes()
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
+        yield pa.record_batch({"doc_id": batch.column("doc_id"),
+                               "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
 
 
 def encode_texts(documents: DataFrame, path: str) -> DataFrame:
@@ -236,10 +279,11 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     words = encode_words(documents, split)
     frequent = frequent_words(words)
     rare = documents.select("key", "check", "text").mapInArrow(
-        partial(_rare_words, split=split, frequent=frequent), "key long, check long, position long, word string")
+        partial(_rare_words, split=split, frequent=frequent, repeated=presence_filter(words, "hash")), "key long, check long, position long, word string")
     # copies in other tasks bring the same positions, which a set takes once
     ids = rare.join(words.select("word", "ids"), "word").groupBy("key", "check").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    return documents.join(ids.hint("shuffle_hash"), ["key", "check"], "left").mapInArrow(
+    packed = documents.mapInArrow(_packed, "doc_id long, key long, check long, text binary")
+    return packed.join(ids.hint("shuffle_hash"), ["key", "check"], "left").mapInArrow(
         partial(_assemble, split=split, frequent=frequent), "doc_id long, ids binary")
 
 
