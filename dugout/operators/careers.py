@@ -18,6 +18,9 @@ _LINE = ["hitting_games", "hitting_ab", "hitting_runs", "hitting_hits", "hitting
          "hitting_hr", "hitting_rbi", "hitting_bb", "hitting_so", "hitting_sb", "hitting_cs", "hitting_hbp",
          "hitting_ops"]
 
+_PA = "(hitting_ab + coalesce(hitting_bb, 0) + coalesce(hitting_hbp, 0))"
+_TB = "(hitting_hits + hitting_doubles + 2 * hitting_triples + 3 * hitting_hr)"
+
 
 def season_hitting_lines(stg: DataFrame) -> DataFrame:
     """One hitting line per (player, season): the latest loaded line with at-bats or games."""
@@ -29,24 +32,32 @@ def season_hitting_lines(stg: DataFrame) -> DataFrame:
 
 
 def player_career_hitting(stg: DataFrame, players: DataFrame) -> DataFrame:
-    """Career hitting totals and rates per player, each season counted once."""
+    """Career hitting totals and rates per player, each season counted once.
+
+    A missing walk or hit-by-pitch count reads as none.  A season without a hit
+    count (or one of the extra-base counts) enters neither side of the rates
+    that need it.
+    """
     lines = season_hitting_lines(stg)
     totals = lines.groupBy("player_id").agg(*[F.expr(e) for e in [
         "min(season) AS first_season", "max(season) AS last_season", "count(1) AS seasons",
         "sum(hitting_games) AS games", "sum(hitting_ab) AS at_bats",
-        "sum(hitting_ab + hitting_bb + hitting_hbp) AS plate_appearances",
+        f"sum({_PA}) AS plate_appearances",
         "sum(hitting_hits) AS hits", "sum(hitting_doubles) AS doubles", "sum(hitting_triples) AS triples",
         "sum(hitting_hr) AS home_runs", "sum(hitting_rbi) AS rbis", "sum(hitting_bb) AS walks",
         "sum(hitting_hbp) AS hit_by_pitch", "sum(hitting_so) AS strikeouts", "sum(hitting_sb) AS stolen_bases",
-        "sum(hitting_hits + hitting_doubles + 2 * hitting_triples + 3 * hitting_hr) AS total_bases"]])
+        f"sum({_TB}) AS total_bases",
+        f"sum({_PA} - hitting_ab + hitting_hits) AS on_base", f"sum(CASE WHEN hitting_hits IS NOT NULL THEN {_PA} END) AS on_base_pa",
+        "sum(CASE WHEN hitting_hits IS NOT NULL THEN hitting_ab END) AS hits_ab",
+        f"sum(CASE WHEN {_TB} IS NOT NULL THEN hitting_ab END) AS bases_ab"]])
     names = players.selectExpr("player_id", "full_name AS player_name")
-    obp = div("hits + walks + hit_by_pitch", "plate_appearances")
-    slg = div("total_bases", "at_bats")
+    obp = div("on_base", "on_base_pa")
+    slg = div("total_bases", "bases_ab")
     return totals.join(names, "player_id", "left").selectExpr(
         "player_id", "player_name", "first_season", "last_season", "seasons", "games", "at_bats",
         "plate_appearances", "hits", "doubles", "triples", "home_runs", "rbis", "walks", "hit_by_pitch",
         "strikeouts", "stolen_bases", "total_bases",
-        f"{div('hits', 'at_bats')} AS career_avg", f"{obp} AS career_obp", f"{slg} AS career_slg",
+        f"{div('hits', 'hits_ab')} AS career_avg", f"{obp} AS career_obp", f"{slg} AS career_slg",
         f"({obp} + {slg}) AS career_ops")
 
 
@@ -112,7 +123,9 @@ def team_roster_turnover(stg: DataFrame) -> DataFrame:
     roster is the same set shifted one season on, and one full outer join on
     (team, season, player) classifies every player.  The join key includes
     the player, so a team holding a large share of the rows is spread over
-    many tasks; the final counts are partial aggregates.
+    many tasks; the final counts are partial aggregates.  Without a roster of
+    the season before there is nothing to compare with: added, lost and kept
+    are NULL.
     """
     keys = ["team_id", "season", "player_id"]
     roster = (stg.where("team_id IS NOT NULL AND season IS NOT NULL AND player_id IS NOT NULL")
@@ -122,8 +135,8 @@ def team_roster_turnover(stg: DataFrame) -> DataFrame:
     j = now.join(before, keys, "full_outer")
     counts = j.groupBy("team_id", "season").agg(*[F.expr(e) for e in [
         "count_if(cur) AS roster_size", "count_if(prev) AS previous_roster_size",
-        "count_if(cur AND prev IS NULL) AS players_added", "count_if(prev AND cur IS NULL) AS players_lost",
-        "count_if(cur AND prev) AS players_kept"]])
+        *[f"CASE WHEN count_if(prev) > 0 THEN count_if({how}) END AS players_{name}" for name, how in
+          (("added", "cur AND prev IS NULL"), ("lost", "prev AND cur IS NULL"), ("kept", "cur AND prev"))]]])
     return counts.where("roster_size > 0")
 
 

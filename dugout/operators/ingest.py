@@ -5,8 +5,8 @@ each feed (narrow, per row), keep the latest response per request key with a
 grouped ``max(struct(...))`` (partial aggregation, no window), then assemble
 roster rows with equi-joins on (season, player_id) and a final join to the
 small active-team listing.  Rosters of one team can be very long, so the
-roster side is never shuffled on team_id; the team listing is broadcast after
-its size has been checked.
+roster side is never shuffled on team_id unless the team listing is too large
+for the planner to broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dugout.functions import sql_str
 from dugout.functions.casts import to_int
@@ -25,20 +24,31 @@ from dugout.sources.raw import RAW_COLUMNS
 # Provenance text written into every loaded row.
 SOURCE_TEXT = '{"source": "stats feed"}'
 
-# Largest team listing that is broadcast to the roster rows; beyond it the
-# listing is joined with a regular shuffle join.
-MAX_BROADCAST_TEAMS = 100_000
 
+def fields(text: str, names: list[str]) -> str:
+    """The named fields of a JSON object, each as text; all NULL when ``text`` is something else."""
+    schema = ", ".join(f"{n} STRING" for n in names)
+    return f"from_json(CASE WHEN startswith(ltrim({text}), '{{') THEN {text} END, {sql_str(schema)})"
 
-def parsed(schema: T.StructType, body: str = "body") -> str:
-    """``from_json`` of the body with a declared schema; unreadable text lands in the corrupt column."""
-    return (f"from_json({body}, {sql_str(schema.simpleString())}, "
-            f"map('columnNameOfCorruptRecord', '{FD.CORRUPT}'))")
 
+def elements(text: str) -> str:
+    """The elements of a JSON list, each as text; NULL when ``text`` is something else."""
+    return f"from_json(CASE WHEN startswith(ltrim({text}), '[') THEN {text} END, 'ARRAY<STRING>')"
 
-def readable(j: str, body: str = "body") -> str:
-    """True when the body is well-formed JSON (a top-level JSON array counts as readable)."""
-    return f"({j} IS NOT NULL AND ({j}.{FD.CORRUPT} IS NULL OR json_array_length({body}) IS NOT NULL))"
+
+def field(text: str, name: str) -> str:
+    """One field of a JSON object as text."""
+    return f"get_json_object({text}, '$.{name}')"
+
+
+def readable(body: str = "body") -> str:
+    """True when the text is one whole JSON value and nothing else."""
+    return f"coalesce(json_array_length(concat('[', {body}, ',0]')) = 2, false)"
+
+
+def payload(key: str, body: str = "body") -> str:
+    """The elements of a readable body's list ``key``."""
+    return elements(f"{fields(f'CASE WHEN {readable(body)} THEN {body} END', [key])}.{key}")
 
 
 def latest(*payload: str) -> str:
@@ -48,17 +58,18 @@ def latest(*payload: str) -> str:
 
 def parse_team_feed(team_feed: DataFrame) -> DataFrame:
     """Active top-level teams per season: one row per distinct (season, team_id, team_name)."""
-    t = team_feed.selectExpr("season", f"explode({parsed(FD.TEAMS_BODY)}.teams) AS t")
-    return (t.where("try_cast(t.sport.id AS DOUBLE) = 1 AND try_cast(t.active AS BOOLEAN) = true "
+    t = (team_feed.selectExpr("season", f"explode({payload('teams')}) AS e")
+         .selectExpr("season", f"{fields('e', FD.TEAM_FIELDS)} AS t"))
+    return (t.where(f"try_cast({field('t.sport', 'id')} AS DOUBLE) = 1 AND try_cast(t.active AS BOOLEAN) = true "
                     "AND try_cast(t.id AS BIGINT) IS NOT NULL")
             .selectExpr("season", "try_cast(t.id AS BIGINT) AS team_id", "t.name AS team_name")
             .distinct())
 
 
-_ROSTER_OUT = [("person.fullName", "full_name"), ("jerseyNumber", "jersey_number"),
-               ("position.code", "position_code"), ("position.name", "position_name"),
-               ("position.type", "position_type"), ("position.abbreviation", "position_abbreviation"),
-               ("status.code", "status_code")]
+_ROSTER_OUT = [(field("e.person", "fullName"), "full_name"), ("e.jerseyNumber", "jersey_number"),
+               (field("e.position", "code"), "position_code"), (field("e.position", "name"), "position_name"),
+               (field("e.position", "type"), "position_type"),
+               (field("e.position", "abbreviation"), "position_abbreviation"), (field("e.status", "code"), "status_code")]
 
 
 def parse_roster_feed(roster_feed: DataFrame) -> DataFrame:
@@ -68,11 +79,12 @@ def parse_roster_feed(roster_feed: DataFrame) -> DataFrame:
     within one body the first element wins.
     """
     e = (roster_feed.selectExpr("season", "team_id", "fetched_at", "response_id",
-                                f"posexplode({parsed(FD.ROSTER_BODY)}.roster) AS (pos, e)")
-         .selectExpr("*", "try_cast(e.person.id AS BIGINT) AS player_id")
+                                f"posexplode({payload('roster')}) AS (pos, text)")
+         .selectExpr("*", f"{fields('text', FD.ROSTER_FIELDS)} AS e")
+         .selectExpr("*", f"try_cast({field('e.person', 'id')} AS BIGINT) AS player_id")
          .where("player_id IS NOT NULL"))
-    payload = ["-pos AS first"] + [f"e.{src} AS {dst}" for src, dst in _ROSTER_OUT]
-    agg = e.groupBy("season", "team_id", "player_id").agg(F.expr(latest(*payload)))
+    agg = e.groupBy("season", "team_id", "player_id").agg(
+        F.expr(latest("-pos AS first", *[f"{src} AS {dst}" for src, dst in _ROSTER_OUT])))
     return agg.selectExpr("season", "team_id", "player_id", *[f"r.{dst} AS {dst}" for _, dst in _ROSTER_OUT])
 
 
@@ -87,10 +99,11 @@ PERSON_FIELDS = [
     ("current_age", to_int("p.currentAge")), ("birth_city", "p.birthCity"),
     ("birth_state_province", "p.birthStateProvince"), ("birth_country", "p.birthCountry"),
     ("height", "p.height"), ("weight", "p.weight"), ("active", _flag("p.active")),
-    ("primary_position_code", "p.primaryPosition.code"), ("primary_position_name", "p.primaryPosition.name"),
-    ("primary_position_type", "p.primaryPosition.type"),
-    ("primary_position_abbreviation", "p.primaryPosition.abbreviation"),
-    ("bats", "p.batSide.code"), ("throws", "p.pitchHand.code"),
+    ("primary_position_code", field("p.primaryPosition", "code")),
+    ("primary_position_name", field("p.primaryPosition", "name")),
+    ("primary_position_type", field("p.primaryPosition", "type")),
+    ("primary_position_abbreviation", field("p.primaryPosition", "abbreviation")),
+    ("bats", field("p.batSide", "code")), ("throws", field("p.pitchHand", "code")),
     ("debut_date", "try_to_date(p.mlbDebutDate, 'yyyy-MM-dd')"), ("service_time", "p.serviceTime"),
     ("rookie_status", _flag("p.rookieStatus")),
 ]
@@ -105,15 +118,15 @@ def parse_person_feed(person_feed: DataFrame) -> DataFrame:
     from the first person only when found.  Bodies are parsed before the
     shuffle, so only the extracted fields travel.
     """
-    j = (person_feed.selectExpr("season", "player_id", "fetched_at", "response_id", "body",
-                                f"{parsed(FD.PEOPLE_BODY)} AS j")
+    j = (person_feed.selectExpr("season", "player_id", "fetched_at", "response_id", f"{readable()} AS whole",
+                                f"{payload('people')} AS people")
          .selectExpr("season", "player_id", "fetched_at", "response_id",
-                     f"CASE WHEN NOT {readable('j')} THEN 'malformed' WHEN j.people IS NULL THEN 'absent' "
-                     "WHEN size(j.people) = 0 THEN 'empty' ELSE 'found' END AS people_state",
-                     "get(j.people, 0) AS p"))
-    fields = j.selectExpr("season", "player_id", "fetched_at", "response_id", "people_state",
-                          *[f"CASE WHEN people_state = 'found' THEN {e} END AS {n}" for n, e in PERSON_FIELDS])
-    agg = fields.groupBy("season", "player_id").agg(F.expr(latest("people_state", *PERSON_COLUMNS)))
+                     "CASE WHEN NOT whole THEN 'malformed' WHEN people IS NULL THEN 'absent' "
+                     "WHEN size(people) = 0 THEN 'empty' ELSE 'found' END AS people_state",
+                     f"{fields('get(people, 0)', FD.PERSON_FIELDS)} AS p"))
+    found = j.selectExpr("season", "player_id", "fetched_at", "response_id", "people_state",
+                         *[f"CASE WHEN people_state = 'found' THEN {e} END AS {n}" for n, e in PERSON_FIELDS])
+    agg = found.groupBy("season", "player_id").agg(F.expr(latest("people_state", *PERSON_COLUMNS)))
     return agg.selectExpr("season", "player_id", "r.people_state AS people_state",
                           *[f"r.{n} AS {n}" for n in PERSON_COLUMNS])
 
@@ -131,7 +144,7 @@ PITCHING_COLUMNS = [("wins", "pitching_wins"), ("losses", "pitching_losses"), ("
                     ("runs", "pitching_runs"), ("earnedRuns", "pitching_er"), ("homeRuns", "pitching_hr"),
                     ("baseOnBalls", "pitching_bb"), ("strikeOuts", "pitching_so"), ("whip", "pitching_whip"),
                     ("avg", "pitching_avg"), ("strikeoutsPer9Inn", "pitching_k9")]
-FIELDING_COLUMNS = [("position.code", "fielding_position"), ("games", "fielding_games"),
+FIELDING_COLUMNS = [("position_code", "fielding_position"), ("games", "fielding_games"),
                     ("gamesStarted", "fielding_gs"), ("innings", "fielding_innings"),
                     ("chances", "fielding_chances"), ("putOuts", "fielding_putouts"),
                     ("assists", "fielding_assists"), ("errors", "fielding_errors"),
@@ -146,47 +159,47 @@ def _latest_line(feed: DataFrame, line: str, columns: list[tuple[str, str]]) ->
     return agg.selectExpr("season", "player_id", *[f"r.{dst} AS {dst}" for _, dst in columns])
 
 
-def first_line(j: str) -> str:
-    """stats[0].splits[0].stat, NULL when any step is missing."""
-    return f"get(get({j}.stats, 0).splits, 0).stat"
+def splits() -> str:
+    """The elements of stats[0].splits, NULL when any step is missing."""
+    return elements(field(f"get({payload('stats')}, 0)", "splits"))
+
+
+def stat_line(split: str, names: list[str]) -> str:
+    """The stat fields of one split."""
+    return fields(field(split, "stat"), names)
 
 
 def parse_hitting_feed(hitting_feed: DataFrame) -> DataFrame:
     """Regular-season hitting line per (season, player_id), leaves as text."""
-    return _latest_line(hitting_feed, first_line(parsed(FD.HITTING_BODY)), HITTING_COLUMNS)
+    return _latest_line(hitting_feed, stat_line(f"get({splits()}, 0)", FD.HITTING_STATS), HITTING_COLUMNS)
 
 
 def parse_pitching_feed(pitching_feed: DataFrame) -> DataFrame:
     """Regular-season pitching line per (season, player_id), leaves as text."""
-    return _latest_line(pitching_feed, first_line(parsed(FD.PITCHING_BODY)), PITCHING_COLUMNS)
+    return _latest_line(pitching_feed, stat_line(f"get({splits()}, 0)", FD.PITCHING_STATS), PITCHING_COLUMNS)
 
 
-def main_fielding_split(splits: str) -> str:
-    """The split with most games among those with a non-empty position code.
+def main_fielding_split(lines: str) -> str:
+    """The line with most games among those with a non-empty position code.
 
-    Absent games count 0 and the earliest split wins ties; when no split has
-    a code the first split is taken.  Runs as array functions inside the row,
-    without exploding or shuffling.
+    Absent games count 0 and the earliest line wins ties; when none has a
+    code the first is taken.  Runs as array functions inside the row, without
+    exploding or shuffling.
     """
-    ranked = (f"transform({splits}, (s, i) -> struct(coalesce(try_cast(s.stat.games AS DOUBLE), 0D) AS g, "
-              f"-i AS first, (s.stat.position.code IS NOT NULL AND s.stat.position.code != '') AS coded, "
-              f"s.stat AS stat))")
-    return f"coalesce(array_max(filter({ranked}, r -> r.coded)).stat, get({splits}, 0).stat)"
+    ranked = (f"transform({lines}, (s, i) -> struct(coalesce(try_cast(s.games AS DOUBLE), 0D) AS g, -i AS first, "
+              "(s.position_code IS NOT NULL AND s.position_code != '') AS coded, s AS stat))")
+    return f"coalesce(array_max(filter({ranked}, r -> r.coded)).stat, get({lines}, 0))"
 
 
 def parse_fielding_feed(fielding_feed: DataFrame) -> DataFrame:
     """Main fielding position line per (season, player_id), leaves as text."""
-    splits = f"get({parsed(FD.FIELDING_BODY)}.stats, 0).splits"
-    return _latest_line(fielding_feed, main_fielding_split(splits), FIELDING_COLUMNS)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when a count proves it holds at most ``max_rows`` rows.
-
-    Only for inputs that are cheap to count (a parsed team listing).  Beyond
-    the bound the regular shuffle join is kept.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    names = [n for n in FD.FIELDING_STATS if n != "position"]
+    line = ", ".join([f"{field('s.position', 'code')} AS position_code", *[f"s.{n} AS {n}" for n in names]])
+    stats = fielding_feed.selectExpr("season", "player_id", "fetched_at", "response_id",
+                                     f"transform({splits()}, e -> {stat_line('e', FD.FIELDING_STATS)}) AS stats")
+    lines = stats.selectExpr("season", "player_id", "fetched_at", "response_id",
+                             f"transform(stats, s -> struct({line})) AS lines")
+    return _latest_line(lines, main_fielding_split("lines"), FIELDING_COLUMNS)
 
 
 def _ts(t: _dt.datetime) -> str:
@@ -216,7 +229,7 @@ def assemble_roster_rows(teams: DataFrame, rosters: DataFrame, people: DataFrame
             .join(hitting, keys, "left")
             .join(pitching, keys, "left")
             .join(fielding, keys, "left")
-            .join(broadcast_if_small(teams, MAX_BROADCAST_TEAMS), ["season", "team_id"]))
+            .join(teams, ["season", "team_id"]))
     named = {
         "STATUS": "status_code", "ACTIVE": "coalesce(active, false)",
         "ROOKIE_STATUS": "coalesce(rookie_status, false)",
@@ -251,9 +264,6 @@ def pending_batches(teams: DataFrame, roster_feed: DataFrame, raw: DataFrame) ->
 
 def unreadable_responses(feed_name: str, feed: DataFrame) -> DataFrame:
     """Responses of one feed that fail: ``malformed`` JSON or ``missing_payload``."""
-    key = FD.PAYLOAD_KEY[feed_name]
-    j = feed.selectExpr("*", f"{parsed(FD.payload_probe_schema(feed_name))} AS j")
-    return (j.selectExpr(*feed.columns,
-                         f"CASE WHEN NOT {readable('j')} THEN 'malformed' "
-                         f"WHEN j.{key} IS NULL THEN 'missing_payload' END AS reason")
+    return (feed.selectExpr("*", f"CASE WHEN NOT {readable()} THEN 'malformed' "
+                            f"WHEN {payload(FD.PAYLOAD_KEY[feed_name])} IS NULL THEN 'missing_payload' END AS reason")
             .where("reason IS NOT NULL"))

@@ -91,18 +91,21 @@ names AS (
 )
 SELECT t.player_id, n.player_name, first_season, last_season, seasons, games, at_bats, plate_appearances, hits,
     doubles, triples, home_runs, rbis, walks, hit_by_pitch, strikeouts, stolen_bases, total_bases,
-    CAST(hits AS DOUBLE) / nullif(CAST(at_bats AS DOUBLE), 0) AS career_avg,
-    CAST(hits + walks + hit_by_pitch AS DOUBLE) / nullif(CAST(plate_appearances AS DOUBLE), 0) AS career_obp,
-    CAST(total_bases AS DOUBLE) / nullif(CAST(at_bats AS DOUBLE), 0) AS career_slg,
-    CAST(hits + walks + hit_by_pitch AS DOUBLE) / nullif(CAST(plate_appearances AS DOUBLE), 0)
-        + CAST(total_bases AS DOUBLE) / nullif(CAST(at_bats AS DOUBLE), 0) AS career_ops
+    CAST(hits AS DOUBLE) / nullif(CAST(hits_ab AS DOUBLE), 0) AS career_avg,
+    CAST(on_base AS DOUBLE) / nullif(CAST(on_base_pa AS DOUBLE), 0) AS career_obp,
+    CAST(total_bases AS DOUBLE) / nullif(CAST(bases_ab AS DOUBLE), 0) AS career_slg,
+    CAST(on_base AS DOUBLE) / nullif(CAST(on_base_pa AS DOUBLE), 0)
+        + CAST(total_bases AS DOUBLE) / nullif(CAST(bases_ab AS DOUBLE), 0) AS career_ops
 FROM (
     SELECT player_id, min(season) AS first_season, max(season) AS last_season, count(*) AS seasons,
         sum(hitting_games) AS games, sum(hitting_ab) AS at_bats,
-        sum(hitting_ab + hitting_bb + hitting_hbp) AS plate_appearances, sum(hitting_hits) AS hits,
+        sum((hitting_ab + coalesce(hitting_bb, 0) + coalesce(hitting_hbp, 0))) AS plate_appearances, sum(hitting_hits) AS hits,
         sum(hitting_doubles) AS doubles, sum(hitting_triples) AS triples, sum(hitting_hr) AS home_runs,
         sum(hitting_rbi) AS rbis, sum(hitting_bb) AS walks, sum(hitting_hbp) AS hit_by_pitch,
         sum(hitting_so) AS strikeouts, sum(hitting_sb) AS stolen_bases,
-        sum(hitting_hits + hitting_doubles + 2 * hitting_triples + 3 * hitting_hr) AS total_bases
+        sum(hitting_hits + hitting_doubles + 2 * hitting_triples + 3 * hitting_hr) AS total_bases,
+        sum((hitting_ab + coalesce(hitting_bb, 0) + coalesce(hitting_hbp, 0)) - hitting_ab + hitting_hits) AS on_base, sum((hitting_ab + coalesce(hitting_bb, 0) + coalesce(hitting_hbp, 0))) FILTER (WHERE hitting_hits IS NOT NULL) AS on_base_pa,
+        sum(hitting_ab) FILTER (WHERE hitting_hits IS NOT NULL) AS hits_ab,
+        sum(hitting_ab) FILTER (WHERE (hitting_hits + hitting_doubles + 2 * hitting_triples + 3 * hitting_hr) IS NOT NULL) AS bases_ab
     FROM lines GROUP BY player_id
 ) t LEFT JOIN names n USING (player_id)

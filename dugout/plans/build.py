@@ -1,28 +1,26 @@
 """The full model build: write all sixteen models by layer and count their rows.
 
-Dimensions, facts, team summaries and reports are written as Parquet tables,
-partitioned by season where they have one; staging and intermediate models
-stay views, so each layer scans only the raw columns it needs, and the
-tables of one layer are written as concurrent jobs.  Each layer is re-read from its written
-tables before the next layer is planned, which cuts lineage (an executor
-lost later recomputes from those files, not from the raw scan) and lets the
-planner broadcast the small dimensions from their real file sizes.
-
-Catalog namespaces mirror the layers: tables are registered in one database
-per layer as external tables on the run folder, and the views are session
-temp views named ``<layer>_<model>``.
+Staging is typed once from the raw table; every other model reads what was
+written before it.  Models are written as Parquet, partitioned by season where
+they have one, and those that don't need each other as concurrent jobs.  Each
+group is re-read from its files before the next is planned, which cuts lineage
+(an executor lost later recomputes from those files, not from the raw scan)
+and lets the planner broadcast the small dimensions from their real sizes.
+
+Catalog namespaces mirror the layers, one database each: staging and
+intermediate models are views over their files, the others external tables.
+They are registered only when all files of a run are complete, so a stopped
+build leaves the catalog on the run before it.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.config import ModelConfig
 from dugout.plans.graph import MODEL_LAYERS, ModelGraph
-from dugout.sources.sinks import latest_complete_run, mark_complete, new_run_folder, write_table
+from dugout.sources.sinks import latest_complete_run, mark_complete, new_run_folder, write_tables
 
 VIEW_LAYERS = {"staging", "intermediate"}
 TABLE_NAMESPACE_PREFIX = "dugout_"
@@ -30,22 +28,31 @@ TABLE_NAMESPACE_PREFIX = "dugout_"
 # Written in this order; each group needs only tables of earlier groups, is written as concurrent
 # jobs, and is re-read before the next is planned.
 _WRITE_GROUPS = [
-    ["player_dimension", "team_dimension", "season_dimension", "position_dimension"],
+    ["stage_rosters"],
+    ["hitting_seasons", "pitching_seasons", "fielding_seasons",
+     "player_dimension", "team_dimension", "season_dimension", "position_dimension"],
     ["hitting_fact", "pitching_fact", "fielding_fact"],
     ["team_hitting_summary", "team_pitching_summary", "player_season_report", "league_leaders"],
     ["team_season_report"],
 ]
 
 
-def _register_table(spark: SparkSession, root: str, layer: str, model: str, path: str,
-                    partitioned: bool) -> None:
-    db = f"{TABLE_NAMESPACE_PREFIX}{layer}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}'")
-    # dropping an external table removes only the catalog entry, never files
-    spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
-    spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.catalog.recoverPartitions(f"{db}.{model}")
+def register_models(spark: SparkSession, root: str, run: str, partitioned: set[str]) -> None:
+    """Point the catalog at the files of a completed run.
+
+    ``partitioned`` names the models whose files are partitioned by season.
+    """
+    for model, layer in MODEL_LAYERS:
+        db, path = f"{TABLE_NAMESPACE_PREFIX}{layer}", f"{run}/{layer}/{model}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}'")
+        if layer in VIEW_LAYERS:
+            spark.sql(f"CREATE OR REPLACE VIEW {db}.{model} AS SELECT * FROM parquet.`{path}`")
+            continue
+        # dropping an external table removes only the catalog entry, never files
+        spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
+        spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{path}'")
+        if model in partitioned:
+            spark.catalog.recoverPartitions(f"{db}.{model}")
 
 
 def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
@@ -54,32 +61,23 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     spark = raw.sparkSession
     graph = ModelGraph(raw, cfg)
     run = new_run_folder(root, "models")
-    layer_of = dict(MODEL_LAYERS)
+    layer_of, partitioned = dict(MODEL_LAYERS), set()
     for group in _WRITE_GROUPS:
         paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
         frames = {m: graph.model(m) for m in group}
 
-        def write(m: str) -> None:
-            write_table(frames[m], paths[m], "season")
-            if register:
-                _register_table(spark, root, layer_of[m], m, paths[m], "season" in frames[m].columns)
-
-        # the tables of one group are independent: submit their jobs together
-        with ThreadPoolExecutor(max_workers=len(group)) as pool:
-            for done in [pool.submit(write, m) for m in group]:
-                done.result()
+        write_tables({paths[m]: frames[m] for m in group}, "season")
         written = {m: spark.read.parquet(paths[m]).select(*frames[m].columns) for m in group}
         graph = graph.with_overrides(**written)
-    if register:
-        for model, layer in MODEL_LAYERS:
-            if layer in VIEW_LAYERS:
-                graph.model(model).createOrReplaceTempView(f"{layer}_{model}")
+        partitioned |= {m for m in group if "season" in frames[m].columns}
     mark_complete(spark, run, {"run": run, "built_at": graph.cfg.built_at.isoformat()})
+    if register:
+        register_models(spark, root, run, partitioned)
     return graph, run
 
 
 def built_graph(raw: DataFrame, run: str, cfg: ModelConfig | None = None) -> ModelGraph:
-    """The model graph of a completed build run: its tables read back, the views over ``raw``.
+    """The model graph of a completed build run: read back from its files.
 
     Dashboard and report queries served from here read the written tables
     (season-partitioned, so a season filter prunes files) instead of

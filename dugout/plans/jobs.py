@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.config import ModelConfig
 from dugout.operators import audits as AU
@@ -253,14 +254,19 @@ def highest_scoring_team(spark: SparkSession, tables_dir: str, season: int = 202
     return DB.highest_scoring_team(graph(spark, tables_dir).team_season_report, season)
 
 
+def _season_report(g: ModelGraph, season: int) -> DataFrame:
+    """The player report of one season; other seasons are left out before the facts are joined."""
+    return R.player_season_report(*[f.where(F.col("season") == season) for f in (g.hitting_fact, g.pitching_fact)], g.cfg)
+
+
 def top_hitters_by_ops(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
     """One season's k best qualified hitters by OPS."""
-    return DB.top_hitters_by_ops(graph(spark, tables_dir).player_season_report, season, k)
+    return DB.top_hitters_by_ops(_season_report(graph(spark, tables_dir), season), season, k)
 
 
 def top_pitchers_by_era_plus(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
     """One season's k best qualified pitchers by ERA+."""
-    return DB.top_pitchers_by_era_plus(graph(spark, tables_dir).player_season_report, season, k)
+    return DB.top_pitchers_by_era_plus(_season_report(graph(spark, tables_dir), season), season, k)
 
 
 def standings_extent(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
@@ -412,10 +418,18 @@ def ingest_landed_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Team-season batches still to load against the stored raw roster table."""
+    """Load the team-season batches that a stopped load left out, and list them.
+
+    The stored raw roster table stays as it is; the missing batches go to a
+    new raw-table folder beside it.
+    """
     feeds = feed_tables(spark, tables_dir)
-    return IN.pending_batches(IN.parse_team_feed(feeds["team_feed"]), feeds["roster_feed"],
-                              raw_table(spark, tables_dir))
+    folder = SK.new_run_folder(SK.shared_folder(spark), "raw")
+    SK.write_table(IN.pending_batches(IN.parse_team_feed(feeds["team_feed"]), feeds["roster_feed"],
+                                      raw_table(spark, tables_dir)), f"{folder}/pending_batches")
+    todo = spark.read.parquet(f"{folder}/pending_batches")
+    load_feeds(feeds, f"{folder}/roster_loads", only=todo)
+    return todo
 
 
 def resume_load(feeds: dict[str, DataFrame], raw_path: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Landed stats-feed responses: one table per response kind, one row per HTTP response.
 
 Each row keeps the request keys next to the raw ``body`` text, so a malformed
-(cut-off) body never loses its keys.  Bodies are parsed with declared schemas
-whose leaves are text: a JSON number arrives as its JSON text (``12``), a
-string without quotes, and typing happens afterwards in Column expressions,
-so an unexpected value type never turns a whole body into a parse failure.
+(cut-off) body never loses its keys.  Bodies are parsed one level at a time
+into declared fields that are all text: a JSON number arrives as its JSON text
+(``12``), a string without quotes, an object or list as JSON to parse further.
+So a value of an unexpected type reads as text or NULL, and never spoils what
+stands beside it.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ _KEYS = {
 PAYLOAD_KEY = {"team_feed": "teams", "roster_feed": "roster", "person_feed": "people",
                "hitting_feed": "stats", "pitching_feed": "stats", "fielding_feed": "stats"}
 
-CORRUPT = "_corrupt_body"
-
-
 def feed_schema(feed: str) -> T.StructType:
     fields = [T.StructField("response_id", T.LongType())]
     fields += [T.StructField(n, t) for n, t in _KEYS[feed]]
@@ -45,71 +43,16 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return spark.read.schema(feed_schema(feed)).parquet(path)
 
 
-def _strings(*names: str) -> list[T.StructField]:
-    return [T.StructField(n, _S) for n in names]
-
-
-def _struct(*names: str) -> T.StructType:
-    return T.StructType(_strings(*names))
-
-
-_POSITION = _struct("code", "name", "type", "abbreviation")
-
-TEAMS_BODY = T.StructType([
-    T.StructField("teams", T.ArrayType(T.StructType(
-        _strings("id", "name", "active") + [T.StructField("sport", _struct("id"))]))),
-    T.StructField(CORRUPT, _S),
-])
-
-ROSTER_BODY = T.StructType([
-    T.StructField("roster", T.ArrayType(T.StructType([
-        T.StructField("person", _struct("id", "fullName")),
-        T.StructField("jerseyNumber", _S),
-        T.StructField("position", _POSITION),
-        T.StructField("status", _struct("code")),
-    ]))),
-    T.StructField(CORRUPT, _S),
-])
-
+TEAM_FIELDS = ["id", "name", "active", "sport"]
+ROSTER_FIELDS = ["person", "jerseyNumber", "position", "status"]
 PERSON_FIELDS = ["id", "fullName", "firstName", "lastName", "primaryNumber", "birthDate", "currentAge",
                  "birthCity", "birthStateProvince", "birthCountry", "height", "weight", "active",
-                 "mlbDebutDate", "serviceTime", "rookieStatus"]
-
-PEOPLE_BODY = T.StructType([
-    T.StructField("people", T.ArrayType(T.StructType(
-        _strings(*PERSON_FIELDS) + [
-            T.StructField("primaryPosition", _POSITION),
-            T.StructField("batSide", _struct("code")),
-            T.StructField("pitchHand", _struct("code")),
-        ]))),
-    T.StructField(CORRUPT, _S),
-])
-
+                 "mlbDebutDate", "serviceTime", "rookieStatus", "primaryPosition", "batSide", "pitchHand"]
 HITTING_STATS = ["avg", "obp", "slg", "ops", "gamesPlayed", "atBats", "runs", "hits", "doubles", "triples",
                  "homeRuns", "rbi", "baseOnBalls", "strikeOuts", "stolenBases", "caughtStealing", "hitByPitch",
                  "intentionalWalks"]
 PITCHING_STATS = ["wins", "losses", "era", "gamesPlayed", "gamesStarted", "completeGames", "shutouts", "saves",
                   "holds", "inningsPitched", "hits", "runs", "earnedRuns", "homeRuns", "baseOnBalls", "strikeOuts",
                   "whip", "avg", "strikeoutsPer9Inn"]
-FIELDING_STATS = ["games", "gamesStarted", "innings", "chances", "putOuts", "assists", "errors", "doublePlays",
-                  "fielding"]
-
-
-def stats_body(stat: T.StructType) -> T.StructType:
-    return T.StructType([
-        T.StructField("stats", T.ArrayType(T.StructType([
-            T.StructField("splits", T.ArrayType(T.StructType([T.StructField("stat", stat)]))),
-        ]))),
-        T.StructField(CORRUPT, _S),
-    ])
-
-
-HITTING_BODY = stats_body(_struct(*HITTING_STATS))
-PITCHING_BODY = stats_body(_struct(*PITCHING_STATS))
-FIELDING_BODY = stats_body(T.StructType(
-    [T.StructField("position", _struct("code"))] + _strings(*FIELDING_STATS)))
-
-
-def payload_probe_schema(feed: str) -> T.StructType:
-    """Schema that reads only the top-level payload (as text) and flags unreadable bodies."""
-    return T.StructType([T.StructField(PAYLOAD_KEY[feed], _S), T.StructField(CORRUPT, _S)])
+FIELDING_STATS = ["position", "games", "gamesStarted", "innings", "chances", "putOuts", "assists", "errors",
+                  "doublePlays", "fielding"]

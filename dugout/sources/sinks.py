@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +69,9 @@ def latest_complete_run(spark: SparkSession, root: str, name: str) -> str | None
     """The newest run folder of ``name`` under ``root`` that was marked complete."""
     try:
         runs = spark.read.json(f"{root.rstrip('/')}/{name}/*/{COMPLETE_MARKER}").select("run").collect()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return max((r["run"] for r in runs), default=None)
 

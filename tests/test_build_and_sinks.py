@@ -29,7 +29,7 @@ def test_full_build_counts_match_lazy_models_and_rerun(spark, tables, scratch_di
     assert first == want == second
     assert spark.table("dugout_core.player_dimension").count() == want["player_dimension"]
     assert spark.table("dugout_hitting.hitting_fact").count() == want["hitting_fact"]
-    assert spark.table("staging_stage_rosters").count() == want["stage_rosters"]
+    assert spark.table("dugout_staging.stage_rosters").count() == want["stage_rosters"]
     run = SK.latest_complete_run(spark, scratch_dir, "models")
     assert run is not None and spark.read.parquet(f"{run}/reports/team_season_report").count() == want["team_season_report"]
 

@@ -30,6 +30,16 @@ def test_career_counts_each_season_once(spark):
     assert got[2].career_avg is None
 
 
+def test_missing_counts_keep_rates_in_range(spark):
+    rows = [hitter(1, season=2021, ab=100, h=40, bb=50, hbp=None), hitter(1, season=2022, ab=10, h=4, bb=1, hbp=1),
+            hitter(1, season=2023, ab=90, h=None, bb=5, hbp=0)]
+    g = ModelGraph(raw_df(spark, rows), CFG)
+    one = CA.player_career_hitting(g.stage_rosters, g.player_dimension).first()
+    assert one.plate_appearances == one.at_bats + one.walks + one.hit_by_pitch == 200 + 56 + 1
+    assert one.career_obp == (40 + 50 + 4 + 1 + 1) / (100 + 50 + 10 + 1 + 1)
+    assert one.career_avg == 44 / 110
+
+
 def test_ops_trend(spark):
     rows = [hitter(1, season=2020, ops=".700"), hitter(1, season=2022, ops=".800"), hitter(1, season=2023, ops=".750")]
     g = ModelGraph(raw_df(spark, rows), CFG)
@@ -56,7 +66,7 @@ def test_roster_turnover(spark):
     g = ModelGraph(raw_df(spark, rows), CFG)
     got = {(r.team_id, r.season): (r.roster_size, r.previous_roster_size, r.players_added, r.players_lost, r.players_kept)
            for r in CA.team_roster_turnover(g.stage_rosters).collect()}
-    assert got == {(10, 2021): (3, 0, 3, 0, 0), (10, 2022): (3, 3, 1, 1, 2), (11, 2022): (1, 0, 1, 0, 0)}
+    assert got == {(10, 2021): (3, 0, None, None, None), (10, 2022): (3, 3, 1, 1, 2), (11, 2022): (1, 0, None, None, None)}
 
 
 def test_career_fielding(spark):

@@ -5,6 +5,7 @@ Every response body here is made up for the tests; some are deliberately cut off
 
 import datetime as dt
 import json
+import os
 
 from dugout.operators import ingest as IN
 from dugout.sources import feeds as FD
@@ -224,3 +225,35 @@ def test_cut_off_bodies_are_classified_like_a_strict_parser(spark, data_root):
         got = {r.response_id: r.reason for r in IN.unreadable_responses(name, df).collect()}
         want = {i: _python_reason(b, FD.PAYLOAD_KEY[name]) for i, b in enumerate(cases)}
         assert {i: got.get(i) for i in want} == want, name
+
+
+# bodies below are made up for the tests
+
+def test_odd_fields_spoil_nothing_beside_them(spark):
+    teams = ('{"teams": [5, null, "x", {"id": 7, "name": ["a"], "active": true, "sport": {"id": 1}},'
+             ' {"id": 8, "name": "B", "active": true, "sport": 1}, {"id": 9, "name": "C", "active": true, "sport": {"id": 1}}]}')
+    got = IN.parse_team_feed(spark.createDataFrame([(1, 2024, None, teams)], FD.feed_schema("team_feed"))).collect()
+    assert sorted((r.team_id, r.team_name) for r in got) == [(7, '["a"]'), (9, "C")]
+    bodies = ['{"people": [{"fullName": "A B", "batSide": "R", "pitchHand": {"code": "L"}}]}', "null", '{"people": [3]}',
+              '{"people": []} x', '{"people": {}}', '{"people": []}]']
+    people = spark.createDataFrame([(i, 2024, i, None, b) for i, b in enumerate(bodies)], FD.feed_schema("person_feed"))
+    got = {r.player_id: r for r in IN.parse_person_feed(people).collect()}
+    assert [got[i].people_state for i in range(6)] == ["found", "absent", "found", "malformed", "absent", "malformed"]
+    assert (got[0].full_name, got[0].bats, got[0].throws) == ("A B", None, "L")
+    reasons = {r.response_id: r.reason for r in IN.unreadable_responses("person_feed", people).collect()}
+    assert reasons == {1: "missing_payload", 3: "malformed", 4: "missing_payload", 5: "malformed"}
+
+
+def test_stats_of_a_body_with_trailing_text_are_unknown(spark):
+    body = '{"stats": [{"splits": [{"stat": {"hits": 3, "avg": ".300", "runs": {"a": 1}}}]}]}'
+    feed = spark.createDataFrame([(1, 2024, 1, None, body), (2, 2024, 2, None, body + "}")], FD.feed_schema("hitting_feed"))
+    got = {r.player_id: (r.hitting_hits, r.hitting_avg, r.hitting_runs) for r in IN.parse_hitting_feed(feed).collect()}
+    assert got == {1: ("3", ".300", '{"a":1}'), 2: (None, None, None)}
+
+
+def test_resume_loads_what_is_missing_once(spark, data_root):
+    from dugout.plans import jobs
+    todo = jobs.resume_ingest(spark, os.path.join(data_root, "sf0.001"))
+    folder = os.path.dirname(todo.inputFiles()[0].removeprefix("file://")).removesuffix("/pending_batches")
+    loaded = spark.read.parquet(f"{folder}/roster_loads").selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
+    assert todo.count() > 0 and loaded.join(todo, ["season", "team_id"], "left_anti").isEmpty()
