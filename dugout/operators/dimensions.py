@@ -53,9 +53,10 @@ def career_summary(stg: DataFrame) -> DataFrame:
 def player_dimension(stg: DataFrame, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Latest biography, career span and Active/Retired status, one row per player.
 
-    Biography and career come out of one aggregate (one shuffle on player_id).
+    Distinct seasons and teams are counted on the ids alone, so the wide
+    biography rows are read once and not multiplied.
     """
-    agg = _agg(stg.where("player_id IS NOT NULL"), ["player_id"], [f"{latest(*_BIO)} AS r", *_CAREER])
+    agg = _agg(stg.where("player_id IS NOT NULL"), ["player_id"], [f"{latest(*_BIO)} AS r"]).join(career_summary(stg), "player_id")
     bio = [f"{to_int('r.weight')} AS weight" if c == "weight" else f"r.{c} AS {c}" for c in _BIO]
     status = f"CASE WHEN {cfg.as_of_year} - career_last_season <= 1 THEN 'Active' ELSE 'Retired' END"
     return agg.selectExpr(

@@ -67,19 +67,23 @@ def player_season_report_null_as_false(hitting_fact: DataFrame, pitching_fact: D
     return j.selectExpr(*_KEYS, f"{_PLAYER_TYPE} AS player_type", f"{primary_skill(hq, pq)} AS primary_skill")
 
 
-def _leader(cat: str, value: str, qualified: str | None, highest: bool) -> str:
-    """The season's best (value, name) for one category; NULL values never compete.
+def _leaders(fact: DataFrame, categories: list[tuple[str, str, str | None, bool]]) -> DataFrame:
+    """Per season, the best value of each category and who has it; NULL values never compete.
 
-    ``max``/``min`` of a struct is a partial aggregate, so no season's rows
-    are gathered in one place.
+    ``categories`` lists (category, column, qualifying flag or None, highest
+    wins).  The best numbers come from a plain hash aggregate; only the rows
+    that hold one of them are then searched for names.  Among equals, the last
+    name wins a highest value and the first name a lowest.
     """
-    cond = f"{value} IS NOT NULL" + (f" AND {qualified}" if qualified else "")
-    pick = f"CASE WHEN {cond} THEN struct({value} AS v, player_name AS n) END"
-    return f"{'max' if highest else 'min'}({pick}) AS _{cat}"
-
-
-def _leader_cols(cat: str) -> list[str]:
-    return [f"_{cat}.n AS {cat}_leader", f"_{cat}.v AS {cat}_value"]
+    value = {cat: f"CASE WHEN {flag} THEN {col} END" if flag else col for cat, col, flag, _ in categories}
+    best = fact.groupBy("season").agg(*[F.expr(f"{'max' if high else 'min'}({value[cat]}) AS {cat}_value")
+                                        for cat, _, _, high in categories]).withColumnRenamed("season", "of_season")
+    holds = {cat: f"{value[cat]} = {cat}_value" for cat in value}
+    named = (fact.join(best, F.expr("season <=> of_season")).where(" OR ".join(f"({h})" for h in holds.values()))
+             .groupBy("season").agg(*[F.expr(f"{'max' if high else 'min'}(CASE WHEN {holds[cat]} THEN struct(player_name) END)"
+                                             f".player_name AS {cat}_leader") for cat, _, _, high in categories]))
+    return (best.join(named, F.expr("season <=> of_season"), "left")
+            .selectExpr("of_season AS season", *[f"{cat}_{part}" for cat in value for part in ("leader", "value")]))
 
 
 _HITTING_CATS = [  # (category, column, qualified only)
@@ -95,16 +99,12 @@ _PITCHING_CATS = [  # (category, column, qualified only, highest wins)
 
 def hitting_leaders(hitting_fact: DataFrame) -> DataFrame:
     """Per season, the highest AVG, OPS, wOBA (qualified) and HR, RBI, SB (everyone)."""
-    aggs = [_leader(cat, col, "is_qualified_hitter" if q else None, True) for cat, col, q in _HITTING_CATS]
-    out = hitting_fact.groupBy("season").agg(*[F.expr(a) for a in aggs])
-    return out.selectExpr("season", *[c for cat, _, _ in _HITTING_CATS for c in _leader_cols(cat)])
+    return _leaders(hitting_fact, [(cat, col, "is_qualified_hitter" if q else None, True) for cat, col, q in _HITTING_CATS])
 
 
 def pitching_leaders(pitching_fact: DataFrame) -> DataFrame:
     """Per season, the lowest ERA, WHIP, FIP (qualified) and most wins, saves, strikeouts (everyone)."""
-    aggs = [_leader(cat, col, "is_qualified_pitcher" if q else None, hi) for cat, col, q, hi in _PITCHING_CATS]
-    out = pitching_fact.groupBy("season").agg(*[F.expr(a) for a in aggs])
-    return out.selectExpr("season", *[c for cat, _, _, _ in _PITCHING_CATS for c in _leader_cols(cat)])
+    return _leaders(pitching_fact, [(cat, col, "is_qualified_pitcher" if q else None, high) for cat, col, q, high in _PITCHING_CATS])
 
 
 _LEAGUE_ORDER = ["batting_avg", "home_run", "rbi", "stolen_base", "ops", "woba",
