@@ -31,9 +31,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="folder with roster_loads.parquet and the landed *_feed.parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--write", help="write the result as Parquet to this new folder")
+    parser.add_argument("--build", help="folder of model builds to read dashboards, checks and exports from")
     args = parser.parse_args(argv)
+    reads_build = "build" in inspect.signature(all_jobs[args.job]).parameters
+    if args.build and not reads_build:
+        parser.error(f"{args.job} does not read a build")
     spark = build_session(f"dugout-{args.job}")
-    df = all_jobs[args.job](spark, args.tables_dir)
+    df = all_jobs[args.job](spark, args.tables_dir, **({"build": args.build} if args.build else {}))
     if args.write:
         df.write.mode("errorifexists").parquet(args.write)
     else:

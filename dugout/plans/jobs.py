@@ -39,8 +39,15 @@ def feed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {f: FD.read_feed(spark, f"{tables_dir}/{f}.parquet", f) for f in FD.FEEDS}
 
 
-def graph(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> ModelGraph:
-    return ModelGraph(raw_table(spark, tables_dir), ModelConfig(as_of=as_of))
+def graph(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None, build: str | None = None) -> ModelGraph:
+    """The models over the raw table; read from the newest finished build in the folder ``build``, if one is given."""
+    raw, cfg = raw_table(spark, tables_dir), ModelConfig(as_of=as_of)
+    if build is None:
+        return ModelGraph(raw, cfg)
+    built = B.latest_built_graph(raw, build, cfg)
+    if built is None:
+        raise ValueError(f"no finished build in {build}")
+    return built
 
 
 # ---- staging and season models -------------------------------------------------------------
@@ -223,35 +230,36 @@ def team_roster_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---- dashboard -----------------------------------------------------------------------------
+# ``build`` serves these queries and the checks below from the tables of a finished build
 
-def league_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def league_overview(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Per season: team count, mean runs and ERA (rounded) and best record, newest first."""
-    return DB.league_overview(graph(spark, tables_dir).team_season_report)
+    return DB.league_overview(graph(spark, tables_dir, build=build).team_season_report)
 
 
-def player_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def player_overview(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Per season: distinct players and qualified hitter and pitcher rows, newest first."""
-    return DB.player_overview(graph(spark, tables_dir).player_season_report)
+    return DB.player_overview(graph(spark, tables_dir, build=build).player_season_report)
 
 
-def approx_player_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_player_overview(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """As player_overview with an approximate distinct player count for very large data."""
-    return DB.approx_player_overview(graph(spark, tables_dir).player_season_report)
+    return DB.approx_player_overview(graph(spark, tables_dir, build=build).player_season_report)
 
 
-def season_standings(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+def season_standings(spark: SparkSession, tables_dir: str, season: int = 2022, build: str | None = None) -> DataFrame:
     """One season's standings by wins."""
-    return DB.season_standings(graph(spark, tables_dir).team_season_report, season)
+    return DB.season_standings(graph(spark, tables_dir, build=build).team_season_report, season)
 
 
-def top_team_by_wins(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+def top_team_by_wins(spark: SparkSession, tables_dir: str, season: int = 2022, build: str | None = None) -> DataFrame:
     """The team with the most wins in one season."""
-    return DB.top_team_by_wins(graph(spark, tables_dir).team_season_report, season)
+    return DB.top_team_by_wins(graph(spark, tables_dir, build=build).team_season_report, season)
 
 
-def highest_scoring_team(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+def highest_scoring_team(spark: SparkSession, tables_dir: str, season: int = 2022, build: str | None = None) -> DataFrame:
     """The team that scored the most runs in one season."""
-    return DB.highest_scoring_team(graph(spark, tables_dir).team_season_report, season)
+    return DB.highest_scoring_team(graph(spark, tables_dir, build=build).team_season_report, season)
 
 
 def _season_report(g: ModelGraph, season: int) -> DataFrame:
@@ -259,56 +267,56 @@ def _season_report(g: ModelGraph, season: int) -> DataFrame:
     return R.player_season_report(*[f.where(F.col("season") == season) for f in (g.hitting_fact, g.pitching_fact)], g.cfg)
 
 
-def top_hitters_by_ops(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
+def top_hitters_by_ops(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10, build: str | None = None) -> DataFrame:
     """One season's k best qualified hitters by OPS."""
-    return DB.top_hitters_by_ops(_season_report(graph(spark, tables_dir), season), season, k)
+    return DB.top_hitters_by_ops(_season_report(graph(spark, tables_dir, build=build), season), season, k)
 
 
-def top_pitchers_by_era_plus(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10) -> DataFrame:
+def top_pitchers_by_era_plus(spark: SparkSession, tables_dir: str, season: int = 2022, k: int = 10, build: str | None = None) -> DataFrame:
     """One season's k best qualified pitchers by ERA+."""
-    return DB.top_pitchers_by_era_plus(_season_report(graph(spark, tables_dir), season), season, k)
+    return DB.top_pitchers_by_era_plus(_season_report(graph(spark, tables_dir, build=build), season), season, k)
 
 
-def standings_extent(spark: SparkSession, tables_dir: str, season: int = 2022) -> DataFrame:
+def standings_extent(spark: SparkSession, tables_dir: str, season: int = 2022, build: str | None = None) -> DataFrame:
     """Range of wins and losses in one season's standings."""
-    return DB.standings_extent(graph(spark, tables_dir).team_season_report, season)
+    return DB.standings_extent(graph(spark, tables_dir, build=build).team_season_report, season)
 
 
 # ---- data checks ---------------------------------------------------------------------------
 
-def _declared_checks(spark: SparkSession, tables_dir: str, checks: list[Q.Check]) -> DataFrame:
-    g = graph(spark, tables_dir)
+def _declared_checks(spark: SparkSession, tables_dir: str, checks: list[Q.Check], build: str | None) -> DataFrame:
+    g = graph(spark, tables_dir, build=build)
     return Q.run_checks(checks, lambda name: g.raw if name == "roster_loads" else g.model(name))
 
 
-def check_source_and_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_source_and_staging(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the raw table and staging, one row each with its failure count."""
-    return _declared_checks(spark, tables_dir, Q.SOURCE_AND_STAGING_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.SOURCE_AND_STAGING_CHECKS, build)
 
 
-def check_intermediate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_intermediate_models(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the three season models."""
-    return _declared_checks(spark, tables_dir, Q.INTERMEDIATE_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.INTERMEDIATE_CHECKS, build)
 
 
-def check_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_dimensions(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the four dimensions."""
-    return _declared_checks(spark, tables_dir, Q.DIMENSION_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.DIMENSION_CHECKS, build)
 
 
-def check_hitting_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_hitting_fact(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the hitting fact."""
-    return _declared_checks(spark, tables_dir, Q.HITTING_FACT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.HITTING_FACT_CHECKS, build)
 
 
-def check_pitching_fielding_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_pitching_fielding_facts(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the pitching and fielding facts."""
-    return _declared_checks(spark, tables_dir, Q.PITCHING_FIELDING_FACT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.PITCHING_FIELDING_FACT_CHECKS, build)
 
 
-def check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_reports(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Declared checks of the player report, team report and league leaders."""
-    return _declared_checks(spark, tables_dir, Q.REPORT_CHECKS)
+    return _declared_checks(spark, tables_dir, Q.REPORT_CHECKS, build)
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
@@ -329,9 +337,9 @@ def full_model_build(spark: SparkSession, tables_dir: str, as_of: _dt.date | Non
     return B.full_model_build(raw_table(spark, tables_dir), SK.shared_folder(spark), ModelConfig(as_of=as_of))
 
 
-def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_reports(spark: SparkSession, tables_dir: str, build: str | None = None) -> DataFrame:
     """Write full extracts of the player and team season reports and count the rows read back."""
-    g = graph(spark, tables_dir)
+    g = graph(spark, tables_dir, build=build)
     folder = SK.new_run_folder(SK.shared_folder(spark), "exports")
     return SK.export_reports({"player_season_report": g.player_season_report,
                               "team_season_report": g.team_season_report}, folder)

@@ -9,34 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_S, _I, _L, _D, _B = T.StringType(), T.IntegerType(), T.LongType(), T.DateType(), T.BooleanType()
-
-_HITTING = ["AVG", "OBP", "SLG", "OPS", "GAMES", "AB", "RUNS", "HITS", "DOUBLES", "TRIPLES", "HR", "RBI",
-            "BB", "SO", "SB", "CS", "HBP", "IBB"]
-_PITCHING = ["WINS", "LOSSES", "ERA", "GAMES", "GS", "CG", "SHO", "SV", "HOLDS", "IP", "HITS", "RUNS", "ER",
-             "HR", "BB", "SO", "WHIP", "AVG", "K9"]
-_FIELDING = ["POSITION", "GAMES", "GS", "INNINGS", "CHANCES", "PUTOUTS", "ASSISTS", "ERRORS", "DOUBLEPLAYS",
-             "FIELDINGPERCENTAGE"]
-
-RAW_FIELDS: list[tuple[str, T.DataType]] = (
-    [("PLAYER_ID", _L), ("TEAM_ID", _L), ("TEAM_NAME", _S), ("SEASON", _I)]
-    + [(c, _S) for c in ("JERSEY_NUMBER", "POSITION_CODE", "POSITION_NAME", "POSITION_TYPE",
-                         "POSITION_ABBREVIATION", "STATUS", "FIRST_NAME", "LAST_NAME", "FULL_NAME",
-                         "PRIMARY_NUMBER")]
-    + [("BIRTH_DATE", _D), ("CURRENT_AGE", _I)]
-    + [(c, _S) for c in ("BIRTH_CITY", "BIRTH_STATE_PROVINCE", "BIRTH_COUNTRY", "HEIGHT", "WEIGHT")]
-    + [("ACTIVE", _B)]
-    + [(c, _S) for c in ("PRIMARY_POSITION_CODE", "PRIMARY_POSITION_NAME", "PRIMARY_POSITION_TYPE",
-                         "PRIMARY_POSITION_ABBREVIATION", "BATS", "THROWS")]
-    + [("DEBUT_DATE", _D), ("SERVICE_TIME", _S), ("ROOKIE_STATUS", _B)]
-    + [(f"HITTING_{c}", _S) for c in _HITTING]
-    + [(f"PITCHING_{c}", _S) for c in _PITCHING]
-    + [(f"FIELDING_{c}", _S) for c in _FIELDING]
-    + [("LOADED_TIMESTAMP", T.TimestampNTZType()), ("ADDITIONAL_DATA", _S)]
-)
-
-RAW_COLUMNS: list[str] = [name for name, _ in RAW_FIELDS]
-RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "date": T.DateType(),
+          "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType()}
+_COLUMNS = """
+    PLAYER_ID bigint, TEAM_ID bigint, TEAM_NAME string, SEASON int, JERSEY_NUMBER string, POSITION_CODE string,
+    POSITION_NAME string, POSITION_TYPE string, POSITION_ABBREVIATION string, STATUS string, FIRST_NAME string,
+    LAST_NAME string, FULL_NAME string, PRIMARY_NUMBER string, BIRTH_DATE date, CURRENT_AGE int, BIRTH_CITY string,
+    BIRTH_STATE_PROVINCE string, BIRTH_COUNTRY string, HEIGHT string, WEIGHT string, ACTIVE boolean,
+    PRIMARY_POSITION_CODE string, PRIMARY_POSITION_NAME string, PRIMARY_POSITION_TYPE string,
+    PRIMARY_POSITION_ABBREVIATION string, BATS string, THROWS string, DEBUT_DATE date, SERVICE_TIME string,
+    ROOKIE_STATUS boolean, HITTING_AVG string, HITTING_OBP string, HITTING_SLG string, HITTING_OPS string,
+    HITTING_GAMES string, HITTING_AB string, HITTING_RUNS string, HITTING_HITS string, HITTING_DOUBLES string,
+    HITTING_TRIPLES string, HITTING_HR string, HITTING_RBI string, HITTING_BB string, HITTING_SO string,
+    HITTING_SB string, HITTING_CS string, HITTING_HBP string, HITTING_IBB string, PITCHING_WINS string,
+    PITCHING_LOSSES string, PITCHING_ERA string, PITCHING_GAMES string, PITCHING_GS string, PITCHING_CG string,
+    PITCHING_SHO string, PITCHING_SV string, PITCHING_HOLDS string, PITCHING_IP string, PITCHING_HITS string,
+    PITCHING_RUNS string, PITCHING_ER string, PITCHING_HR string, PITCHING_BB string, PITCHING_SO string,
+    PITCHING_WHIP string, PITCHING_AVG string, PITCHING_K9 string, FIELDING_POSITION string, FIELDING_GAMES string,
+    FIELDING_GS string, FIELDING_INNINGS string, FIELDING_CHANCES string, FIELDING_PUTOUTS string,
+    FIELDING_ASSISTS string, FIELDING_ERRORS string, FIELDING_DOUBLEPLAYS string,
+    FIELDING_FIELDINGPERCENTAGE string, LOADED_TIMESTAMP timestamp_ntz, ADDITIONAL_DATA string
+"""
+RAW_SCHEMA = T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in map(str.split, _COLUMNS.split(","))])
+RAW_COLUMNS: list[str] = RAW_SCHEMA.names
 
 
 def scan_rosters(spark: SparkSession, path: str) -> DataFrame:

@@ -126,3 +126,18 @@ def test_cluster_sessions_need_a_shared_folder():
         SK.shared_folder(Session())
     Session.conf = type("C", (), {"get": lambda self, k, d=None: "hdfs://shared/ckpt/" if k == "spark.checkpoint.dir" else d})()
     assert SK.shared_folder(Session()) == "hdfs://shared/ckpt"
+
+
+def test_dashboards_and_checks_read_a_finished_build(spark, data_root, scratch_dir):
+    from dugout.plans import build, jobs
+
+    tables = os.path.join(data_root, "sf0.001")
+    with pytest.raises(ValueError, match="no finished build"):
+        jobs.season_standings(spark, tables, build=scratch_dir)
+    build.build_models(jobs.raw_table(spark, tables), scratch_dir, register=False)
+    for job in (jobs.season_standings, jobs.top_hitters_by_ops, jobs.league_overview, jobs.check_reports):
+        served = job(spark, tables, build=scratch_dir)
+        assert sorted(map(str, served.collect())) == sorted(map(str, job(spark, tables).collect()))
+        assert not any("roster_loads" in f for f in served.inputFiles())
+    plan = jobs.season_standings(spark, tables, build=scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(season" in plan
