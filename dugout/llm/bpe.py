@@ -12,7 +12,7 @@ piece of every id.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -29,9 +29,12 @@ from dugout.llm.presence import presence_filter, present
 from dugout.llm.stored import stored
 
 #: At most so many frequent words travel to every task.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 20
 #: Distinct words that a task gathers before it hands them on.
 GATHERED = 1 << 20
+#: 64-bit words of the filter that tells repeated words, four megabytes.
+REPEATED_CELLS = 1 << 19
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
@@ -118,7 +121,7 @@ class Frequent(NamedTuple):
     def build(cls, hashes: np.ndarray, length: np.ndarray, ids: np.ndarray) -> Frequent:
         """A table of words given from the rarest to the most frequent."""
         table = cls(np.full(2 * len(hashes) + 1, -1, np.int32), np.append(hashes, np.uint64(0)),
-                    np.append(np.cumsum(length) - length, 0), np.append(length, 0), ids)
+                    np.append(np.cumsum(length, dtype=np.int32) - length, np.int32(0)), np.append(length, np.int32(0)), ids)
         one, other = table._places(hashes)
         table.slots[other] = np.arange(len(hashes))
         table.slots[one] = np.arange(len(hashes))
@@ -183,8 +186,8 @@ def encode_words(documents: DataFrame, split: Splitter) -> DataFrame:
                   .mapInArrow(partial(_encode, path=split.path), "word string, count long, hash long, ids binary"), "bpe-words")
 
 
-def frequent_words(words: DataFrame) -> Frequent:
-    """The words seen at least 2**b times, for the smallest b that leaves at most FREQUENT of them."""
+def split_by_frequency(words: DataFrame) -> tuple[Frequent, DataFrame]:
+    """The table of words seen at least 2**b times, for the smallest b that leaves at most FREQUENT, and the other words."""
     by_size = words.where("length(word) <= 64").groupBy(F.floor(F.log2("count")).alias("b")).agg(
         F.count(F.lit(1)).alias("n")).orderBy(F.desc("b")).collect()  # 64 rows at most
     total, least = 0, 64
@@ -193,10 +196,12 @@ def frequent_words(words: DataFrame) -> Frequent:
         if total > FREQUENT:
             break
         least = row["b"]
-    rows = words.where((F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))).select("hash", "ids", "count").toArrow()
-    rows = rows.sort_by("count")
+    often = (F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))
+    rows = words.where(often).select("hash", "ids", "count").toArrow().sort_by("count")
     ids = W.text_bytes(rows["ids"])
-    return Frequent.build(rows["hash"].to_numpy().astype(np.uint64), np.diff(ids.offsets) // 4, np.frombuffer(ids.data.tobytes(), np.uint32))
+    frequent = Frequent.build(rows["hash"].to_numpy().astype(np.uint64), (np.diff(ids.offsets) // 4).astype(np.int32),
+                              np.frombuffer(ids.data.tobytes(), np.uint32))
+    return frequent, words.where(~often)
 
 
 def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -223,7 +228,7 @@ def _gather(flat: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for the way to another task."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=5).compress
     for batch in batches:
         packed = pa.array([pack(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
         yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "key", "check")), packed], ["doc_id", "key", "check", "text"])
@@ -237,14 +242,19 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("rare"), texts], ["doc_id", "rare", "text"])
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent, then: Step | None) -> Iterator[pa.RecordBatch]:
     """The ids of every text: frequent words from the table, repeated ones by their position, the others encoded here."""
+    encoded = _encoded(batches, split, frequent)
+    return then(encoded) if then else encoded
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent) -> Iterator[pa.RecordBatch]:
     encode = T.load(split.path).encode
     for batch in W.blocks(_unpacked(batches)):
         texts = W.text_bytes(batch.column("text"))
         words, data = split(texts), texts.data.tobytes()
         number = frequent.find(words.hashes)
-        first, length, flat = frequent.first[number], frequent.length[number], [frequent.ids]
+        first, length, flat = frequent.first[number].astype(np.int64), frequent.length[number].astype(np.int64), [frequent.ids]
         unknown, rare = number < 0, batch.column("rare")
         if len(found := rare.flatten()):
             per_text = pc.fill_null(pc.list_value_length(rare), 0).to_numpy(zero_copy_only=False)
@@ -264,10 +274,11 @@ def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Freq
                                "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
 
 
-def encode_texts(documents: DataFrame, path: str) -> DataFrame:
+def encode_texts(documents: DataFrame, path: str, then: Step | None = None, schema: str = "doc_id long, ids binary") -> DataFrame:
     """The token ids of every row of ``documents`` (doc_id, text), as the vocabulary file ``path`` has them.
 
-    Returns doc_id and ids (little-endian, 32 bits each).  Special
+    Returns doc_id and ids (little-endian, 32 bits each), or what ``then``
+    makes of batches of them, with ``schema``, in the same tasks.  Special
     strings in a text become their own id; nothing is added, cut or padded.
     A null or empty text has no ids; repeated rows are encoded alike; other
     columns are ignored.
@@ -277,14 +288,14 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("check"))
     words = encode_words(documents, split)
-    frequent = frequent_words(words)
+    frequent, others = split_by_frequency(words)
     rare = documents.select("key", "check", "text").mapInArrow(
-        partial(_rare_words, split=split, frequent=frequent, repeated=presence_filter(words, "hash")), "key long, check long, position long, word string")
+        partial(_rare_words, split=split, frequent=frequent, repeated=presence_filter(others, "hash", REPEATED_CELLS)), "key long, check long, position long, word string")
     # copies in other tasks bring the same positions, which a set takes once
-    ids = rare.join(words.select("word", "ids"), "word").groupBy("key", "check").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
+    ids = rare.join(others.select("word", "ids"), "word").groupBy("key", "check").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
     packed = documents.mapInArrow(_packed, "doc_id long, key long, check long, text binary")
     return packed.join(ids.hint("shuffle_hash"), ["key", "check"], "left").mapInArrow(
-        partial(_assemble, split=split, frequent=frequent), "doc_id long, ids binary")
+        partial(_assemble, split=split, frequent=frequent, then=then), schema)
 
 
 class Pieces(NamedTuple):
@@ -317,7 +328,11 @@ def _summarize(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa
             "decoded_sha256": [hashlib.sha256(decode_ids(i, pieces).encode()).hexdigest() for i in ids]})
 
 
-def summarize_round_trip(encoded: DataFrame, path: str) -> DataFrame:
-    """Number and digest of each text's ids, and the digest of the text decoded from them."""
-    return encoded.select("doc_id", "ids").mapInArrow(
-        partial(_summarize, pieces=id_to_piece(path)), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def round_trip(documents: DataFrame, path: str) -> DataFrame:
+    """Number and digest of each text's ids, and the digest of the text decoded from them.
+
+    Returns doc_id, n_tokens, ids_sha256 and decoded_sha256 for every row, as
+    :func:`encode_texts` treats it.
+    """
+    return encode_texts(documents, path, partial(_summarize, pieces=id_to_piece(path)),
+                        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

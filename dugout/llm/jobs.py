@@ -53,8 +53,7 @@ def token_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of both."""
-    path = tokenizers.vocabulary(VOCABULARY)
-    return bpe.summarize_round_trip(bpe.encode_texts(table(spark, tables_dir, "documents"), path), path)
+    return bpe.round_trip(table(spark, tables_dir, "documents"), tokenizers.vocabulary(VOCABULARY))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

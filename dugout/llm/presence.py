@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 CELLS = 1 << 17
 
 
-def presence_filter(keys: DataFrame, column: str) -> np.ndarray:
+def presence_filter(keys: DataFrame, column: str, cells: int = CELLS) -> np.ndarray:
     """Bits for all 64-bit keys in ``column``, gathered by Spark.
 
     Keys that share a bit pass together, so what passes needs a join to be
     sure; no key is ever missed.  The more keys, the less the filter spares.
     """
-    cells = keys.selectExpr(f"pmod(shiftright({column}, 6), {CELLS}) as cell",
-                            f"shiftleft(1L, cast({column} & 63 as int)) as bit") \
-        .groupBy("cell").agg({"bit": "bit_or"}).toDF("cell", "bits").toPandas()  # at most CELLS rows
-    table = np.zeros(CELLS, np.uint64)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint64)
+    rows = keys.selectExpr(f"pmod(shiftright({column}, 6), {cells}) as cell",
+                           f"shiftleft(1L, cast({column} & 63 as int)) as bit") \
+        .groupBy("cell").agg({"bit": "bit_or"}).toDF("cell", "bits").toArrow()  # at most ``cells`` rows
+    table = np.zeros(cells, np.uint64)
+    table[rows["cell"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint64)
     return table
 
 
 def present(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of ``keys`` (int64) pass the filter."""
-    return table[(keys >> 6) % CELLS] >> (keys & 63).astype(np.uint64) & np.uint64(1) == 1
+    return table[(keys >> 6) % len(table)] >> (keys & 63).astype(np.uint64) & np.uint64(1) == 1

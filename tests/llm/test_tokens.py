@@ -44,7 +44,7 @@ def test_splitter_agrees_with_the_library(path, library):
 def test_round_trip(frame, path, library, monkeypatch, frequent):
     monkeypatch.setattr(bpe, "FREQUENT", frequent)
     rows = list(enumerate(TEXTS)) + [(None, "x")]
-    got = bpe.summarize_round_trip(bpe.encode_texts(frame(rows, SCHEMA), path), path).collect()
+    got = bpe.round_trip(frame(rows, SCHEMA), path).collect()
     want = []
     for i, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
