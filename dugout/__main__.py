@@ -3,7 +3,7 @@
     python -m dugout <job> <tables_dir> [--show N] [--write PATH]
     spark-submit --py-files dugout.zip -m dugout team_season_report /data/tables --write /data/out/standings
 
-``<job>`` is any job of :mod:`dugout.plans.jobs` taking ``(spark, tables_dir)``.
+``<job>`` is any job of :mod:`dugout.plans.jobs` or :mod:`dugout.plans.publish` taking ``(spark, tables_dir)``.
 Without ``--write`` the first rows are shown.
 """
 
@@ -13,13 +13,13 @@ import argparse
 import inspect
 import sys
 
-from dugout.plans import jobs
+from dugout.plans import jobs, publish
 from dugout.session import build_session
 
 
 def available_jobs() -> dict:
-    return {name: fn for name, fn in vars(jobs).items()
-            if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+    return {name: fn for module in (jobs, publish) for name, fn in vars(module).items()
+            if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
             and name not in ("raw_table", "feed_tables", "graph")}
 
