@@ -55,7 +55,7 @@ def locate(texts: W.Texts) -> Inputs:
     value = np.where(at == words.starts[owner], np.uint64(0x20), data[at])
     for i in range(1, _RUN):
         value = value << np.uint64(8) | data[at + i]
-    return Inputs(words.first, (words.hashes % _BUCKETS).astype(np.int64), (W.mix(value) % _BUCKETS).astype(np.int64), owner)
+    return Inputs(words.first, (words.hashes % _BUCKETS).astype(np.int32), (W.mix(value) % _BUCKETS).astype(np.int32), owner.astype(np.int32))
 
 
 def word_inputs(at: Inputs, words: np.ndarray, runs: np.ndarray) -> np.ndarray:
