@@ -150,7 +150,10 @@ def _distinct_words(batches: Iterator[pa.RecordBatch], split: Splitter) -> Itera
     texts_of: dict[int, str] = {}
 
     def rows() -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(texts_of.values(), pa.string()), "count": pa.array(counts.values(), pa.int64())})
+        # in alphabetical order they take less room in the shuffle
+        words = sorted(texts_of, key=texts_of.__getitem__)
+        return pa.record_batch({"word": pa.array([texts_of[h] for h in words], pa.string()),
+                                "count": pa.array([counts[h] for h in words], pa.int64())})
 
     for batch in W.blocks(batches):
         texts = W.text_bytes(batch.column("text"))
@@ -284,9 +287,9 @@ def encode_texts(documents: DataFrame, path: str, then: Step | None = None, sche
     columns are ignored.
     """
     split = Splitter(path, T.character_classes(path), tuple(T.load(path).special))
-    # equal texts share a key; two hashes, so that no others do
+    # equal texts share a key; with their length beside the hash, no others do
     text = F.coalesce("text", F.lit(""))
-    documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.xxhash64(F.lit(1), text).alias("check"))
+    documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.octet_length(text).cast("long").alias("check"))
     words = encode_words(documents, split)
     frequent, others = split_by_frequency(words)
     rare = documents.select("key", "check", "text").mapInArrow(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dugout.sources.sinks import new_run_folder, shared_folder, write_table
+from dugout.sources.sinks import new_run_folder, shared_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,5 +14,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     made them, and nothing is computed twice.
     """
     path = new_run_folder(shared_folder(df.sparkSession), name)
-    write_table(df, path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
