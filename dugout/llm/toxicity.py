@@ -30,12 +30,12 @@ _AT_ONCE = 4096
 
 
 class Inputs(NamedTuple):
-    """The words of some texts and where their inputs lie in the tables."""
+    """The words of some texts and where their inputs lie in the tables; word i has runs[i] runs of characters."""
 
     first: np.ndarray
     word: np.ndarray
     run: np.ndarray
-    run_word: np.ndarray
+    runs: np.ndarray
 
 
 class Model(NamedTuple):
@@ -55,7 +55,7 @@ def locate(texts: W.Texts) -> Inputs:
     value = np.where(at == words.starts[owner], np.uint64(0x20), data[at])
     for i in range(1, _RUN):
         value = value << np.uint64(8) | data[at + i]
-    return Inputs(words.first, (words.hashes % _BUCKETS).astype(np.int32), (W.mix(value) % _BUCKETS).astype(np.int32), owner.astype(np.int32))
+    return Inputs(words.first, (words.hashes % _BUCKETS).astype(np.int32), (W.mix(value) % _BUCKETS).astype(np.int32), runs.astype(np.int32))
 
 
 def word_inputs(at: Inputs, words: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -63,8 +63,8 @@ def word_inputs(at: Inputs, words: np.ndarray, runs: np.ndarray) -> np.ndarray:
     x = np.zeros((len(at.word), 2), np.float32)
     x[:, 0] = words[at.word]
     if len(at.run):
-        first = np.flatnonzero(np.diff(at.run_word, prepend=-1))
-        x[at.run_word[first], 1] = np.maximum.reduceat(runs[at.run], first)
+        some = at.runs > 0
+        x[some, 1] = np.maximum.reduceat(runs[at.run], (np.cumsum(at.runs) - at.runs)[some])
     return x
 
 
