@@ -95,9 +95,10 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model | None:
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
     if min(n_toxic, n_other) < 2:
         return None
-    located = [locate(W.text_bytes(pa.array([t], pa.string()), lower=True)) for t in texts]
+    # each text is located twice, as keeping all positions would take many times the texts' own memory
+    located = lambda: (locate(W.text_bytes(pa.array([t], pa.string()), lower=True)) for t in texts)
     counts = {kind: np.zeros((2, _BUCKETS), np.float32) for kind in ("word", "run")}
-    for at, label in zip(located, toxic, strict=True):
+    for at, label in zip(located(), toxic, strict=True):
         for kind, table in counts.items():
             table[int(label), np.unique(getattr(at, kind))] += 1
     tables = lambda less: [_log_odds(np.maximum(c[1] - less[1], 0), np.maximum(c[0] - less[0], 0), n_toxic, n_other) for c in counts.values()]
@@ -105,7 +106,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model | None:
     without = {True: tables((0, 1)), False: tables((1, 0))}
     x, present, target = [], [], []
     random = np.random.default_rng(1)
-    for at, label in zip(located, toxic, strict=True):
+    for at, label in zip(located(), toxic, strict=True):
         inputs = word_inputs(at, *without[bool(label)])
         _, start, end = windows(at.first)
         found, there = sequences(inputs, start, end)
