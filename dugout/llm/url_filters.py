@@ -10,8 +10,6 @@ compared with few rules.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +20,6 @@ BLOCK, ALLOW = "block", "allow"
 #: Host words that mark a labelled example of a URL to block.
 SEED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Words of a host that become tokens, counted from its end.
-HOST_WORDS = 6
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -32,12 +28,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
+def host_words(host: Column) -> Column:
+    return F.array_remove(F.split(host, r"[.\-]"), "")
+
+
 def url_tokens(host: Column, path: Column) -> Column:
-    """What rules are mined from: the last words of the host and the first folder of the path, 7 tokens at most."""
-    words = F.array_remove(F.split(host, r"[.\-]"), "")
-    last = F.slice(words, F.greatest(F.size(words) - HOST_WORDS + 1, F.lit(1)), HOST_WORDS)
-    folder = F.regexp_extract(path, r"^/([^/]*)/", 1)
-    return F.array_distinct(F.concat(last, F.when(folder != "", F.array(F.concat(F.lit("/"), folder))).otherwise(F.array().cast("array<string>"))))
+    """What rules are mined from: all words of the host, and all folders and the file name of the path, each after a slash."""
+    names = F.transform(F.array_remove(F.split(path, "/"), ""), lambda name: F.concat(F.lit("/"), name))
+    return F.array_distinct(F.concat(host_words(host), names))
 
 
 def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -52,23 +50,44 @@ def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .select("row", "best.rule", "best.verdict")
 
 
-def mine_rules(examples: DataFrame, support: float, confidence: float) -> DataFrame:
-    """Token combinations that go with blocking: tokens and rarest.
+def fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` (tokens) with each of ``rules`` (rarest, rule) whose tokens it has."""
+    return (urls.withColumn("rarest", F.explode("tokens")).join(rules, "rarest")
+            .where(F.size(F.array_except("rule", "tokens")) == 0))
+
+
+def mined_blocks(urls: DataFrame, least: float, confidence: float) -> DataFrame:
+    """The rows of ``urls`` (row, tokens, bad) that a mined rule fits.
 
-    ``examples`` has tokens (array) and label.  A rule that holds another is
-    left out.  As a URL has 7 tokens at most, there are at most 128 / support
-    rules to choose from.
+    A rule is a combination of tokens that ``least`` bad URLs have, and of all
+    URLs that have it, a share of ``confidence`` is bad.  Nothing that could
+    be part of one is left out: tokens of fewer bad URLs are in no rule, those
+    that are a rule alone need no company, and of tokens that stand in exactly
+    the same URLs one speaks for all.
     """
-    spark = examples.sparkSession
-    schema = "rarest string, tokens array<string>"
-    marked = examples.select(F.array_append("tokens", F.concat(F.lit("="), "label")).alias("items"))
-    if marked.isEmpty():
-        return spark.createDataFrame([], schema)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(marked)
-    seen = {r["items"][0]: r["freq"] for r in model.freqItemsets.where("size(items) = 1").collect()}
-    found = {frozenset(r["antecedent"]) for r in model.associationRules.where(F.col("consequent")[0] == f"={BLOCK}").collect()}
-    least = [r for r in found if not any(frozenset(c) in found for n in range(1, len(r)) for c in combinations(r, n))]
-    return spark.createDataFrame([(min(r, key=lambda t: (seen[t], t)), sorted(r)) for r in least], schema)
+    each = urls.select("row", "bad", F.explode("tokens").alias("token"))
+    is_rule = F.col("n_bad") >= confidence * F.col("n")
+    frequent = stored(
+        each.groupBy("token").agg(F.count("row").alias("n"), F.count_if("bad").alias("n_bad"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+        .where(F.col("n_bad") >= least).groupBy("n", "n_bad", "rows").agg(F.min("token").alias("token"))
+        # the key sorts rare tokens first
+        .select("token", is_rule.alias("alone"), F.format_string("%019d %s", "n", "token").alias("key")), "url-tokens")
+    known = stored(each.join(frequent, "token").groupBy("row", "bad").agg(
+        F.bool_or("alone").alias("alone"), F.sort_array(F.collect_list(F.when(~F.col("alone"), F.col("key")))).alias("tokens")), "url-known-tokens")
+    alone = known.where("alone").select("row")
+    several = known.where("size(tokens) > 1")
+    examples = several.where("bad").select("tokens")
+    n_examples = examples.count()
+    if n_examples < max(least, 1):
+        return alone
+    # half a URL less, as the product is rounded up
+    model = FPGrowth(itemsCol="tokens", minSupport=max(least - 0.5, 0) / n_examples).fit(examples)
+    candidates = stored(model.freqItemsets.where("size(items) > 1").select(
+        F.array_min("items").alias("rarest"), F.col("items").alias("rule")), "url-candidates")
+    alike = several.groupBy("tokens").agg(F.count("row").alias("n"), F.count_if("bad").alias("n_bad"))
+    rules = stored(fitting(alike, candidates).groupBy("rarest", "rule").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+                   .where(is_rule).select("rarest", "rule"), "url-rules")
+    return alone.unionByName(fitting(several.where("not alone"), rules).select("row").distinct())
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confidence: float = 0.95) -> DataFrame:
@@ -85,12 +104,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confi
     urls = stored(pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path"))
                   .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "urls")
     judged = stored(urls.join(listed_verdicts(urls, rules), "row", "left"), "urls-by-rule")
-    seeded = F.arrays_overlap("tokens", F.array(*map(F.lit, SEED_WORDS)))
+    seeded = F.arrays_overlap(host_words(F.col("host")), F.array(*map(F.lit, SEED_WORDS)))
     bad = seeded | F.coalesce(F.col("verdict") == BLOCK, F.lit(False))
-    examples = judged.select("tokens", F.when(bad, BLOCK).otherwise(ALLOW).alias("label"))
-    mined = mine_rules(examples, support, confidence)
-    open_urls = judged.where("verdict is null").select("row", "tokens")
-    blocked = (open_urls.select("row", F.col("tokens").alias("of_url"), F.explode("tokens").alias("rarest")).join(mined, "rarest")
-               .where(F.size(F.array_except("tokens", "of_url")) == 0).select("row", F.lit(BLOCK).alias("mined")).distinct())
+    blocked = mined_blocks(judged.select("row", "tokens", bad.alias("bad")), support * judged.count(), confidence).withColumn("mined", F.lit(BLOCK))
     return judged.join(blocked, "row", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"))

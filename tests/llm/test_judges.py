@@ -110,3 +110,14 @@ def test_url_rules_and_mined_rules(frame, spark):
     assert got[5] == got[6] == ("", "", None, "allow") and got[7] == ("b.org", "", None, "allow")
     assert got[8][2:] == (None, "block") and got[40][2:] == (None, "allow")
     assert url_filters.judge_urls(frame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_whole_urls_are_labelled_and_compared(frame, spark):
+    rules = spark.createDataFrame([("bad.org/", "block")], "rule string, verdict string")
+    urls = [f"http://casino-online-free-bonus-slots.example.com/{i}" for i in range(30)]
+    urls += [f"http://bad.org/a/b/c/deep/{i}.html" for i in range(30)] + [f"http://h{i}.example.com/a/b/c/{i}" for i in range(30)]
+    urls += [f"http://bad.org/{i}/left/right" for i in range(30)] + [f"http://h{i}.net/{side}" for i in range(30) for side in ("left", "right")]
+    urls += ["http://open.net/x/y/deep/1", "http://open.net/right/x/left", "http://" + "-".join(f"w{i}" for i in range(40)) + ".net/"]
+    got = [r.verdict for r in sorted(url_filters.judge_urls(frame(list(enumerate(urls)), "page_id long, url string"), rules).collect())]
+    assert set(got[:30]) == {"block"} and set(got[60:90]) == {"allow"} and set(got[120:180]) == {"allow"}
+    assert got[180:] == ["block", "block", "allow"]
