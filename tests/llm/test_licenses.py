@@ -30,3 +30,34 @@ def test_notices_are_found_with_a_word_changed(frame):
     assert got[7].labels == "gpl-3" and got[8].labels == "mit" and got[8].base_labels == ""
     assert got[3].labels == "" and got[3].score == 0 and got[0].score == 1
     assert licenses.scan_licenses(frame([], "doc_id long, text string")).count() == 0
+
+
+def test_notices_are_found_with_any_one_word_changed_or_added(frame):
+    rows, wanted = [], []
+    for notice, label in licenses.NOTICES.items():
+        words = notice.split()
+        needed = {w for part in licenses.REQUIRED.get(label, ()) for w in part.split()}
+        for i, word in enumerate(words if len(words) > 5 else []):
+            rows.append("so " + " ".join([*words[:i], "zzz", *words[i + 1:]]) + " so")
+            wanted.append("" if word in needed else label)
+        for i in range(1, len(words) - 2):
+            if len(words) > 5 and not needed & {words[i - 1], words[i]}:
+                rows.append("so " + " ".join([*words[:i], "zzz", *words[i:]]) + " so")
+                wanted.append(label)
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(frame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [(rows[i], got[i]) for i in range(len(rows))] == list(zip(rows, wanted))
+
+
+def test_related_licenses_are_told_apart(frame):
+    texts = {
+        "Licensed under the GNU General Public License, version 2, section 3": "gpl-2",
+        "Licensed under the GNU Lesser General Public License version 3": "lgpl",
+        "Licensed under the GNU Affero General Public License version 3": "",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+        "subject to the terms of the Mozilla Public License, version 2.0": "mpl-2",
+        "GNU Lesser General Public Licence": "lgpl",
+        "GNU General Public License": "",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(frame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
