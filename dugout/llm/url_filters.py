@@ -10,6 +10,8 @@ compared with few rules.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +58,19 @@ def fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("rule", "tokens")) == 0))
 
 
-def mined_blocks(urls: DataFrame, least: float, confidence: float) -> DataFrame:
+def mined_blocks(urls: DataFrame, support: float, confidence: float) -> DataFrame:
     """The rows of ``urls`` (row, tokens, bad) that a mined rule fits.
 
-    A rule is a combination of tokens that ``least`` bad URLs have, and of all
-    URLs that have it, a share of ``confidence`` is bad.  Nothing that could
-    be part of one is left out: tokens of fewer bad URLs are in no rule, those
-    that are a rule alone need no company, and of tokens that stand in exactly
-    the same URLs one speaks for all.
+    A rule is a combination of tokens that a share of ``support`` of the bad
+    URLs have, and of all URLs that have it, a share of ``confidence`` is bad.
+    It can only fit a URL that is not bad if there are enough bad ones to
+    outweigh that one, so rarer combinations are not looked for.  Nothing that
+    could be part of a rule is left out: tokens of fewer bad URLs are in none,
+    those that are a rule alone need no company, and of tokens that stand in
+    exactly the same URLs one speaks for all.
     """
+    outweigh = confidence / (1 - confidence) if confidence < 1 else urls.count() + 1
+    least = ceil(max(1, support * urls.where("bad").count(), outweigh) - 1e-6)
     each = urls.select("row", "bad", F.explode("tokens").alias("token"))
     is_rule = F.col("n_bad") >= confidence * F.col("n")
     frequent = stored(
@@ -78,10 +84,10 @@ def mined_blocks(urls: DataFrame, least: float, confidence: float) -> DataFrame:
     several = known.where("size(tokens) > 1")
     examples = several.where("bad").select("tokens")
     n_examples = examples.count()
-    if n_examples < max(least, 1):
+    if n_examples < least:
         return alone
     # half a URL less, as the product is rounded up
-    model = FPGrowth(itemsCol="tokens", minSupport=max(least - 0.5, 0) / n_examples).fit(examples)
+    model = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / n_examples).fit(examples)
     candidates = stored(model.freqItemsets.where("size(items) > 1").select(
         F.array_min("items").alias("rarest"), F.col("items").alias("rule")), "url-candidates")
     alike = several.groupBy("tokens").agg(F.count("row").alias("n"), F.count_if("bad").alias("n_bad"))
@@ -94,11 +100,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confi
     """One row per row of ``pages`` (page_id, url) with what the filters say.
 
     ``rules`` lists (rule, verdict), as ``example.com/de/`` and ``block`` or
-    ``allow``; the longest that fits wins.  URLs without one are blocked if a
-    mined rule fits, else allowed.  Returns page_id, host, path, rule (null
-    for mined verdicts) and verdict.  A null url, or one without ``://``, has
-    an empty host and path and is allowed; repeated rows are judged alike;
-    other columns are ignored.
+    ``allow``; the longest that fits wins.  URLs without one are blocked if
+    their host has a seed word or a mined rule fits, else allowed.  Returns
+    page_id, host, path, rule (null where none is listed) and verdict.  A null
+    url, or one without ``://``, has an empty host and path and is allowed;
+    repeated rows are judged alike; other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     urls = stored(pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path"))
@@ -106,6 +112,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confi
     judged = stored(urls.join(listed_verdicts(urls, rules), "row", "left"), "urls-by-rule")
     seeded = F.arrays_overlap(host_words(F.col("host")), F.array(*map(F.lit, SEED_WORDS)))
     bad = seeded | F.coalesce(F.col("verdict") == BLOCK, F.lit(False))
-    blocked = mined_blocks(judged.select("row", "tokens", bad.alias("bad")), support * judged.count(), confidence).withColumn("mined", F.lit(BLOCK))
+    blocked = mined_blocks(judged.select("row", "tokens", bad.alias("bad")), support, confidence).withColumn("mined", F.lit(BLOCK))
     return judged.join(blocked, "row", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"))
+        "page_id", "host", "path", "rule", F.coalesce("verdict", F.when(seeded, BLOCK), "mined", F.lit(ALLOW)).alias("verdict"))

@@ -121,3 +121,10 @@ def test_whole_urls_are_labelled_and_compared(frame, spark):
     got = [r.verdict for r in sorted(url_filters.judge_urls(frame(list(enumerate(urls)), "page_id long, url string"), rules).collect())]
     assert set(got[:30]) == {"block"} and set(got[60:90]) == {"allow"} and set(got[120:180]) == {"allow"}
     assert got[180:] == ["block", "block", "allow"]
+
+
+def test_clean_urls_do_not_outvote_bad_ones(frame, spark):
+    rules = spark.createDataFrame([("bad.org/", "block")], "rule string, verdict string")
+    urls = ["http://pills.net/", "http://new.net/deal/x"] + [f"http://bad.org/deal/{i}" for i in range(25)] + [f"http://h.net/{i}" for i in range(30_000)]
+    got = url_filters.judge_urls(frame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert {r.page_id for r in got.where("verdict = 'block'").collect()} == set(range(27))
