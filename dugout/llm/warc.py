@@ -90,29 +90,32 @@ def _member(data: bytes, at: int) -> tuple[int, bytes] | None:
     return None
 
 
-def read_archive(data: bytes) -> Iterator[Piece]:
-    """All records of an archive, plain or gzipped, and the gaps between them."""
+def read_archive(data: bytes, members: bool = True) -> Iterator[Piece]:
+    """All records of an archive, plain or gzipped, and the gaps between them.
+
+    Each record in a gzip member has the member's place, and so has one gap if
+    some of its content belongs to no record.  Without ``members``, gzipped
+    records are not looked for.
+    """
     at = gap = 0
     while at < len(data):
-        packed = data.startswith(MEMBER, at)
         found = None
-        if packed:
+        if members and data.startswith(MEMBER, at):
             if member := _member(data, at):
                 end, content = member
-                if not content:
-                    found = (end, None, b"")
-                elif (inner := _parse(content, 0)) and inner[0] == len(content):
-                    found = (end, *inner[1:])
-        else:
-            found = _parse(data, at)
+                inner = list(read_archive(content, members=False))
+                pieces = [Piece(at, end, p.headers, p.content) for p in inner if p.headers is not None]
+                if pieces or not content:
+                    found = (end, pieces + [Piece(at, end, None, b"")] * (len(pieces) < len(inner)))
+        elif record_here := _parse(data, at):
+            found = (record_here[0], [Piece(at, *record_here)])
         if found:
             if gap < at:
                 yield Piece(gap, at, None, b"")
-            if found[1] is not None:
-                yield Piece(at, found[0], found[1], found[2])
+            yield from found[1]
             at = gap = found[0]
         else:
-            marks = [m for m in (data.find(MEMBER, at + 1), data.find(b"WARC/", at + 1)) if m >= 0]
+            marks = [m for m in (data.find(MEMBER, at + 1) if members else -1, data.find(b"WARC/", at + 1)) if m >= 0]
             at = min(marks, default=len(data))
     if gap < len(data):
         yield Piece(gap, len(data), None, b"")

@@ -48,3 +48,12 @@ def test_gaps_are_listed(spark):
     files = spark.createDataFrame([("f", bytearray(r[0] + b"junk" + r[1])), ("empty", bytearray())], "path string, content binary")
     found, gaps = warc.read_archives(files)
     assert found.count() == 2 and [tuple(g) for g in gaps.collect()] == [("f", len(r[0]), len(r[0]) + 4)]
+
+
+def test_members_with_several_records():
+    r = records(bytes)
+    whole = gzip.compress(b"".join(r))
+    damaged = gzip.compress(r[0] + r[1][:-9] + r[2] + b"junk" + r[3])
+    got = list(warc.read_archive(whole + b"junk" + damaged))
+    assert [p.headers and p.headers["warc-record-id"][-2] for p in got] == [*"01234", None, *"023", None]
+    assert {(p.start, p.end) for p in got[:5]} == {(0, len(whole))} and (got[5].start, got[5].end) == (len(whole), len(whole) + 4)
