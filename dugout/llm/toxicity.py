@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.llm import gru
@@ -22,7 +22,8 @@ from dugout.llm import words as W
 
 WINDOW, STRIDE = 32, 16
 TOXIC_FROM = 0.7
-#: Labelled texts that the network is learnt from, at most, toxic and other; longer ones are not drawn.
+#: Labelled texts that the network is learnt from, at most, toxic and other.  Texts of up to SAMPLE_BYTES come first; longer
+#: ones fill up the sample, whole, while all of a kind take no more than the same number of texts of SAMPLE_BYTES.
 TOXIC_SAMPLE, OTHER_SAMPLE, SAMPLE_BYTES = 2_000, 4_000, 20_000
 _BUCKETS = 1 << 20
 _RUN = 5  # bytes, of which the first may be the gap before the word
@@ -156,10 +157,19 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", "text", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    n_bytes = F.octet_length("text")
+    # of repeated ids, the shortest text
+    sizes = (rows.where("text is not null").select("doc_id", n_bytes.alias("n_bytes")).join(known, "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("n_bytes").alias("n_bytes")))
+    order = [F.greatest("n_bytes", F.lit(SAMPLE_BYTES)), F.xxhash64("doc_id"), F.col("doc_id")]
+    so_far = Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # two texts are needed, however long
+    picked = [sizes.where(F.col("toxic") == kind).orderBy(*order).limit(n)
+              .withColumns({"total": F.sum("n_bytes").over(so_far), "number": F.count("n_bytes").over(so_far)})
+              .where((F.col("total") <= n * SAMPLE_BYTES) | (F.col("number") <= 2))
               for kind, n in ((1, TOXIC_SAMPLE), (0, OTHER_SAMPLE))]
     # a few thousand ids at most, so they go to every task
-    sample = (rows.where(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    sample = (rows.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").where(n_bytes == F.col("n_bytes"))
               .dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").toPandas().sort_values("doc_id"))
     model = fit(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
     return rows.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double, predicted int")

@@ -38,6 +38,12 @@ def test_toxicity_on_held_out_rows(frame):
     assert len(held) > 80 and np.mean([a == b for a, b in held]) > 0.95
 
 
+def test_toxicity_learns_from_long_texts(frame):
+    rows, labels = toxic_rows()
+    got = toxicity.score_toxicity(frame([(i, text + " word" * 4100) for i, text in rows], TEXT), frame(labels, "doc_id long, toxic int")).collect()
+    assert np.mean([r.predicted == int(r.doc_id % 4 == 0) for r in got if r.held_out]) > 0.95
+
+
 def test_toxicity_without_labels(frame):
     got = toxicity.score_toxicity(frame([(1, "a")], TEXT), frame([], "doc_id long, toxic int")).collect()
     assert [r.score for r in got] == [0.0]
