@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import bpe, chat, decontamination, jaccard_join, licenses, quality, token_counts, tokenizers, toxicity, url_filters, warc
+from dugout.llm import (alignment, bpe, chat, decontamination, jaccard_join, licenses, packing, quality, token_counts, tokenizers, toxicity,
+                        url_filters, warc)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,6 +57,21 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.round_trip(table(spark, tables_dir, "documents"), tokenizers.vocabulary(VOCABULARY))
 
 
+#: The vocabulary that the first is compared with, and the one that sequences are packed for.
+OTHER_VOCABULARY, PACKED_VOCABULARY = "piece_bpe_32k.model", "word_bpe_49k.json"
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return alignment.align_tokenizers(table(spark, tables_dir, "documents"), tokenizers.vocabulary(VOCABULARY), tokenizers.vocabulary(OTHER_VOCABULARY))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizers.vocabulary(PACKED_VOCABULARY))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives, as read back from them."""
     return warc.archive_pages(table(spark, tables_dir, "pages"))

@@ -43,6 +43,10 @@ class ByteLevelTokenizer:
         """Ids of a text; special strings in it become their own id, none are added."""
         return self._encoding.encode(text, allowed_special="all")
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text in which special strings are text like any other."""
+        return self._encoding.encode_ordinary(text)
+
 
 class SentencePieceTokenizer:
     """A sentencepiece vocabulary (``.model``)."""
@@ -55,6 +59,15 @@ class SentencePieceTokenizer:
     def encode(self, text: str) -> list[int]:
         return self._processor.encode(text, num_threads=1)
 
+    encode_plain = encode
+
+    @property
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes that each id stands for."""
+        of = self._processor
+        return {i: bytes([int(of.id_to_piece(i)[1:-1], 16)]) if of.is_byte(i) else of.id_to_piece(i).replace("\u2581", " ").encode()
+                for i in range(of.get_piece_size())}
+
 
 class JsonTokenizer:
     """Any other vocabulary of the tokenizers library (``.json``)."""
