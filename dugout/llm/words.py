@@ -8,6 +8,7 @@ operations per byte instead of a Python step per word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,6 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -82,16 +82,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+@cache
+def _first_powers(base: np.uint64) -> np.ndarray:
+    """The powers of ``base`` that a block of usual size needs, kept for the next one."""
+    return np.cumprod(np.append(np.uint64(1), np.full(BLOCK_BYTES - 1, base)), dtype=np.uint64)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64; those beyond a usual block are not kept."""
+    first = _first_powers(base)
+    if n <= len(first):
+        return first[:n]
+    steps = np.cumprod(np.append(np.uint64(1), np.full(n // len(first), first[-1] * base)), dtype=np.uint64)
+    return (steps[:, None] * first).reshape(-1)[:n]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, from one running sum over all bytes."""
-    if len(_POWERS[0]) <= len(data):
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            powers = np.full(len(data) + 1, base, np.uint64)
-            powers[0] = 1
-            _POWERS[i] = np.cumprod(powers, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _POWERS[0][:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _POWERS[1][starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
 def split_words(texts: Texts, separators: np.ndarray) -> Words:
