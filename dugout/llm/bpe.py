@@ -30,8 +30,8 @@ from dugout.llm.stored import stored
 
 #: At most so many frequent words travel to every task.
 FREQUENT = 1 << 20
-#: Distinct words that a task gathers before it hands them on.
-GATHERED = 1 << 20
+#: Bytes of distinct words and their counts that a task gathers before it hands them on.
+GATHERED = 64 << 20
 #: 64-bit words of the filter that tells repeated words, four megabytes.
 REPEATED_CELLS = 1 << 19
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -144,32 +144,53 @@ class Frequent(NamedTuple):
         return found
 
 
+class Counts(NamedTuple):
+    """Distinct words with their hashes and numbers."""
+
+    words: pa.Array
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+    @property
+    def nbytes(self) -> int:
+        return self.words.nbytes + self.hashes.nbytes + self.numbers.nbytes
+
+
+def _added(parts: list[Counts]) -> Counts:
+    """The counts of all parts, each word once."""
+    hashes, at, part = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
+    numbers = np.zeros(len(hashes), np.int64)
+    np.add.at(numbers, part, np.concatenate([p.numbers for p in parts]))
+    return Counts(pa.concat_arrays([p.words for p in parts]).take(pa.array(at)), hashes, numbers)
+
+
+def _spans(texts: W.Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Pieces of texts as strings."""
+    length = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int64)
+    data = _gather(texts.data, starts, length)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[pa.RecordBatch]:
     """The distinct words of a task's texts with their counts."""
-    counts: dict[int, int] = {}
-    texts_of: dict[int, str] = {}
-
-    def rows() -> pa.RecordBatch:
+    def rows(counts: Counts) -> pa.RecordBatch:
         # in alphabetical order they take less room in the shuffle
-        words = sorted(texts_of, key=texts_of.__getitem__)
-        return pa.record_batch({"word": pa.array([texts_of[h] for h in words], pa.string()),
-                                "count": pa.array([counts[h] for h in words], pa.int64())})
+        order = pc.sort_indices(counts.words)
+        return pa.record_batch({"word": counts.words.take(order).cast(pa.string()), "count": pa.array(counts.numbers).take(order)})
 
+    gathered: list[Counts] = []
     for batch in W.blocks(batches):
         texts = W.text_bytes(batch.column("text"))
         words = split(texts)
-        hashes, at, number = np.unique(words.hashes, return_index=True, return_counts=True)
-        data = texts.data.tobytes()
-        for h, a, b, n in zip(hashes.tolist(), words.starts[at].tolist(), words.ends[at].tolist(), number.tolist(), strict=True):
-            if h in counts:
-                counts[h] += n
-            else:
-                counts[h], texts_of[h] = n, data[a:b].decode()
-        if len(counts) > GATHERED:
-            yield rows()
-            counts.clear()
-            texts_of.clear()
-    yield rows()
+        hashes, at, numbers = np.unique(words.hashes, return_index=True, return_counts=True)
+        gathered.append(Counts(_spans(texts, words.starts[at], words.ends[at]), hashes, numbers))
+        if sum(c.nbytes for c in gathered) > GATHERED:
+            gathered = [_added(gathered)]
+            if gathered[0].nbytes > GATHERED // 2:
+                yield rows(gathered.pop())
+    if gathered:
+        yield rows(_added(gathered))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
