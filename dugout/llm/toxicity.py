@@ -8,6 +8,7 @@ toxic than in other texts.  The second finds words that were never seen whole.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -28,6 +29,7 @@ TOXIC_SAMPLE, OTHER_SAMPLE, SAMPLE_BYTES = 2_000, 4_000, 20_000
 _BUCKETS = 1 << 20
 _RUN = 5  # bytes, of which the first may be the gap before the word
 _AT_ONCE = 4096
+_SAMPLE = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
 
 
 class Inputs(NamedTuple):
@@ -121,6 +123,14 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model | None:
     return Model(*tables((0, 0)), weights)
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model learnt from all rows of a task, as bytes; no row if they don't suffice."""
+    sample = pa.Table.from_batches(batches, _SAMPLE).sort_by("doc_id")
+    model = fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
+    if model:
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """The highest score of any window of each text."""
     at = locate(W.text_bytes(texts, lower=True))
@@ -170,6 +180,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
               for kind, n in ((1, TOXIC_SAMPLE), (0, OTHER_SAMPLE))]
     # a few thousand ids at most, so they go to every task
     sample = (rows.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").where(n_bytes == F.col("n_bytes"))
-              .dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").toPandas().sort_values("doc_id"))
-    model = fit(sample["text"].tolist(), sample["toxic"].to_numpy() == 1)
+              .dropDuplicates(["doc_id"]).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")))
+    # one task learns from the sample, whose size is bounded, and only the model comes back
+    learnt = sample.coalesce(1).mapInArrow(_fit, "model binary").first()
+    model = pickle.loads(learnt["model"]) if learnt else None
     return rows.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double, predicted int")
