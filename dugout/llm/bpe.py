@@ -252,7 +252,7 @@ def _gather(flat: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed for the way to another task."""
-    pack = zstandard.ZstdCompressor(level=5).compress
+    pack = zstandard.ZstdCompressor(level=12).compress
     for batch in batches:
         packed = pa.array([pack(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
         yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "key", "check")), packed], ["doc_id", "key", "check", "text"])
