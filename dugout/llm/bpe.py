@@ -206,7 +206,8 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
 def encode_words(documents: DataFrame, split: Splitter) -> DataFrame:
     """Each word that all texts together repeat (word, count, hash), encoded once (ids: little-endian, 32 bits each)."""
     words = documents.select("text").mapInArrow(partial(_distinct_words, split=split), "word string, count long")
-    return stored(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
+    # in alphabetical order they take less room in the table
+    return stored(words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1").sortWithinPartitions("word")
                   .mapInArrow(partial(_encode, path=split.path), "word string, count long, hash long, ids binary"), "bpe-words")
 
 
