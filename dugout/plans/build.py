@@ -37,21 +37,31 @@ _WRITE_GROUPS = [
 ]
 
 
-def register_models(spark: SparkSession, root: str, run: str, partitioned: set[str]) -> None:
-    """Point the catalog at the files of a completed run.
+def read_model(path: str, like: DataFrame) -> DataFrame:
+    """A written model with the columns of ``like``.
 
-    ``partitioned`` names the models whose files are partitioned by season.
+    The schema is given rather than found, as a season-partitioned model without rows leaves no file.
     """
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def register_models(spark: SparkSession, root: str, run: str, models: dict[str, DataFrame]) -> None:
+    """Point the catalog at the files of a completed run, which ``models`` reads."""
     for model, layer in MODEL_LAYERS:
         db, path = f"{TABLE_NAMESPACE_PREFIX}{layer}", f"{run}/{layer}/{model}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/catalog/{db}'")
+        columns = models[model].schema
         if layer in VIEW_LAYERS:
-            spark.sql(f"CREATE OR REPLACE VIEW {db}.{model} AS SELECT * FROM parquet.`{path}`")
+            none = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+            rows = f"* FROM parquet.`{path}`" if models[model].inputFiles() else f"{none} WHERE false"
+            spark.sql(f"CREATE OR REPLACE VIEW {db}.{model} AS SELECT {rows}")
             continue
         # dropping an external table removes only the catalog entry, never files
         spark.sql(f"DROP TABLE IF EXISTS {db}.{model}")
-        spark.sql(f"CREATE TABLE {db}.{model} USING parquet LOCATION '{path}'")
-        if model in partitioned:
+        by_season = "PARTITIONED BY (season)" if "season" in columns.names else ""
+        spark.sql(f"CREATE TABLE {db}.{model} ({', '.join(f'{c.name} {c.dataType.simpleString()}' for c in columns)}) "
+                  f"USING parquet {by_season} LOCATION '{path}'")
+        if by_season:
             spark.catalog.recoverPartitions(f"{db}.{model}")
 
 
@@ -61,18 +71,15 @@ def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
     spark = raw.sparkSession
     graph = ModelGraph(raw, cfg)
     run = new_run_folder(root, "models")
-    layer_of, partitioned = dict(MODEL_LAYERS), set()
+    layer_of = dict(MODEL_LAYERS)
     for group in _WRITE_GROUPS:
         paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
         frames = {m: graph.model(m) for m in group}
-
         write_tables({paths[m]: frames[m] for m in group}, "season")
-        written = {m: spark.read.parquet(paths[m]).select(*frames[m].columns) for m in group}
-        graph = graph.with_overrides(**written)
-        partitioned |= {m for m in group if "season" in frames[m].columns}
+        graph = graph.with_overrides(**{m: read_model(paths[m], frames[m]) for m in group})
     mark_complete(spark, run, {"run": run, "built_at": graph.cfg.built_at.isoformat()})
     if register:
-        register_models(spark, root, run, partitioned)
+        register_models(spark, root, run, {m: graph.model(m) for m in layer_of})
     return graph, run
 
 
@@ -86,8 +93,7 @@ def built_graph(raw: DataFrame, run: str, cfg: ModelConfig | None = None) -> Mod
     spark = raw.sparkSession
     lazy = ModelGraph(raw, cfg)
     layer_of = dict(MODEL_LAYERS)
-    tables = {m: spark.read.parquet(f"{run}/{layer_of[m]}/{m}").select(*lazy.model(m).columns)
-              for group in _WRITE_GROUPS for m in group}
+    tables = {m: read_model(f"{run}/{layer_of[m]}/{m}", lazy.model(m)) for group in _WRITE_GROUPS for m in group}
     return lazy.with_overrides(**tables)
 
 

@@ -11,6 +11,7 @@ from dugout.plans import jobs
 from dugout.plans.graph import MODEL_NAMES, ModelGraph
 from dugout.sources import sinks as SK
 from dugout.sources.raw import read_raw_table
+from tests.rows import hitter, raw_df
 
 CFG = ModelConfig(as_of=dt.date(2024, 10, 1), built_at=dt.datetime(2024, 10, 1))
 
@@ -141,3 +142,13 @@ def test_dashboards_and_checks_read_a_finished_build(spark, data_root, scratch_d
         assert not any("roster_loads" in f for f in served.inputFiles())
     plan = jobs.season_standings(spark, tables, build=scratch_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan
+
+
+@pytest.mark.parametrize("rows", [[], ["hitter"]])
+def test_models_without_rows_become_empty_tables(spark, scratch_dir, rows):
+    raw = raw_df(spark, [hitter(1) for _ in rows])
+    counts = {r.model: r.row_count for r in B.full_model_build(raw, scratch_dir, CFG).collect()}
+    assert counts == {m: ModelGraph(raw, CFG).model(m).count() for m in MODEL_NAMES} and counts["fielding_fact"] == 0
+    for name in ("dugout_fielding.fielding_fact", "dugout_intermediate.fielding_seasons"):
+        assert spark.table(name).count() == 0 and "season" in spark.table(name).columns
+    assert B.latest_built_graph(raw, scratch_dir, CFG).fielding_fact.count() == 0
