@@ -52,6 +52,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder of this run and read it back, so that later steps don't compute it again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_tables(tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
     """Write independent DataFrames (path -> frame) as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
