@@ -1,4 +1,4 @@
-"""Jobs that compare players with each other and the stored rosters with the feed."""
+"""Jobs that compare players, seasons and loads, and the stored rosters with the feed."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import ingest as IN
+from dugout.operators import rankings as RK
 from dugout.operators import reconcile as RC
 from dugout.operators import similarity as SI
 from dugout.plans import jobs
 from dugout.sources import sinks as SK
+from dugout.streaming import load_sessions as LS
 
 
 def similar_hitters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -29,3 +31,23 @@ def reconcile_stored_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     players = SK.written(RC.reconcile_rosters(landed, jobs.raw_table(spark, tables_dir)), f"{folder}/players")
     SK.write_table(players.select("season", "team_id").distinct(), f"{folder}/batches_to_reload")
     return players
+
+
+def load_sessions(spark: SparkSession, tables_dir: str, gap: int = 300) -> DataFrame:
+    """The loads that filled the raw roster table, which more than ``gap`` seconds keep apart, from a stream over the table."""
+    root = SK.new_run_folder(SK.shared_folder(spark), "load-sessions")
+    LS.start_load_sessions(spark, tables_dir, f"{root}/snapshots", f"{root}/_checkpoint", gap, "roster_loads.parquet").awaitTermination()
+    return LS.latest_loads(spark, f"{root}/snapshots", gap)
+
+
+def players_over_season_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different players of the league and each team over every range of seasons, estimated from one stored summary per season and team."""
+    g = jobs.graph(spark, tables_dir)
+    folder = SK.new_run_folder(SK.shared_folder(spark), "player-sketches")
+    return RK.players_over_ranges(SK.written(RK.player_sketches(g.hitting_fact, g.pitching_fact), f"{folder}/sketches"))
+
+
+def qualified_player_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile of every qualified player in the baseline metrics of the season."""
+    g = jobs.graph(spark, tables_dir)
+    return RK.qualified_percentiles(g.hitting_fact, g.pitching_fact, g.fielding_fact)

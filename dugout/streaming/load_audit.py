@@ -20,7 +20,7 @@ from dugout.sources.raw import RAW_SCHEMA
 from dugout.sources.sinks import COMPLETE_MARKER, mark_complete
 
 
-def _snapshot_writer(out: str):
+def snapshot_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # a replayed batch id writes a new attempt; every attempt holds the same counts
         attempt = f"{out}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex[:8]}"
@@ -40,7 +40,7 @@ def start_load_audit(spark: SparkSession, source_dir: str, out: str, checkpoint:
               .groupBy(F.col("SEASON").alias("season"), F.col("TEAM_ID").alias("team_id"))
               .agg(F.count(F.lit(1)).alias("row_count")))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(_snapshot_writer(out))
+              .foreachBatch(snapshot_writer(out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
