@@ -117,3 +117,15 @@ def league_leaders(hitting_fact: DataFrame, pitching_fact: DataFrame,
     j = hitting_leaders(hitting_fact).join(pitching_leaders(pitching_fact), "season")
     cols = [f"{cat}_{part}" for cat in _LEAGUE_ORDER for part in ("leader", "value")]
     return j.selectExpr("season", *cols, *audit_columns(cfg)).orderBy(F.asc_nulls_last("season"))
+
+
+def seasons_with_true_leaders(leaders: DataFrame, hitting_fact: DataFrame, pitching_fact: DataFrame) -> DataFrame:
+    """Seasons of ``leaders`` whose named players still have the values given; who leads a tie doesn't matter."""
+    out = leaders.select("season")
+    for fact, categories in ((hitting_fact, _HITTING_CATS), (pitching_fact, _PITCHING_CATS)):
+        cats = {cat: col for cat, col, *_ in categories}
+        named = leaders.selectExpr("season", *[f"{cat}_{part}" for cat in cats for part in ("leader", "value")])
+        has = [f"bool_or({cat}_value IS NULL OR (player_name <=> {cat}_leader AND {col} = {cat}_value)) AS {cat}" for cat, col in cats.items()]
+        found = fact.join(F.broadcast(named), "season").groupBy("season").agg(*[F.expr(h) for h in has])  # a row for each season
+        out = out.join(found.where(" AND ".join(cats)).select("season"), "season", "left_semi")
+    return out

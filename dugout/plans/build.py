@@ -27,7 +27,7 @@ TABLE_NAMESPACE_PREFIX = "dugout_"
 
 # Written in this order; each group needs only tables of earlier groups, is written as concurrent
 # jobs, and is re-read before the next is planned.
-_WRITE_GROUPS = [
+WRITE_GROUPS = [
     ["stage_rosters"],
     ["hitting_seasons", "pitching_seasons", "fielding_seasons",
      "player_dimension", "team_dimension", "season_dimension", "position_dimension"],
@@ -65,21 +65,26 @@ def register_models(spark: SparkSession, root: str, run: str, models: dict[str,
             spark.catalog.recoverPartitions(f"{db}.{model}")
 
 
-def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
-                 register: bool = True) -> tuple[ModelGraph, str]:
-    """Write the model graph under a new run folder of ``root``; return the re-read graph and the run folder."""
-    spark = raw.sparkSession
-    graph = ModelGraph(raw, cfg)
-    run = new_run_folder(root, "models")
+def write_models(graph: ModelGraph, run: str, groups: list[list[str]]) -> ModelGraph:
+    """Write the models of each group to the run folder and go on from what was written."""
     layer_of = dict(MODEL_LAYERS)
-    for group in _WRITE_GROUPS:
+    for group in groups:
         paths = {m: f"{run}/{layer_of[m]}/{m}" for m in group}
         frames = {m: graph.model(m) for m in group}
         write_tables({paths[m]: frames[m] for m in group}, "season")
         graph = graph.with_overrides(**{m: read_model(paths[m], frames[m]) for m in group})
+    return graph
+
+
+def build_models(raw: DataFrame, root: str, cfg: ModelConfig | None = None,
+                 register: bool = True) -> tuple[ModelGraph, str]:
+    """Write the model graph under a new run folder of ``root``; return the re-read graph and the run folder."""
+    spark = raw.sparkSession
+    run = new_run_folder(root, "models")
+    graph = write_models(ModelGraph(raw, cfg), run, WRITE_GROUPS)
     mark_complete(spark, run, {"run": run, "built_at": graph.cfg.built_at.isoformat()})
     if register:
-        register_models(spark, root, run, {m: graph.model(m) for m in layer_of})
+        register_models(spark, root, run, {m: graph.model(m) for m, _ in MODEL_LAYERS})
     return graph, run
 
 
@@ -93,7 +98,7 @@ def built_graph(raw: DataFrame, run: str, cfg: ModelConfig | None = None) -> Mod
     spark = raw.sparkSession
     lazy = ModelGraph(raw, cfg)
     layer_of = dict(MODEL_LAYERS)
-    tables = {m: read_model(f"{run}/{layer_of[m]}/{m}", lazy.model(m)) for group in _WRITE_GROUPS for m in group}
+    tables = {m: read_model(f"{run}/{layer_of[m]}/{m}", lazy.model(m)) for group in WRITE_GROUPS for m in group}
     return lazy.with_overrides(**tables)
 
 
