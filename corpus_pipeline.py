@@ -7,6 +7,8 @@ documents with all their columns.  The last returns token ids instead.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ from dugout.llm.jobs import VOCABULARY, table
 from dugout.llm.stored import stored
 
 
+def _release(spark: SparkSession) -> None:
+    """Let go of what earlier stages left behind.
+
+    Spark removes their shuffle files and broadcast tables once the garbage
+    collectors of Python and the JVM find them unused, and a stage makes many.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """``documents`` but for those whose doc_id is among ``rejected``; a document without an id is compared as such."""
     gone = rejected.select(F.col("doc_id").alias("gone")).distinct()
@@ -23,30 +35,35 @@ def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not toxic."""
+    _release(spark)
     scores = toxicity.score_toxicity(documents, table(spark, tables_dir, "labels"))
     return _without(documents, scores.where("predicted = 1"))
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    _release(spark)
     judged = quality.judge_quality(documents, table(spark, tables_dir, "labels"))
     return _without(documents, judged.where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
+    _release(spark)
     groups = jaccard_join.near_duplicates(documents)
     return _without(documents, groups.where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that share no passage with the benchmark."""
+    _release(spark)
     found = decontamination.find_contamination(documents, table(spark, tables_dir, "benchmark"))
     return _without(documents, found.where("contaminated"))
 
 
 def encode(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document: doc_id, n_tokens and ids (little-endian, 32 bits each)."""
+    _release(spark)
     encoded = bpe.encode_texts(documents, tokenizers.vocabulary(VOCABULARY))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
