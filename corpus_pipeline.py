@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gc
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ def _release(spark: SparkSession) -> None:
     collectors of Python and the JVM find them unused, and a stage makes many.
     """
     gc.collect()
+    pa.default_memory_pool().release_unused()
     spark.sparkContext._jvm.System.gc()
 
 

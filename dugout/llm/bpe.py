@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm import tokenizers as T
@@ -100,10 +100,23 @@ class Splitter(NamedTuple):
     classes: np.ndarray
     special: tuple[str, ...]
 
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Splitter:
+        """Read the vocabulary file in a task: the driver needs little of it, and would keep it all."""
+        found = spark.range(0, 1, 1, 1).mapInArrow(partial(_describe, path=path), "classes binary, special array<string>").first()
+        return cls(path, np.frombuffer(found["classes"], np.uint8), tuple(found["special"]))
+
     def __call__(self, texts: W.Texts) -> W.Words:
         return split_pieces(texts, self.classes, self.special)
 
 
+def _describe(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Character classes and special strings of a vocabulary, in one row."""
+    for _ in batches:
+        yield pa.record_batch({"classes": pa.array([T.character_classes(path).tobytes()], pa.binary()),
+                               "special": pa.array([list(T.load(path).special)], pa.list_(pa.string()))})
+
+
 class Frequent(NamedTuple):
     """Ids of frequent words: those of word i are ids[first[i]:first[i] + length[i]].
 
@@ -308,7 +321,7 @@ def encode_texts(documents: DataFrame, path: str, then: Step | None = None, sche
     A null or empty text has no ids; repeated rows are encoded alike; other
     columns are ignored.
     """
-    split = Splitter(path, T.character_classes(path), tuple(T.load(path).special))
+    split = Splitter.of(documents.sparkSession, path)
     # equal texts share a key; with their length beside the hash, no others do
     text = F.coalesce("text", F.lit(""))
     documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.octet_length(text).cast("long").alias("check"))
