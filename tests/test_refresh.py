@@ -19,7 +19,7 @@ def rows_of(df):
 def test_refresh_after_a_batch(spark, scratch_dir):
     stored = [make(player, team_id=team, season=season) for season in (2021, 2022, 2023) for team in (10, 11)
               for make, player in ((hitter, 1000 * season + team), (pitcher, 2000 * season + team))]
-    # a player of 2022 comes back in 2023 under another name
+    # a player who leads 2022 by name comes back in 2023 under another one
     stored.append(hitter(7, season=2022))
     batch = [hitter(7, team_id=12, season=2023, FULL_NAME="New Name"), pitcher(8, team_id=12, season=2023)]
     before_raw, raw = raw_df(spark, stored), raw_df(spark, stored + batch)
@@ -36,7 +36,7 @@ def test_refresh_after_a_batch(spark, scratch_dir):
         rewritten.setdefault(r.season, set())
         if r.rewritten:
             rewritten[r.season].add(r.model)
-    assert rewritten[2021] == set() and rewritten[2022] == {"hitting_fact", "player_season_report"}
+    assert rewritten[2021] == set() and rewritten[2022] == {"hitting_fact", "player_season_report", "league_leaders"}
     assert rewritten[2023] >= {"hitting_fact", "pitching_fact", "team_season_report"} and "fielding_fact" not in rewritten[2023]
     assert after.seasons["hitting_fact", 2021] == before.seasons["hitting_fact", 2021] != after.seasons["hitting_fact", 2023]
     assert rows_of(after.model("player_dimension", full.player_dimension)) == rows_of(full.player_dimension)
