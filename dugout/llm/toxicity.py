@@ -165,7 +165,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     than two toxic or two other labels all scores are 0; repeated rows score
     alike; other columns are ignored.
     """
+    return score_with(learn(documents, labels), documents)
+
+
+def score_with(model: Model | None, documents: DataFrame) -> DataFrame:
+    """:func:`score_toxicity` by a model learnt before; all scores are 0 without one."""
     rows = documents.select("doc_id", "text", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
+    return rows.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double, predicted int")
+
+
+def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
+    """The network learnt from labelled texts that are not held out; None if there are too few."""
+    rows = documents.select("doc_id", "text")
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n_bytes = F.octet_length("text")
     # of repeated ids, the shortest text
@@ -183,5 +194,4 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
               .dropDuplicates(["doc_id"]).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")))
     # one task learns from the sample, whose size is bounded, and only the model comes back
     learnt = sample.coalesce(1).mapInArrow(_fit, "model binary").first()
-    model = pickle.loads(learnt["model"]) if learnt else None
-    return rows.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double, predicted int")
+    return pickle.loads(learnt["model"]) if learnt else None

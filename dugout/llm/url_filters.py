@@ -2,8 +2,9 @@
 
 A listed rule decides its host, all subdomains and all paths below its own.
 URLs that it blocks, and those with a seed word in their host, are labelled as
-bad, all others as not known to be: FP-growth finds which combinations of URL
-tokens go with bad ones almost always.
+bad, all others as not known to be.  Labels only teach: what the listed rules
+leave open is decided by mined rules, the tokens and, by FP-growth, the
+combinations of tokens that go with bad URLs almost always.
 Each mined rule stands in an index under its rarest token, so a URL is
 compared with few rules.
 """
@@ -21,6 +22,8 @@ from dugout.llm.stored import stored
 BLOCK, ALLOW = "block", "allow"
 #: Host words that mark a labelled example of a URL to block.
 SEED_WORDS = ("adult", "ads", "bets", "casino", "pills", "spam")
+#: Up to so many listed rules go to every task; more are joined by a shuffle.
+RULES_EVERYWHERE = 100_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,6 +47,8 @@ def listed_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest rule of ``rules`` (rule, verdict) that fits each row of ``urls`` (row, host, path)."""
     split = rules.select("rule", "verdict", F.substring_index("rule", "/", 1).alias("suffix"),
                          F.expr("substring(rule, length(substring_index(rule, '/', 1)) + 1)").alias("below"))
+    if rules.limit(RULES_EVERYWHERE + 1).count() <= RULES_EVERYWHERE:
+        split = F.broadcast(split)
     labels = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fitting = (urls.select("row", "path", F.explode(suffixes).alias("suffix")).join(split, "suffix")
@@ -61,13 +66,13 @@ def fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def mined_blocks(urls: DataFrame, support: float, confidence: float) -> DataFrame:
     """The rows of ``urls`` (row, tokens, bad) that a mined rule fits.
 
-    A rule is a combination of tokens that a share of ``support`` of the bad
-    URLs have, and of all URLs that have it, a share of ``confidence`` is bad.
-    It can only fit a URL that is not bad if there are enough bad ones to
-    outweigh that one, so rarer combinations are not looked for.  Nothing that
-    could be part of a rule is left out: tokens of fewer bad URLs are in none,
-    those that are a rule alone need no company, and of tokens that stand in
-    exactly the same URLs one speaks for all.
+    A rule is a token, or a combination of tokens that a share of ``support``
+    of the bad URLs have; of all URLs that have it, a share of ``confidence``
+    is bad.  It can only fit a URL that is not bad if there are enough bad ones
+    to outweigh that one, so rarer combinations are not looked for.  Nothing
+    that could be part of a rule is left out: tokens of fewer bad URLs are in no
+    combination, those that are a rule alone need no company, and of tokens that
+    stand in exactly the same URLs one speaks for all.
     """
     outweigh = confidence / (1 - confidence) if confidence < 1 else urls.count() + 1
     least = ceil(max(1, support * urls.where("bad").count(), outweigh) - 1e-6)
@@ -75,7 +80,7 @@ def mined_blocks(urls: DataFrame, support: float, confidence: float) -> DataFram
     is_rule = F.col("n_bad") >= confidence * F.col("n")
     frequent = stored(
         each.groupBy("token").agg(F.count("row").alias("n"), F.count_if("bad").alias("n_bad"), F.bit_xor(F.xxhash64("row")).alias("rows"))
-        .where(F.col("n_bad") >= least).groupBy("n", "n_bad", "rows").agg(F.min("token").alias("token"))
+        .where((F.col("n_bad") >= least) | is_rule).groupBy("n", "n_bad", "rows").agg(F.min("token").alias("token"))
         # the key sorts rare tokens first
         .select("token", is_rule.alias("alone"), F.format_string("%019d %s", "n", "token").alias("key")), "url-tokens")
     known = stored(each.join(frequent, "token").groupBy("row", "bad").agg(
@@ -100,8 +105,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confi
     """One row per row of ``pages`` (page_id, url) with what the filters say.
 
     ``rules`` lists (rule, verdict), as ``example.com/de/`` and ``block`` or
-    ``allow``; the longest that fits wins.  URLs without one are blocked if
-    their host has a seed word or a mined rule fits, else allowed.  Returns
+    ``allow``; the longest that fits wins.  URLs without one are blocked if a
+    mined rule fits, else allowed.  Returns
     page_id, host, path, rule (null where none is listed) and verdict.  A null
     url, or one without ``://``, has an empty host and path and is allowed;
     repeated rows are judged alike; other columns are ignored.
@@ -114,4 +119,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, support: float = 0.001, confi
     bad = seeded | F.coalesce(F.col("verdict") == BLOCK, F.lit(False))
     blocked = mined_blocks(judged.select("row", "tokens", bad.alias("bad")), support, confidence).withColumn("mined", F.lit(BLOCK))
     return judged.join(blocked, "row", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("verdict", F.when(seeded, BLOCK), "mined", F.lit(ALLOW)).alias("verdict"))
+        "page_id", "host", "path", "rule", F.coalesce("verdict", "mined", F.lit(ALLOW)).alias("verdict"))

@@ -134,3 +134,12 @@ def test_clean_urls_do_not_outvote_bad_ones(frame, spark):
     urls = ["http://pills.net/", "http://new.net/deal/x"] + [f"http://bad.org/deal/{i}" for i in range(25)] + [f"http://h.net/{i}" for i in range(30_000)]
     got = url_filters.judge_urls(frame(list(enumerate(urls)), "page_id long, url string"), rules)
     assert {r.page_id for r in got.where("verdict = 'block'").collect()} == set(range(27))
+
+
+def test_mined_rules_block_what_no_seed_word_marks(frame, spark):
+    rules = spark.createDataFrame([("listed.org/", "block")], "rule string, verdict string")
+    urls = [f"http://free-casino.example.com/{i}" for i in range(60)] + ["http://free-x.example.com/1", "http://x-free.net/2"]
+    urls += [f"http://h{i}.example.com/{i}" for i in range(60)]
+    judged = lambda some: [r.verdict for r in sorted(url_filters.judge_urls(frame(list(enumerate(some)), "page_id long, url string"), rules).collect())]
+    assert judged(urls) == ["block"] * 62 + ["allow"] * 60
+    assert set(judged(urls[60:])) == {"allow"}  # without examples to learn from
