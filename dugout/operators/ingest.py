@@ -25,10 +25,7 @@ from dugout.sources.raw import RAW_COLUMNS
 SOURCE_TEXT = '{"source": "stats feed"}'
 
 
-def fields(text: str, names: list[str]) -> str:
-    """The named fields of a JSON object, each as text; all NULL when ``text`` is something else."""
-    schema = ", ".join(f"{n} STRING" for n in names)
-    return f"from_json(CASE WHEN startswith(ltrim({text}), '{{') THEN {text} END, {sql_str(schema)})"
+STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'odd')"
 
 
 def elements(text: str) -> str:
@@ -36,19 +33,58 @@ def elements(text: str) -> str:
     return f"from_json(CASE WHEN startswith(ltrim({text}), '[') THEN {text} END, 'ARRAY<STRING>')"
 
 
-def field(text: str, name: str) -> str:
-    """One field of a JSON object as text."""
-    return f"get_json_object({text}, '$.{name}')"
+def field(text: str, path: str) -> str:
+    """What stands at a dotted path of a JSON object, as text."""
+    return f"get_json_object({text}, '$.{path}')"
 
 
 def readable(body: str = "body") -> str:
-    """True when the text is one whole JSON value and nothing else."""
-    return f"coalesce(json_array_length(concat('[', {body}, ',0]')) = 2, false)"
+    """True when the text is one whole JSON value and nothing else.
+
+    Counting elements is cheap but takes single quotes for double ones, so
+    bodies with a single quote anywhere are parsed strictly as well.
+    """
+    listed = f"concat('[', {body}, ',0]')"
+    return (f"(coalesce(json_array_length({listed}) = 2, false) AND "
+            f"(NOT contains({body}, '\\'') OR from_json({listed}, 'ARRAY<STRING>', {STRICT}) IS NOT NULL))")
 
 
 def payload(key: str, body: str = "body") -> str:
     """The elements of a readable body's list ``key``."""
-    return elements(f"{fields(f'CASE WHEN {readable(body)} THEN {body} END', [key])}.{key}")
+    return elements(field(f"CASE WHEN {readable(body)} THEN {body} END", key))
+
+
+def object_type(paths: list[str]) -> str:
+    """The type of a JSON object with text at each of the dotted ``paths``."""
+    inner: dict[str, list[str]] = {}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        inner.setdefault(name, []).extend([rest] if rest else [])
+    return f"STRUCT<{', '.join(f'{name}: {object_type(below) if below else 'STRING'}' for name, below in inner.items())}>"
+
+
+def with_items(feed: DataFrame, key: str, leaves: dict[str, str]) -> DataFrame:
+    """``feed`` with ``whole`` (the body is JSON) and ``items`` in place of the body.
+
+    ``items`` are the elements of the body's list ``key``, or for ``stats`` the
+    splits of its first element; each is a struct with the text at the path of
+    every one of ``leaves`` (name -> dotted path).  A body that fits the
+    expected types is parsed once; only one that doesn't is taken apart piece
+    by piece, so that an odd value spoils nothing beside it.
+    """
+    element = object_type(list(leaves.values()))
+    if key == "stats":
+        schema, fast = f"stats ARRAY<STRUCT<splits: ARRAY<{element}>>>", "get(parsed.stats, 0).splits"
+        pieces = elements(field(f"get({payload(key)}, 0)", "splits"))
+    else:
+        schema, fast, pieces = f"{key} ARRAY<{element}>", f"parsed.{key}", payload(key)
+    item = lambda of: f"struct({', '.join(f'{of(path)} AS {name}' for name, path in leaves.items())})"
+    keys = [c for c in feed.columns if c != "body"]
+    return (feed.selectExpr(*keys, "body", f"{readable()} AS whole")
+            .selectExpr("*", f"CASE WHEN whole AND startswith(ltrim(body), '{{') THEN "
+                             f"from_json(body, {sql_str(f'{schema}, odd STRING')}, {STRICT}) END AS parsed")
+            .selectExpr(*keys, "whole", f"CASE WHEN parsed.odd IS NULL THEN transform({fast}, e -> {item(lambda path: f'e.{path}')}) "
+                                        f"ELSE transform({pieces}, e -> {item(lambda path: field('e', path))}) END AS items"))
 
 
 def latest(*payload: str) -> str:
@@ -58,56 +94,32 @@ def latest(*payload: str) -> str:
 
 def parse_team_feed(team_feed: DataFrame) -> DataFrame:
     """Active top-level teams per season: one row per distinct (season, team_id, team_name)."""
-    t = (team_feed.selectExpr("season", f"explode({payload('teams')}) AS e")
-         .selectExpr("season", f"{fields('e', FD.TEAM_FIELDS)} AS t"))
-    return (t.where(f"try_cast({field('t.sport', 'id')} AS DOUBLE) = 1 AND try_cast(t.active AS BOOLEAN) = true "
-                    "AND try_cast(t.id AS BIGINT) IS NOT NULL")
-            .selectExpr("season", "try_cast(t.id AS BIGINT) AS team_id", "t.name AS team_name")
+    return (with_items(team_feed, "teams", FD.TEAM_FIELDS).selectExpr("season", "inline(items)")
+            .where("try_cast(sport AS DOUBLE) = 1 AND try_cast(active AS BOOLEAN) = true AND try_cast(id AS BIGINT) IS NOT NULL")
+            .selectExpr("season", "try_cast(id AS BIGINT) AS team_id", "name AS team_name")
             .distinct())
 
 
-_ROSTER_OUT = [(field("e.person", "fullName"), "full_name"), ("e.jerseyNumber", "jersey_number"),
-               (field("e.position", "code"), "position_code"), (field("e.position", "name"), "position_name"),
-               (field("e.position", "type"), "position_type"),
-               (field("e.position", "abbreviation"), "position_abbreviation"), (field("e.status", "code"), "status_code")]
-
-
 def parse_roster_feed(roster_feed: DataFrame) -> DataFrame:
     """One row per (season, team_id, player_id) from roster responses.
 
     The latest response listing the player wins (ties: larger response_id);
     within one body the first element wins.
     """
-    e = (roster_feed.selectExpr("season", "team_id", "fetched_at", "response_id",
-                                f"posexplode({payload('roster')}) AS (pos, text)")
-         .selectExpr("*", f"{fields('text', FD.ROSTER_FIELDS)} AS e")
-         .selectExpr("*", f"try_cast({field('e.person', 'id')} AS BIGINT) AS player_id")
+    e = (with_items(roster_feed, "roster", FD.ROSTER_FIELDS)
+         .selectExpr("season", "team_id", "fetched_at", "response_id", "posexplode(items) AS (pos, e)")
+         .selectExpr("*", "try_cast(e.id AS BIGINT) AS player_id")
          .where("player_id IS NOT NULL"))
-    agg = e.groupBy("season", "team_id", "player_id").agg(
-        F.expr(latest("-pos AS first", *[f"{src} AS {dst}" for src, dst in _ROSTER_OUT])))
-    return agg.selectExpr("season", "team_id", "player_id", *[f"r.{dst} AS {dst}" for _, dst in _ROSTER_OUT])
+    out = [name for name in FD.ROSTER_FIELDS if name != "id"]
+    agg = e.groupBy("season", "team_id", "player_id").agg(F.expr(latest("-pos AS first", *[f"e.{c} AS {c}" for c in out])))
+    return agg.selectExpr("season", "team_id", "player_id", *[f"r.{c} AS {c}" for c in out])
 
 
-def _flag(x: str) -> str:
-    return f"coalesce(try_cast({x} AS BOOLEAN), false)"
-
-
-# person output column -> expression over the first person ``p``
-PERSON_FIELDS = [
-    ("first_name", "p.firstName"), ("last_name", "p.lastName"), ("full_name", "p.fullName"),
-    ("primary_number", "p.primaryNumber"), ("birth_date", "try_to_date(p.birthDate, 'yyyy-MM-dd')"),
-    ("current_age", to_int("p.currentAge")), ("birth_city", "p.birthCity"),
-    ("birth_state_province", "p.birthStateProvince"), ("birth_country", "p.birthCountry"),
-    ("height", "p.height"), ("weight", "p.weight"), ("active", _flag("p.active")),
-    ("primary_position_code", field("p.primaryPosition", "code")),
-    ("primary_position_name", field("p.primaryPosition", "name")),
-    ("primary_position_type", field("p.primaryPosition", "type")),
-    ("primary_position_abbreviation", field("p.primaryPosition", "abbreviation")),
-    ("bats", field("p.batSide", "code")), ("throws", field("p.pitchHand", "code")),
-    ("debut_date", "try_to_date(p.mlbDebutDate, 'yyyy-MM-dd')"), ("service_time", "p.serviceTime"),
-    ("rookie_status", _flag("p.rookieStatus")),
-]
-PERSON_COLUMNS = [n for n, _ in PERSON_FIELDS]
+# person output columns that are not the text itself
+_TYPED = {"birth_date": "try_to_date(p.birth_date, 'yyyy-MM-dd')", "debut_date": "try_to_date(p.debut_date, 'yyyy-MM-dd')",
+          "current_age": to_int("p.current_age"), "active": "coalesce(try_cast(p.active AS BOOLEAN), false)",
+          "rookie_status": "coalesce(try_cast(p.rookie_status AS BOOLEAN), false)"}
+PERSON_COLUMNS = list(FD.PERSON_FIELDS)
 
 
 def parse_person_feed(person_feed: DataFrame) -> DataFrame:
@@ -118,65 +130,31 @@ def parse_person_feed(person_feed: DataFrame) -> DataFrame:
     from the first person only when found.  Bodies are parsed before the
     shuffle, so only the extracted fields travel.
     """
-    j = (person_feed.selectExpr("season", "player_id", "fetched_at", "response_id", f"{readable()} AS whole",
-                                f"{payload('people')} AS people")
-         .selectExpr("season", "player_id", "fetched_at", "response_id",
-                     "CASE WHEN NOT whole THEN 'malformed' WHEN people IS NULL THEN 'absent' "
-                     "WHEN size(people) = 0 THEN 'empty' ELSE 'found' END AS people_state",
-                     f"{fields('get(people, 0)', FD.PERSON_FIELDS)} AS p"))
+    j = with_items(person_feed, "people", FD.PERSON_FIELDS).selectExpr(
+        "season", "player_id", "fetched_at", "response_id",
+        "CASE WHEN NOT whole THEN 'malformed' WHEN items IS NULL THEN 'absent' "
+        "WHEN size(items) = 0 THEN 'empty' ELSE 'found' END AS people_state", "get(items, 0) AS p")
     found = j.selectExpr("season", "player_id", "fetched_at", "response_id", "people_state",
-                         *[f"CASE WHEN people_state = 'found' THEN {e} END AS {n}" for n, e in PERSON_FIELDS])
+                         *[f"CASE WHEN people_state = 'found' THEN {_TYPED.get(n, f'p.{n}')} END AS {n}" for n in PERSON_COLUMNS])
     agg = found.groupBy("season", "player_id").agg(F.expr(latest("people_state", *PERSON_COLUMNS)))
     return agg.selectExpr("season", "player_id", "r.people_state AS people_state",
                           *[f"r.{n} AS {n}" for n in PERSON_COLUMNS])
 
 
-HITTING_COLUMNS = [("avg", "hitting_avg"), ("obp", "hitting_obp"), ("slg", "hitting_slg"), ("ops", "hitting_ops"),
-                   ("gamesPlayed", "hitting_games"), ("atBats", "hitting_ab"), ("runs", "hitting_runs"),
-                   ("hits", "hitting_hits"), ("doubles", "hitting_doubles"), ("triples", "hitting_triples"),
-                   ("homeRuns", "hitting_hr"), ("rbi", "hitting_rbi"), ("baseOnBalls", "hitting_bb"),
-                   ("strikeOuts", "hitting_so"), ("stolenBases", "hitting_sb"), ("caughtStealing", "hitting_cs"),
-                   ("hitByPitch", "hitting_hbp"), ("intentionalWalks", "hitting_ibb")]
-PITCHING_COLUMNS = [("wins", "pitching_wins"), ("losses", "pitching_losses"), ("era", "pitching_era"),
-                    ("gamesPlayed", "pitching_games"), ("gamesStarted", "pitching_gs"),
-                    ("completeGames", "pitching_cg"), ("shutouts", "pitching_sho"), ("saves", "pitching_sv"),
-                    ("holds", "pitching_holds"), ("inningsPitched", "pitching_ip"), ("hits", "pitching_hits"),
-                    ("runs", "pitching_runs"), ("earnedRuns", "pitching_er"), ("homeRuns", "pitching_hr"),
-                    ("baseOnBalls", "pitching_bb"), ("strikeOuts", "pitching_so"), ("whip", "pitching_whip"),
-                    ("avg", "pitching_avg"), ("strikeoutsPer9Inn", "pitching_k9")]
-FIELDING_COLUMNS = [("position_code", "fielding_position"), ("games", "fielding_games"),
-                    ("gamesStarted", "fielding_gs"), ("innings", "fielding_innings"),
-                    ("chances", "fielding_chances"), ("putOuts", "fielding_putouts"),
-                    ("assists", "fielding_assists"), ("errors", "fielding_errors"),
-                    ("doublePlays", "fielding_doubleplays"), ("fielding", "fielding_fieldingpercentage")]
-
-
-def _latest_line(feed: DataFrame, line: str, columns: list[tuple[str, str]]) -> DataFrame:
-    lines = (feed.selectExpr("season", "player_id", "fetched_at", "response_id", f"{line} AS s")
-             .selectExpr("season", "player_id", "fetched_at", "response_id",
-                         *[f"s.{src} AS {dst}" for src, dst in columns]))
-    agg = lines.groupBy("season", "player_id").agg(F.expr(latest(*[dst for _, dst in columns])))
-    return agg.selectExpr("season", "player_id", *[f"r.{dst} AS {dst}" for _, dst in columns])
-
-
-def splits() -> str:
-    """The elements of stats[0].splits, NULL when any step is missing."""
-    return elements(field(f"get({payload('stats')}, 0)", "splits"))
-
-
-def stat_line(split: str, names: list[str]) -> str:
-    """The stat fields of one split."""
-    return fields(field(split, "stat"), names)
+def _latest_line(feed: DataFrame, leaves: dict[str, str], line: str) -> DataFrame:
+    lines = (with_items(feed, "stats", leaves).selectExpr("season", "player_id", "fetched_at", "response_id", f"{line} AS s"))
+    agg = lines.groupBy("season", "player_id").agg(F.expr(latest(*[f"s.{c} AS {c}" for c in leaves])))
+    return agg.selectExpr("season", "player_id", *[f"r.{c} AS {c}" for c in leaves])
 
 
 def parse_hitting_feed(hitting_feed: DataFrame) -> DataFrame:
     """Regular-season hitting line per (season, player_id), leaves as text."""
-    return _latest_line(hitting_feed, stat_line(f"get({splits()}, 0)", FD.HITTING_STATS), HITTING_COLUMNS)
+    return _latest_line(hitting_feed, FD.HITTING_STATS, "get(items, 0)")
 
 
 def parse_pitching_feed(pitching_feed: DataFrame) -> DataFrame:
     """Regular-season pitching line per (season, player_id), leaves as text."""
-    return _latest_line(pitching_feed, stat_line(f"get({splits()}, 0)", FD.PITCHING_STATS), PITCHING_COLUMNS)
+    return _latest_line(pitching_feed, FD.PITCHING_STATS, "get(items, 0)")
 
 
 def main_fielding_split(lines: str) -> str:
@@ -186,20 +164,14 @@ def main_fielding_split(lines: str) -> str:
     code the first is taken.  Runs as array functions inside the row, without
     exploding or shuffling.
     """
-    ranked = (f"transform({lines}, (s, i) -> struct(coalesce(try_cast(s.games AS DOUBLE), 0D) AS g, -i AS first, "
-              "(s.position_code IS NOT NULL AND s.position_code != '') AS coded, s AS stat))")
+    ranked = (f"transform({lines}, (s, i) -> struct(coalesce(try_cast(s.fielding_games AS DOUBLE), 0D) AS g, -i AS first, "
+              "(s.fielding_position IS NOT NULL AND s.fielding_position != '') AS coded, s AS stat))")
     return f"coalesce(array_max(filter({ranked}, r -> r.coded)).stat, get({lines}, 0))"
 
 
 def parse_fielding_feed(fielding_feed: DataFrame) -> DataFrame:
     """Main fielding position line per (season, player_id), leaves as text."""
-    names = [n for n in FD.FIELDING_STATS if n != "position"]
-    line = ", ".join([f"{field('s.position', 'code')} AS position_code", *[f"s.{n} AS {n}" for n in names]])
-    stats = fielding_feed.selectExpr("season", "player_id", "fetched_at", "response_id",
-                                     f"transform({splits()}, e -> {stat_line('e', FD.FIELDING_STATS)}) AS stats")
-    lines = stats.selectExpr("season", "player_id", "fetched_at", "response_id",
-                             f"transform(stats, s -> struct({line})) AS lines")
-    return _latest_line(lines, main_fielding_split("lines"), FIELDING_COLUMNS)
+    return _latest_line(fielding_feed, FD.FIELDING_STATS, main_fielding_split("items"))
 
 
 def _ts(t: _dt.datetime) -> str:
@@ -262,6 +234,11 @@ def pending_batches(teams: DataFrame, roster_feed: DataFrame, raw: DataFrame) ->
             .join(stored, ["season", "team_id"], "left_anti"))
 
 
+def of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw rows of the (season, team_id) batches listed."""
+    return rows.join(batches.selectExpr("season AS SEASON", "team_id AS TEAM_ID"), ["SEASON", "TEAM_ID"], "left_semi")
+
+
 def unreadable_responses(feed_name: str, feed: DataFrame) -> DataFrame:
     """Responses of one feed that fail: ``malformed`` JSON or ``missing_payload``."""
     return (feed.selectExpr("*", f"CASE WHEN NOT {readable()} THEN 'malformed' "

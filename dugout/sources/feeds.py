@@ -1,11 +1,9 @@
 """Landed stats-feed responses: one table per response kind, one row per HTTP response.
 
 Each row keeps the request keys next to the raw ``body`` text, so a malformed
-(cut-off) body never loses its keys.  Bodies are parsed one level at a time
-into declared fields that are all text: a JSON number arrives as its JSON text
-(``12``), a string without quotes, an object or list as JSON to parse further.
-So a value of an unexpected type reads as text or NULL, and never spoils what
-stands beside it.
+(cut-off) body never loses its keys.  All declared fields are read as text: a
+JSON number as ``12``, a string without quotes, an unexpected object or list as
+JSON.
 """
 
 from __future__ import annotations
@@ -43,16 +41,38 @@ def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return spark.read.schema(feed_schema(feed)).parquet(path)
 
 
-TEAM_FIELDS = ["id", "name", "active", "sport"]
-ROSTER_FIELDS = ["person", "jerseyNumber", "position", "status"]
-PERSON_FIELDS = ["id", "fullName", "firstName", "lastName", "primaryNumber", "birthDate", "currentAge",
-                 "birthCity", "birthStateProvince", "birthCountry", "height", "weight", "active",
-                 "mlbDebutDate", "serviceTime", "rookieStatus", "primaryPosition", "batSide", "pitchHand"]
-HITTING_STATS = ["avg", "obp", "slg", "ops", "gamesPlayed", "atBats", "runs", "hits", "doubles", "triples",
-                 "homeRuns", "rbi", "baseOnBalls", "strikeOuts", "stolenBases", "caughtStealing", "hitByPitch",
-                 "intentionalWalks"]
-PITCHING_STATS = ["wins", "losses", "era", "gamesPlayed", "gamesStarted", "completeGames", "shutouts", "saves",
-                  "holds", "inningsPitched", "hits", "runs", "earnedRuns", "homeRuns", "baseOnBalls", "strikeOuts",
-                  "whip", "avg", "strikeoutsPer9Inn"]
-FIELDING_STATS = ["position", "games", "gamesStarted", "innings", "chances", "putOuts", "assists", "errors",
-                  "doublePlays", "fielding"]
+# column -> where it stands in an element of the payload
+
+TEAM_FIELDS = {"id": "id", "name": "name", "active": "active", "sport": "sport.id"}
+ROSTER_FIELDS = {
+    "id": "person.id", "full_name": "person.fullName", "jersey_number": "jerseyNumber", "position_code": "position.code",
+    "position_name": "position.name", "position_type": "position.type", "position_abbreviation": "position.abbreviation",
+    "status_code": "status.code"}
+PERSON_FIELDS = {
+    "first_name": "firstName", "last_name": "lastName", "full_name": "fullName", "primary_number": "primaryNumber",
+    "birth_date": "birthDate", "current_age": "currentAge", "birth_city": "birthCity",
+    "birth_state_province": "birthStateProvince", "birth_country": "birthCountry", "height": "height", "weight": "weight",
+    "active": "active", "primary_position_code": "primaryPosition.code", "primary_position_name": "primaryPosition.name",
+    "primary_position_type": "primaryPosition.type", "primary_position_abbreviation": "primaryPosition.abbreviation",
+    "bats": "batSide.code", "throws": "pitchHand.code", "debut_date": "mlbDebutDate", "service_time": "serviceTime",
+    "rookie_status": "rookieStatus"}
+HITTING_STATS = {
+    "hitting_avg": "stat.avg", "hitting_obp": "stat.obp", "hitting_slg": "stat.slg", "hitting_ops": "stat.ops",
+    "hitting_games": "stat.gamesPlayed", "hitting_ab": "stat.atBats", "hitting_runs": "stat.runs", "hitting_hits": "stat.hits",
+    "hitting_doubles": "stat.doubles", "hitting_triples": "stat.triples", "hitting_hr": "stat.homeRuns",
+    "hitting_rbi": "stat.rbi", "hitting_bb": "stat.baseOnBalls", "hitting_so": "stat.strikeOuts",
+    "hitting_sb": "stat.stolenBases", "hitting_cs": "stat.caughtStealing", "hitting_hbp": "stat.hitByPitch",
+    "hitting_ibb": "stat.intentionalWalks"}
+PITCHING_STATS = {
+    "pitching_wins": "stat.wins", "pitching_losses": "stat.losses", "pitching_era": "stat.era",
+    "pitching_games": "stat.gamesPlayed", "pitching_gs": "stat.gamesStarted", "pitching_cg": "stat.completeGames",
+    "pitching_sho": "stat.shutouts", "pitching_sv": "stat.saves", "pitching_holds": "stat.holds",
+    "pitching_ip": "stat.inningsPitched", "pitching_hits": "stat.hits", "pitching_runs": "stat.runs",
+    "pitching_er": "stat.earnedRuns", "pitching_hr": "stat.homeRuns", "pitching_bb": "stat.baseOnBalls",
+    "pitching_so": "stat.strikeOuts", "pitching_whip": "stat.whip", "pitching_avg": "stat.avg",
+    "pitching_k9": "stat.strikeoutsPer9Inn"}
+FIELDING_STATS = {
+    "fielding_position": "stat.position.code", "fielding_games": "stat.games", "fielding_gs": "stat.gamesStarted",
+    "fielding_innings": "stat.innings", "fielding_chances": "stat.chances", "fielding_putouts": "stat.putOuts",
+    "fielding_assists": "stat.assists", "fielding_errors": "stat.errors", "fielding_doubleplays": "stat.doublePlays",
+    "fielding_fieldingpercentage": "stat.fielding"}

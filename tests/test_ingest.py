@@ -160,9 +160,9 @@ def _feeds_from_rows(spark, raw):
         return one.select(*keys, F.when(F.col(present).isNotNull(), F.to_json(line))
                           .otherwise(F.lit('{"stats": []}')).alias("body"))
 
-    hitting = stats([(src, dst.upper()) for src, dst in IN.HITTING_COLUMNS], "HITTING_AB")
-    pitching = stats([(src, dst.upper()) for src, dst in IN.PITCHING_COLUMNS], "PITCHING_IP")
-    fielding_cols = [(src, dst.upper()) for src, dst in IN.FIELDING_COLUMNS if src != "position.code"]
+    hitting = stats([(path.removeprefix("stat."), name.upper()) for name, path in FD.HITTING_STATS.items()], "HITTING_AB")
+    pitching = stats([(path.removeprefix("stat."), name.upper()) for name, path in FD.PITCHING_STATS.items()], "PITCHING_IP")
+    fielding_cols = [(path.removeprefix("stat."), name.upper()) for name, path in FD.FIELDING_STATS.items() if path != "stat.position.code"]
     fstat = F.struct(F.struct(F.col("FIELDING_POSITION").alias("code")).alias("position"),
                      *[F.col(src).alias(dst) for dst, src in fielding_cols])
     fline = F.struct(F.array(F.struct(F.array(F.struct(fstat.alias("stat"))).alias("splits"))).alias("stats"))
@@ -244,6 +244,14 @@ def test_odd_fields_spoil_nothing_beside_them(spark):
     assert reasons == {1: "missing_payload", 3: "malformed", 4: "missing_payload", 5: "malformed"}
 
 
+def test_single_quotes_are_no_json(spark):
+    bodies = ["{'teams': []}", '{"teams": [{"id": 3, "name": "O\'Neil\'s", "active": true, "sport": {"id": 1}}]}', '{"teams": [], "teams": []}',
+              "{'teams': [{'id': 4, 'name': 'B', 'active': true, 'sport': {'id': 1}}]}"]
+    feed = spark.createDataFrame([(i, 2024, None, b) for i, b in enumerate(bodies)], FD.feed_schema("team_feed"))
+    assert {r.response_id: r.reason for r in IN.unreadable_responses("team_feed", feed).collect()} == {0: "malformed", 3: "malformed"}
+    assert [(r.team_id, r.team_name) for r in IN.parse_team_feed(feed).collect()] == [(3, "O'Neil's")]
+
+
 def test_stats_of_a_body_with_trailing_text_are_unknown(spark):
     body = '{"stats": [{"splits": [{"stat": {"hits": 3, "avg": ".300", "runs": {"a": 1}}}]}]}'
     feed = spark.createDataFrame([(1, 2024, 1, None, body), (2, 2024, 2, None, body + "}")], FD.feed_schema("hitting_feed"))
