@@ -412,10 +412,7 @@ def load_feeds(feeds: dict[str, DataFrame], raw_path: str, load_time: _dt.dateti
     spark = feeds["team_feed"].sparkSession
     load_time = load_time or _dt.datetime.now()
     rows = IN.assemble_from_feeds(feeds, load_time)
-    if only is not None:
-        rows = rows.join(only.selectExpr("season AS SEASON", "team_id AS TEAM_ID"), ["SEASON", "TEAM_ID"],
-                         "left_semi")
-    append_rosters(rows, raw_path)
+    append_rosters(rows if only is None else IN.of_batches(rows, only), raw_path)
     return IN.loaded_batch_counts(read_raw_table(spark, raw_path), load_time)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from dugout.plans import build as B
 from dugout.plans import jobs
 from dugout.plans.graph import ModelGraph
 from dugout.sources import sinks as SK
-from dugout.sources.raw import RAW_COLUMNS, read_raw_table
+from dugout.sources.raw import append_load, with_loads
 
 STANDINGS = ["season", "team_name", "team_wins", "team_losses", "team_win_pct", "team_runs_scored", "team_era",
              "run_differential"]
@@ -61,19 +62,24 @@ def publish_season_pages(spark: SparkSession, tables_dir: str, build: str | None
                           *[f"coalesce({c}, 0L) AS {c}" for c in ("standings_rows", "top_hitter_rows", "top_pitcher_rows")])
 
 
-def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None, loads: str | None = None) -> DataFrame:
     """Load pending batches, rebuild all models, check them and export the reports; one row a model.
 
-    The stored raw table is never rewritten: pending batches go to a new
-    folder, and the models read both.  Earlier builds stay readable until the
-    new one is complete.  A failed check is reported and stops nothing.
+    The stored raw table is never rewritten: pending batches become a load in
+    the folder ``loads``, and the models read both.  The next run with the same
+    folder finds them there and loads only what is new.  By default the folder
+    lies under the shared one and belongs to ``tables_dir``.  Earlier builds stay
+    readable until the new one is complete.  A failed check is reported and
+    stops nothing.
     """
     root = SK.shared_folder(spark)
     stored, feeds = jobs.raw_table(spark, tables_dir), jobs.feed_tables(spark, tables_dir)
-    todo = IN.pending_batches(IN.parse_team_feed(feeds["team_feed"]), feeds["roster_feed"], stored)
-    path = SK.new_run_folder(root, "raw") + "/roster_loads"
-    jobs.load_feeds(feeds, path, only=todo)
-    raw = stored.select(*RAW_COLUMNS).unionByName(read_raw_table(spark, path))
+    loads = loads or f"{root}/refreshed-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    todo = IN.pending_batches(IN.parse_team_feed(feeds["team_feed"]), feeds["roster_feed"], with_loads(stored, loads))
+    todo = SK.written(todo, SK.new_run_folder(root, "pending"))
+    if not todo.isEmpty():
+        append_load(IN.of_batches(IN.assemble_from_feeds(feeds, _dt.datetime.now()), todo), loads)
+    raw = with_loads(stored, loads)
     g, run = B.build_models(raw, root, ModelConfig(as_of=as_of))
     SK.write_table(Q.run_checks(Q.ALL_CHECKS, lambda name: raw if name == "roster_loads" else g.model(name)),
                    f"{run}/quality/quality_report")

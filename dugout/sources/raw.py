@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dugout.sources.sinks import complete_runs, mark_complete, new_run_folder
+
 _TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "date": T.DateType(),
           "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType()}
 _COLUMNS = """
@@ -54,3 +56,27 @@ def append_rosters(df: DataFrame, path: str) -> None:
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an appended raw table back with the columns in their declared order."""
     return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+
+
+def append_load(rows: DataFrame, root: str) -> None:
+    """Add ``rows`` as one load to the raw table of loads under ``root``.
+
+    Readers see a load only once its marker is there, so one that stopped
+    half-way has added nothing, and the next run adds its rows again.  A load
+    without rows gets no marker.
+    """
+    spark, load = rows.sparkSession, new_run_folder(root, "loads", prefix="load=")
+    append_rosters(rows, load)
+    if not read_raw_table(spark, load).isEmpty():
+        mark_complete(spark, load, {"run": load})
+
+
+def with_loads(stored: DataFrame, root: str) -> DataFrame:
+    """The ``stored`` raw table and all finished loads under ``root``, but for batches that are stored as well."""
+    spark = stored.sparkSession
+    stored = stored.select(*RAW_COLUMNS)
+    loads = complete_runs(spark, root, "loads")
+    if not loads:
+        return stored
+    added = spark.read.schema(RAW_SCHEMA).option("basePath", f"{root}/loads").parquet(*loads).select(*RAW_COLUMNS)
+    return stored.unionByName(added.join(stored.select("SEASON", "TEAM_ID").distinct(), ["SEASON", "TEAM_ID"], "left_anti"))

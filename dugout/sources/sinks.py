@@ -38,10 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
     return local
 
 
-def new_run_folder(root: str, name: str) -> str:
+def new_run_folder(root: str, name: str, prefix: str = "run-") -> str:
     """A new, sortable, never-reused folder path ``<root>/<name>/run-<time>-<id>``."""
     stamp = _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    return f"{root.rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/{name}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -71,15 +71,20 @@ def mark_complete(spark: SparkSession, run: str, info: dict[str, str]) -> None:
         .write.mode("errorifexists").json(f"{run}/{COMPLETE_MARKER}")
 
 
-def latest_complete_run(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest run folder of ``name`` under ``root`` that was marked complete."""
+def complete_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The run folders of ``name`` under ``root`` that were marked complete, oldest first."""
     try:
         runs = spark.read.json(f"{root.rstrip('/')}/{name}/*/{COMPLETE_MARKER}").select("run").collect()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return max((r["run"] for r in runs), default=None)
+        return []
+    return sorted(r["run"] for r in runs)
+
+
+def latest_complete_run(spark: SparkSession, root: str, name: str) -> str | None:
+    """The newest run folder of ``name`` under ``root`` that was marked complete."""
+    return max(complete_runs(spark, root, name), default=None)
 
 
 def export_reports(reports: dict[str, DataFrame], folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from dugout.plans import jobs, publish
 from dugout.plans.graph import MODEL_NAMES
+from dugout.sources.raw import append_rosters, read_raw_table, with_loads
+from dugout.sources.sinks import complete_runs
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,18 @@ def test_refresh_loads_pending_batches_and_counts_every_model(spark, tables):
     every = jobs.ingest_landed_rosters(spark, tables).join(todo, ["season", "team_id"], "left_semi")
     assert got["roster_loads"][0] == stored.count() + sum(r.rows_loaded for r in every.collect())
     assert got["stage_rosters"][0] == got["roster_loads"][0]
+
+
+def test_a_second_refresh_appends_nothing_and_a_stopped_load_is_repeated(spark, tables, scratch_dir):
+    stored, loads = jobs.raw_table(spark, tables), os.path.join(scratch_dir, "mine")
+    # a load that stopped before its marker was written
+    append_rosters(stored.limit(5), f"{loads}/loads/load=stopped")
+    first = sorted(publish.refresh_warehouse(spark, tables, loads=loads).collect())
+    finished = complete_runs(spark, loads, "loads")
+    assert len(finished) == 1
+    n = with_loads(stored, loads).count()
+    assert n == stored.count() + read_raw_table(spark, finished[0]).count() > stored.count()
+    assert sorted(publish.refresh_warehouse(spark, tables, loads=loads).collect()) == first
+    assert complete_runs(spark, loads, "loads") == finished and with_loads(stored, loads).count() == n
+    # once a batch is in the stored table, its load no longer counts
+    assert with_loads(with_loads(stored, loads), loads).count() == n
