@@ -36,7 +36,7 @@ def reconcile_stored_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_sessions(spark: SparkSession, tables_dir: str, gap: int = 300) -> DataFrame:
     """The loads that filled the raw roster table, which more than ``gap`` seconds keep apart, from a stream over the table."""
     root = SK.new_run_folder(SK.shared_folder(spark), "load-sessions")
-    LS.start_load_sessions(spark, tables_dir, f"{root}/snapshots", f"{root}/_checkpoint", gap, "roster_loads.parquet").awaitTermination()
+    LS.start_load_sessions(spark, f"{tables_dir}/roster_loads.parquet", f"{root}/snapshots", f"{root}/_checkpoint", gap).awaitTermination()
     return LS.latest_loads(spark, f"{root}/snapshots", gap)
 
 

@@ -6,6 +6,8 @@ exactly as the feed sent them; staging applies types on read.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,6 +43,15 @@ def scan_rosters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream over the table at ``path``: one Parquet file, or a folder to which files are added."""
+    folder, name = os.path.split(path.rstrip("/"))
+    folder = folder or "."
+    # streams take a plain path for a folder; a pattern may also match a file
+    return (spark.readStream.schema(schema).option("basePath", folder)
+            .parquet(f"{folder}/{name[:-1]}[{name[-1]}]"))
+
+
 def append_rosters(df: DataFrame, path: str) -> None:
     """Append a batch of 80-column rows to the raw table, partitioned by SEASON.
 

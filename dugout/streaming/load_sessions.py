@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dugout.sources.raw import RAW_SCHEMA
+from dugout.sources.raw import RAW_SCHEMA, stream_table
 from dugout.streaming.load_audit import latest_counts, snapshot_writer
 
 
@@ -34,9 +34,9 @@ def loads(counts: DataFrame, gap: int) -> DataFrame:
                                  F.count(F.lit(1)).alias("batches")).drop("load"))
 
 
-def start_load_sessions(spark: SparkSession, source_dir: str, out: str, checkpoint: str, gap: int, glob: str = "*"):
-    """Count the slots of all Parquet files under ``source_dir``; a restart goes on from the checkpoint."""
-    raw = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob).parquet(source_dir)
+def start_load_sessions(spark: SparkSession, source: str, out: str, checkpoint: str, gap: int):
+    """Count the slots of the raw table at ``source``, a Parquet file or a folder; a restart goes on from the checkpoint."""
+    raw = stream_table(spark, source, RAW_SCHEMA)
     return (slot_counts(raw, gap).writeStream.outputMode("complete").foreachBatch(snapshot_writer(out))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

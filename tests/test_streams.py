@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.operators import audits as AU
 from dugout.operators import ingest as IN
-from dugout.plans import jobs
+from dugout.plans import comparisons, jobs
+from dugout.sources import feeds as FD
 from dugout.streaming import ingest as SI
 from dugout.streaming import load_audit as LA
 
@@ -58,8 +60,6 @@ def test_stream_empties_a_batch_whose_rows_vanish(spark, scratch_dir):
     """A later, empty person response removes the only player of a batch (all responses made up)."""
     import json
 
-    from dugout.sources import feeds as FD
-
     t0 = dt.datetime(2024, 3, 1)
 
     def write(name, rows, part):
@@ -78,3 +78,13 @@ def test_stream_empties_a_batch_whose_rows_vanish(spark, scratch_dir):
     write("person_feed", [(5, 2022, 7, t0 + dt.timedelta(days=1), '{"people": []}')], 2)
     SI.start_stream_ingest(spark, src, root, cp).awaitTermination()
     assert spark.read.parquet(root + "/roster_loads").count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    comparisons.load_sessions,
+])
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir, job):
+    tables = os.path.join(data_root, "sf0.001")
+    for name in [*FD.FEEDS, "roster_loads"]:
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert sorted(job(spark, scratch_dir).collect()) == sorted(job(spark, tables).collect()) != []
