@@ -479,7 +479,6 @@ def stream_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dugout.streaming import load_audit as LA
 
     root = SK.new_run_folder(SK.shared_folder(spark), "load-audit")
-    q = LA.start_load_audit(spark, tables_dir, f"{root}/snapshots", f"{root}/_checkpoint",
-                            glob="roster_loads.parquet")
+    q = LA.start_load_audit(spark, f"{tables_dir}/roster_loads.parquet", f"{root}/snapshots", f"{root}/_checkpoint")
     q.awaitTermination()
     return LA.latest_counts(spark, f"{root}/snapshots")

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.sources.raw import RAW_SCHEMA
+from dugout.sources.raw import RAW_SCHEMA, stream_table
 from dugout.sources.sinks import COMPLETE_MARKER, mark_complete
 
 
@@ -29,13 +29,10 @@ def snapshot_writer(out: str):
     return write
 
 
-def start_load_audit(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                     glob: str | None = None, available_now: bool = True):
-    """Start the audit stream over Parquet files appended under ``source_dir``."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.parquet(source_dir)
+def start_load_audit(spark: SparkSession, source: str, out: str, checkpoint: str,
+                     available_now: bool = True):
+    """Start the audit stream over the raw table at ``source``, a Parquet file or a folder that grows."""
+    raw = stream_table(spark, source, RAW_SCHEMA)
     counts = (raw.where(F.col("SEASON").isNotNull() & F.col("TEAM_ID").isNotNull())
               .groupBy(F.col("SEASON").alias("season"), F.col("TEAM_ID").alias("team_id"))
               .agg(F.count(F.lit(1)).alias("row_count")))

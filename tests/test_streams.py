@@ -81,7 +81,7 @@ def test_stream_empties_a_batch_whose_rows_vanish(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("job", [
-    comparisons.load_sessions,
+    comparisons.load_sessions, jobs.stream_load_audit,
 ])
 def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir, job):
     tables = os.path.join(data_root, "sf0.001")
