@@ -468,8 +468,7 @@ def stream_ingest_landed_rosters(spark: SparkSession, tables_dir: str) -> DataFr
     from dugout.streaming import ingest as SI
 
     root = SI.new_stream_root(SK.shared_folder(spark))
-    globs = {f: f"{f}.parquet" for f in FD.FEEDS}
-    q = SI.start_stream_ingest(spark, tables_dir, root, f"{root}/_checkpoint", globs=globs)
+    q = SI.start_stream_ingest(spark, tables_dir, root, f"{root}/_checkpoint", suffix=".parquet")
     q.awaitTermination()
     return SI.stored_batch_counts(spark, root)
 

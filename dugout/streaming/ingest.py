@@ -10,12 +10,12 @@ responses.  Each micro-batch
    season whose team listing arrived, the batch of a roster response, and the
    batches whose landed rosters list a player whose person or stat response
    arrived;
-3. assembles those batches in full from everything landed so far and writes
-   them into the raw table, replacing earlier versions of exactly those
-   (SEASON, TEAM_ID) partitions.  Only the touched seasons are read, and only
-   the roster responses of touched batches and the person and stat
-   responses of players on those rosters are parsed, so a micro-batch costs
-   in proportion to what it changes, not to all landed data.
+3. assembles those batches in full from everything landed so far and replaces
+   their seasons in the raw table, which is partitioned by season: the other
+   batches of these seasons are copied as they are stored.  Only the roster
+   responses of touched batches and the person and stat responses of players
+   on those rosters are parsed.  A micro-batch that was stopped while it wrote
+   assembles its seasons anew, whatever was stored.
 
 Responses may arrive in any order and late: a batch is re-assembled whenever
 one of its inputs arrives (and emptied if it no longer assembles to any
@@ -37,7 +37,8 @@ from pyspark.sql import types as T
 
 from dugout.operators import ingest as IN
 from dugout.sources import feeds as FD
-from dugout.sources.raw import RAW_COLUMNS, RAW_SCHEMA
+from dugout.sources.raw import RAW_COLUMNS, RAW_SCHEMA, stream_table
+from dugout.sources.sinks import mark_complete
 
 _LANDED = ["feed", "response_id", "season", "team_id", "player_id", "fetched_at", "body"]
 
@@ -51,16 +52,11 @@ def _normalized(df: DataFrame, feed: str) -> DataFrame:
         cols["fetched_at"], cols["body"])
 
 
-def response_stream(spark: SparkSession, source_dir: str, globs: dict[str, str] | None = None) -> DataFrame:
-    """One stream of all landed responses under ``source_dir`` (``globs``: feed -> file pattern)."""
+def response_stream(spark: SparkSession, source_dir: str, suffix: str = "") -> DataFrame:
+    """One stream of all landed responses; each feed is a file or folder of ``source_dir`` named after it and ``suffix``."""
     out = None
     for feed in FD.FEEDS:
-        reader = spark.readStream.schema(FD.feed_schema(feed))
-        pattern = (globs or {}).get(feed)
-        src = f"{source_dir}/{feed}" if pattern is None else source_dir
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        s = _normalized(reader.parquet(src), feed)
+        s = _normalized(stream_table(spark, f"{source_dir}/{feed}{suffix}", FD.feed_schema(feed)), feed)
         out = s if out is None else out.unionByName(s)
     return out
 
@@ -95,7 +91,30 @@ def _restricted(feeds: dict[str, DataFrame], touched: DataFrame) -> dict[str, Da
     return out
 
 
-def _process(landing: str, raw_path: str):
+def _begun_before(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Note that a micro-batch starts to write; tells whether it did so before and was stopped."""
+    try:
+        mark_complete(spark, f"{root}/begun/{batch_id}", {"batch": str(batch_id)})
+    except AnalysisException as found:
+        if found.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        return True
+    return False
+
+
+def _stored_rows(spark: SparkSession, raw_path: str, seasons: list[int]) -> DataFrame:
+    try:
+        stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], RAW_SCHEMA)
+    return stored.where(F.col("SEASON").isin(seasons)).select(*RAW_COLUMNS)
+
+
+def _process(root: str):
+    landing, raw_path = f"{root}/landing", f"{root}/roster_loads"
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -106,45 +125,37 @@ def _process(landing: str, raw_path: str):
         (batch.select(*_LANDED).write.mode("append").partitionBy("feed", "season")
          .parquet(landing))
         feeds = _landed_feeds(spark, landing, seasons)
-        touched = _touched_batches(batch, feeds)
-        rows = IN.assemble_from_feeds(_restricted(feeds, touched), _dt.datetime.now()).persist()
-        (rows.select(*RAW_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("SEASON", "TEAM_ID").parquet(raw_path))
-        _empty_vanished_batches(spark, raw_path, touched, rows)
-        rows.unpersist()
-        batch.unpersist()
+        stored = _stored_rows(spark, raw_path, seasons)
+        if _begun_before(spark, root, batch_id):
+            # the stop may have come while seasons were replaced: trust none of their stored rows
+            touched, kept = feeds["roster_feed"].select("season", "team_id").distinct(), stored.where("false")
+        else:
+            touched = _touched_batches(batch, feeds).persist()
+            kept = stored.join(touched.selectExpr("season AS SEASON", "team_id AS TEAM_ID"), ["SEASON", "TEAM_ID"], "left_anti")
+        rows = IN.assemble_from_feeds(_restricted(feeds, touched), _dt.datetime.now()).select(*RAW_COLUMNS)
+        rows = rows.unionByName(kept).persist()
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("SEASON").parquet(raw_path))
+        _empty_seasons(spark, raw_path, set(seasons) - {r["SEASON"] for r in rows.select("SEASON").distinct().collect()})
+        for done in (rows, touched, batch):
+            done.unpersist()
     return run
 
 
-_DATA_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name not in ("SEASON", "TEAM_ID")])
+_DATA_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "SEASON"])
 
 
-def _empty_vanished_batches(spark: SparkSession, raw_path: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Empty the stored partitions of touched batches that now assemble to no rows.
-
-    A dynamic overwrite only replaces partitions that receive rows; a batch
-    whose only players' person responses later turned unreadable must lose
-    its earlier rows too.  Such batches are few per micro-batch.
-    """
-    try:
-        stored = spark.read.parquet(raw_path).selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
-    except AnalysisException:
-        return
-    kept = rows.selectExpr("SEASON AS season", "TEAM_ID AS team_id").distinct()
-    vanished = (touched.join(stored, ["season", "team_id"], "left_semi")
-                .join(kept, ["season", "team_id"], "left_anti").collect())
-    for b in vanished:
-        spark.createDataFrame([], _DATA_SCHEMA).write.mode("overwrite") \
-            .parquet(f"{raw_path}/SEASON={b['season']}/TEAM_ID={b['team_id']}")
+def _empty_seasons(spark: SparkSession, raw_path: str, seasons: set[int]) -> None:
+    """Empty the stored ``seasons``: a dynamic overwrite only replaces partitions that receive rows."""
+    for season in seasons:
+        spark.createDataFrame([], _DATA_SCHEMA).write.mode("overwrite").parquet(f"{raw_path}/SEASON={season}")
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                        globs: dict[str, str] | None = None, available_now: bool = True):
+                        suffix: str = "", available_now: bool = True):
     """Start the ingest stream; landing and raw table live under ``root``."""
-    landing, raw_path = f"{root}/landing", f"{root}/roster_loads"
-    writer = (response_stream(spark, source_dir, globs).writeStream
-              .foreachBatch(_process(landing, raw_path))
+    writer = (response_stream(spark, source_dir, suffix).writeStream
+              .foreachBatch(_process(root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -81,10 +81,19 @@ def test_stream_empties_a_batch_whose_rows_vanish(spark, scratch_dir):
 
 
 @pytest.mark.parametrize("job", [
-    comparisons.load_sessions, jobs.stream_load_audit,
+    comparisons.load_sessions, jobs.stream_load_audit, jobs.stream_ingest_landed_rosters,
 ])
 def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir, job):
     tables = os.path.join(data_root, "sf0.001")
     for name in [*FD.FEEDS, "roster_loads"]:
         spark.read.parquet(f"{tables}/{name}.parquet").repartition(2).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert sorted(job(spark, scratch_dir).collect()) == sorted(job(spark, tables).collect()) != []
+
+
+def test_a_stopped_micro_batch_assembles_its_seasons_anew(spark, data_root, scratch_dir):
+    tables, stored = os.path.join(data_root, "sf0.001"), scratch_dir + "/roster_loads"
+    whole = IN.assemble_from_feeds(jobs.feed_tables(spark, tables), dt.datetime(2025, 1, 1))
+    SI._begun_before(spark, scratch_dir, 0)  # as if the first micro-batch had been stopped while it wrote
+    whole.limit(5).write.partitionBy("SEASON").parquet(stored)
+    SI.start_stream_ingest(spark, tables, scratch_dir, scratch_dir + "/_checkpoint", suffix=".parquet").awaitTermination()
+    assert _rows(spark.read.parquet(stored).select(*whole.columns)) == _rows(whole)
