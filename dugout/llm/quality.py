@@ -26,6 +26,9 @@ _MARKS = W.byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 WINDOW = 3
 RULES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EXTRA = ["n_lines", "n_capitals", "n_marks"]
+FEATURES = ["length", "symbols", "capitals", "marks", "repeated", "again"]
+_LOW, _HIGH = [f"low_{f}" for f in FEATURES], [f"high_{f}" for f in FEATURES]
+TREES = 100
 
 
 def rule_statistics(texts: W.Texts) -> dict[str, np.ndarray]:
@@ -83,50 +86,79 @@ def steps(n: int) -> float:
     return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def grow_forest(rows: np.ndarray, scale: np.ndarray, trees: int = 100, sample: int = 256, widen: float = 0.5, seed: int = 1) -> Forest:
-    """Random trees over samples of ordinary ``rows``.
+def _leaves(forest: Forest, tree: np.ndarray | int, rows: np.ndarray) -> np.ndarray:
+    """The node at which each row ends in its tree."""
+    node, every = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    while (inner := forest.feature[tree, node] >= 0).any():
+        at = (tree if np.isscalar(tree) else tree[inner]), node[inner]
+        node[inner] = 2 * at[1] + 1 + (rows[every[inner], forest.feature[at]] >= forest.split[at])
+    return node
 
-    Splits also fall beyond the rows' range, by ``widen`` of it or of
-    ``scale``, a distance that counts as small in each column; so rows unlike
-    all of these part from them early, even in a column where these agree.
+
+def _extents(batches: Iterator[pa.RecordBatch], forest: Forest, copies: int, first: int) -> Iterator[pa.RecordBatch]:
+    """Number and range of the rows that end at each node from ``first`` on, for each batch."""
+    trees, nodes = forest.feature.shape
+    for batch in batches:
+        rows = np.stack([batch.column(f).to_numpy() for f in FEATURES], axis=1)
+        tree = (batch.column("share").to_numpy()[:, None] + np.arange(copies)).ravel() % trees
+        rows = np.repeat(rows, copies, axis=0)
+        key = tree * nodes + _leaves(forest, tree, rows)
+        key, rows = key[here := key % nodes >= first], rows[here]
+        if len(key):
+            order = np.argsort(key, kind="stable")
+            key, starts, counts = np.unique(key[order], return_index=True, return_counts=True)
+            ends = [*np.minimum.reduceat(rows[order], starts).T, *np.maximum.reduceat(rows[order], starts).T]
+            yield pa.record_batch([pa.array(key), pa.array(counts), *map(pa.array, ends)], ["node", "n", *_LOW, *_HIGH])
+
+
+def grow_forest(ordinary: DataFrame, scale: np.ndarray, trees: int = TREES, least: int = 256, widen: float = 0.5, seed: int = 1) -> Forest:
+    """Random trees over all rows of ``ordinary`` (FEATURES, and share: a number below ``trees``).
+
+    Each tree grows from a share of the rows, and each row takes part in one
+    tree at least, or in more where trees would have under ``least`` rows.  Spark
+    finds the range of the rows at every node of a level, so only these ranges
+    are held here.  Splits also fall beyond the rows' range, by ``widen`` of it
+    or of ``scale``, a distance that counts as small in each column; so rows
+    unlike all of these part from them early, even in a column where these agree.
     """
-    random = np.random.default_rng(seed)
-    sample = min(sample, len(rows))
-    depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))
-    shape = (trees, 2 ** (depth + 1) - 1)
-    forest = Forest(np.full(shape, -1, np.int16), np.zeros(shape), np.zeros(shape), max(steps(sample), 1.0))
-    for tree in range(trees):
-        waiting = [(0, 0, rows[random.choice(len(rows), sample, replace=False)])]
-        while waiting:
-            node, at, here = waiting.pop()
-            forest.length[tree, node] = at + steps(len(here))
-            if at == depth or len(here) < 2 or not scale.any():
+    random, total = np.random.default_rng(seed), ordinary.count()
+    copies = min(trees, -(-least * trees // max(total, 1)))
+    depth = int(np.ceil(np.log2(max(2, min(least, total)))))
+    nodes = 2 ** (depth + 1) - 1
+    reached = np.floor(np.log2(np.arange(nodes) + 1))
+    forest = Forest(np.full((trees, nodes), -1, np.int16), np.zeros((trees, nodes)), np.tile(reached, (trees, 1)), max(steps(total * copies / trees), 1.0))
+    ranges = [*[F.min(c).alias(c) for c in _LOW], *[F.max(c).alias(c) for c in _HIGH]]
+    kinds = ", ".join(f"{c} double" for c in [*_LOW, *_HIGH])
+    for at in range(depth + 1):
+        found = ordinary.mapInArrow(partial(_extents, forest=forest, copies=copies, first=2 ** at - 1), f"node long, n long, {kinds}")
+        found = found.groupBy("node").agg(F.sum("n").alias("n"), *ranges).toPandas().sort_values("node")
+        lows, highs = found[_LOW].to_numpy(), found[_HIGH].to_numpy()
+        for key, n, low, high in zip(found["node"], found["n"], lows, highs, strict=True):
+            place = divmod(int(key), nodes)
+            forest.length[place] = at + steps(n)
+            if at == depth or n < 2 or not scale.any():
                 continue
             feature = random.choice(np.flatnonzero(scale))
-            low, high = here[:, feature].min(), here[:, feature].max()
-            beyond = widen * max(high - low, scale[feature])
-            split = random.uniform(low - beyond, high + beyond)
-            forest.feature[tree, node], forest.split[tree, node] = feature, split
-            above = here[:, feature] >= split
-            waiting += [(2 * node + 1, at + 1, here[~above]), (2 * node + 2, at + 1, here[above])]
+            beyond = widen * max(high[feature] - low[feature], scale[feature])
+            forest.feature[place], forest.split[place] = feature, random.uniform(low[feature] - beyond, high[feature] + beyond)
     return forest
 
 
 def isolation(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """How unusual each row is, from 0 to 1: ordinary rows lie near or below 0.5."""
-    total, every = np.zeros(len(rows)), np.arange(len(rows))
-    for feature, split, length in zip(*forest[:3], strict=True):
-        node = np.zeros(len(rows), np.int64)
-        while (inner := feature[node] >= 0).any():
-            node[inner] = 2 * node[inner] + 1 + (rows[every[inner], feature[node[inner]]] >= split[node[inner]])
-        total += length[node]
+    total = np.zeros(len(rows))
+    for tree, length in enumerate(forest.length):
+        total += length[_leaves(forest, tree, rows)]
     return 2.0 ** (-total / len(forest.feature) / forest.expected)
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, loss: float = 5.0) -> float:
-    """The score from which on rejecting costs least, if a lost good row weighs ``loss`` times a kept bad one."""
+def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, loss: float = 5.0) -> float:
+    """The score from which on rejecting costs least, if a lost good row weighs ``loss`` times a kept bad one.
+
+    ``good`` and ``bad`` are the numbers of rows with each of the ``scores``.
+    """
     order = np.argsort(-scores)
-    gain = np.cumsum(np.where(good[order], -loss, 1.0))
+    gain = np.cumsum(bad[order] - loss * good[order])
     if not len(gain) or gain.max() <= 0:
         return np.inf
     last = int(np.argmax(gain))
@@ -134,8 +166,6 @@ def calibrate(scores: np.ndarray, good: np.ndarray, loss: float = 5.0) -> float:
     return float(scores[order[last]] + following) / 2
 
 
-#: Labelled rows that the forest and its threshold are learnt from, at most.
-LABELLED = 20_000
 _COUNTS = [*RULES, *EXTRA]
 
 
@@ -155,12 +185,38 @@ def _judge(batches: Iterator[pa.RecordBatch], forest: Forest | None, threshold:
                                pa.array(~failed & (score < threshold))], ["doc_id", *RULES, "base_failed", "anomaly", "kept"])
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = features({c: batch.column(c).to_numpy() for c in _COUNTS})
+        yield pa.record_batch([batch.column("share"), batch.column("good"), *map(pa.array, values.T)], ["share", "good", *FEATURES])
+
+
+def _scores(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = np.stack([batch.column(f).to_numpy() for f in FEATURES], axis=1)
+        yield pa.record_batch([batch.column("good"), pa.array(isolation(forest, rows).round(4))], ["good", "score"])
+
+
+def learn(labelled: DataFrame) -> tuple[Forest | None, float]:
+    """Forest and threshold from all ``labelled`` rows (counts, share, good); none without rows of both kinds."""
+    kinds = ", ".join(f"{f} double" for f in FEATURES)
+    rows = stored(labelled.mapInArrow(_features, f"share long, good boolean, {kinds}"), "labelled-features")
+    seen = rows.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), *[F.stddev_pop(f).alias(f) for f in FEATURES]).first()
+    if not seen.good or not seen.bad:
+        return None, np.inf
+    forest = grow_forest(rows.where("good"), np.array([seen[f] for f in FEATURES]) / 10)
+    # one row for each of the 10,001 scores that four digits can tell apart
+    found = (rows.mapInArrow(partial(_scores, forest=forest), "good boolean, score double").groupBy("score")
+             .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas())
+    return forest, calibrate(*[found[c].to_numpy() for c in ("score", "good", "bad")])
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text) with its rule counts and whether it is kept.
 
-    ``labels`` (doc_id, quality: 1 good, 0 bad) marks some of them; at most
-    LABELLED rows, picked by the hash of their id, are learnt from.  Without
-    labels of both kinds only the fixed rules reject.  Returns doc_id,
+    ``labels`` (doc_id, quality: 1 good, 0 bad) marks some of them; all
+    that pass the fixed rules are learnt from.  Without labels of both kinds
+    only the fixed rules reject.  Returns doc_id,
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
     (under 50 words, or over half of them in repeated three-word windows),
     anomaly (0 to 1) and kept.  Null and empty texts have no words and fail;
@@ -169,12 +225,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     counts = ", ".join(f"{c} long" for c in _COUNTS)
     statistics = stored(documents.select("doc_id", "text").mapInArrow(_statistics, f"doc_id long, {counts}"), "rule-statistics")
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (statistics.where("n_words >= 50 and 100 * n_repeat_words <= 50 * n_words").join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), *_COUNTS).limit(LABELLED).toPandas())
-    rows, good = features({c: sample[c].to_numpy() for c in _COUNTS}), sample["quality"].to_numpy() == 1
-    forest, threshold = None, np.inf
-    if good.any() and not good.all():
-        forest = grow_forest(rows[good], rows.std(0) / 10)
-        threshold = calibrate(isolation(forest, rows), good)
+    share = F.pmod(F.xxhash64("doc_id", *_COUNTS), F.lit(TREES)).alias("share")
+    forest, threshold = learn(statistics.where("n_words >= 50 and 100 * n_repeat_words <= 50 * n_words").join(known, "doc_id")
+                              .select(share, (F.col("quality") == 1).alias("good"), *_COUNTS))
     return statistics.mapInArrow(partial(_judge, forest=forest, threshold=threshold),
                                  f"doc_id long, {', '.join(f'{c} long' for c in RULES)}, base_failed boolean, anomaly double, kept boolean")

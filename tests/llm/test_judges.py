@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from dugout.llm import gru, quality, toxicity, url_filters
 from dugout.llm import words as W
@@ -106,6 +107,14 @@ def test_quality_rejects_what_labels_call_bad(frame):
     assert all(r.kept for r in alone)
 
 
+def test_forest_and_threshold_come_from_every_row(spark):
+    values = [f"pmod(xxhash64(id, {i}), 1000) / 1000D AS {f}" for i, f in enumerate(quality.FEATURES)]
+    rows = spark.range(30_000).selectExpr("id % 100 AS share", *values)
+    forest = quality.grow_forest(rows, np.full(6, 0.1))
+    assert forest.expected == quality.steps(300)
+    assert quality.calibrate(np.array([0.4, 0.7, 0.9]), np.array([90_000, 1, 0]), np.array([0, 6, 1])) == pytest.approx(0.55)
+
+
 def test_url_rules_and_mined_rules(frame, spark):
     rules = spark.createDataFrame([("net/", "block"), ("a.net/en/", "allow")], "rule string, verdict string")
     urls = ["http://x.A.net/en/1", "http://a.net/de/1?q=/en/", "https://net/", "http://a.net", "http://notnet/", None, "no url", "ftp://b.org?x"]
