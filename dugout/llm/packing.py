@@ -130,9 +130,13 @@ def best_fit(pieces: DataFrame, size: int) -> DataFrame:
         n, total, shortest, longest = waiting.agg(F.count("id"), F.sum("length"), F.min("length"), F.max("length")).first()
         if not n:
             break
-        room = gaps.agg(F.sum("room")).first()[0] or 0
+        room, widest = gaps.agg(F.coalesce(F.sum("room"), F.lit(0)), F.max("room")).first()
         # new sequences for what can't fit by volume, or for everything once the open ones take nothing more
         new = max(-(-(total - room) // size), 0) if progress else -(-total // size)
+        # and for pieces that no open sequence has room for: while they wait, rooms offer few places to short ones
+        apart = not new and longest > widest
+        if apart:
+            new = -(-waiting.where(F.col("length") > widest).agg(F.sum("length")).first()[0] // size)
         gaps = gaps.unionByName(spark.range(opened, opened + new).select(F.col("id").alias("sequence_id"), F.lit(size).cast("long").alias("room")))
         opened += new
         result = _round(waiting, gaps, shortest, longest)
@@ -143,7 +147,7 @@ def best_fit(pieces: DataFrame, size: int) -> DataFrame:
                       .where(F.col("room") >= shortest), "packing-gaps")
         waiting = result.where("sequence_id is null").select("id", "length")
         placed.append(found)
-        progress = found.count() * 10 > n
+        progress = apart or found.count() * 10 > n
     out = pieces.where("false").withColumn("sequence_id", F.lit(None).cast("long"))
     for found in placed:
         out = out.unionByName(found)
