@@ -5,11 +5,10 @@ dimensions (inner; a team id with several names fans out, one row per name)
 and left-join a per-season league baseline, so a season without qualifiers
 keeps its rows with NULL relative metrics.
 
-Dimension sides other than players are small aggregates; the planner sees
-their size (at runtime through adaptive execution, or from the written
-tables in a full build) and broadcasts them, falling back to a sort-merge
-join when they outgrow the broadcast threshold.  The player side joins on
-player_id, a key without heavy repeats.
+Dimension sides other than players, and the baselines, have few rows however
+many players there are, so they are broadcast.  Dealing out the player rows by
+season or team instead would leave each season, or a large team, to one task.
+The player side joins on player_id, a key without heavy repeats.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def _star(rows: DataFrame, players: DataFrame, teams: DataFrame, seasons: DataFr
                            "primary_position_name")
     t = teams.select("team_id", "team_name")
     s = seasons.select("season", "season_status")
-    return rows.join(p, "player_id").join(t, "team_id").join(s, "season")
+    return rows.join(p, "player_id").join(F.broadcast(t), "team_id").join(F.broadcast(s), "season")
 
 
 _IDENTITY = ["player_id", "team_id", "season", "player_name", "primary_position_code", "primary_position_name",
@@ -63,7 +62,7 @@ def hitting_fact(hitting: DataFrame, players: DataFrame, teams: DataFrame, seaso
                  cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Player-season hitting with ISO, BABIP, BB/K, contact, power-speed, SB%, wOBA, OPS+ and XBH%."""
     base = league_hitting_baselines(hitting).select("season", "league_avg_ops")
-    j = _star(hitting, players, teams, seasons).join(base, "season", "left")
+    j = _star(hitting, players, teams, seasons).join(F.broadcast(base), "season", "left")
     stats = ["games", "ab", "pa", "runs", "hits", "singles", "doubles", "triples", "hr", "rbi", "bb", "ibb", "so",
              "sb", "cs", "hbp", "tb", "avg", "obp", "slg", "ops"]
     return j.selectExpr(
@@ -85,7 +84,7 @@ def pitching_fact(pitching: DataFrame, players: DataFrame, teams: DataFrame, sea
                   cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Player-season pitching with FIP, K/BB, per-nine rates, ERA+, WHIP+, win%, BABIP against and workload."""
     base = league_pitching_baselines(pitching)
-    j = _star(pitching, players, teams, seasons).join(base, "season", "left")
+    j = _star(pitching, players, teams, seasons).join(F.broadcast(base), "season", "left")
     stats = ["games", "gs", "ip", "wins", "losses", "sv", "holds", "hits", "runs", "er", "hr", "bb", "so", "era",
              "whip", "avg", "k9"]
     return j.selectExpr(
@@ -111,8 +110,8 @@ def fielding_fact(fielding: DataFrame, players: DataFrame, teams: DataFrame, sea
     base = position_fielding_baselines(fielding)
     pos = positions.select("position_code", "position_name", "position_group")
     j = (_star(fielding, players, teams, seasons)
-         .join(pos, "position_code")
-         .join(base, ["season", "position_code"], "left"))
+         .join(F.broadcast(pos), "position_code")
+         .join(F.broadcast(base), ["season", "position_code"], "left"))
     stats = ["games", "gs", "innings", "putouts", "assists", "errors", "doubleplays", "percentage", "chances"]
     rf_game = M.range_factor_per_game("fielding_putouts", "fielding_assists", "fielding_games")
     return j.selectExpr(

@@ -68,3 +68,18 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root, name):
     # every aggregate is split into a map-side partial step and a final merge after the exchange
     text = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))).toString()
     assert "partial_" in text and "Exchange" in text
+
+
+@pytest.mark.parametrize("name", ["hitting_fact", "pitching_fact", "fielding_fact", "team_season_report"])
+def test_player_rows_are_joined_by_player_only(spark, data_root, name):
+    # there are few seasons, and one team may hold many rows; both must hold where no side is small enough to be broadcast unasked
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [n for n in _walk(_plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))) if n.nodeName() == "SortMergeJoin"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert joins
+    for join in joins:
+        by_player = "player_id" in join.toString().splitlines()[0]
+        assert by_player or all(_aggregated_below(side) for side in _children(join))
