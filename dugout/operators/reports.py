@@ -72,14 +72,14 @@ def _leaders(fact: DataFrame, categories: list[tuple[str, str, str | None, bool]
 
     ``categories`` lists (category, column, qualifying flag or None, highest
     wins).  The best numbers come from a plain hash aggregate; only the rows
-    that hold one of them are then searched for names.  Among equals, the last
-    name wins a highest value and the first name a lowest.
+    that hold one of them are then searched for names, where they lie.  Among
+    equals, the last name wins a highest value and the first name a lowest.
     """
     value = {cat: f"CASE WHEN {flag} THEN {col} END" if flag else col for cat, col, flag, _ in categories}
     best = fact.groupBy("season").agg(*[F.expr(f"{'max' if high else 'min'}({value[cat]}) AS {cat}_value")
                                         for cat, _, _, high in categories]).withColumnRenamed("season", "of_season")
     holds = {cat: f"{value[cat]} = {cat}_value" for cat in value}
-    named = (fact.join(best, F.expr("season <=> of_season")).where(" OR ".join(f"({h})" for h in holds.values()))
+    named = (fact.join(F.broadcast(best), F.expr("season <=> of_season")).where(" OR ".join(f"({h})" for h in holds.values()))
              .groupBy("season").agg(*[F.expr(f"{'max' if high else 'min'}(CASE WHEN {holds[cat]} THEN struct(player_name) END)"
                                              f".player_name AS {cat}_leader") for cat, _, _, high in categories]))
     return (best.join(named, F.expr("season <=> of_season"), "left")

@@ -70,7 +70,7 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root, name):
     assert "partial_" in text and "Exchange" in text
 
 
-@pytest.mark.parametrize("name", ["hitting_fact", "pitching_fact", "fielding_fact", "team_season_report"])
+@pytest.mark.parametrize("name", ["hitting_fact", "pitching_fact", "fielding_fact", "team_season_report", "league_leaders"])
 def test_player_rows_are_joined_by_player_only(spark, data_root, name):
     # there are few seasons, and one team may hold many rows; both must hold where no side is small enough to be broadcast unasked
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
