@@ -11,6 +11,7 @@ piece of every id.
 
 from __future__ import annotations
 
+import bz2
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -19,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,18 +265,16 @@ def _gather(flat: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarr
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed for the way to another task."""
-    pack = zstandard.ZstdCompressor(level=12).compress
+    """Texts compressed for the way to another task; of prose, bz2 leaves less than zstd does."""
     for batch in batches:
-        packed = pa.array([pack(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
+        packed = pa.array([bz2.compress(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
         yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "key", "check")), packed], ["doc_id", "key", "check", "text"])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` with their texts as they were, a few at a time."""
-    unpack = zstandard.ZstdDecompressor().decompress
     for batch in W.blocks(batches, size=W.BLOCK_BYTES // 4):
-        texts = pa.array([unpack(t) for t in batch.column("text").to_pylist()], pa.binary())
+        texts = pa.array([bz2.decompress(t) for t in batch.column("text").to_pylist()], pa.binary())
         yield pa.record_batch([batch.column("doc_id"), batch.column("rare"), texts], ["doc_id", "rare", "text"])
 
 

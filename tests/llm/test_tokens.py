@@ -5,7 +5,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from dugout.llm import bpe, token_counts
@@ -31,7 +33,6 @@ def test_splitter_agrees_with_the_library(path, library):
     random.seed(4)
     parts = [*"aéZß1٣ \n\t 　'’.,!-%​😀中한ñİſ", "'s", "'ll", "'ve", "  ", "\n\n", " '", "'S", "\x1c", "\x85"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(5000)]
-    import pyarrow as pa
     data = W.text_bytes(pa.array(texts))
     words, raw = bpe.split_pieces(data, T.character_classes(path)), data.data.tobytes()
     for i, text in enumerate(texts):
@@ -72,3 +73,21 @@ def test_other_vocabularies_count(frame, name, tokens):
 def test_no_rows(frame, path):
     assert token_counts.count_tokens(frame([], SCHEMA), path).count() == 0
     assert bpe.encode_texts(frame([], SCHEMA), path).count() == 0
+
+
+def test_texts_travel_small_and_whole():
+    random.seed(5)
+    # as in prose, the letters before tell much about the next one
+    follow = {a + b: random.choices("etaoinshrdlu ", k=4) for a in "etaoinshrdlu " for b in "etaoinshrdlu "}
+    texts = ["", "né 中文"]
+    for _ in range(20):
+        text = "th"
+        while len(text) < 4000:
+            text += random.choices(follow[text[-2:]], (8, 4, 2, 1))[0]
+        texts.append(text)
+    rows = pa.record_batch({"doc_id": range(len(texts)), "key": range(len(texts)), "check": range(len(texts)), "text": texts})
+    (packed,) = bpe._packed(iter([rows]))
+    zstd = zstandard.ZstdCompressor(level=12)
+    assert sum(map(len, packed.column("text").to_pylist())) < 0.95 * sum(len(zstd.compress(t.encode())) for t in texts)
+    sent = packed.append_column("rare", pa.nulls(len(texts)))
+    assert [t.decode() for batch in bpe._unpacked(iter([sent])) for t in batch.column("text").to_pylist()] == texts
