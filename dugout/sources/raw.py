@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dugout.sources.sinks import complete_runs, mark_complete, new_run_folder
@@ -90,4 +91,6 @@ def with_loads(stored: DataFrame, root: str) -> DataFrame:
     if not loads:
         return stored
     added = spark.read.schema(RAW_SCHEMA).option("basePath", f"{root}/loads").parquet(*loads).select(*RAW_COLUMNS)
-    return stored.unionByName(added.join(stored.select("SEASON", "TEAM_ID").distinct(), ["SEASON", "TEAM_ID"], "left_anti"))
+    # two numbers a batch, so they go to the wide rows
+    batches = F.broadcast(stored.select("SEASON", "TEAM_ID").distinct())
+    return stored.unionByName(added.join(batches, ["SEASON", "TEAM_ID"], "left_anti"))

@@ -6,8 +6,9 @@ import pytest
 
 from dugout.plans import jobs, publish
 from dugout.plans.graph import MODEL_NAMES
-from dugout.sources.raw import append_rosters, read_raw_table, with_loads
+from dugout.sources.raw import append_load, append_rosters, read_raw_table, with_loads
 from dugout.sources.sinks import complete_runs
+from tests.rows import hitter, raw_df
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,15 @@ def test_a_second_refresh_appends_nothing_and_a_stopped_load_is_repeated(spark,
     assert complete_runs(spark, loads, "loads") == finished and with_loads(stored, loads).count() == n
     # once a batch is in the stored table, its load no longer counts
     assert with_loads(with_loads(stored, loads), loads).count() == n
+
+
+def test_loads_stay_where_they_lie(spark, scratch_dir):
+    stored = raw_df(spark, [hitter(1)])
+    append_load(stored, scratch_dir)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the stored table were large
+    try:
+        plan = with_loads(stored, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
