@@ -102,7 +102,8 @@ def refresh_seasons(before: StoredModels, raw: DataFrame, season: int, root: str
     old = {name: before.model(name, new[name]) for name in _DIMENSIONS}
     affected = {r.season for r in affected_seasons(whole.stage_rosters, old, new).collect()} | {season}  # a row for each season
     some = ModelGraph(raw.where(F.col("SEASON").isin(sorted(affected))), whole.cfg, new)
-    some = B.write_models(some, run, [[m for m in group if m not in _DIMENSIONS] for group in B.WRITE_GROUPS])
+    # the models between staging and facts are only selections from staging, and nothing reads them later
+    some = B.write_models(some, run, [[m for m in group if m in ("stage_rosters", *SEASON_MODELS)] for group in B.WRITE_GROUPS])
 
     stored = {m: before.model(m, some.model(m)).where(F.col("season").isin(sorted(affected))) for m in SEASON_MODELS}
     prints = [_union([_fingerprints(m, tables(m)) for m in SEASON_MODELS]) for tables in (some.model, stored.get)]

@@ -46,7 +46,7 @@ def new_run_folder(root: str, name: str, prefix: str = "run-") -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as Parquet to a folder of this run (``errorifexists``: never replaces data)."""
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by and partition_by in df.columns:
         w = w.partitionBy(partition_by)
     w.parquet(path)

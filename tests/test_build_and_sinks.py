@@ -35,6 +35,14 @@ def test_full_build_counts_match_lazy_models_and_rerun(spark, tables, scratch_di
     assert run is not None and spark.read.parquet(f"{run}/reports/team_season_report").count() == want["team_season_report"]
 
 
+def test_written_tables_take_little_room(spark, scratch_dir):
+    # keys are digests in hexadecimal, which take half the room when compressed well
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("md5(CAST(id AS STRING)) AS key")
+    SK.write_table(rows, f"{scratch_dir}/keys")
+    files = [os.path.join(scratch_dir, "keys", f) for f in os.listdir(f"{scratch_dir}/keys") if f.endswith(".parquet")]
+    assert sum(map(os.path.getsize, files)) < 20_000 * 24
+
+
 def test_export_round_trip(spark, tables, scratch_dir):
     g = ModelGraph(jobs.raw_table(spark, tables), CFG)
     reports = {"player_season_report": g.player_season_report, "team_season_report": g.team_season_report}
