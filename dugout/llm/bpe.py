@@ -14,12 +14,13 @@ from __future__ import annotations
 import bz2
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,39 +118,39 @@ def _describe(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
                                "special": pa.array([list(T.load(path).special)], pa.list_(pa.string()))})
 
 
-class Frequent(NamedTuple):
+class Frequent:
     """Ids of frequent words: those of word i are ids[first[i]:first[i] + length[i]].
 
-    ``slots`` finds a word by its hash, in one of two places.  The few words
-    that find both taken are left out, rarest first.
+    Words are given from the rarest to the most frequent.  ``slots`` finds a
+    word by its hash, in one of two places.  The few words that find both taken
+    are left out, rarest first.
     """
 
-    slots: np.ndarray
-    word: np.ndarray
-    first: np.ndarray
-    length: np.ndarray
-    ids: np.ndarray
-
-    @classmethod
-    def build(cls, hashes: np.ndarray, length: np.ndarray, ids: np.ndarray) -> Frequent:
-        """A table of words given from the rarest to the most frequent."""
-        table = cls(np.full(2 * len(hashes) + 1, -1, np.int32), np.append(hashes, np.uint64(0)),
-                    np.append(np.cumsum(length, dtype=np.int32) - length, np.int32(0)), np.append(length, np.int32(0)), ids)
-        one, other = table._places(hashes)
-        table.slots[other] = np.arange(len(hashes))
-        table.slots[one] = np.arange(len(hashes))
-        lost = np.flatnonzero(table.find(hashes) < 0)
-        free = table.slots[other[lost]] < 0
-        table.slots[other[lost][free]] = lost[free]
-        return table
-
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size = np.uint64(len(self.slots))
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, length: np.ndarray, ids: np.ndarray):
+        self.word, self.ids = np.append(hashes, np.uint64(0)), ids
+        self.first, self.length = np.append(first, np.int32(0)), np.append(length, np.int32(0))
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """The number of the word in each place, -1 where none is; made where words are looked up, so that it never travels."""
+        hashes = self.word[:-1]
+        slots = np.full(2 * len(hashes) + 1, -1, np.int32)
+        one, other = self._places(hashes, len(slots))
+        slots[other] = np.arange(len(hashes))
+        slots[one] = np.arange(len(hashes))
+        lost = np.flatnonzero((self.word[slots[one]] != hashes) & (self.word[slots[other]] != hashes))
+        free = slots[other[lost]] < 0
+        slots[other[lost][free]] = lost[free]
+        return slots
+
+    @staticmethod
+    def _places(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        size = np.uint64(n)
         return (hashes % size).astype(np.int64), ((hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % size).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, -1 if it isn't here."""
-        one, other = self._places(hashes)
+        one, other = self._places(hashes, len(self.slots))
         found = self.slots[one]
         missed = np.flatnonzero(self.word[found] != hashes)
         found[missed] = self.slots[other[missed]]
@@ -224,8 +225,21 @@ def encode_words(documents: DataFrame, split: Splitter) -> DataFrame:
                   .mapInArrow(partial(_encode, path=split.path), "word string, count long, hash long, ids binary"), "bpe-words")
 
 
+def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each batch in one row, with a whole column in each value."""
+    for batch in batches:
+        ids = W.text_bytes(batch.column("ids"))
+        columns = {"hash": batch.column("hash").to_numpy(), "count": batch.column("count").to_numpy(),
+                   "length": (np.diff(ids.offsets) // 4).astype(np.int32), "ids": ids.data}
+        yield pa.record_batch({name: pa.array([values.tobytes()], pa.binary()) for name, values in columns.items()})
+
+
 def split_by_frequency(words: DataFrame) -> tuple[Frequent, DataFrame]:
-    """The table of words seen at least 2**b times, for the smallest b that leaves at most FREQUENT, and the other words."""
+    """The table of words seen at least 2**b times, for the smallest b that leaves at most FREQUENT, and the other words.
+
+    The driver fetches the table's words one partition at a time: all at once,
+    they would take several times their size there.
+    """
     by_size = words.where("length(word) <= 64").groupBy(F.floor(F.log2("count")).alias("b")).agg(
         F.count(F.lit(1)).alias("n")).orderBy(F.desc("b")).collect()  # 64 rows at most
     total, least = 0, 64
@@ -235,20 +249,24 @@ def split_by_frequency(words: DataFrame) -> tuple[Frequent, DataFrame]:
             break
         least = row["b"]
     often = (F.length("word") <= 64) & (F.col("count") >= 2 ** min(least, 62))
-    rows = words.where(often).select("hash", "ids", "count").toArrow().sort_by("count")
-    ids = W.text_bytes(rows["ids"])
-    frequent = Frequent.build(rows["hash"].to_numpy().astype(np.uint64), (np.diff(ids.offsets) // 4).astype(np.int32),
-                              np.frombuffer(ids.data.tobytes(), np.uint32))
-    return frequent, words.where(~often)
+    found = words.where(often).select("hash", "ids", "count").mapInArrow(_columns, "hash binary, count binary, length binary, ids binary")
+    columns = [bytearray() for _ in found.columns]
+    for row in found.toLocalIterator():
+        for column, values in zip(columns, row, strict=True):
+            column += values
+    hashes, counts, length, ids = map(np.frombuffer, columns, (np.uint64, np.int64, np.int32, np.uint32))
+    order, first = np.argsort(counts), np.cumsum(length, dtype=np.int32) - length
+    return Frequent(hashes[order], first[order], length[order], ids), words.where(~often)
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _rare_words(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Broadcast[Frequent], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Repeated words that are not in the frequent table, with their positions; once for copies of a text."""
+    table = frequent.value
     for batch in W.blocks(batches):
         batch = batch.take(pa.array(np.unique(batch.column("key").to_numpy(), return_index=True)[1]))
         texts = W.text_bytes(batch.column("text"))
         words = split(texts)
-        at = np.flatnonzero((frequent.find(words.hashes) < 0) & present(repeated, words.hashes.astype(np.int64)))
+        at = np.flatnonzero((table.find(words.hashes) < 0) & present(repeated, words.hashes.astype(np.int64)))
         text = np.searchsorted(words.first, at, "right") - 1
         data = texts.data.tobytes()
         yield pa.record_batch({
@@ -278,9 +296,9 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("rare"), texts], ["doc_id", "rare", "text"])
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Frequent, then: Step | None) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], split: Splitter, frequent: Broadcast[Frequent], then: Step | None) -> Iterator[pa.RecordBatch]:
     """The ids of every text: frequent words from the table, repeated ones by their position, the others encoded here."""
-    encoded = _encoded(batches, split, frequent)
+    encoded = _encoded(batches, split, frequent.value)
     return then(encoded) if then else encoded
 
 
@@ -324,7 +342,9 @@ def encode_texts(documents: DataFrame, path: str, then: Step | None = None, sche
     text = F.coalesce("text", F.lit(""))
     documents = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"), F.octet_length(text).cast("long").alias("check"))
     words = encode_words(documents, split)
-    frequent, others = split_by_frequency(words)
+    table, others = split_by_frequency(words)
+    frequent = documents.sparkSession.sparkContext.broadcast(table)  # once for both steps that need it
+    del table
     rare = documents.select("key", "check", "text").mapInArrow(
         partial(_rare_words, split=split, frequent=frequent, repeated=presence_filter(others, "hash", REPEATED_CELLS)), "key long, check long, position long, word string")
     # copies in other tasks bring the same positions, which a set takes once

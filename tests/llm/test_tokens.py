@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
@@ -91,3 +92,17 @@ def test_texts_travel_small_and_whole():
     assert sum(map(len, packed.column("text").to_pylist())) < 0.95 * sum(len(zstd.compress(t.encode())) for t in texts)
     sent = packed.append_column("rare", pa.nulls(len(texts)))
     assert [t.decode() for batch in bpe._unpacked(iter([sent])) for t in batch.column("text").to_pylist()] == texts
+
+
+def test_frequent_words_travel_in_little_more_than_their_ids(spark):
+    rng = np.random.default_rng(3)
+    known = {int(h): (int(n), [int(n), 7][:1 + n % 2]) for h, n in zip(rng.integers(-2**63, 2**63, 5000), rng.integers(2, 5000, 5000), strict=True)}
+    rows = [(f"w{h}", n, h, np.array(ids, "<u4").tobytes()) for h, (n, ids) in known.items()] + [("x" * 70, 9000, 5, b"1234")]
+    table, others = bpe.split_by_frequency(spark.createDataFrame(rows, "word string, count long, hash long, ids binary").repartition(3))
+    assert [r.hash for r in others.collect()] == [5]
+    assert len(pickle.dumps(table, 5)) < 16 * len(known) + sum(4 * len(ids) for _, ids in known.values()) + 1000
+    hashes = np.array([*known, 5])
+    found = table.find(hashes.astype(np.uint64))
+    assert found[-1] == -1 and np.mean(found >= 0) > 0.8
+    for h, i in zip(hashes.tolist(), found.tolist(), strict=True):
+        assert i < 0 or table.ids[table.first[i]:table.first[i] + table.length[i]].tolist() == known[h][1]
