@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import bz2
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -98,23 +99,23 @@ def _occurrences(data: np.ndarray, mark: bytes, offsets: np.ndarray) -> Iterator
 
 class Splitter(NamedTuple):
     path: str
-    classes: np.ndarray
+    classes: bytes  # of all characters, packed: every step that splits texts takes them along
     special: tuple[str, ...]
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Splitter:
         """Read the vocabulary file in a task: the driver needs little of it, and would keep it all."""
         found = spark.range(0, 1, 1, 1).mapInArrow(partial(_describe, path=path), "classes binary, special array<string>").first()
-        return cls(path, np.frombuffer(found["classes"], np.uint8), tuple(found["special"]))
+        return cls(path, bytes(found["classes"]), tuple(found["special"]))
 
     def __call__(self, texts: W.Texts) -> W.Words:
-        return split_pieces(texts, self.classes, self.special)
+        return split_pieces(texts, np.frombuffer(zlib.decompress(self.classes), np.uint8), self.special)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """Character classes and special strings of a vocabulary, in one row."""
+    """Packed character classes and special strings of a vocabulary, in one row."""
     for _ in batches:
-        yield pa.record_batch({"classes": pa.array([T.character_classes(path).tobytes()], pa.binary()),
+        yield pa.record_batch({"classes": pa.array([zlib.compress(T.character_classes(path))], pa.binary()),
                                "special": pa.array([list(T.load(path).special)], pa.list_(pa.string()))})
 
 

@@ -77,7 +77,7 @@ class Forest(NamedTuple):
 
     feature: np.ndarray  # what the node splits on, -1 at a leaf
     split: np.ndarray
-    length: np.ndarray  # steps from the root to a leaf, and those its rows would still need
+    length: np.ndarray | None  # steps from the root to a leaf, and those its rows would still need
     expected: float  # of an ordinary row
 
 
@@ -130,11 +130,14 @@ def grow_forest(ordinary: DataFrame, scale: np.ndarray, trees: int = TREES, leas
     ranges = [*[F.min(c).alias(c) for c in _LOW], *[F.max(c).alias(c) for c in _HIGH]]
     kinds = ", ".join(f"{c} double" for c in [*_LOW, *_HIGH])
     for at in range(depth + 1):
-        found = ordinary.mapInArrow(partial(_extents, forest=forest, copies=copies, first=2 ** at - 1), f"node long, n long, {kinds}")
+        # tasks get the levels grown so far, without what only scores need: whole trees would pass through the driver at each level
+        reach = 2 ** (at + 1) - 1
+        grown = forest._replace(feature=forest.feature[:, :reach], split=forest.split[:, :reach], length=None)
+        found = ordinary.mapInArrow(partial(_extents, forest=grown, copies=copies, first=2 ** at - 1), f"node long, n long, {kinds}")
         found = found.groupBy("node").agg(F.sum("n").alias("n"), *ranges).toPandas().sort_values("node")
         lows, highs = found[_LOW].to_numpy(), found[_HIGH].to_numpy()
         for key, n, low, high in zip(found["node"], found["n"], lows, highs, strict=True):
-            place = divmod(int(key), nodes)
+            place = divmod(int(key), reach)
             forest.length[place] = at + steps(n)
             if at == depth or n < 2 or not scale.any():
                 continue

@@ -9,6 +9,7 @@ toxic than in other texts.  The second finds words that were never seen whole.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -124,11 +125,11 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model | None:
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The model learnt from all rows of a task, as bytes; no row if they don't suffice."""
+    """The model learnt from all rows of a task, packed; no row if they don't suffice."""
     sample = pa.Table.from_batches(batches, _SAMPLE).sort_by("doc_id")
     model = fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
     if model:
-        yield pa.record_batch({"model": [pickle.dumps(model)]})
+        yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), 1)]})
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
@@ -148,7 +149,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], packed: bytes | None) -> Iterator[pa.RecordBatch]:
+    model = pickle.loads(zlib.decompress(packed)) if packed else None
     for batch in W.blocks(batches):
         scores = score_texts(batch.column("text"), model) if model else np.zeros(batch.num_rows)
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "score": pa.array(scores, pa.float64()),
@@ -168,14 +170,18 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return score_with(learn(documents, labels), documents)
 
 
-def score_with(model: Model | None, documents: DataFrame) -> DataFrame:
-    """:func:`score_toxicity` by a model learnt before; all scores are 0 without one."""
+def score_with(packed: bytes | None, documents: DataFrame) -> DataFrame:
+    """:func:`score_toxicity` by a model that :func:`learn` returned; all scores are 0 without one."""
     rows = documents.select("doc_id", "text", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
-    return rows.mapInArrow(partial(_score, model=model), "doc_id long, held_out boolean, score double, predicted int")
+    return rows.mapInArrow(partial(_score, packed=packed), "doc_id long, held_out boolean, score double, predicted int")
 
 
-def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
-    """The network learnt from labelled texts that are not held out; None if there are too few."""
+def learn(documents: DataFrame, labels: DataFrame) -> bytes | None:
+    """The model learnt from labelled texts that are not held out; None if there are too few.
+
+    It stays packed until tasks use it: most of its tables is one value over
+    and over, and unpacked they would pass through the driver several times.
+    """
     rows = documents.select("doc_id", "text")
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n_bytes = F.octet_length("text")
@@ -194,4 +200,4 @@ def learn(documents: DataFrame, labels: DataFrame) -> Model | None:
               .dropDuplicates(["doc_id"]).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")))
     # one task learns from the sample, whose size is bounded, and only the model comes back
     learnt = sample.coalesce(1).mapInArrow(_fit, "model binary").first()
-    return pickle.loads(learnt["model"]) if learnt else None
+    return bytes(learnt["model"]) if learnt else None

@@ -1,8 +1,10 @@
 """Toxicity, quality and URL verdicts; texts, labels and addresses are made up for the tests."""
 
+import pickle
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +117,24 @@ def test_forest_and_threshold_come_from_every_row(spark):
     assert quality.calibrate(np.array([0.4, 0.7, 0.9]), np.array([90_000, 1, 0]), np.array([0, 6, 1])) == pytest.approx(0.55)
 
 
+def test_growing_trees_sends_each_task_only_their_grown_levels(spark, monkeypatch):
+    sent = []
+
+    def counted(step, **given):
+        sent.append(len(pickle.dumps(given["forest"])))
+        return partial(step, **given)
+
+    monkeypatch.setattr(quality, "partial", counted)
+    values = [f"pmod(xxhash64(id, {i}), 1000) / 1000D AS {f}" for i, f in enumerate(quality.FEATURES)]
+    forest = quality.grow_forest(spark.range(2000).selectExpr("id % 100 AS share", *values), np.full(6, 0.1))
+    assert len(sent) == 9 and sum(sent) < 1.5 * len(pickle.dumps(forest))
+
+
+def test_toxicity_model_passes_through_the_driver_packed(frame):
+    rows, labels = toxic_rows()
+    assert len(toxicity.learn(frame(rows, TEXT), frame(labels, "doc_id long, toxic int"))) < 1 << 20
+
+
 def test_url_rules_and_mined_rules(frame, spark):
     rules = spark.createDataFrame([("net/", "block"), ("a.net/en/", "allow")], "rule string, verdict string")
     urls = ["http://x.A.net/en/1", "http://a.net/de/1?q=/en/", "https://net/", "http://a.net", "http://notnet/", None, "no url", "ftp://b.org?x"]

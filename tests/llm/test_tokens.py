@@ -106,3 +106,8 @@ def test_frequent_words_travel_in_little_more_than_their_ids(spark):
     assert found[-1] == -1 and np.mean(found >= 0) > 0.8
     for h, i in zip(hashes.tolist(), found.tolist(), strict=True):
         assert i < 0 or table.ids[table.first[i]:table.first[i] + table.length[i]].tolist() == known[h][1]
+
+
+def test_splitter_travels_small(spark):
+    split = bpe.Splitter.of(spark, T.vocabulary("byte_bpe_50k.json"))
+    assert len(pickle.dumps(split)) < 100_000
